@@ -1,4 +1,4 @@
-"""Cleaning and enrichment of the three kinds of report. No row is ever dropped here."""
+"""Cleaning and enrichment of the three kinds of report. Cleaning never drops a row."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from gridmart import domain
 from gridmart.functions import metrics
-from gridmart.functions.dates import day_name, quarter_label
+from gridmart.functions.dates import day_name, month_start, quarter_label
+from gridmart.functions.logic import all_of
 from gridmart.operators.frames import numeric_columns, without_nan
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.medians import Medians, exact_medians
 from gridmart.operators.ranges import Rules, clip_to_ranges, report_anomalies
+from gridmart.operators.versions import last_per_key
+from gridmart.sources.layouts import ARRIVAL_ORDER
 
 # Numbers that name something. A median would be a wrong name, so their gaps stay.
 _IDENTIFIERS = ("report_id", "feeder_id")
@@ -95,3 +98,10 @@ def clean_renewable(reports: DataFrame) -> DataFrame:
             "lcoe_estimate_usd_mwh": metrics.energy_cost("renewable_type"),
         }
     )
+
+
+def current_reports(reports: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The last report to arrive per series and `report_month`. Reports that lack either are left out."""
+    key = [*series, "report_month"]
+    monthly = reports.withColumn("report_month", month_start("record_date"))
+    return last_per_key(monthly.where(all_of(map(F.isnotnull, key))), key, ARRIVAL_ORDER)

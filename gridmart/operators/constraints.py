@@ -91,7 +91,7 @@ def repeated_keys(df: DataFrame, key: str, row_id: str) -> DataFrame:
     """Values of `key` that several rows hold, with the number of rows and of distinct `row_id`s."""
     versions = F.lit(1).cast("long") if key == row_id else F.count_distinct(row_id)
     return (
-        df.dropna(subset=key)
+        df.where(F.isnotnull(key))
         .groupBy(key)
         .agg(F.count("*").alias("row_count"), versions.alias("version_count"))
         .where(F.col("row_count") > 1)
@@ -100,4 +100,5 @@ def repeated_keys(df: DataFrame, key: str, row_id: str) -> DataFrame:
 
 def orphans(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
     """Rows whose non-null `key` is not among the values in the only column of `members`."""
-    return df.dropna(subset=key).join(broadcast_if_small(members.toDF(key)), key, "left_anti")
+    known = broadcast_if_small(members.toDF(key))
+    return df.where(F.isnotnull(key)).join(known, key, "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.functions.logic import any_of
-from gridmart.functions.numbers import nan_to_null
+from gridmart.functions.numbers import finite_or_null, nan_to_null
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,7 +27,12 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def without_nan(df: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark would otherwise treat it as the largest number."""
-    return df.withColumns({name: nan_to_null(name) for name, kind in df.dtypes if kind == "double"})
+    return df.withColumns({name: nan_to_null(name) for name in _doubles(df)})
+
+
+def only_finite(df: DataFrame) -> DataFrame:
+    """Turn NaN and infinities into null."""
+    return df.withColumns({name: finite_or_null(name) for name in _doubles(df)})
 
 
 def for_each(df: DataFrame, **values: Sequence | Column) -> DataFrame:
@@ -49,3 +54,7 @@ def findings(
         .where(F.col("finding").isNotNull())
     )
     return exploded.select("*", "finding.*").drop("finding")
+
+
+def _doubles(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind == "double"]

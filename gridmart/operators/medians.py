@@ -110,6 +110,22 @@ def exact_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
         )
 
 
+def approximate_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 4_000) -> DataFrame:
+    """Per column, a value whose rank is within `1 / accuracy` of the middle, from one scan.
+
+    A sketch keeps a short column whole, so small inputs get a true middle value.
+    """
+    lines = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(_number(name)).alias("value_count"),
+            F.percentile_approx(_number(name), 0.5, accuracy).alias("approx_median"),
+        )
+        for name in columns
+    ]
+    return df.agg(F.array(lines).alias("lines")).select(F.inline("lines"))
+
+
 def _number(name: str) -> Column:
     return nan_to_null(F.col(name).cast("double"))
 

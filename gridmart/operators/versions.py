@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart.functions.logic import ColumnOrName
+from gridmart.functions.logic import ColumnOrName, all_of
+from gridmart.operators.joins import broadcast_if_small
 
 
 def top_per_key(
@@ -48,3 +49,10 @@ def flag_first_per_key(
     for contest in (heat, final):
         entrants = entrants.withColumn(flag, F.col(flag) & (F.row_number().over(contest) == 1))
     return entrants.drop("_origin", "_content")
+
+
+def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`stored` with each row of `changes` in place of the one with its key. Null equals null."""
+    changed = changes.select([F.col(key).alias(f"_changed_{key}") for key in keys])
+    same_key = all_of(F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys)
+    return stored.join(broadcast_if_small(changed), same_key, "left_anti").unionByName(changes)

@@ -56,6 +56,13 @@ def table_counts(warehouse: Warehouse) -> DataFrame:
     return _count_rows(warehouse.spark, "table_name", rows_loaded=stored, rows_rejected=rejected)
 
 
+def key_counts(warehouse: Warehouse) -> DataFrame:
+    """Rows and distinct surrogate keys for each of the eight tables. The two must be equal."""
+    stored = {table.name: warehouse.table(table).select(table.key) for table in model.TABLES}
+    keys = {name: rows.distinct() for name, rows in stored.items()}
+    return _count_rows(warehouse.spark, "table_name", row_count=stored, distinct_keys=keys)
+
+
 def published_objects(spark: SparkSession) -> DataFrame:
     """The warehouse's tables and views, with the rows that a query on each name finds."""
     objects = [(table.name, table.kind, table.key) for table in model.TABLES]

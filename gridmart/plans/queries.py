@@ -14,7 +14,7 @@ from gridmart.session import concurrently
 from gridmart.sources import layouts
 from gridmart.sources.database import Database
 from gridmart.sources.storage import scratch_folder
-from gridmart.sources.tables import read_table
+from gridmart.sources.tables import read_table, read_tables
 from gridmart.warehouse import model, views
 from gridmart.warehouse.live import LiveStar
 from gridmart.warehouse.store import Warehouse
@@ -24,9 +24,7 @@ _FULL_HISTORY = "history"
 
 def clean_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption reports with gaps filled, outliers clipped, and revenue, band and region added."""
-    cleaned = cleaning.clean_consumption(
-        read_table(spark, data_dir, "consumption"), read_table(spark, data_dir, "discos")
-    )
+    cleaned = cleaning.clean_consumption(*read_tables(spark, data_dir, "consumption", "discos"))
     cleaned.report_anomalies()
     return cleaned.rows
 
@@ -113,13 +111,13 @@ def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each sender's daily delivery, when one bad row refuses all of it."""
     star = LiveStar(spark, data_dir)
-    clean = {fact: _clean_rows(spark, data_dir, fact) for fact in model.FACTS}
+    clean = {fact: clean_rows(spark, data_dir, fact) for fact in model.FACTS}
     return gate.stage_deliveries(star, clean, scratch_folder(spark, "staging"))
 
 
 def monthly_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per month of arrival, after loading all months and then refreshing the latest."""
-    reports, discos = (read_table(spark, data_dir, name) for name in ("consumption", "discos"))
+    reports, discos = read_tables(spark, data_dir, "consumption", "discos")
     warehouse = _new_warehouse(spark).prepare(discos)
     batches = monthly.load_months(warehouse, reports, discos)
     monthly.load_months(warehouse, monthly.latest_month(reports), discos)
@@ -189,25 +187,26 @@ def loaded_warehouse(
     warehouse = _new_warehouse(spark).prepare(discos)
 
     def load_fact(fact: model.Fact) -> None:
-        warehouse.load(fact, _clean_rows(spark, data_dir, fact), _FULL_HISTORY)
+        warehouse.load(fact, clean_rows(spark, data_dir, fact), _FULL_HISTORY)
 
     concurrently(spark, load_fact, facts)
     return warehouse
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
-def _clean_rows(spark: SparkSession, data_dir: str, fact: model.Fact) -> DataFrame:
+def clean_rows(spark: SparkSession, data_dir: str, fact: model.Fact) -> DataFrame:
+    """The input table behind a fact table, cleaned."""
     if fact is model.FACT_OUTAGES:
         return clean_outages(spark, data_dir)
     if fact is model.FACT_RENEWABLE:
         return clean_renewable(spark, data_dir)
-    reports, discos = (read_table(spark, data_dir, name) for name in ("consumption", "discos"))
+    reports, discos = read_tables(spark, data_dir, "consumption", "discos")
     return cleaning.clean_consumption(reports, discos).rows
 
 
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+
+
 def _stored_facts(spark: SparkSession, data_dir: str, fact: model.Fact) -> DataFrame:
     return loaded_warehouse(spark, data_dir, (fact,)).table(fact).select(fact.content_columns)
 

@@ -12,7 +12,7 @@ from gridmart.sources.tables import inline_table
 
 @dataclass(frozen=True, eq=False)
 class SnapshotTable:
-    """A table stored as folders `version=1`, `version=2` and so on. One job at a time may write.
+    """A table stored as folders `version=0`, `version=1` and so on. One job at a time may write.
 
     Readers ignore a version until it is complete, so a stop during an update leaves the table as
     it was. With `section`, an integer expression of the table's key that has few values, such as
@@ -28,12 +28,21 @@ class SnapshotTable:
         return self._read(self.current_folders())
 
     def update(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        version: int | None = None,
     ) -> None:
-        """Store `combine(current rows, changes)`, reading only the sections that change."""
-        version = f"{self.folder}/version={max(self._complete_versions(), default=0) + 1}"
+        """Store `combine(current rows, changes)`, reading only the sections that change.
+
+        A caller that numbers its updates in rising order gets each applied exactly once.
+        """
+        latest = max(self._complete_versions(), default=-1)
+        if version is not None and version <= latest:
+            return
+        target = f"{self.folder}/version={latest + 1 if version is None else version}"
         if self.section is None:
-            storage.write_whole(combine(self.read(), changes).select(self.schema.names), version)
+            storage.write_whole(combine(self.read(), changes).select(self.schema.names), target)
             return
         folders = self.current_folders()
         if folders:
@@ -41,7 +50,7 @@ class SnapshotTable:
             folders = [folder for folder in folders if _number_in(folder) in touched]
         rows = combine(self._read(folders), changes)
         sectioned = rows.select(*self.schema.names, self.section.alias("section"))
-        storage.write_whole(sectioned, version, partition_by=("section",))
+        storage.write_whole(sectioned, target, partition_by=("section",))
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now. A retention job may expire all other data."""

@@ -125,7 +125,7 @@ DIM_CUSTOMER_CLASS = Dimension(
     key="class_key",
     attributes=(
         _text("class_name", 40, required=True),
-        _text("voltage_level", 2, required=True, allowed=domain.VOLTAGE_LEVELS),
+        _text("voltage_level", required=True, allowed=domain.VOLTAGE_LEVELS),
         _text("description"),
         _amount("typical_load_kw", 10, 2),
     ),
