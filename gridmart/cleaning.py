@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart import domain
@@ -15,7 +15,8 @@ from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.medians import Medians, exact_medians
 from gridmart.operators.ranges import Rules, clip_to_ranges, report_anomalies
 from gridmart.operators.versions import last_per_key
-from gridmart.sources.layouts import ARRIVAL_ORDER
+from gridmart.sources import layouts
+from gridmart.sources.tables import read_table
 
 # Numbers that name something. A median would be a wrong name, so their gaps stay.
 _IDENTIFIERS = ("report_id", "feeder_id")
@@ -100,8 +101,20 @@ def clean_renewable(reports: DataFrame) -> DataFrame:
     )
 
 
+def clean_table(
+    spark: SparkSession, data_dir: str, feed: layouts.Feed, fill: Sequence[str] | None = None
+) -> DataFrame:
+    """One of the three report tables in a folder of input tables, cleaned."""
+    reports = read_table(spark, data_dir, feed.name)
+    if feed is layouts.OUTAGES:
+        return clean_outages(reports)
+    if feed is layouts.RENEWABLE:
+        return clean_renewable(reports)
+    return clean_consumption(reports, read_table(spark, data_dir, "discos"), fill=fill).rows
+
+
 def current_reports(reports: DataFrame, series: Sequence[str]) -> DataFrame:
-    """The last report to arrive per series and `report_month`. Reports that lack either are left out."""
+    """The last report to arrive per series and `report_month`, among those that have both."""
     key = [*series, "report_month"]
     monthly = reports.withColumn("report_month", month_start("record_date"))
-    return last_per_key(monthly.where(all_of(map(F.isnotnull, key))), key, ARRIVAL_ORDER)
+    return last_per_key(monthly.where(all_of(map(F.isnotnull, key))), key, layouts.ARRIVAL_ORDER)

@@ -11,13 +11,13 @@ from gridmart.operators.frames import for_each, union_all
 BROADCAST_LIMIT_BYTES = 16 * 2**20
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if Spark's estimate of its size is within the limit.
 
     A larger side is left to a shuffle join, in which adaptive execution splits hot keys.
     """
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(df) if size <= limit_bytes else df
+    return F.broadcast(df) if size <= BROADCAST_LIMIT_BYTES else df
 
 
 def asof_join(

@@ -53,9 +53,9 @@ def _recover(
     Facts are written first, under a batch id that a rerun arrives at too. So a stop before the
     quarantine is updated makes the rerun replace those facts, not double them.
     """
-    rejects, date_link = warehouse.rejects(fact), fact.links[0]
-    now_covered = F.to_date(date_link.source).between(str(first_day), str(last_day))
-    is_due = holds((F.col(REASON) == date_link.reject_as) & now_covered)
+    rejects = warehouse.rejects(fact)
+    now_covered = F.to_date(fact.date.source).between(str(first_day), str(last_day))
+    is_due = holds((F.col(REASON) == fact.date.reject_as) & now_covered)
     origins = batch_ids_in(rejects.read().where(is_due))
     if not origins:
         return

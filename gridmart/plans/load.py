@@ -1,17 +1,23 @@
-"""The load stage: three clean CSV folders into the star schema."""
+"""The load stage: three clean CSV folders, or the input tables, into the star schema."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmart.cleaning import clean_table
 from gridmart.operators.frames import named, union_all
 from gridmart.session import cached, concurrently
 from gridmart.sources import feeds
 from gridmart.sources.batches import content_id
-from gridmart.sources.tables import inline_table
+from gridmart.sources.tables import inline_table, read_table
 from gridmart.warehouse import model, views
 from gridmart.warehouse.star import REASON
 from gridmart.warehouse.store import Warehouse
 
+# The batch that holds everything in the input tables.
+FULL_HISTORY = "history"
+
 
 def run_load(
     spark: SparkSession,
@@ -49,6 +55,21 @@ def load_feeds(
     warehouse.publish()
 
 
+def load_tables(
+    warehouse: Warehouse, data_dir: str, facts: Sequence[model.Fact] = model.FACTS
+) -> Warehouse:
+    """Fill a warehouse straight from the input tables, with no CSV files in between."""
+    spark = warehouse.spark
+    needs_discos = any(fact.sender.dimension is model.DIM_DISCO for fact in facts)
+    warehouse.prepare(read_table(spark, data_dir, "discos") if needs_discos else None)
+
+    def load_fact(fact: model.Fact) -> None:
+        warehouse.load(fact, clean_table(spark, data_dir, fact.feed), FULL_HISTORY)
+
+    concurrently(spark, load_fact, facts)
+    return warehouse
+
+
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """Stored and quarantined rows for each of the eight tables."""
     stored = {table.name: warehouse.table(table) for table in model.TABLES}

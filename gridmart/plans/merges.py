@@ -1,6 +1,6 @@
 """Tables of current figures, into which later reports are merged as they arrive."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.dates import month_start
 from gridmart.functions.logic import all_of
 from gridmart.operators.frames import without_nan
-from gridmart.session import concurrently
+from gridmart.session import together
 from gridmart.sources import layouts
 from gridmart.sources.batches import BatchTable
 from gridmart.sources.snapshots import SnapshotTable
@@ -42,11 +42,11 @@ class CurrentFigures:
 
     def merge(self, reports: DataFrame, batch_id: str) -> None:
         has_key = all_of(part.isNotNull() for part in self.key.values())
-        steps: list[Callable[[], None]] = [
+        together(
+            self.spark,
             lambda: self.quarantine.write(reports.where(~has_key), batch_id),
             lambda: self._table().update(self._as_rows(reports.where(has_key)), self._combine),
-        ]
-        concurrently(self.spark, lambda step: step(), steps)
+        )
 
     def merge_by_year(self, reports: DataFrame) -> None:
         """Merge a history of reports, one batch per calendar year of arrival."""

@@ -23,8 +23,7 @@ def load_months(warehouse: Warehouse, reports: DataFrame, discos: DataFrame) ->
     cleaned = cleaning.clean_consumption(batched, discos, medians_by=[BATCH_ID])
     batch_ids = [batch_id for (batch_id,) in cleaned.medians.groups]
     if batch_ids:
-        # Rebalancing gives each month few files, and splits a month that is too large for a task.
-        warehouse.reload(FACT_CONSUMPTION, cleaned.rows.hint("rebalance", BATCH_ID), batch_ids)
+        warehouse.reload(FACT_CONSUMPTION, cleaned.rows, batch_ids)
     return (
         cleaned.medians.table(warehouse.spark)
         .where(F.col("column_name") == "energy_billed_mwh")

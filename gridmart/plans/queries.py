@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from gridmart import cleaning, domain
 from gridmart.plans import backfill, delivery, gate, intake, licensing, load, merges, monthly
-from gridmart.session import concurrently
 from gridmart.sources import layouts
 from gridmart.sources.database import Database
 from gridmart.sources.storage import scratch_folder
@@ -19,8 +18,6 @@ from gridmart.warehouse import model, views
 from gridmart.warehouse.live import LiveStar
 from gridmart.warehouse.store import Warehouse
 
-_FULL_HISTORY = "history"
-
 
 def clean_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption reports with gaps filled, outliers clipped, and revenue, band and region added."""
@@ -81,7 +78,7 @@ def load_fact_renewable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report that a load puts in quarantine, and why."""
-    return load.rejected_reports(loaded_warehouse(spark, data_dir))
+    return load.rejected_reports(_loaded_warehouse(spark, data_dir))
 
 
 def vw_disco_performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +102,13 @@ def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the one that the environment names, or an embedded one in local mode.
     """
     database = Database.from_environment() or Database.embedded(spark)
-    return delivery.yearly_controls(delivery.deliver(loaded_warehouse(spark, data_dir), database))
+    return delivery.yearly_controls(delivery.deliver(_loaded_warehouse(spark, data_dir), database))
 
 
 def strict_delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each sender's daily delivery, when one bad row refuses all of it."""
-    star = LiveStar(spark, data_dir)
-    clean = {fact: clean_rows(spark, data_dir, fact) for fact in model.FACTS}
-    return gate.stage_deliveries(star, clean, scratch_folder(spark, "staging"))
+    clean = {fact: cleaning.clean_table(spark, data_dir, fact.feed) for fact in model.FACTS}
+    return gate.stage_deliveries(LiveStar(spark, data_dir), clean, scratch_folder(spark, "staging"))
 
 
 def monthly_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +123,7 @@ def monthly_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_extension_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts gained per day when the calendar of a loaded warehouse grows by a year."""
     last_day = date(domain.CALENDAR_END.year + 1, 12, 31)
-    return backfill.extend_calendar(loaded_warehouse(spark, data_dir), last_day)
+    return backfill.extend_calendar(_loaded_warehouse(spark, data_dir), last_day)
 
 
 def outage_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,39 +174,19 @@ def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.type_drift(read_table(spark, data_dir, "csv_files"))
 
 
-def loaded_warehouse(
-    spark: SparkSession, data_dir: str, facts: tuple[model.Fact, ...] = model.FACTS
-) -> Warehouse:
-    """A new warehouse into which the input tables of the given facts are cleaned and loaded."""
-    needs_discos = any(link.dimension is model.DIM_DISCO for fact in facts for link in fact.links)
-    discos = read_table(spark, data_dir, "discos") if needs_discos else None
-    warehouse = _new_warehouse(spark).prepare(discos)
-
-    def load_fact(fact: model.Fact) -> None:
-        warehouse.load(fact, clean_rows(spark, data_dir, fact), _FULL_HISTORY)
-
-    concurrently(spark, load_fact, facts)
-    return warehouse
-
-
-def clean_rows(spark: SparkSession, data_dir: str, fact: model.Fact) -> DataFrame:
-    """The input table behind a fact table, cleaned."""
-    if fact is model.FACT_OUTAGES:
-        return clean_outages(spark, data_dir)
-    if fact is model.FACT_RENEWABLE:
-        return clean_renewable(spark, data_dir)
-    reports, discos = read_tables(spark, data_dir, "consumption", "discos")
-    return cleaning.clean_consumption(reports, discos).rows
-
-
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return load.load_tables(_new_warehouse(spark), data_dir)
+
+
 def _stored_facts(spark: SparkSession, data_dir: str, fact: model.Fact) -> DataFrame:
-    return loaded_warehouse(spark, data_dir, (fact,)).table(fact).select(fact.content_columns)
+    warehouse = load.load_tables(_new_warehouse(spark), data_dir, [fact])
+    return warehouse.table(fact).select(fact.content_columns)
 
 
 def _read_uploads(spark: SparkSession, data_dir: str, feed: layouts.Feed) -> DataFrame:
     files = read_table(spark, data_dir, "csv_files")
-    return intake.read_uploads(files, feed, scratch_folder(spark, "quarantine"), _FULL_HISTORY)
+    return intake.read_uploads(files, feed, scratch_folder(spark, "quarantine"), load.FULL_HISTORY)

@@ -9,6 +9,7 @@ from gridmart.functions.text import comparable_name
 from gridmart.operators.constraints import Field, orphans, repeated_keys
 from gridmart.operators.frames import findings, named, without_nan
 from gridmart.operators.joins import spelling_join
+from gridmart.sources.storage import materialize
 
 
 def missing_values(table: DataFrame, row_id: str, fields: Sequence[Field]) -> DataFrame:
@@ -63,7 +64,7 @@ def suggest_disco_names(reports: DataFrame, discos: DataFrame, max_edits: int =
     counted = reports.groupBy(F.col("disco").alias("reported_name")).agg(
         F.count("*").alias("row_count")
     )
-    unknown = orphans(counted, "reported_name", discos.select("disco_name"))
+    unknown = materialize(orphans(counted, "reported_name", discos.select("disco_name")), "names")
     near = spelling_join(
         unknown.select("reported_name", comparable_name("reported_name").alias("typed")),
         discos.select("disco_name", comparable_name("disco_name").alias("licensed")),

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM won't compile a longer method, and wide rows with many checks can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Reports count however late they come, so stream state never expires and must live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,6 +53,11 @@ def concurrently(
     return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """`concurrently`, for actions that differ."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` in executor memory and disk while several actions read it."""

@@ -1,7 +1,7 @@
 """Parquet tables that grow by named batches, so that writing a batch again replaces only it."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,19 +59,28 @@ class BatchTable:
         """Store `rows` as one batch, in place of whatever an earlier attempt left of it."""
         storage.write_whole(rows.select(self.schema.names), self.batch_folder(batch_id))
 
-    def replace(self, rows: DataFrame, batch_ids: Collection[str]) -> None:
+    def replace(
+        self, rows: DataFrame, batch_ids: Collection[str], sort_by: Sequence[str] = ()
+    ) -> None:
         """Replace the named batches in one job, by the `batch_id` column of `rows`.
 
         A named batch for which there are no rows ends up empty.
         """
         if len(batch_ids) == 1:
-            self.write(rows, *batch_ids)
+            self.write(rows.sortWithinPartitions(*sort_by) if sort_by else rows, *batch_ids)
             return
         vacated = set(batch_ids) & set(self.batch_ids())
         if vacated:
             vacated -= set(batch_ids_in(rows))
-        writer = rows.select(*self.schema.names, BATCH_ID).write.partitionBy(BATCH_ID)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
+        # Rebalancing gives each batch few files, and splits one that is too large for a task.
+        (
+            rows.select(*self.schema.names, BATCH_ID)
+            .hint("rebalance", BATCH_ID)
+            .sortWithinPartitions(BATCH_ID, *sort_by)
+            .write.partitionBy(BATCH_ID)
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.folder, mode="overwrite")
+        )
         for batch_id in vacated:
             self.write(self._no_rows(), batch_id)
 

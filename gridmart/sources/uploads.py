@@ -74,23 +74,20 @@ def parse_uploads(files: DataFrame, feed: Feed) -> DataFrame:
     or null. The typed columns mean something only where the outcome is `GOOD`.
     """
     names = feed.plain.names
-    places = F.array([F.array_position("header", name) - 1 for name in names]).cast("array<int>")
+    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    texts = F.transform("places", lambda place: null_if_token(F.get("fields", place)))
+    values = {
+        field.name: parse_strictly(F.col("texts")[slot], field.dataType)
+        for slot, field in enumerate(feed.plain)
+    }
     opened = open_files(files.where(F.col("dataset") == feed.name).select("file_id", "content"))
-    texts = each_record(opened.withColumn("places", places)).withColumns(
-        {
-            name: null_if_token(F.get("fields", F.col("places")[slot]))
-            for slot, name in enumerate(names)
-        }
-    )
-    typed = texts.withColumns(
-        {field.name: parse_strictly(F.col(field.name), field.dataType) for field in feed.plain}
-        | {f"_has_{name}": F.isnotnull(name) for name in names}
-    )
+    typed = each_record(opened.withColumn("places", places)).withColumn("texts", texts).withColumns(values)
+    unparsed = (F.col("texts")[slot].isNotNull() & F.isnull(name) for slot, name in enumerate(names))
     outcome = (
         F.when(F.isnull("header"), UNREADABLE)
         .when(F.isnull("record"), HEADER_ONLY)
         .when(F.size("fields") != F.size("header"), RAGGED)
-        .when(any_of(F.col(f"_has_{name}") & F.isnull(name) for name in names), BAD_VALUE)
+        .when(any_of(unparsed), BAD_VALUE)
         .otherwise(GOOD)
     )
     defaults = {
@@ -104,7 +101,7 @@ def parse_uploads(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _without_byte_order_mark(content: Column) -> Column:
-    return F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
+    return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
 
 
 def _unquote(field: Column) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart import cleaning
+from gridmart.cleaning import clean_table
+from gridmart.functions.metrics import in_calendar
 from gridmart.operators.constraints import conform
 from gridmart.operators.versions import first_per_key
 from gridmart.sources.layouts import ARRIVAL_ORDER, CONSUMPTION_MEASURES
@@ -27,7 +28,8 @@ class LiveStar(Star):
         if isinstance(table, model.Fact):
             return self.labelled(table).select(*table.content_columns, "received_at")
         if table is model.DIM_DISCO:
-            return dimensions.with_keys(self._input("discos"), table, ["disco_name"])
+            discos = read_table(self.spark, self.data_dir, "discos")
+            return dimensions.with_keys(discos, table, ["disco_name"])
         if table is model.DIM_DATE:
             members = dimensions.calendar_days(self.spark)
         else:
@@ -35,20 +37,10 @@ class LiveStar(Star):
         return conform(members.withColumnRenamed(dimensions.SERIAL, table.key), table.fields)
 
     def labelled(self, fact: model.Fact) -> DataFrame:
-        loadable = self.screen(fact, self._clean(fact)).where(F.isnull(REASON))
+        clean = clean_table(self.spark, self.data_dir, fact.feed, fill=CONSUMPTION_MEASURES)
+        # The lookup would reject other dates too, but only a plain filter reaches the scan.
+        loadable = self.screen(fact, clean.where(in_calendar(fact.date.source))).where(F.isnull(REASON))
         if fact.unique:
             loadable = first_per_key(loadable, [fact.unique], ARRIVAL_ORDER)
         labels = [link.dimension.natural_key.name for link in fact.links]
         return conform(loadable, fact.content, keep=["received_at", *labels])
-
-    def _clean(self, fact: model.Fact) -> DataFrame:
-        reports = self._input(fact.feed.name)
-        if fact is model.FACT_OUTAGES:
-            return cleaning.clean_outages(reports)
-        if fact is model.FACT_RENEWABLE:
-            return cleaning.clean_renewable(reports)
-        discos = self._input("discos")
-        return cleaning.clean_consumption(reports, discos, fill=CONSUMPTION_MEASURES).rows
-
-    def _input(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)

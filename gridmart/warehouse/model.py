@@ -57,6 +57,14 @@ class Fact:
 
     kind = "fact"
 
+    @property
+    def date(self) -> Link:
+        return self.links[0]
+
+    @property
+    def sender(self) -> Link:
+        return self.links[1]
+
     @property
     def content_columns(self) -> list[str]:
         return [field.name for field in self.content]

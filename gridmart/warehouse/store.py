@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from gridmart.operators.constraints import conform
 from gridmart.operators.frames import union_all
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.versions import flag_first_per_key
-from gridmart.session import cached, concurrently
+from gridmart.session import cached, concurrently, together
 from gridmart.sources.batches import BATCH_ID, BatchTable
-from gridmart.sources.layouts import ARRIVAL_ORDER, extended
+from gridmart.sources.layouts import ARRIVAL_ORDER, DISCOS, extended
+from gridmart.sources.tables import inline_table
 from gridmart.warehouse import dimensions, model, views
 from gridmart.warehouse.star import REASON, Star
 
@@ -48,7 +50,7 @@ class Warehouse(Star):
     def rejects(self, fact: model.Fact) -> BatchTable:
         return self.quarantine(fact.feed.name, fact.feed.clean)
 
-    def create(self) -> None:
+    def create(self, tables: Collection[model.Table] = model.TABLES) -> None:
         """Create the tables that are absent and insert the seed rows that are absent."""
 
         def create_table(table: model.Table) -> None:
@@ -58,22 +60,25 @@ class Warehouse(Star):
             else:
                 self.stored(table).create()
 
-        concurrently(self.spark, create_table, model.TABLES)
+        concurrently(self.spark, create_table, tables)
 
     def prepare(self, discos: DataFrame | None = None) -> "Warehouse":
         """Create the warehouse and fill its dimensions, so that it can take facts."""
-        self.create()
-        self.add_days(domain.CALENDAR_START, domain.CALENDAR_END)
-        if discos is not None:
-            self.add_discos(discos)
+        if discos is None:
+            discos = inline_table(self.spark, [], DISCOS)
+        together(
+            self.spark,
+            lambda: self.add_days(domain.CALENDAR_START, domain.CALENDAR_END),
+            lambda: self.add_discos(discos),
+            lambda: self.create(set(model.TABLES) - {model.DIM_DATE, model.DIM_DISCO}),
+        )
         return self
 
     def publish(self) -> None:
         """Make the tables, as they are now, and the views available to SQL in this session."""
         for table in model.TABLES:
             self.table(table).createOrReplaceTempView(table.name)
-        for name in views.VIEWS:
-            views.publish_view(self, name)
+        concurrently(self.spark, lambda name: views.publish_view(self, name), views.VIEWS)
 
     def add_days(self, first_day: date, last_day: date) -> None:
         days = dimensions.calendar_days(self.spark, first_day, last_day)
@@ -99,7 +104,7 @@ class Warehouse(Star):
 
     def load(self, fact: model.Fact, clean: DataFrame, batch_id: str) -> None:
         """Append clean reports as one batch, unless a load of that batch has already finished."""
-        if self.stored(fact).is_written(batch_id):
+        if self.stored(fact).is_written(batch_id) and self.rejects(fact).is_written(batch_id):
             log.info("%s already holds batch %s", fact.name, batch_id)
         else:
             self.reload(fact, clean.withColumn(BATCH_ID, F.lit(batch_id)), [batch_id])
@@ -107,8 +112,7 @@ class Warehouse(Star):
     def reload(self, fact: model.Fact, clean: DataFrame, batch_ids: Collection[str]) -> None:
         """Load clean reports by their `batch_id` column, in place of what those batches held.
 
-        Each report becomes either a fact or a quarantined row. The facts are written last, so a
-        batch whose facts are complete has its quarantine complete too.
+        Each report becomes either a fact or a quarantined row.
         """
         recoveries = [
             stored_id
@@ -116,7 +120,9 @@ class Warehouse(Star):
             if stored_id.rpartition(RECOVERY_MARK)[0] in batch_ids
         ]
         replaced = [*batch_ids, *recoveries]
-        with cached(self.judge(fact, clean, replaced)) as judged:
+        judged = self.judge(fact, clean, replaced)
+        # Judging shuffles only for a unique column. Otherwise a second scan is cheaper than a cache.
+        with cached(judged) if fact.unique else nullcontext():
             self.rejects(fact).replace(judged.where(F.isnotnull(REASON)), batch_ids)
             self.store_facts(fact, judged, replaced)
 
@@ -147,13 +153,13 @@ class Warehouse(Star):
         """
         kept = self._kept(fact, batch_ids)
         first_key = 1 if kept is None else _largest(kept, fact.key) + 1
-        facts = (
-            judged.where(F.isnull(REASON))
-            .sortWithinPartitions(BATCH_ID, *(link.dimension.key for link in fact.links[:2]))
-            .withColumn(fact.key, F.monotonically_increasing_id() + first_key)
-            .withColumn("created_at", F.localtimestamp())
-        )
-        self.stored(fact).replace(conform(facts, fact.fields, keep=[BATCH_ID]), batch_ids)
+        generated = {
+            fact.key: F.monotonically_increasing_id() + first_key,
+            "created_at": F.localtimestamp(),
+        }
+        facts = conform(judged.where(F.isnull(REASON)).withColumns(generated), fact.fields, [BATCH_ID])
+        sort_by = (fact.date.dimension.key, fact.sender.dimension.key)
+        self.stored(fact).replace(facts, batch_ids, sort_by)
 
     def _kept(self, fact: model.Fact, replaced: Collection[str]) -> DataFrame | None:
         """The stored facts outside the replaced batches, if there are other batches."""
