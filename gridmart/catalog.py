@@ -1,23 +1,43 @@
-"""Every query by name: a function of a session and a folder of input tables."""
+"""The queries and the warehouse reports by name, for the command line and for schedulers."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gridmart.models import queries as models
 from gridmart.plans import queries as plans
 from gridmart.quality import queries as quality
+from gridmart.reports import commercial, estimates, network, reliability, renewables, service, timeline
 from gridmart.reports import queries as reports
 from gridmart.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (plans, quality, reports, streaming, models)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
+    }
+
+
+def takes(function: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(function).parameters
 
 
-def summary(name: str) -> str:
-    return inspect.getdoc(QUERIES[name]).partition("\n")[0]
+def summary(function: Callable) -> str:
+    return inspect.getdoc(function).partition("\n")[0]
+
+
+# Functions of a session and a folder of input tables.
+QUERIES = _public_functions(plans, quality, reports, streaming, models)
+
+# Functions of a star schema and, for some, the register of feeders.
+REPORTS = {
+    name: function
+    for module in (commercial, service, reliability, timeline, network, renewables, estimates)
+    for name, function in _public_functions(module).items()
+    if takes(function, "star")
+}

@@ -1,4 +1,4 @@
-"""Cleaning and enrichment of the three kinds of report. Cleaning never drops a row."""
+"""Cleaning and enrichment of the three kinds of report, and common selections among raw reports."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,10 +10,11 @@ from gridmart import domain
 from gridmart.functions import metrics
 from gridmart.functions.dates import day_name, month_start, quarter_label
 from gridmart.functions.logic import all_of
+from gridmart.functions.numbers import clip
 from gridmart.operators.frames import numeric_columns, without_nan
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.medians import Medians, exact_medians
-from gridmart.operators.ranges import Rules, clip_to_ranges, report_anomalies
+from gridmart.operators.ranges import Rules, applicable, report_anomalies
 from gridmart.operators.versions import last_per_key
 from gridmart.sources import layouts
 from gridmart.sources.tables import read_table
@@ -44,20 +45,22 @@ def clean_consumption(
     reports: DataFrame,
     discos: DataFrame,
     rules: Rules = domain.CONSUMPTION_RANGES,
-    fill: Sequence[str] | None = None,
+    measures_only: bool = False,
     medians_by: Sequence[str] = (),
 ) -> CleanedConsumption:
     """Fill gaps with medians, clip to `rules`, then derive revenue, band and region.
 
-    Medians are taken before clipping, so a filled value can be clipped too. `fill` narrows the
-    filling from all numeric columns to some, and `medians_by` gives groups their own medians.
+    Medians are taken before clipping, so a filled value can be clipped too. `measures_only` leaves
+    gaps in year, month and quarter unfilled, and `medians_by` gives groups their own medians.
     Finding the medians scans `reports` at once; the returned rows are lazy and need no shuffle.
     """
     quarter = F.quarter("record_date")
     dated = reports.withColumns({"quarter": quarter, "quarter_label": quarter_label(quarter, "year")})
-    medians = exact_medians(dated, fill or fillable_columns(dated), medians_by)
+    columns = layouts.CONSUMPTION_MEASURES if measures_only else fillable_columns(dated)
+    medians = exact_medians(dated, columns, medians_by)
     filled = medians.fill(dated)
-    derived = clip_to_ranges(filled, rules).withColumns(
+    clipped = {name: clip(name, *bounds) for name, bounds in applicable(filled, rules).items()}
+    derived = filled.withColumns(clipped).withColumns(
         {
             "atc_c_loss_pct": F.col("loss_rate_pct"),
             "revenue_collected_ngn_m": metrics.revenue_collected(
@@ -102,7 +105,7 @@ def clean_renewable(reports: DataFrame) -> DataFrame:
 
 
 def clean_table(
-    spark: SparkSession, data_dir: str, feed: layouts.Feed, fill: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, feed: layouts.Feed, measures_only: bool = False
 ) -> DataFrame:
     """One of the three report tables in a folder of input tables, cleaned."""
     reports = read_table(spark, data_dir, feed.name)
@@ -110,7 +113,14 @@ def clean_table(
         return clean_outages(reports)
     if feed is layouts.RENEWABLE:
         return clean_renewable(reports)
-    return clean_consumption(reports, read_table(spark, data_dir, "discos"), fill=fill).rows
+    discos = read_table(spark, data_dir, "discos")
+    return clean_consumption(reports, discos, measures_only=measures_only).rows
+
+
+def from_licensed(reports: DataFrame, discos: DataFrame) -> DataFrame:
+    """The reports that name a licensed distributor exactly, with that name as `disco_name`."""
+    licensed = broadcast_if_small(discos.select("disco_name"))
+    return reports.withColumnRenamed("disco", "disco_name").join(licensed, "disco_name", "left_semi")
 
 
 def current_reports(reports: DataFrame, series: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridmart import catalog
 from gridmart.plans import backfill, consolidation, delivery, load, transform
@@ -13,7 +14,7 @@ from gridmart.quality import integrity
 from gridmart.session import build_session
 from gridmart.sources import feeds, layouts
 from gridmart.sources.database import Database
-from gridmart.sources.tables import default_discos
+from gridmart.sources.tables import default_discos, inline_table
 from gridmart.warehouse.store import Warehouse
 
 _ARGUMENTS = {
@@ -22,18 +23,20 @@ _ARGUMENTS = {
     "--warehouse": dict(required=True, help="folder of the warehouse"),
     "--data": dict(required=True, help="folder with the input tables as Parquet"),
     "--discos": dict(help="register of distributors, as .csv or Parquet; by default Nigeria's"),
+    "--feeders": dict(help="register of feeders, as .csv or Parquet; by default none are known"),
     "--batch": dict(help="name of this load; by default it is named after its content"),
     "--until": dict(required=True, type=date.fromisoformat, help="new last day of the calendar"),
     "statement": dict(help="Spark SQL over the warehouse's tables and views"),
-    "name": dict(choices=catalog.QUERIES, metavar="NAME", help="a query that `list` shows"),
+    "report": dict(choices=catalog.REPORTS, metavar="NAME", help="a report that `list --reports` shows"),
+    "query": dict(choices=catalog.QUERIES, metavar="NAME", help="a query that `list` shows"),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name in catalog.QUERIES:
-            print(f"{name:33} {catalog.summary(name)}")
+        for name, function in (catalog.REPORTS if args.reports else catalog.QUERIES).items():
+            print(f"{name:33} {catalog.summary(function)}")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("gridmart").setLevel(logging.INFO)
@@ -46,28 +49,28 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """clean the raw CSV feeds"""
-    return transform.run_transform(spark, args.raw, args.clean, _register(spark, args.discos))
+    return transform.run_transform(spark, args.raw, args.clean, _discos(spark, args))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load the clean CSV feeds into the warehouse"""
-    return load.run_load(spark, args.clean, args.warehouse, _register(spark, args.discos), args.batch)
+    return load.run_load(spark, args.clean, args.warehouse, _discos(spark, args), args.batch)
 
 
 def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """transform and load in one go, and show yearly control totals"""
-    discos = _register(spark, args.discos)
+    discos = _discos(spark, args)
     return consolidation.consolidate(spark, args.raw, args.clean, args.warehouse, discos, args.batch)
 
 
 def _extend_calendar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """add days to the calendar and load the reports that were waiting for them"""
-    return backfill.extend_calendar(Warehouse(spark, args.warehouse), args.until)
+    return backfill.extend_calendar(Warehouse.open(spark, args.warehouse), args.until)
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """count the stored rows that break each declared constraint"""
-    return integrity.check_warehouse(Warehouse(spark, args.warehouse))
+    return integrity.check_warehouse(Warehouse.open(spark, args.warehouse))
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -75,7 +78,7 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     database = Database.from_environment()
     if database is None:
         raise SystemExit("Set DB_NAME, and DB_HOST, DB_PORT, DB_USER and DB_PASSWORD as needed.")
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.open(spark, args.warehouse)
     copy = delivery.deliver(warehouse, database)
     delivery.deliver_views(warehouse, database)
     return delivery.yearly_controls(copy)
@@ -83,13 +86,23 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """query the warehouse"""
-    Warehouse(spark, args.warehouse).publish()
+    Warehouse.open(spark, args.warehouse).publish()
     return spark.sql(args.statement)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """run a named report over the warehouse"""
+    report, warehouse = catalog.REPORTS[args.report], Warehouse.open(spark, args.warehouse)
+    if not catalog.takes(report, "feeders"):
+        return report(warehouse)
+    if args.feeders is None:
+        return report(warehouse, inline_table(spark, [], layouts.FEEDERS))
+    return report(warehouse, _register(spark, args.feeders, layouts.FEEDERS))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a named query over a folder of input tables"""
-    return catalog.QUERIES[args.name](spark, args.data)
+    return catalog.QUERIES[args.query](spark, args.data)
 
 
 _COMMANDS = {
@@ -100,14 +113,16 @@ _COMMANDS = {
     "verify": (_verify, "--warehouse"),
     "deliver": (_deliver, "--warehouse"),
     "sql": (_sql, "--warehouse", "statement"),
-    "query": (_query, "name", "--data"),
+    "report": (_report, "report", "--warehouse", "--feeders"),
+    "query": (_query, "query", "--data"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show the named queries")
+    listing = commands.add_parser("list", help="show the named queries")
+    listing.add_argument("--reports", action="store_true", help="show the warehouse reports instead")
     for name, (job, *arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__)
         command.set_defaults(job=job)
@@ -118,9 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _register(spark: SparkSession, path: str | None) -> DataFrame:
-    if path is None:
-        return default_discos(spark)
+def _discos(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _register(spark, args.discos, layouts.DISCOS) if args.discos else default_discos(spark)
+
+
+def _register(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     if path.endswith(".csv"):
-        return feeds.read_feed(spark, path, layouts.DISCOS)
-    return spark.read.schema(layouts.DISCOS).parquet(path)
+        return feeds.read_feed(spark, path, layout)
+    return spark.read.schema(layout).parquet(path)

@@ -28,9 +28,8 @@ def finite_or_null(value: ColumnOrName) -> Column:
 
 
 def clip(value: ColumnOrName, low: float, high: float) -> Column:
-    """Move a value into [low, high]. Unlike `least` and `greatest`, this keeps null as null."""
-    value = as_column(value)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """Move a value into [low, high]. Null stays null, which `least` and `greatest` would skip."""
+    return F.when(F.isnotnull(value), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart import domain
-from gridmart.cleaning import current_reports
+from gridmart.cleaning import current_reports, from_licensed
 from gridmart.functions.metrics import in_calendar
 from gridmart.functions.numbers import clip
 from gridmart.operators.frames import for_each, named
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.statistics import fixed_effect_slopes
-from gridmart.quality.completeness import from_licensed
 from gridmart.sources.storage import materialize
 
 SERIES = ["feeder_id", "customer_class"]

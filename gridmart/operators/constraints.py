@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from gridmart.functions.logic import any_of
 from gridmart.operators.joins import broadcast_if_small
 
-_INTEGER_BITS = {"smallint": 16, "int": 32}
+_INTEGER_LIMITS = {"smallint": 2**15, "int": 2**31}
 
 
 @dataclass(frozen=True)
@@ -34,22 +34,13 @@ class Field:
             tests["not_allowed"] = ~value.isin(*self.allowed)
         if self.max_length:
             tests["too_long"] = F.length(value) > self.max_length
-        if limits := self._first_overflows():
-            tests["overflow"] = (value <= limits[0]) | (value >= limits[1])
-        return tests
-
-    def _first_overflows(self) -> tuple[float, float] | None:
-        """The values nearest to zero that no longer fit once rounded half away from zero.
-
-        Comparing with them gives the verdict of a cast to decimal at a fraction of its cost.
-        """
+        # Comparing with the first value that rounds out of range is far cheaper than trying a cast.
         if isinstance(self.data_type, T.DecimalType):
             units = Decimal(10) ** self.data_type.precision - Decimal("0.5")
-            limit = float(units.scaleb(-self.data_type.scale))
-            return -limit, limit
-        if bits := _INTEGER_BITS.get(self.data_type.simpleString()):
-            return -(2 ** (bits - 1)) - 0.5, 2 ** (bits - 1) - 0.5
-        return None
+            tests["overflow"] = F.abs(value) >= float(units.scaleb(-self.data_type.scale))
+        elif limit := _INTEGER_LIMITS.get(self.data_type.simpleString()):
+            tests["overflow"] = (value <= -limit - 0.5) | (value >= limit - 0.5)
+        return tests
 
 
 def schema_of(fields: Sequence[Field]) -> T.StructType:

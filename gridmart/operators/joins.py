@@ -16,7 +16,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
     A larger side is left to a shuffle join, in which adaptive execution splits hot keys.
     """
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = int(df._jdf.queryExecution().withCachedData().stats().sizeInBytes())
     return F.broadcast(df) if size <= BROADCAST_LIMIT_BYTES else df
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.functions.numbers import nan_to_null
+from gridmart.operators.frames import findings
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.sources.layouts import extended
 from gridmart.sources.tables import inline_table
@@ -60,21 +61,13 @@ class Medians:
 
     def fill(self, df: DataFrame) -> DataFrame:
         """Replace nulls and NaN by their column's median. The columns become doubles."""
-        if self.grouping.names:
-            df = df.join(broadcast_if_small(self._per_group(df)), self.grouping.names, "left")
-            fills = [F.col("_medians")[slot] for slot in range(len(self.columns))]
-        else:
-            fills = [F.lit(self.groups[()][name].median_value) for name in self.columns]
-        filled = {name: F.coalesce(_number(name), fill) for name, fill in zip(self.columns, fills)}
-        return df.withColumns(filled).drop("_medians")
-
-    def _per_group(self, df: DataFrame) -> DataFrame:
-        rows = [
-            (*key, [group[name].median_value for name in self.columns])
+        per_group = {
+            key: [group[name].median_value for name in self.columns]
             for key, group in self.groups.items()
-        ]
-        schema = extended(self.grouping, _medians=T.ArrayType(T.DoubleType()))
-        return inline_table(df.sparkSession, rows, schema)
+        }
+        joined, medians = _with_group_values(df, self.grouping, per_group, len(self.columns))
+        filled = {name: F.coalesce(_number(name), median) for name, median in zip(self.columns, medians)}
+        return joined.withColumns(filled).select(df.columns)
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Medians:
@@ -84,30 +77,24 @@ def exact_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     of a load: at most two summary rows per group and column are fetched in each pass.
     """
     grouping = df.select(*by).schema
-    series = [*by, "slot"]
-    values = F.array([_number(name) for name in columns])
-    cells = df.select(*by, F.posexplode(values).alias("slot", "value"))
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    brackets = extended(grouping, slot=T.IntegerType(), low=T.DoubleType(), high=T.DoubleType())
-
-    groups = {} if by else {(): dict.fromkeys(columns, Median(0, 0, None))}
-    pending, bucket = cells, F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD
+    values = [_number(name) for name in columns]
+    groups = defaultdict(dict)
+    cells = _coarse_cells(df, by, values)
     while True:
-        unsettled = []
-        for (*key, slot), middle in _middle_buckets(pending, series, F.rint(bucket)).items():
-            if len(middle) == 1 and middle[0].low != middle[0].high:
-                unsettled.append((*key, slot, middle[0].low, middle[0].high))
-            else:
-                groups.setdefault(tuple(key), {})[columns[slot]] = _median_of(middle)
-        if not unsettled:
-            return Medians(columns, grouping, groups)
-        narrowed = inline_table(df.sparkSession, unsettled, brackets)
-        pending = cells.join(broadcast_if_small(narrowed), series)
-        bucket = (
-            F.when(value < low, -1)
-            .when(value > high, _FINE_BUCKETS + 1)
-            .otherwise((value - low) / (high - low) * _FINE_BUCKETS)
-        )
+        brackets = defaultdict(dict)
+        for (key, slot), (lower, *upper) in _middle_buckets(cells, by).items():
+            # Only the first pass sees every row, so its counts are the ones to keep.
+            counted = groups[key].get(columns[slot], lower)
+            middle = (lower.high + upper[0].low) / 2 if upper else lower.high
+            groups[key][columns[slot]] = Median(counted.value_count, counted.missing_count, middle)
+            if not upper and lower.low != lower.high:
+                brackets[key][slot] = lower.low, lower.high, lower.remaining
+        if not brackets:
+            break
+        cells = _fine_cells(df, grouping, values, brackets)
+    if not groups and not by:
+        groups[()] = dict.fromkeys(columns, Median(0, 0, None))
+    return Medians(columns, grouping, dict(groups))
 
 
 def approximate_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 4_000) -> DataFrame:
@@ -130,30 +117,72 @@ def _number(name: str) -> Column:
     return nan_to_null(F.col(name).cast("double"))
 
 
-def _middle_buckets(cells: DataFrame, series: list[str], bucket: Column) -> dict[tuple, list[Row]]:
-    """Per series, the bucket that holds the middle, or the two that meet at it."""
-    histogram = cells.groupBy(*series, bucket.alias("bucket")).agg(
+def _with_group_values(
+    df: DataFrame, grouping: T.StructType, per_group: dict[tuple, list[float | None]], width: int
+) -> tuple[DataFrame, list[Column]]:
+    """Make each group's `width` numbers available to its rows: by a join, or as constants."""
+    if not grouping.names:
+        return df, [F.lit(number) for number in per_group[()]]
+    names = [f"_number_{place}" for place in range(width)]
+    schema = extended(grouping, **dict.fromkeys(names, T.DoubleType()))
+    table = inline_table(df.sparkSession, [(*key, *row) for key, row in per_group.items()], schema)
+    return df.join(broadcast_if_small(table), grouping.names, "left"), [*map(F.col, names)]
+
+
+def _coarse_cells(df: DataFrame, by: Sequence[str], values: list[Column]) -> DataFrame:
+    """Every value with the `slot` of its column and its `bucket` on the logarithmic scale."""
+    bucket = F.rint(F.signum("value") * F.log1p(F.abs("value")) * _BUCKETS_PER_E_FOLD)
+    cells = df.select(*by, F.posexplode(F.array(values)).alias("slot", "value"))
+    return cells.withColumns({"bucket": bucket, "twice_middle": F.lit(None).cast("double")})
+
+
+def _fine_cells(
+    df: DataFrame, grouping: T.StructType, values: list[Column], brackets: dict[tuple, dict[int, tuple]]
+) -> DataFrame:
+    """The values within their bracket, each with its `bucket` on a linear scale.
+
+    A bracket is its lowest value, its highest, and twice the rank that the middle has within it.
+    """
+    slots = sorted({slot for group in brackets.values() for slot in group})
+    flattened = {
+        key: [part for slot in slots for part in group.get(slot, [None] * 3)]
+        for key, group in brackets.items()
+    }
+    df, parts = _with_group_values(df, grouping, flattened, 3 * len(slots))
+    inside = []
+    for slot, low, high, twice_middle in zip(slots, parts[0::3], parts[1::3], parts[2::3]):
+        value = values[slot]
+        bucket = F.rint((value - low) / (high - low) * _FINE_BUCKETS)
+        cell = dict(slot=F.lit(slot), value=value, bucket=bucket, twice_middle=twice_middle)
+        inside.append((value.between(low, high), cell))
+    return findings(df, grouping.names, inside)
+
+
+def _middle_buckets(cells: DataFrame, by: Sequence[str]) -> dict[tuple[tuple, int], list[Row]]:
+    """Per group and slot, the bucket that holds the middle, or in order the two that meet at it.
+
+    `remaining` is twice the distance from a bucket's start to the middle, so it is a whole number.
+    """
+    series = [*by, "slot"]
+    histogram = cells.groupBy(*series, "twice_middle", "bucket").agg(
         F.count("value").alias("size"),
-        F.count_if(F.isnull("value")).alias("missing"),
+        F.count("*").alias("cells"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
     running = Window.partitionBy(*series).orderBy("bucket")
     whole = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size, value_count = F.col("size"), F.sum("size").over(whole)
+    before = F.sum(size).over(running) - size
     located = histogram.withColumns(
         {
-            "through": F.sum("size").over(running),
-            "value_count": F.sum("size").over(whole),
-            "missing_count": F.sum("missing").over(whole),
+            "remaining": F.coalesce("twice_middle", value_count) - 2 * before,
+            "value_count": value_count,
+            "missing_count": F.sum("cells").over(whole) - value_count,
         }
     )
     middle = defaultdict(list)
-    for row in located.where("value_count BETWEEN 2 * (through - size) AND 2 * through").collect():
-        middle[row[: len(series)]].append(row)
+    at_middle = located.where(F.col("remaining").between(0, 2 * size)).collect()
+    for bucket in sorted(at_middle, key=lambda bucket: -bucket.remaining):
+        middle[bucket[: len(by)], bucket.slot].append(bucket)
     return middle
-
-
-def _median_of(middle: list[Row]) -> Median:
-    lower, *upper = sorted(middle, key=lambda bucket: bucket.through)
-    value = (lower.high + upper[0].low) / 2 if upper else lower.high
-    return Median(lower.value_count, lower.missing_count, value)

@@ -9,7 +9,6 @@ from gridmart.functions.logic import holds
 from gridmart.operators.frames import union_all
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.session import concurrently
-from gridmart.sources import storage
 from gridmart.warehouse.model import Fact
 from gridmart.warehouse.star import REASON, Star
 
@@ -21,18 +20,18 @@ def stage_deliveries(star: Star, clean: Mapping[Fact, DataFrame], staging_dir: s
 
     A delivery is what one sender sent for one dataset on one day. A single row that breaks a
     column constraint, or shares its unique value with another row, refuses it. Rows with an
-    unknown date or sender belong to no delivery. Each dataset is staged in its own subfolder of
-    `staging_dir` by one write, so a delivery is never staged in part.
+    unknown date or sender belong to no delivery. Each dataset is staged by one write, so never in
+    part, in a subfolder of `staging_dir`. That folder must be new: staged rows are never replaced.
     """
     rows = {fact: _in_deliveries(star, fact, reports) for fact, reports in clean.items()}
     judged = union_all(_verdicts(fact, delivered) for fact, delivered in rows.items())
-    storage.write_whole(judged, f"{staging_dir}/verdicts")
+    judged.write.parquet(f"{staging_dir}/verdicts")
     verdicts = star.spark.read.schema(judged.schema).parquet(f"{staging_dir}/verdicts")
     refused = broadcast_if_small(verdicts.where(~F.col("accepted")).select(*DELIVERY))
 
     def stage(fact: Fact) -> None:
         accepted = rows[fact].join(refused, list(DELIVERY), "left_anti")
-        storage.write_whole(accepted.select(clean[fact].columns), f"{staging_dir}/{fact.feed.name}")
+        accepted.select(clean[fact].columns).write.parquet(f"{staging_dir}/{fact.feed.name}")
 
     concurrently(star.spark, stage, rows)
     return verdicts

@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart import domain
+from gridmart.cleaning import from_licensed
 from gridmart.functions import metrics
-from gridmart.functions.dates import elapsed_hours
+from gridmart.functions.dates import elapsed_hours, month_start
 from gridmart.functions.logic import any_of, holds
 from gridmart.functions.numbers import clip, ratio
 from gridmart.functions.planning import billed_revenue
 from gridmart.operators.frames import findings, named, only_finite, without_nan
 from gridmart.operators.medians import exact_medians
 from gridmart.operators.ranges import Rules
+from gridmart.sources.layouts import ARRIVAL_ORDER
 
 # What a sender's own rounding can explain.
 ABSOLUTE_TOLERANCE = 0.02
@@ -73,3 +76,31 @@ def duration_contradictions(reports: DataFrame) -> DataFrame:
         metrics.severity("duration_hours").alias("expected_severity"),
     )
     return compared.where(any_of(flags.values())).distinct().select("*", *named(**flags))
+
+
+def restatement_impact(reports: DataFrame, discos: DataFrame) -> DataFrame:
+    """How often, and in which direction, each distributor revises billed energy after filing it.
+
+    A return is a feeder's month for one class, and belongs to the sender of its last report.
+    Revisions that mostly go up make losses look smaller than first admitted.
+    """
+    key = ["feeder_id", "customer_class", month_start("record_date").alias("report_month")]
+    billed = F.col("energy_billed_mwh")
+    plausible = F.when(billed.between(*domain.CONSUMPTION_RANGES["energy_billed_mwh"]), billed)
+    version = F.struct(*ARRIVAL_ORDER, "disco", plausible.alias("billed"))
+    returns = (
+        reports.dropna(subset=["feeder_id", "customer_class", "record_date"])
+        .groupBy(key)
+        .agg(*named(first=F.min(version), last=F.max(version)))
+        .withColumn("disco", F.col("last.disco"))
+    )
+    change = F.col("last.billed") - F.col("first.billed")
+    measures = named(
+        return_count=F.count("*"),
+        restated_count=F.count_if(F.col("first.report_id") != F.col("last.report_id")),
+        raised_count=F.count_if(change > 0),
+        lowered_count=F.count_if(change < 0),
+        net_change_mwh=F.coalesce(F.sum(change), F.lit(0.0)),
+    )
+    year = F.year("report_month").alias("year")
+    return from_licensed(returns, discos).groupBy("disco_name", year).agg(*measures)

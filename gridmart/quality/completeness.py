@@ -4,22 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart import domain
+from gridmart.cleaning import from_licensed
 from gridmart.functions.dates import month_from_number, month_number, month_start
 from gridmart.functions.metrics import in_calendar
 from gridmart.functions.text import split_list
 from gridmart.operators.frames import for_each, named, union_all
-from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.months import calendar_months, month_runs
 
 DAYS_ALLOWED = 30
 
 
-def from_licensed(reports: DataFrame, discos: DataFrame) -> DataFrame:
-    """The reports that name a licensed distributor exactly, with that name as `disco_name`."""
-    licensed = broadcast_if_small(discos.select("disco_name"))
-    return reports.withColumnRenamed("disco", "disco_name").join(licensed, "disco_name", "left_semi")
-
-
 def lateness(
     consumption: DataFrame, outages: DataFrame, discos: DataFrame, days_allowed: int = DAYS_ALLOWED
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An audit of a stored warehouse against its declared constraints, which Parquet doesn't enforce."""
+"""Audits of a loaded warehouse: its constraints, which Parquet doesn't enforce, and its coverage."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,36 @@ def check_warehouse(star: Star) -> DataFrame:
     return union_all(results)
 
 
+def calendar_coverage(star: Star) -> DataFrame:
+    """Every day of the calendar with its number of facts in each table, to show holes and pile-ups."""
+    counts = {f"{fact.feed.name}_facts": fact for fact in model.FACTS}
+    dated = union_all(star.table(fact).select("date_key", F.lit(1).alias(name)) for name, fact in counts.items())
+    per_day = dated.groupBy("date_key").agg(*(F.count(name).alias(name) for name in counts))
+    return star.table(model.DIM_DATE).join(per_day, "date_key", "left").fillna(0, list(counts))
+
+
+def dimension_usage(star: Star) -> DataFrame:
+    """The facts that point at each distributor, class, band and technology, or at none of them.
+
+    A member without facts has a row with 0; facts without a key have a row without a member.
+    """
+    results = []
+    for fact in model.FACTS:
+        dimensions = [link.dimension for link in fact.links if link is not fact.date]
+        keys = star.table(fact).select([F.col(dim.key).alias(dim.name) for dim in dimensions])
+        uses = keys.unpivot([], keys.columns, "dimension", "member_key")
+        members = [
+            star.table(dim)
+            .select(F.lit(dim.name), dim.key, dim.natural_key.name)
+            .toDF("dimension", "member_key", "member")
+            for dim in dimensions
+        ]
+        counted = uses.groupBy("dimension", "member_key").agg(F.count("*").alias("fact_count"))
+        usage = union_all(members).join(counted, ["dimension", "member_key"], "full")
+        results.append(usage.select(F.lit(fact.name).alias("table_name"), "*").fillna(0, "fact_count"))
+    return union_all(results)
+
+
 def _row_checks(star: Star, table: model.Table) -> DataFrame:
     """Required values, allowed values, lengths and dimension keys, all in one scan."""
     rows = star.table(table)

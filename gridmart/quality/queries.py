@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from gridmart import cleaning, domain
 from gridmart.operators import medians, ranges
 from gridmart.operators.frames import union_all
-from gridmart.quality import audits, checks, completeness
+from gridmart.plans.load import load_tables
+from gridmart.quality import audits, checks, completeness, integrity
 from gridmart.sources.layouts import CONSUMPTION_MEASURES
+from gridmart.sources.storage import scratch_folder
 from gridmart.sources.tables import read_table, read_tables
 from gridmart.warehouse import model
 from gridmart.warehouse.live import LiveStar
+from gridmart.warehouse.store import Warehouse
 
 # Plausible outage figures, in a rule set that is shared with feeds that report hours of supply.
 OUTAGE_RANGES = {
@@ -149,5 +152,26 @@ def service_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.area_coverage(*read_tables(spark, data_dir, "consumption", "outages", "discos"))
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each distributor revises billed energy after first reporting it."""
+    return audits.restatement_impact(*read_tables(spark, data_dir, "consumption", "discos"))
+
+
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared constraint of a freshly loaded warehouse, with the stored rows that break it."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return integrity.check_warehouse(load_tables(warehouse, data_dir))
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension, with the number of facts on each day."""
+    return integrity.calendar_coverage(LiveStar(spark, data_dir))
+
+
+def dimension_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of the other four dimensions, with the number of facts that use each."""
+    return integrity.dimension_usage(LiveStar(spark, data_dir))
+
+
 def _by_table(results: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results)

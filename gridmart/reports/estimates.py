@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmart.cleaning import from_licensed
 from gridmart.functions.metrics import in_calendar
 from gridmart.operators.frames import named, union_all
-from gridmart.quality.completeness import from_licensed
 from gridmart.warehouse.model import FACT_OUTAGES
 from gridmart.warehouse.star import Star
 

@@ -68,11 +68,22 @@ def band_shortfall_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.band_shortfall_streaks(LiveStar(spark, data_dir), feeders)
 
 
+def band_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The band that each feeder's supply earned in a year, against the band it is billed for."""
+    feeders = read_table(spark, data_dir, "feeders")
+    return service.band_review(LiveStar(spark, data_dir), feeders)
+
+
 def reliability_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly SAIDI and SAIFI per distributor."""
     return reliability.reliability_indices(LiveStar(spark, data_dir))
 
 
+def underlying_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly SAIDI, SAIFI and CAIDI per distributor without its major event days."""
+    return reliability.underlying_reliability(LiveStar(spark, data_dir))
+
+
 def worst_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten feeders with the most customer-minutes lost, per distributor and year."""
     return reliability.worst_feeders(LiveStar(spark, data_dir))
@@ -93,6 +104,11 @@ def major_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.major_event_days(LiveStar(spark, data_dir))
 
 
+def repeat_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a technical fault returns to the same place within thirty days."""
+    return reliability.repeat_faults(LiveStar(spark, data_dir))
+
+
 def unserved_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each outage cost, at its feeder's tariff of the time."""
     return reliability.unserved_energy_cost(LiveStar(spark, data_dir))
@@ -113,6 +129,11 @@ def peak_concurrent_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.peak_concurrent_outages(LiveStar(spark, data_dir))
 
 
+def overstated_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feeder months whose reported hours of supply the outage log contradicts."""
+    return timeline.overstated_supply(LiveStar(spark, data_dir))
+
+
 def feeder_supply_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feeder's grid supply point and the customers who depend on the feeder."""
     return network.supply_paths(read_table(spark, data_dir, "feeders"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridmart import domain
 from gridmart.functions.dates import DAY_NAMES, day_name
 from gridmart.functions.logic import holds
-from gridmart.functions.numbers import exact_mean, exact_sum, percent, ratio
+from gridmart.functions.numbers import exact_mean, exact_sum, exact_sum_or_zero, percent, ratio
 from gridmart.operators.frames import for_each, named
 from gridmart.operators.joins import asof_join
 from gridmart.operators.versions import top_per_key
@@ -19,27 +19,16 @@ MAJOR_EVENT_DEVIATIONS = 2.5
 
 
 def reliability_indices(star: Star) -> DataFrame:
-    """Yearly SAIDI and SAIFI: minutes without supply and interruptions, per customer served.
-
-    Customers are a level, so a year's figure is the mean of its monthly totals.
-    """
-    year = F.year("full_date").alias("year")
-    served = (
-        star.labelled(FACT_CONSUMPTION)
-        .groupBy("disco_name", year, F.month("full_date"))
-        .agg(F.sum("customer_count").alias("customers"))
-        .groupBy("disco_name", "year")
-        .agg(F.avg("customers").alias("customers_served"))
-    )
+    """Yearly SAIDI and SAIFI: minutes without supply and interruptions, per customer served."""
     interrupted = (
         star.labelled(FACT_OUTAGES)
-        .groupBy("disco_name", year)
+        .groupBy("disco_name", F.year("full_date").alias("year"))
         .agg(
             exact_sum("saidi_minutes", scale=0).alias("customer_minutes"),
             F.sum("customers_affected").alias("customers_interrupted"),
         )
     )
-    return interrupted.join(served, ["disco_name", "year"], "left").withColumns(
+    return interrupted.join(_customers_served(star), ["disco_name", "year"], "left").withColumns(
         {
             "saidi": ratio("customer_minutes", "customers_served"),
             "saifi": ratio("customers_interrupted", "customers_served"),
@@ -47,6 +36,36 @@ def reliability_indices(star: Star) -> DataFrame:
     )
 
 
+def underlying_reliability(star: Star, deviations: float = MAJOR_EVENT_DEVIATIONS) -> DataFrame:
+    """Yearly SAIDI, SAIFI and CAIDI on ordinary days, with major event days accounted apart.
+
+    A few storms can outweigh the rest of a year, so targets are set on the ordinary days.
+    """
+    is_major = F.col("is_major_event")
+    minutes, customers = (
+        F.sum(F.when(~is_major, F.col(name))) for name in ("customer_minutes", "customers")
+    )
+    yearly = named(
+        major_event_days=F.count_if(is_major),
+        minutes=minutes,
+        customers=customers,
+        major_minutes=exact_sum_or_zero(F.when(is_major, F.col("customer_minutes")), scale=0),
+    )
+    indices = named(
+        saidi=ratio("minutes", "customers_served"),
+        saifi=ratio("customers", "customers_served"),
+        caidi=ratio("minutes", "customers"),
+        major_event_saidi=ratio("major_minutes", "customers_served"),
+    )
+    return (
+        _judged_days(star, deviations)
+        .groupBy("disco_name", F.year("outage_date").alias("year"))
+        .agg(*yearly)
+        .join(_customers_served(star), ["disco_name", "year"], "left")
+        .select("disco_name", "year", "major_event_days", *indices)
+    )
+
+
 def worst_feeders(star: Star, count: int = 10) -> DataFrame:
     """The feeders that lost the most customer-minutes, per distributor and year."""
     group = ["disco_name", "year"]
@@ -75,7 +94,10 @@ def worst_feeders(star: Star, count: int = 10) -> DataFrame:
 
 
 def outage_cause_pareto(star: Star) -> DataFrame:
-    """Each distributor's causes by customer-minutes lost, with their own and cumulative shares."""
+    """Each distributor's causes by customer-minutes lost, with their own and cumulative shares.
+
+    Outages are added up per cause first, so the ranking sees only a distributor's list of causes.
+    """
     ranking = Window.partitionBy("disco_name").orderBy(
         F.desc("customer_minutes"), F.asc_nulls_last("cause_category")
     )
@@ -119,15 +141,28 @@ def outage_time_profile(star: Star) -> DataFrame:
 
 def major_event_days(star: Star, deviations: float = MAJOR_EVENT_DEVIATIONS) -> DataFrame:
     """Each distributor's days with outages, marking those far beyond its ordinary daily loss."""
-    minutes, all_days = F.col("customer_minutes"), Window.partitionBy("disco_name")
-    varies = F.min(minutes).over(all_days) < F.max(minutes).over(all_days)
-    mean, spread = (statistic(F.ln(minutes)).over(all_days) for statistic in (F.avg, F.stddev_samp))
+    return _judged_days(star, deviations).drop("customers")
+
+
+def repeat_faults(star: Star, within_days: int = 30) -> DataFrame:
+    """Per distributor, year and technical cause, the faults that came back soon at the same place.
+
+    A fault that returns with the same cause on a later day points to a repair that didn't hold.
+    """
+    fault = ["disco_name", "feeder_id", "fault_location", "cause_category"]
+    # A fault has at most one row per calendar day, however many reports name it.
+    previous_day = F.lag("full_date").over(Window.partitionBy(fault).orderBy("full_date"))
+    count = F.col("count")
+    repeats = F.sum(F.when(F.col("days_held") <= within_days, count).otherwise(0))
+    measures = named(fault_count=F.sum(count), repeat_count=repeats, repeat_pct=percent(repeats, F.sum(count)))
     return (
-        _harmful_outages(star)
-        .groupBy("disco_name", F.col("full_date").alias("outage_date"))
-        .agg(*_impact())
-        .withColumn("threshold_minutes", F.when(varies, F.exp(mean + deviations * spread)))
-        .withColumn("is_major_event", holds(minutes > F.col("threshold_minutes")))
+        star.labelled(FACT_OUTAGES)
+        .where("cause_grouped = 'Technical' AND feeder_id IS NOT NULL AND fault_location != ''")
+        .groupBy(*fault, "full_date")
+        .count()
+        .withColumn("days_held", F.datediff("full_date", previous_day))
+        .groupBy("disco_name", F.year("full_date").alias("year"), "cause_category")
+        .agg(*measures)
     )
 
 
@@ -151,6 +186,30 @@ def unserved_energy_cost(star: Star) -> DataFrame:
     )
 
 
+def _customers_served(star: Star) -> DataFrame:
+    """Customers are a level, so a distributor's figure for a year is the mean of its months."""
+    return (
+        star.labelled(FACT_CONSUMPTION)
+        .groupBy("disco_name", F.year("full_date").alias("year"), F.month("full_date"))
+        .agg(F.sum("customer_count").alias("customers"))
+        .groupBy("disco_name", "year")
+        .agg(F.avg("customers").alias("customers_served"))
+    )
+
+
+def _judged_days(star: Star, deviations: float) -> DataFrame:
+    minutes, all_days = F.col("customer_minutes"), Window.partitionBy("disco_name")
+    varies = F.min(minutes).over(all_days) < F.max(minutes).over(all_days)
+    mean, spread = (statistic(F.ln(minutes)).over(all_days) for statistic in (F.avg, F.stddev_samp))
+    return (
+        _harmful_outages(star)
+        .groupBy("disco_name", F.col("full_date").alias("outage_date"))
+        .agg(*_impact(), F.sum("customers_affected").alias("customers"))
+        .withColumn("threshold_minutes", F.when(varies, F.exp(mean + deviations * spread)))
+        .withColumn("is_major_event", holds(minutes > F.col("threshold_minutes")))
+    )
+
+
 def _harmful_outages(star: Star) -> DataFrame:
     return star.labelled(FACT_OUTAGES).where(F.col("saidi_minutes") > 0)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.functions.dates import month_number
+from gridmart.functions.dates import month_from_number, month_number
 from gridmart.functions.logic import holds
 from gridmart.functions.metrics import earned_band, promised_hours
-from gridmart.functions.numbers import exact_sum, percent, ratio
+from gridmart.functions.numbers import exact_sum, exact_sum_or_zero, percent, ratio
 from gridmart.operators.frames import named
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.months import month_runs
@@ -54,21 +54,55 @@ def band_definition_conflicts(star: Star) -> DataFrame:
 
 def band_shortfall_streaks(star: Star, feeders: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of months in which a feeder's mean supply stayed below its contracted hours."""
-    total, readings = F.col("total_hours"), F.col("readings")
-    short_months = (
-        star.labelled(FACT_CONSUMPTION)
-        .groupBy("feeder_id", month_number("full_date").alias("month"))
-        .agg(F.sum("hours_of_supply").alias("total_hours"), F.count("hours_of_supply").alias("readings"))
-        .join(promises(feeders), "feeder_id")
-        .where(total < F.col("promised_hours") * readings)
-    )
+    short_months = _feeder_months(star, feeders).where("is_short")
     runs = month_runs(
         short_months,
         "feeder_id",
         "month",
         contracted_band=F.first("contracted_band"),
-        lowest_hours=F.min(ratio(total, readings)),
+        lowest_hours=F.min(ratio("total_hours", "readings")),
     )
     return runs.where(F.col("month_count") >= min_months).select(
         "feeder_id", "first_month", "last_month", "contracted_band", "month_count", "lowest_hours"
     )
+
+
+def band_review(star: Star, feeders: DataFrame) -> DataFrame:
+    """Per feeder and year, the band that its supply earned, and whether its contract should change.
+
+    `revenue_while_short_ngn_m` is what was billed in the months that broke the promise, which is
+    the base for any refund.
+    """
+    hours, contracted = ratio(F.sum("total_hours"), F.sum("readings")), F.col("contracted_band")
+    measures = named(
+        months_reported=F.count("*"),
+        short_months=F.count_if("is_short"),
+        mean_hours=hours,
+        revenue_while_short_ngn_m=exact_sum_or_zero(F.when(F.col("is_short"), F.col("revenue"))),
+    )
+    # Band names sort from the best to the worst.
+    earned = earned_band("mean_hours")
+    verdict = F.when(earned > contracted, "downgrade").when(earned < contracted, "upgrade").otherwise("keep")
+    return (
+        _feeder_months(star, feeders)
+        .groupBy("feeder_id", F.year(month_from_number("month")).alias("year"), contracted)
+        .agg(*measures)
+        .withColumns({"earned_band": earned, "verdict": verdict})
+    )
+
+
+def _feeder_months(star: Star, feeders: DataFrame) -> DataFrame:
+    """The months in which a feeder with a promise has hours of supply, and whether they fell short."""
+    monthly = named(
+        total_hours=F.sum("hours_of_supply"),
+        readings=F.count("*"),
+        revenue=exact_sum("revenue_ngn_millions"),
+    )
+    return (
+        star.labelled(FACT_CONSUMPTION)
+        .where(F.isnotnull("hours_of_supply"))
+        .groupBy("feeder_id", month_number("full_date").alias("month"))
+        .agg(*monthly)
+        .join(promises(feeders), "feeder_id")
+        .withColumn("is_short", F.col("total_hours") < F.col("promised_hours") * F.col("readings"))
+    )

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from gridmart import domain
 from gridmart.functions.dates import elapsed_hours, month_start
+from gridmart.functions.numbers import exact_mean
 from gridmart.operators.frames import named
 from gridmart.operators.intervals import daily_peaks, merge_intervals, split_by_month
-from gridmart.warehouse.model import FACT_OUTAGES
+from gridmart.warehouse.model import FACT_CONSUMPTION, FACT_OUTAGES
 from gridmart.warehouse.star import Star
 
+# Daily hours are reported to a tenth, so half of that is rounding.
+CLAIM_TOLERANCE_HOURS = 0.05
+
 
 def outage_minutes_by_month(star: Star, last_day: date = domain.CALENDAR_END) -> DataFrame:
     """Minutes and customer-minutes charged to the months in which they were lost."""
@@ -52,6 +56,27 @@ def peak_concurrent_outages(star: Star) -> DataFrame:
     return days.groupBy("disco_name", month_start("day").alias("report_month")).agg(*peaks)
 
 
+def overstated_supply(star: Star, last_day: date = domain.CALENDAR_END) -> DataFrame:
+    """The months in which a feeder claims more hours of supply than its own outage log leaves.
+
+    Every outage is taken to darken its whole feeder, so a finding is a question to ask, not proof.
+    """
+    episodes = feeder_outage_episodes(star).withColumnsRenamed({"episode_start": "start", "episode_end": "end"})
+    dark = (
+        split_by_month(episodes, last_day)
+        .groupBy("feeder_id", F.col("month").alias("report_month"))
+        .agg((F.sum("seconds") / 3600).alias("outage_hours"))
+    )
+    claimed = (
+        star.labelled(FACT_CONSUMPTION)
+        .groupBy("feeder_id", month_start("full_date").alias("report_month"))
+        .agg(exact_mean("hours_of_supply").alias("claimed_daily_hours"))
+    )
+    possible = 24 - F.col("outage_hours") / F.dayofmonth(F.last_day("report_month"))
+    months = dark.join(claimed, ["feeder_id", "report_month"]).withColumn("possible_daily_hours", possible)
+    return months.where(F.col("claimed_daily_hours") - possible > CLAIM_TOLERANCE_HOURS)
+
+
 def _spans(star: Star) -> DataFrame:
     facts = star.labelled(FACT_OUTAGES).where(F.col("end_datetime") > F.col("start_datetime"))
     return facts.withColumnsRenamed({"start_datetime": "start", "end_datetime": "end"})

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmart.cleaning import from_licensed
 from gridmart.functions.logic import holds
 from gridmart.operators.frames import for_each, named
 from gridmart.operators.versions import upsert
-from gridmart.quality.completeness import from_licensed
 from gridmart.sources import layouts
 from gridmart.sources.snapshots import SnapshotTable
 from gridmart.streaming import runner

@@ -7,7 +7,7 @@ from gridmart.cleaning import clean_table
 from gridmart.functions.metrics import in_calendar
 from gridmart.operators.constraints import conform
 from gridmart.operators.versions import first_per_key
-from gridmart.sources.layouts import ARRIVAL_ORDER, CONSUMPTION_MEASURES
+from gridmart.sources.layouts import ARRIVAL_ORDER
 from gridmart.sources.tables import read_table
 from gridmart.warehouse import dimensions, model
 from gridmart.warehouse.star import REASON, Star
@@ -37,7 +37,7 @@ class LiveStar(Star):
         return conform(members.withColumnRenamed(dimensions.SERIAL, table.key), table.fields)
 
     def labelled(self, fact: model.Fact) -> DataFrame:
-        clean = clean_table(self.spark, self.data_dir, fact.feed, fill=CONSUMPTION_MEASURES)
+        clean = clean_table(self.spark, self.data_dir, fact.feed, measures_only=True)
         # The lookup would reject other dates too, but only a plain filter reaches the scan.
         loadable = self.screen(fact, clean.where(in_calendar(fact.date.source))).where(F.isnull(REASON))
         if fact.unique:

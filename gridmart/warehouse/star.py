@@ -41,11 +41,15 @@ class Star(ABC):
         """
         unmatched = []
         for link in fact.links:
-            natural_key = link.dimension.natural_key
-            match = F.col(link.source).cast(natural_key.data_type) == F.col(natural_key.name)
-            clean = clean.join(self.members(link.dimension), match, "left")
+            key, label = link.dimension.key, link.dimension.natural_key
+            members = self.table(link.dimension).select(label.name, key)
             if link.reject_as:
-                unmatched.append((F.isnull(natural_key.name), link.reject_as))
+                unmatched.append((F.isnull(label.name), link.reject_as))
+            else:
+                # Grouping proves the labels unique, which lets Spark drop a lookup that isn't used.
+                members = members.groupBy(label.name).agg(F.min(key).alias(key))
+            match = F.col(link.source).cast(label.data_type) == F.col(label.name)
+            clean = clean.join(broadcast_if_small(members), match, "left")
         keys = {link.dimension.key for link in fact.links}
         reported = [field for field in fact.content if field.name not in keys]
         return clean.withColumn(REASON, first_match(unmatched + row_breaches(clean, reported)))

@@ -34,6 +34,14 @@ class Warehouse(Star):
         super().__init__(spark)
         self.location = location.rstrip("/")
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """A warehouse that must exist already, so that a mistyped location doesn't look empty."""
+        warehouse = cls(spark, location)
+        if not warehouse.stored(model.DIM_TARIFF_BAND).batch_ids():
+            raise FileNotFoundError(f"There is no warehouse at {location}.")
+        return warehouse
+
     def table(self, table: model.Table) -> DataFrame:
         """A stored table. Facts come with the `batch_id` that loaded them."""
         rows = self.stored(table).read()
@@ -123,8 +131,11 @@ class Warehouse(Star):
         judged = self.judge(fact, clean, replaced)
         # Judging shuffles only for a unique column. Otherwise a second scan is cheaper than a cache.
         with cached(judged) if fact.unique else nullcontext():
-            self.rejects(fact).replace(judged.where(F.isnotnull(REASON)), batch_ids)
-            self.store_facts(fact, judged, replaced)
+            together(
+                self.spark,
+                lambda: self.rejects(fact).replace(judged.where(F.isnotnull(REASON)), batch_ids),
+                lambda: self.store_facts(fact, judged, replaced),
+            )
 
     def judge(self, fact: model.Fact, clean: DataFrame, replaced: Collection[str]) -> DataFrame:
         """Screen reports, and also reject each one whose unique value another row holds.
