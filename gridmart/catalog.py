@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from gridmart.models import queries as models
 from gridmart.plans import queries as plans
 from gridmart.quality import queries as quality
-from gridmart.reports import commercial, estimates, network, reliability, renewables, service, timeline
+from gridmart.reports import (
+    commercial,
+    estimates,
+    network,
+    reliability,
+    renewables,
+    service,
+    timeline,
+)
 from gridmart.reports import queries as reports
 from gridmart.streaming import queries as streaming
 

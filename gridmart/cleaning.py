@@ -55,7 +55,8 @@ def clean_consumption(
     Finding the medians scans `reports` at once; the returned rows are lazy and need no shuffle.
     """
     quarter = F.quarter("record_date")
-    dated = reports.withColumns({"quarter": quarter, "quarter_label": quarter_label(quarter, "year")})
+    label = quarter_label(quarter, "year")
+    dated = reports.withColumns({"quarter": quarter, "quarter_label": label})
     columns = layouts.CONSUMPTION_MEASURES if measures_only else fillable_columns(dated)
     medians = exact_medians(dated, columns, medians_by)
     filled = medians.fill(dated)
@@ -120,7 +121,8 @@ def clean_table(
 def from_licensed(reports: DataFrame, discos: DataFrame) -> DataFrame:
     """The reports that name a licensed distributor exactly, with that name as `disco_name`."""
     licensed = broadcast_if_small(discos.select("disco_name"))
-    return reports.withColumnRenamed("disco", "disco_name").join(licensed, "disco_name", "left_semi")
+    renamed = reports.withColumnRenamed("disco", "disco_name")
+    return renamed.join(licensed, "disco_name", "left_semi")
 
 
 def current_reports(reports: DataFrame, series: Sequence[str]) -> DataFrame:

@@ -27,7 +27,9 @@ _ARGUMENTS = {
     "--batch": dict(help="name of this load; by default it is named after its content"),
     "--until": dict(required=True, type=date.fromisoformat, help="new last day of the calendar"),
     "statement": dict(help="Spark SQL over the warehouse's tables and views"),
-    "report": dict(choices=catalog.REPORTS, metavar="NAME", help="a report that `list --reports` shows"),
+    "report": dict(
+        choices=catalog.REPORTS, metavar="NAME", help="a report that `list --reports` shows"
+    ),
     "query": dict(choices=catalog.QUERIES, metavar="NAME", help="a query that `list` shows"),
 }
 
@@ -60,7 +62,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """transform and load in one go, and show yearly control totals"""
     discos = _discos(spark, args)
-    return consolidation.consolidate(spark, args.raw, args.clean, args.warehouse, discos, args.batch)
+    return consolidation.consolidate(
+        spark, args.raw, args.clean, args.warehouse, discos, args.batch
+    )
 
 
 def _extend_calendar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -122,13 +126,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     listing = commands.add_parser("list", help="show the named queries")
-    listing.add_argument("--reports", action="store_true", help="show the warehouse reports instead")
+    listing.add_argument(
+        "--reports", action="store_true", help="show the warehouse reports instead"
+    )
     for name, (job, *arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__)
         command.set_defaults(job=job)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.add_argument("--output", help="write the whole result as Parquet to this new folder")
+        command.add_argument(
+            "--output", help="write the whole result as Parquet to this new folder"
+        )
         command.add_argument("--rows", type=int, default=100, help="rows to show without --output")
     return parser
 

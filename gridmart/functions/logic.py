@@ -33,7 +33,10 @@ def holds(condition: Column) -> Column:
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first (condition, value) pair whose condition holds."""
     first, *rest = cases
-    return reduce(lambda chosen, case: chosen.when(*case), rest, F.when(*first)).otherwise(otherwise)
+    chosen = F.when(*first)
+    for condition, value in rest:
+        chosen = chosen.when(condition, value)
+    return chosen.otherwise(otherwise)
 
 
 def lookup(code: ColumnOrName, values: Mapping[object, object], default: object = None) -> Column:

@@ -26,7 +26,9 @@ def tariff_band(
 ) -> Column:
     """The band label for daily hours of supply. Ranges exclude their lower edge."""
     hours = as_column(hours)
-    return first_match(((hours > low) & (hours <= high), name) for name, (low, high) in labels.items())
+    return first_match(
+        ((hours > low) & (hours <= high), name) for name, (low, high) in labels.items()
+    )
 
 
 def earned_band(hours: ColumnOrName) -> Column:

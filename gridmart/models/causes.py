@@ -34,7 +34,9 @@ def _traits() -> dict[str, Column]:
         crew_wait=magnitude("response_time_hrs", 0.1),
         reach=magnitude("customers_affected", 10),
     )
-    return {name: F.coalesce(trait.cast("string"), F.lit("unknown")) for name, trait in traits.items()}
+    return {
+        name: F.coalesce(trait.cast("string"), F.lit("unknown")) for name, trait in traits.items()
+    }
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,9 @@ class CauseModel:
             return cls(None)
         traits = _traits()
         stages = [
-            StringIndexer(inputCol="cause_category", outputCol="label", stringOrderType="alphabetAsc"),
+            StringIndexer(
+                inputCol="cause_category", outputCol="label", stringOrderType="alphabetAsc"
+            ),
             FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASH_SLOTS),
             NaiveBayes(smoothing=0.01),
         ]
@@ -68,15 +72,14 @@ class CauseModel:
             return outages.withColumn("predicted_group", F.lit(None).cast("string"))
         indexer, hasher, classifier = self.fitted.stages
         scored = classifier.transform(hasher.transform(outages.withColumns(_traits())))
-        chances = dict(zip(indexer.labels, (F.col("_chances")[n] for n in range(len(indexer.labels)))))
-        candidates = [
-            F.struct(named(chance=sum(chances.get(cause, F.lit(0.0)) for cause in causes), name=F.lit(group)))
-            for group, causes in domain.CAUSE_GROUPS.items()
-        ]
+        chances = vector_to_array(F.col("probability"))
+        candidates = []
+        for group, causes in domain.CAUSE_GROUPS.items():
+            learnt = [place for place, cause in enumerate(indexer.labels) if cause in causes]
+            chance = sum((F.col("_chances")[place] for place in learnt), F.lit(0.0))
+            candidates.append(F.struct(named(chance=chance, name=F.lit(group))))
         likeliest = F.greatest(*candidates)["name"].alias("predicted_group")
-        return scored.withColumn("_chances", vector_to_array(F.col("probability"))).select(
-            *outages.columns, likeliest
-        )
+        return scored.withColumn("_chances", chances).select(*outages.columns, likeliest)
 
 
 def suggest_groups(star: Star, from_year: int = domain.CALENDAR_END.year) -> DataFrame:

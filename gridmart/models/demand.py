@@ -45,7 +45,9 @@ def fit_growth_and_seasons(consumption: DataFrame, discos: DataFrame) -> DataFra
         "report_id", "disco_name", *SERIES, *named(energy=F.ln("energy_injected_mwh"), **regressors)
     )
     groups = ["disco_name", "customer_class"]
-    slopes = fixed_effect_slopes(observations.distinct(), groups, "feeder_id", [*regressors], "energy")
+    slopes = fixed_effect_slopes(
+        observations.distinct(), groups, "feeder_id", [*regressors], "energy"
+    )
     factors = [F.exp(name).alias(name) for name in regressors]
     return slopes.select(*groups, F.col("row_count").alias("report_count"), *factors)
 
@@ -70,7 +72,8 @@ def forecast_demand(
         return F.map_from_entries(F.collect_list(F.when(age == at_age, F.struct("month", "mwh"))))
 
     own_growth = F.sum(centred_age * unexplained) / (F.sum(centred_age**2) + _OWN_GROWTH_PENALTY)
-    level = F.avg(F.col("typical") + unexplained) - (F.avg("growth") + own_growth) * F.avg("mean_age")
+    growth = F.avg("growth") + own_growth
+    level = F.avg(F.col("typical") + unexplained) - growth * F.avg("mean_age")
     fitted = (
         values.join(patterns, "customer_class")
         .groupBy(SERIES)
@@ -107,7 +110,9 @@ def _monthly_values(consumption: DataFrame, year: int, min_months: int) -> DataF
             *named(age=F.year("report_month") - year, month=F.month("report_month")),
         )
     )
-    past_age, past_energy = (F.when(F.col("age") < 0, value) for value in (F.col("age"), F.ln("mwh")))
+    past_age, past_energy = (
+        F.when(F.col("age") < 0, value) for value in (F.col("age"), F.ln("mwh"))
+    )
     series = Window.partitionBy(SERIES)
     summary = {
         "history": F.count(past_age).over(series),

@@ -42,13 +42,19 @@ class DurationModel:
         model = cls(outages.agg(F.avg(log_hours)).first()[0])
         for name, factor in _factors().items():
             effect = F.sum(log_hours - F.col("_expected")) / (F.count("*") + _PRIOR_OUTAGES)
-            table = model._expect(outages).groupBy(factor.alias("_level")).agg(effect.alias("_effect"))
+            table = (
+                model._expect(outages).groupBy(factor.alias("_level")).agg(effect.alias("_effect"))
+            )
             model = cls(model.mean, {**model.effects, name: materialize(table, f"{name}-effects")})
         return model
 
     def predict(self, outages: DataFrame) -> DataFrame:
         """Add `predicted_hours`, which is null only if the model had nothing to learn from."""
-        return self._expect(outages).withColumn("predicted_hours", F.exp("_expected")).drop("_expected")
+        return (
+            self._expect(outages)
+            .withColumn("predicted_hours", F.exp("_expected"))
+            .drop("_expected")
+        )
 
     def _expect(self, outages: DataFrame) -> DataFrame:
         factors = _factors()
@@ -72,8 +78,12 @@ def finished_incidents(reports: DataFrame) -> DataFrame:
 
 def backtest(reports: DataFrame, from_year: int = domain.CALENDAR_END.year) -> DataFrame:
     """Learn from incidents before `from_year`, and predict the later ones beside their outcome."""
-    known = ("outage_id", "duration_hours", "cause_category", "disco", "start_datetime", "feeder_id")
+    known = (
+        "outage_id", "duration_hours", "cause_category", "disco", "start_datetime", "feeder_id"
+    )
     incidents = materialize(finished_incidents(reports).select(*known), "incidents")
     is_past = F.year("start_datetime") < from_year
     predicted = DurationModel.fit(incidents.where(is_past)).predict(incidents.where(~is_past))
-    return predicted.select("outage_id", F.col("duration_hours").alias("actual_hours"), "predicted_hours")
+    return predicted.select(
+        "outage_id", F.col("duration_hours").alias("actual_hours"), "predicted_hours"
+    )

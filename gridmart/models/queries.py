@@ -18,7 +18,7 @@ def demand_growth_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly demand per feeder and class in the calendar's last year, forecast from earlier ones."""
+    """The calendar's last year of monthly demand per feeder and class, forecast from the rest."""
     return demand.forecast_demand(read_table(spark, data_dir, "consumption"))
 
 
@@ -38,5 +38,5 @@ def feeder_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def energy_theft_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feeders in order of inspection, by how their losses depart from their past and their peers."""
+    """Feeders to inspect first, by how their losses depart from their past and their peers."""
     return theft.rank_feeders(*read_tables(spark, data_dir, "consumption", "feeders", "outages"))

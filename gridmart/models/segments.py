@@ -29,7 +29,10 @@ def feeder_profiles(star: Star, min_facts: int = 12) -> DataFrame:
     return (
         star.table(FACT_CONSUMPTION)
         .groupBy("feeder_id")
-        .agg(F.count("*").alias("facts"), *(exact_mean(of).alias(name) for name, of in _PROFILE.items()))
+        .agg(
+            F.count("*").alias("facts"),
+            *(exact_mean(of).alias(name) for name, of in _PROFILE.items()),
+        )
         .where(F.col("facts") >= min_facts)
         .drop("facts")
         .dropna()
@@ -42,7 +45,9 @@ def segment_feeders(star: Star, count: int = 4) -> DataFrame:
 
 def cluster(points: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     """Add a `segment` by k-means on the standardised columns, numbered by the mean of the first."""
-    moments = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in columns]
+    moments = [
+        F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in columns
+    ]
     scaled = [
         (F.col(name) - mean) / spread
         for name, (mean, spread, varies) in zip(columns, points.agg(*moments).first())

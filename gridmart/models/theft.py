@@ -72,7 +72,9 @@ def _against_peers(consumption: DataFrame, feeders: DataFrame) -> DataFrame:
     injected = F.col("energy_injected_mwh")
     loss = percent(injected - F.col("energy_billed_mwh"), injected)
     ranges = domain.CONSUMPTION_RANGES
-    plausible = injected.between(*ranges["energy_injected_mwh"]) & loss.between(*ranges["loss_rate_pct"])
+    plausible = (
+        injected.between(*ranges["energy_injected_mwh"]) & loss.between(*ranges["loss_rate_pct"])
+    )
     monthly = (
         current_reports(consumption, ["feeder_id", "customer_class"])
         .where(plausible)
@@ -100,7 +102,11 @@ def _clearest_rise(months: DataFrame) -> DataFrame:
     }
     moments = {"months": F.count("*"), "mean": F.avg("gap"), "variance": F.var_pop("gap")}
     splits = months.withColumns(
-        {f"{name}_{part}": value.over(rows) for part, rows in parts.items() for name, value in moments.items()}
+        {
+            f"{name}_{part}": value.over(rows)
+            for part, rows in parts.items()
+            for name, value in moments.items()
+        }
         | {
             "injected_since": F.sum("injected").over(parts["since"]),
             "gap_in_spreads": F.avg(F.col("gap") / F.col("peer_spread")).over(parts["since"]),
@@ -109,7 +115,9 @@ def _clearest_rise(months: DataFrame) -> DataFrame:
     before, since = F.col("months_before"), F.col("months_since")
     step = F.col("mean_since") - F.col("mean_before")
     rise = F.when((F.least(before, since) >= MIN_MONTHS) & (step > 0), step)
-    variance = (before * F.col("variance_before") + since * F.col("variance_since")) / (before + since)
+    variance = (
+        (before * F.col("variance_before") + since * F.col("variance_since")) / (before + since)
+    )
     finding = named(
         rise_month=F.when(rise.isNotNull(), F.col("report_month")),
         loss_rise_pts=rise,
@@ -121,7 +129,10 @@ def _clearest_rise(months: DataFrame) -> DataFrame:
     explained = F.coalesce(rise**2 * before * since / (before + since), -before)
     return (
         splits.groupBy("feeder_id", "disco", "contracted_band")
-        .agg(F.count("*").alias("months_reported"), F.max_by(F.struct(finding), explained).alias("best"))
+        .agg(
+            F.count("*").alias("months_reported"),
+            F.max_by(F.struct(finding), explained).alias("best"),
+        )
         .select("*", "best.*")
         .drop("best")
     )

@@ -72,7 +72,9 @@ def daily_peaks(df: DataFrame, key: str, weights: Mapping[str, Column]) -> DataF
     steps = (
         df.select(key, F.inline(F.array(edges)))
         .groupBy(key, "instant")
-        .agg(F.bool_or("is_start").alias("is_start"), *(F.sum(name).alias(name) for name in weights))
+        .agg(
+            F.bool_or("is_start").alias("is_start"), *(F.sum(name).alias(name) for name in weights)
+        )
         .withColumn("day", F.to_date("instant"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.dates import plus_seconds, time_slot
 from gridmart.operators.frames import for_each, union_all
 
-BROADCAST_LIMIT_BYTES = 16 * 2**20
+BROADCAST_LIMIT_BYTES = 10 * 2**20
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -95,7 +95,9 @@ def spelling_join(
     )
     return (
         offered.join(broadcast_if_small(wanted), on)
-        .select(*left.columns, *right.columns, F.levenshtein(left_text, right_text).alias("distance"))
+        .select(
+            *left.columns, *right.columns, F.levenshtein(left_text, right_text).alias("distance")
+        )
         .where(F.col("distance") <= max_edits)
         .distinct()
     )

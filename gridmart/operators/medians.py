@@ -55,7 +55,9 @@ class Medians:
             median_value=T.DoubleType(),
         )
         rows = [
-            (*key, name, *group[name]) for key, group in self.groups.items() for name in self.columns
+            (*key, name, *group[name])
+            for key, group in self.groups.items()
+            for name in self.columns
         ]
         return inline_table(spark, rows, schema)
 
@@ -66,7 +68,9 @@ class Medians:
             for key, group in self.groups.items()
         }
         joined, medians = _with_group_values(df, self.grouping, per_group, len(self.columns))
-        filled = {name: F.coalesce(_number(name), median) for name, median in zip(self.columns, medians)}
+        filled = {
+            name: F.coalesce(_number(name), median) for name, median in zip(self.columns, medians)
+        }
         return joined.withColumns(filled).select(df.columns)
 
 
@@ -137,7 +141,10 @@ def _coarse_cells(df: DataFrame, by: Sequence[str], values: list[Column]) -> Dat
 
 
 def _fine_cells(
-    df: DataFrame, grouping: T.StructType, values: list[Column], brackets: dict[tuple, dict[int, tuple]]
+    df: DataFrame,
+    grouping: T.StructType,
+    values: list[Column],
+    brackets: dict[tuple, dict[int, tuple]],
 ) -> DataFrame:
     """The values within their bracket, each with its `bucket` on a linear scale.
 

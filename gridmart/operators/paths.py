@@ -46,7 +46,7 @@ def trace_paths(nodes: DataFrame) -> DataFrame:
     cover every node whose path includes this one, itself too, each once.
     """
     # After k passes: `target` is 2^k links up, or null past the root; `last` and `depth` say how
-    # far the path was followed; `lowest` is its smallest node; and the totals reach 2^k levels down.
+    # far the path was followed; `lowest` is its smallest node; the totals reach 2^k levels down.
     state = nodes.select(
         "node",
         *named(
@@ -59,18 +59,19 @@ def trace_paths(nodes: DataFrame) -> DataFrame:
             weight=F.col("weight").cast("long"),
         ),
     )
-    state, before = _store(state, targeted=F.count("*") + 1)
+    state, targeted_before = materialize(state, "paths"), None
     while True:
-        state, now = _store(
+        state, counts = _store(
             _doubled(state),
             searching=F.count("target"),
             targeted=F.count_if("is_targeted"),
             relabelled=F.count_if("is_relabelled"),
         )
         # Once the set of targets stops shrinking, it is exactly the nodes that lie on loops.
-        if not now["searching"] or (now["targeted"] == before["targeted"] and not now["relabelled"]):
+        only_loops_left = counts["targeted"] == targeted_before
+        if not counts["searching"] or (only_loops_left and not counts["relabelled"]):
             return _with_loop_totals(state)
-        before = now
+        targeted_before = counts["targeted"]
 
 
 def _doubled(state: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def count_anomalies(df: DataFrame, rules: Rules) -> DataFrame:
     rules = applicable(df, rules)
     below = {name: F.count_if(F.col(name) < low) for name, (low, _) in rules.items()}
     above = {name: F.count_if(F.col(name) > high) for name, (_, high) in rules.items()}
-    below[TOTAL], above[TOTAL] = (sum(side.values(), F.lit(0).cast("long")) for side in (below, above))
+    for side in (below, above):
+        side[TOTAL] = sum(side.values(), F.lit(0).cast("long"))
     lines = [
         F.struct(
             named(

@@ -64,4 +64,5 @@ def _recover(
     with cached(warehouse.judge(fact, held.where(is_due).drop(REASON), recoveries)) as judged:
         renamed = judged.withColumn(BATCH_ID, F.concat(BATCH_ID, F.lit(suffix)))
         warehouse.store_facts(fact, renamed, recoveries)
-        rejects.replace(union_all([held.where(~is_due), judged.where(F.isnotnull(REASON))]), origins)
+        still_refused = judged.where(F.isnotnull(REASON))
+        rejects.replace(union_all([held.where(~is_due), still_refused]), origins)

@@ -40,7 +40,9 @@ def stage_deliveries(star: Star, clean: Mapping[Fact, DataFrame], staging_dir: s
 def _in_deliveries(star: Star, fact: Fact, clean: DataFrame) -> DataFrame:
     unplaced = F.col(REASON).isin([link.reject_as for link in fact.links if link.reject_as])
     delivery = (F.lit(fact.feed.name), F.col(fact.sender.source), F.to_date("received_at"))
-    return star.screen(fact, clean).where(~holds(unplaced)).withColumns(dict(zip(DELIVERY, delivery)))
+    return (
+        star.screen(fact, clean).where(~holds(unplaced)).withColumns(dict(zip(DELIVERY, delivery)))
+    )
 
 
 def _verdicts(fact: Fact, delivered: DataFrame) -> DataFrame:

@@ -88,7 +88,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         .when(F.bool_and(holds(parsing.matches(text, parsing.BOOLEAN))), "boolean")
         .otherwise("string")
     )
-    return cells.groupBy("file_id", "dataset", "column_name").agg(inferred_type.alias("inferred_type"))
+    return cells.groupBy("file_id", "dataset", "column_name").agg(
+        inferred_type.alias("inferred_type")
+    )
 
 
 def type_drift(files: DataFrame) -> DataFrame:

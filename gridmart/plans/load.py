@@ -58,7 +58,7 @@ def load_feeds(
 def load_tables(
     warehouse: Warehouse, data_dir: str, facts: Sequence[model.Fact] = model.FACTS
 ) -> Warehouse:
-    """Fill a warehouse straight from the input tables, with no CSV files in between."""
+    """Fill a new warehouse straight from the input tables, as one batch and without CSV files."""
     spark = warehouse.spark
     needs_discos = any(fact.sender.dimension is model.DIM_DISCO for fact in facts)
     warehouse.prepare(read_table(spark, data_dir, "discos") if needs_discos else None)
@@ -96,7 +96,9 @@ def published_objects(spark: SparkSession) -> DataFrame:
 def rejected_reports(warehouse: Warehouse) -> DataFrame:
     """Each quarantined report with its reason and its number of quarantined rows."""
     rows = union_all(
-        warehouse.rejects(fact).read().select(F.lit(fact.feed.name).alias("dataset"), "report_id", REASON)
+        warehouse.rejects(fact)
+        .read()
+        .select(F.lit(fact.feed.name).alias("dataset"), "report_id", REASON)
         for fact in model.FACTS
     )
     return rows.groupBy(rows.columns).agg(F.count("*").alias("rejected_rows"))

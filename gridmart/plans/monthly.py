@@ -50,5 +50,7 @@ def with_stored_totals(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
         billed_mwh=exact_sum("energy_billed_mwh"),
         collected_ngn_m=exact_sum("revenue_collected_ngn_m"),
     )
-    stored = warehouse.table(FACT_CONSUMPTION).groupBy(batch_month.alias("batch_month")).agg(*totals)
+    stored = (
+        warehouse.table(FACT_CONSUMPTION).groupBy(batch_month.alias("batch_month")).agg(*totals)
+    )
     return batches.join(stored, "batch_month", "left").fillna(0, "rows_loaded")

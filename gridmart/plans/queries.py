@@ -20,7 +20,7 @@ from gridmart.warehouse.store import Warehouse
 
 
 def clean_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumption reports with gaps filled, outliers clipped, and revenue, band and region added."""
+    """Consumption reports, filled and clipped, with collected revenue, band and region."""
     cleaned = cleaning.clean_consumption(*read_tables(spark, data_dir, "consumption", "discos"))
     cleaned.report_anomalies()
     return cleaned.rows

@@ -21,7 +21,8 @@ filled AS (
         coalesce(n.tariff_rate_ngn_kwh, m.tariff_rate_ngn_kwh) AS tariff_rate_ngn_kwh,
         coalesce(n.revenue_ngn_millions, m.revenue_ngn_millions) AS revenue_ngn_millions,
         coalesce(n.customer_count, m.customer_count) AS customer_count,
-        coalesce(n.collection_efficiency_pct, m.collection_efficiency_pct) AS collection_efficiency_pct,
+        coalesce(n.collection_efficiency_pct, m.collection_efficiency_pct)
+            AS collection_efficiency_pct,
         coalesce(n.hours_of_supply, m.hours_of_supply) AS hours_of_supply,
         coalesce(n.quarter, m.quarter) AS quarter
     )

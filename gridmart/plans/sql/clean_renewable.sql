@@ -3,7 +3,8 @@ SELECT
     quarter(record_date)::INT AS quarter,
     round_even(generation_mwh / 3200000 * 100 * 10000, 0) / 10000 AS grid_share_pct,
     CASE renewable_type
-        WHEN 'Solar_PV' THEN 45 WHEN 'Small_Hydro' THEN 55 WHEN 'Wind' THEN 65 WHEN 'Biomass' THEN 80
+        WHEN 'Solar_PV' THEN 45 WHEN 'Small_Hydro' THEN 55 WHEN 'Wind' THEN 65
+            WHEN 'Biomass' THEN 80
     END AS lcoe_estimate_usd_mwh
 FROM (
     SELECT * REPLACE (

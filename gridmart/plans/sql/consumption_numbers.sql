@@ -10,7 +10,8 @@ SELECT
         if(isnan(tariff_rate_ngn_kwh), NULL, tariff_rate_ngn_kwh) AS tariff_rate_ngn_kwh,
         if(isnan(revenue_ngn_millions), NULL, revenue_ngn_millions) AS revenue_ngn_millions,
         customer_count::DOUBLE AS customer_count,
-        if(isnan(collection_efficiency_pct), NULL, collection_efficiency_pct) AS collection_efficiency_pct,
+        if(isnan(collection_efficiency_pct), NULL, collection_efficiency_pct)
+            AS collection_efficiency_pct,
         if(isnan(hours_of_supply), NULL, hours_of_supply) AS hours_of_supply
     ),
     quarter(record_date)::DOUBLE AS quarter,

@@ -1,4 +1,5 @@
-WITH batched AS (SELECT *, date_trunc('month', received_at)::DATE AS batch FROM $consumption_numbers),
+WITH batched AS (SELECT *, date_trunc('month', received_at)::DATE AS batch
+    FROM $consumption_numbers),
 received AS (
     SELECT batch, count(*) AS rows_read, median(energy_billed_mwh) AS median_billed_mwh
     FROM batched

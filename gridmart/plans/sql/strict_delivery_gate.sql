@@ -4,7 +4,8 @@ WITH delivered AS (
         sender,
         received_at::DATE AS received_on,
         reason IN ('missing_value', 'too_long', 'overflow')
-            OR count(outage_id) OVER (PARTITION BY dataset, sender, received_at::DATE, outage_id) > 1
+            OR count(outage_id)
+                OVER (PARTITION BY dataset, sender, received_at::DATE, outage_id) > 1
             AS is_bad
     FROM $judged_reports
     WHERE reason IS NULL OR reason NOT IN ('no_date', 'unknown_disco', 'unknown_type')

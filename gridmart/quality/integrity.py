@@ -1,4 +1,4 @@
-"""Audits of a loaded warehouse: its constraints, which Parquet doesn't enforce, and its coverage."""
+"""Audits of a loaded warehouse: its coverage, and the constraints that Parquet doesn't enforce."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,11 @@ def check_warehouse(star: Star) -> DataFrame:
 
 
 def calendar_coverage(star: Star) -> DataFrame:
-    """Every day of the calendar with its number of facts in each table, to show holes and pile-ups."""
+    """Every calendar day with its number of facts in each table, to show holes and pile-ups."""
     counts = {f"{fact.feed.name}_facts": fact for fact in model.FACTS}
-    dated = union_all(star.table(fact).select("date_key", F.lit(1).alias(name)) for name, fact in counts.items())
+    dated = union_all(
+        star.table(fact).select("date_key", F.lit(1).alias(name)) for name, fact in counts.items()
+    )
     per_day = dated.groupBy("date_key").agg(*(F.count(name).alias(name) for name in counts))
     return star.table(model.DIM_DATE).join(per_day, "date_key", "left").fillna(0, list(counts))
 
@@ -44,7 +46,9 @@ def dimension_usage(star: Star) -> DataFrame:
         ]
         counted = uses.groupBy("dimension", "member_key").agg(F.count("*").alias("fact_count"))
         usage = union_all(members).join(counted, ["dimension", "member_key"], "full")
-        results.append(usage.select(F.lit(fact.name).alias("table_name"), "*").fillna(0, "fact_count"))
+        results.append(
+            usage.select(F.lit(fact.name).alias("table_name"), "*").fillna(0, "fact_count")
+        )
     return union_all(results)
 
 
@@ -74,7 +78,9 @@ def _uniqueness(star: Star, table: model.Table, column: str) -> DataFrame:
     return star.table(table).agg(*_line(table, column, "repeated_key", F.count("*"), surplus))
 
 
-def _line(table: model.Table, column: str, check: str, rows: Column, broken: Column) -> list[Column]:
+def _line(
+    table: model.Table, column: str, check: str, rows: Column, broken: Column
+) -> list[Column]:
     return named(
         table_name=F.lit(table.name),
         column_name=F.lit(column),

@@ -50,7 +50,8 @@ def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill values for the consumption measures from a single scan, at a small error in rank."""
-    return medians.approximate_medians(read_table(spark, data_dir, "consumption"), CONSUMPTION_MEASURES)
+    reports = read_table(spark, data_dir, "consumption")
+    return medians.approximate_medians(reports, CONSUMPTION_MEASURES)
 
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,9 @@ def clip_with_custom_rules(
     reports = read_table(spark, data_dir, "outages")
     ranges.report_anomalies(reports, rules, "outages")
     clipped = ranges.clip_to_ranges(reports, rules, count_as="cells_clipped")
-    return clipped.select("report_id", "outage_id", *ranges.applicable(reports, rules), "cells_clipped")
+    return clipped.select(
+        "report_id", "outage_id", *ranges.applicable(reports, rules), "cells_clipped"
+    )
 
 
 def cleaning_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +90,11 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text that is too long for the warehouse, and voltage levels that don't exist."""
     voltage = [field for field in model.DIM_CUSTOMER_CLASS.attributes if field.allowed]
-    return _by_table(
-        (name, checks.domain_violations(read_table(spark, data_dir, name), row_id, [*fields, *voltage]))
-        for name, (row_id, fields) in _DECLARED.items()
-    )
+    found = []
+    for name, (row_id, fields) in _DECLARED.items():
+        table = read_table(spark, data_dir, name)
+        found.append((name, checks.domain_violations(table, row_id, [*fields, *voltage])))
+    return _by_table(found)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +116,15 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             if link.source in reports.columns
         }
         members[reporter] = read_table(spark, data_dir, _REGISTERS[reporter]).select(reporter)
-        found += [(fact.feed.name, checks.unknown_keys(reports, *check)) for check in members.items()]
+        for column, known in members.items():
+            found.append((fact.feed.name, checks.unknown_keys(reports, column, known)))
     return _by_table(found).distinct()
 
 
 def disco_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licensed distributor that each misspelt name most likely means."""
-    names = union_all(read_table(spark, data_dir, t).select("disco") for t in ("consumption", "outages"))
-    return checks.suggest_disco_names(names, read_table(spark, data_dir, "discos"))
+    *reports, discos = read_tables(spark, data_dir, "consumption", "outages", "discos")
+    return checks.suggest_disco_names(union_all(table.select("disco") for table in reports), discos)
 
 
 def energy_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +149,14 @@ def consumption_reporting_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewable_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of months in which a registered generation site sent nothing."""
-    return completeness.reporting_gaps(*read_tables(spark, data_dir, "renewable", "renewable_sites"))
+    reports, sites = read_tables(spark, data_dir, "renewable", "renewable_sites")
+    return completeness.reporting_gaps(reports, sites)
 
 
 def service_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's licensed states against the states it reports from."""
-    return completeness.area_coverage(*read_tables(spark, data_dir, "consumption", "outages", "discos"))
+    tables = read_tables(spark, data_dir, "consumption", "outages", "discos")
+    return completeness.area_coverage(*tables)
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +165,7 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared constraint of a freshly loaded warehouse, with the stored rows that break it."""
+    """Every declared constraint of a freshly loaded warehouse, with the rows that break it."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     return integrity.check_warehouse(load_tables(warehouse, data_dir))
 

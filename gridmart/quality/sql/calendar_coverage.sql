@@ -12,4 +12,5 @@ SELECT
     (SELECT count(*) FROM $consumption_facts WHERE date_key = days.date_key) AS consumption_facts,
     (SELECT count(*) FROM $outage_facts WHERE date_key = days.date_key) AS outages_facts,
     (SELECT count(*) FROM $renewable_facts WHERE date_key = days.date_key) AS renewable_facts
-FROM (SELECT range::INT AS date_key, DATE '2018-12-31' + date_key AS full_date FROM range(1, 2193)) days
+FROM (SELECT range::INT AS date_key, DATE '2018-12-31' + date_key AS full_date
+    FROM range(1, 2193)) days

@@ -7,6 +7,7 @@ SELECT
     if(hours NOT BETWEEN 0 AND 72, 1, 0) + if(wait NOT BETWEEN 0.5 AND 12, 1, 0)
         + if(lost NOT BETWEEN 0 AND 5000, 1, 0) AS cells_clipped
 FROM (
-    SELECT report_id, outage_id, duration_hours AS hours, response_time_hrs AS wait, mwh_lost AS lost
+    SELECT report_id, outage_id, duration_hours AS hours, response_time_hrs AS wait, mwh_lost
+        AS lost
     FROM $clean_outages
 )

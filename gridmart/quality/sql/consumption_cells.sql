@@ -13,4 +13,5 @@ medians AS (
     FROM cells
     GROUP BY column_name
 )
-SELECT * FROM cells JOIN medians USING (column_name) LEFT JOIN $consumption_ranges USING (column_name)
+SELECT * FROM cells JOIN medians USING (column_name)
+    LEFT JOIN $consumption_ranges USING (column_name)

@@ -1,6 +1,8 @@
 WITH expected AS (
-    SELECT *, unnest(['Residential_LV', 'Commercial_LV', 'Industrial_HV', 'Special_Load_HV']) AS class
-    FROM (SELECT disco_name, unnest((SELECT list(report_month) FROM $calendar_months)) AS report_month
+    SELECT *, unnest(['Residential_LV', 'Commercial_LV', 'Industrial_HV', 'Special_Load_HV'])
+        AS class
+    FROM (SELECT disco_name, unnest((SELECT list(report_month)
+        FROM $calendar_months)) AS report_month
         FROM discos)
 )
 SELECT

@@ -1,6 +1,7 @@
 WITH lists (table_name, dimension, members) AS (
     VALUES
-        ('fact_consumption', 'dim_disco', (SELECT list(disco_name ORDER BY disco_name) FROM discos)),
+        ('fact_consumption', 'dim_disco', (SELECT list(disco_name ORDER BY disco_name)
+            FROM discos)),
         ('fact_consumption', 'dim_customer_class',
             ['Residential_LV', 'Commercial_LV', 'Industrial_HV', 'Special_Load_HV']),
         ('fact_consumption', 'dim_tariff_band', ['Band A', 'Band B', 'Band C', 'Band D', 'Band E']),
@@ -16,6 +17,7 @@ uses (table_name, dimension, member_key, facts) AS (
     UNION ALL SELECT 'fact_outages', 'dim_disco', disco_key, 1 FROM $outage_facts
     UNION ALL SELECT 'fact_renewable', 'dim_renewable_type', type_key, 1 FROM $renewable_facts
 )
-SELECT table_name, dimension, member_key, members[member_key] AS member, sum(facts)::BIGINT AS fact_count
+SELECT table_name, dimension, member_key, members[member_key] AS member, sum(facts)::BIGINT
+    AS fact_count
 FROM uses JOIN lists USING (table_name, dimension)
 GROUP BY ALL

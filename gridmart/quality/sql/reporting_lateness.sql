@@ -1,5 +1,6 @@
 WITH reports (dataset, disco_name, report_id, due_from, received_on) AS (
-    SELECT 'consumption', disco, report_id, last_day(record_date), received_at::DATE FROM consumption
+    SELECT 'consumption', disco, report_id, last_day(record_date), received_at::DATE
+        FROM consumption
     UNION
     SELECT 'outages', disco, report_id, start_datetime::DATE, received_at::DATE FROM outages
 )

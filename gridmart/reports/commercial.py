@@ -56,12 +56,13 @@ def revenue_leakage_rollup(star: Star) -> DataFrame:
     Subtotals are rolled up from the state totals, so the facts are read and grouped only once.
     """
     places = ("region", "disco_name", "state")
+    gross = F.col("revenue_ngn_millions")
     by_state = (
         star.labelled(FACT_CONSUMPTION)
         .groupBy(F.year("full_date").alias("year"), *places)
         .agg(
-            exact_sum("revenue_ngn_millions").alias("gross"),
-            exact_sum(F.col("revenue_ngn_millions") - F.col("revenue_collected_ngn_m")).alias("unpaid"),
+            exact_sum(gross).alias("gross"),
+            exact_sum(gross - F.col("revenue_collected_ngn_m")).alias("unpaid"),
             exact_sum(F.col("system_loss_mwh") * F.col("tariff_rate_ngn_kwh"), 4).alias("unbilled"),
         )
     )
@@ -102,7 +103,10 @@ def feeder_rolling_loss(star: Star) -> DataFrame:
         _monthly_facts(star)
         .where(F.isnotnull("feeder_id"))
         .groupBy("feeder_id", "report_month")
-        .agg(F.sum("energy_injected_mwh").alias("injected"), F.sum("energy_billed_mwh").alias("billed"))
+        .agg(
+            F.sum("energy_injected_mwh").alias("injected"),
+            F.sum("energy_billed_mwh").alias("billed"),
+        )
         .withColumn("month", month_number("report_month"))
     )
     history = Window.partitionBy("feeder_id").orderBy("month")
@@ -135,7 +139,9 @@ def scorecard_current_figures(star: Star) -> DataFrame:
     everything = facts.select(
         "report_month", "disco_name", F.col("energy_injected_mwh").alias("any_injected")
     )
-    current_count, injected = F.count("energy_injected_mwh"), exact_sum_or_zero("energy_injected_mwh")
+    # Injected energy is never null, so counting it counts the facts on each side of the stack.
+    current_count = F.count("energy_injected_mwh")
+    injected = exact_sum_or_zero("energy_injected_mwh")
     measures = named(
         current_facts=current_count,
         surplus_facts=F.count("any_injected") - current_count,

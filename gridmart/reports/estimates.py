@@ -29,7 +29,7 @@ def restoration_percentiles(star: Star, accuracy: int = 2_000) -> DataFrame:
 
 
 def distinct_fault_locations(outages: DataFrame, discos: DataFrame) -> DataFrame:
-    """Estimated number of places with faults per distributor and year, per distributor, and overall.
+    """About how many places had faults per distributor and year, per distributor, and overall.
 
     The wider rows merge the sketches of the narrow ones, so a place counts once in each.
     """

@@ -20,7 +20,8 @@ def supply_paths(feeders: DataFrame) -> DataFrame:
     """
     registered = broadcast_if_small(feeders.select(F.col("feeder_id").alias("parent")))
     nodes = feeders.join(registered, F.col("upstream_feeder_id") == F.col("parent"), "left").select(
-        "parent", *named(node=F.col("feeder_id"), weight=F.coalesce("customers_connected", F.lit(0)))
+        "parent",
+        *named(node=F.col("feeder_id"), weight=F.coalesce("customers_connected", F.lit(0))),
     )
     return trace_paths(nodes).select(
         named(
@@ -34,7 +35,9 @@ def supply_paths(feeders: DataFrame) -> DataFrame:
     )
 
 
-def outage_cascades(star: Star, feeders: DataFrame, within_seconds: int = KNOCK_ON_SECONDS) -> DataFrame:
+def outage_cascades(
+    star: Star, feeders: DataFrame, within_seconds: int = KNOCK_ON_SECONDS
+) -> DataFrame:
     """Each outage's trigger on the feeder above it, and the fault at the root of the chain.
 
     The trigger is the latest outage there that started shortly, and strictly, before. Time runs

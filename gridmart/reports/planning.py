@@ -21,8 +21,14 @@ def project_demand(
     plans: DataFrame, discos: DataFrame, growth_per_year: float = domain.DEMAND_GROWTH_PER_YEAR
 ) -> DataFrame:
     """Twelve months of each yearly plan, scaled for season, distributor size and growth."""
-    sizes = discos.select(named(disco=F.col("disco_name"), size_factor=finite_or_null("size_factor")))
-    sized = only_finite(plans).where(F.isnotnull("plan_year")).join(broadcast_if_small(sizes), "disco", "left")
+    sizes = discos.select(
+        named(disco=F.col("disco_name"), size_factor=finite_or_null("size_factor"))
+    )
+    sized = (
+        only_finite(plans)
+        .where(F.isnotnull("plan_year"))
+        .join(broadcast_if_small(sizes), "disco", "left")
+    )
     factors = {
         "season_factor": planning.season_factor("month", domain.DEMAND_SEASONS),
         "size_factor": F.coalesce("size_factor", F.lit(1.0)),

@@ -154,7 +154,9 @@ def repeat_faults(star: Star, within_days: int = 30) -> DataFrame:
     previous_day = F.lag("full_date").over(Window.partitionBy(fault).orderBy("full_date"))
     count = F.col("count")
     repeats = F.sum(F.when(F.col("days_held") <= within_days, count).otherwise(0))
-    measures = named(fault_count=F.sum(count), repeat_count=repeats, repeat_pct=percent(repeats, F.sum(count)))
+    measures = named(
+        fault_count=F.sum(count), repeat_count=repeats, repeat_pct=percent(repeats, F.sum(count))
+    )
     return (
         star.labelled(FACT_OUTAGES)
         .where("cause_grouped = 'Technical' AND feeder_id IS NOT NULL AND fault_location != ''")
@@ -175,7 +177,9 @@ def unserved_energy_cost(star: Star) -> DataFrame:
         .agg(exact_mean("tariff_rate_ngn_kwh").alias("tariff_rate_ngn_kwh"))
     )
     outages = star.labelled(FACT_OUTAGES).select("outage_id", "feeder_id", "mwh_lost", "full_date")
-    priced = asof_join(materialize(outages, "outages"), tariffs, ["feeder_id"], "full_date", "tariff_date")
+    priced = asof_join(
+        materialize(outages, "outages"), tariffs, ["feeder_id"], "full_date", "tariff_date"
+    )
     return priced.select(
         "outage_id",
         "feeder_id",

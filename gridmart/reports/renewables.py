@@ -17,7 +17,9 @@ def renewable_mix(star: Star) -> DataFrame:
     return (
         _yearly(star, model.FACT_RENEWABLE)
         .groupBy("year", F.col("type_name").alias("renewable_type"), F.month("full_date"))
-        .agg(exact_sum("generation_mwh").alias("output"), F.sum("installed_capacity_mw").alias("mw"))
+        .agg(
+            exact_sum("generation_mwh").alias("output"), F.sum("installed_capacity_mw").alias("mw")
+        )
         .groupBy("year", "renewable_type")
         .agg(F.sum("output").alias("generation_mwh"), exact_mean("mw").alias("avg_capacity_mw"))
         .withColumn("share_pct", percent("generation_mwh", year_total))

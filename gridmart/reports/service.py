@@ -47,7 +47,9 @@ def band_compliance(star: Star, feeders: DataFrame) -> DataFrame:
 def band_definition_conflicts(star: Star) -> DataFrame:
     """Facts and revenue by the band that cleaning assigned and the band their hours earn."""
     assigned, earned = F.col("band_name"), earned_band("hours_of_supply")
-    bands = named(assigned_band=assigned, dimension_band=earned, bands_agree=holds(assigned == earned))
+    bands = named(
+        assigned_band=assigned, dimension_band=earned, bands_agree=holds(assigned == earned)
+    )
     measures = named(fact_count=F.count("*"), revenue_ngn_m=exact_sum("revenue_ngn_millions"))
     return star.labelled(FACT_CONSUMPTION).groupBy(bands).agg(*measures)
 
@@ -82,7 +84,11 @@ def band_review(star: Star, feeders: DataFrame) -> DataFrame:
     )
     # Band names sort from the best to the worst.
     earned = earned_band("mean_hours")
-    verdict = F.when(earned > contracted, "downgrade").when(earned < contracted, "upgrade").otherwise("keep")
+    verdict = (
+        F.when(earned > contracted, "downgrade")
+        .when(earned < contracted, "upgrade")
+        .otherwise("keep")
+    )
     return (
         _feeder_months(star, feeders)
         .groupBy("feeder_id", F.year(month_from_number("month")).alias("year"), contracted)
@@ -92,7 +98,7 @@ def band_review(star: Star, feeders: DataFrame) -> DataFrame:
 
 
 def _feeder_months(star: Star, feeders: DataFrame) -> DataFrame:
-    """The months in which a feeder with a promise has hours of supply, and whether they fell short."""
+    """The months with hours of supply of each feeder with a promise, and whether they broke it."""
     monthly = named(
         total_hours=F.sum("hours_of_supply"),
         readings=F.count("*"),

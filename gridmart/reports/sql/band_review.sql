@@ -23,4 +23,5 @@ SELECT *, CASE
     WHEN earned_band < contracted_band THEN 'upgrade'
     ELSE 'downgrade'
 END AS verdict
-FROM (SELECT *, (SELECT min(band) FROM $band_promises WHERE min_hours <= mean_hours) AS earned_band FROM years)
+FROM (SELECT *, (SELECT min(band) FROM $band_promises
+    WHERE min_hours <= mean_hours) AS earned_band FROM years)

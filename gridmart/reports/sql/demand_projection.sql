@@ -10,7 +10,8 @@ WITH months AS (
 scaled AS (
     SELECT
         *,
-        CASE WHEN month IN (11, 12, 1, 2, 3) THEN 1.15e0 WHEN month IN (6, 7, 8) THEN 0.85e0 ELSE 1 END
+        CASE WHEN month IN (11, 12, 1, 2, 3) THEN 1.15e0
+            WHEN month IN (6, 7, 8) THEN 0.85e0 ELSE 1 END
             AS season_factor,
         1 + 0.03e0 * (plan_year - 2019) AS growth_factor,
         base_mwh * season_factor * size_factor * growth_factor AS injected,

@@ -15,4 +15,5 @@ ranked AS (
 )
 SELECT ranked.*, previous.loss_pct AS previous_loss_pct, previous.loss_rank AS previous_rank
 FROM ranked
-LEFT JOIN ranked previous ON previous.disco_name = ranked.disco_name AND previous.year = ranked.year - 1
+LEFT JOIN ranked previous ON previous.disco_name = ranked.disco_name
+    AND previous.year = ranked.year - 1

@@ -5,7 +5,8 @@ SELECT DISTINCT
     opened_at AS start_datetime,
     opened_at + to_seconds(round(hours * 3600)) AS end_datetime,
     hours AS duration_hours,
-    CASE WHEN hours > 24 THEN 'Critical' WHEN hours > 8 THEN 'High' WHEN hours <= 8 THEN 'Medium' END
+    CASE WHEN hours > 24 THEN 'Critical' WHEN hours > 8 THEN 'High'
+        WHEN hours <= 8 THEN 'Medium' END
         AS severity,
     printf('Feeder %02d / %s', feeder_no, street) AS fault_location
 FROM (

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT own.feeder_id, above.feeder_id AS parent, coalesce(own.customers_connected, 0) AS customers
+    SELECT own.feeder_id, above.feeder_id AS parent, coalesce(own.customers_connected, 0)
+        AS customers
     FROM feeders own LEFT JOIN feeders above ON own.upstream_feeder_id = above.feeder_id
 ),
 on_path (feeder_id, customers, visited) AS (

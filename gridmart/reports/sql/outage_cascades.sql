@@ -1,7 +1,8 @@
 WITH RECURSIVE facts AS (SELECT outage_id, feeder_id, start_datetime FROM $outage_facts),
 triggered AS (
     SELECT own.outage_id,
-        first(above.outage_id ORDER BY above.start_datetime DESC, above.outage_id) AS trigger_outage_id
+        first(above.outage_id ORDER BY above.start_datetime DESC, above.outage_id)
+            AS trigger_outage_id
     FROM facts own
     LEFT JOIN feeders ON feeders.feeder_id = own.feeder_id AND upstream_feeder_id <> own.feeder_id
     LEFT JOIN facts above ON above.feeder_id = upstream_feeder_id

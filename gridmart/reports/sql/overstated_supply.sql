@@ -3,7 +3,8 @@ WITH dark AS (
         sum(epoch_us(least(episode_end, report_month + INTERVAL 1 MONTH))
             - epoch_us(greatest(episode_start, report_month))) / 3.6e9 AS outage_hours
     FROM $feeder_outage_episodes
-    JOIN $calendar_months ON episode_start < report_month + INTERVAL 1 MONTH AND episode_end > report_month
+    JOIN $calendar_months ON episode_start < report_month + INTERVAL 1 MONTH
+        AND episode_end > report_month
     GROUP BY ALL
 ),
 claimed AS (

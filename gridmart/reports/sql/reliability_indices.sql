@@ -1,7 +1,8 @@
 WITH served AS (
     SELECT disco_name, year, avg(customers) AS customers_served
     FROM (
-        SELECT disco_name, year(full_date) AS year, month(full_date), sum(customer_count) AS customers
+        SELECT disco_name, year(full_date) AS year, month(full_date), sum(customer_count)
+            AS customers
         FROM $consumption_facts
         GROUP BY ALL
     )

@@ -8,7 +8,8 @@ judged AS (
         FROM faults earlier
         WHERE earlier.disco_name = own.disco_name AND earlier.feeder_id = own.feeder_id
             AND earlier.fault_location = own.fault_location
-            AND earlier.cause_category = own.cause_category AND own.day - earlier.day BETWEEN 1 AND 30
+            AND earlier.cause_category = own.cause_category AND own.day - earlier.day BETWEEN 1
+                AND 30
     ) AS is_repeat
     FROM faults own
 )

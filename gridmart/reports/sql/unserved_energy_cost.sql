@@ -7,4 +7,5 @@ WITH tariffs AS (
 SELECT outage_id, facts.feeder_id, mwh_lost, tariff_date, tariff_rate_ngn_kwh,
     mwh_lost * tariff_rate_ngn_kwh / 1000 AS lost_revenue_ngn_m
 FROM $outage_facts facts
-ASOF LEFT JOIN tariffs ON facts.feeder_id = tariffs.feeder_id AND start_datetime::DATE >= tariff_date
+ASOF LEFT JOIN tariffs ON facts.feeder_id = tariffs.feeder_id
+    AND start_datetime::DATE >= tariff_date

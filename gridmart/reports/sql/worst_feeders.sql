@@ -1,7 +1,8 @@
 SELECT
     disco_name,
     year,
-    (row_number() OVER (PARTITION BY disco_name, year ORDER BY customer_minutes DESC, feeder_id))::INT
+    (row_number() OVER (PARTITION BY disco_name, year
+        ORDER BY customer_minutes DESC, feeder_id))::INT
         AS feeder_rank,
     feeder_id,
     outage_count,

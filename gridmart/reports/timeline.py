@@ -61,7 +61,9 @@ def overstated_supply(star: Star, last_day: date = domain.CALENDAR_END) -> DataF
 
     Every outage is taken to darken its whole feeder, so a finding is a question to ask, not proof.
     """
-    episodes = feeder_outage_episodes(star).withColumnsRenamed({"episode_start": "start", "episode_end": "end"})
+    episodes = feeder_outage_episodes(star).withColumnsRenamed(
+        {"episode_start": "start", "episode_end": "end"}
+    )
     dark = (
         split_by_month(episodes, last_day)
         .groupBy("feeder_id", F.col("month").alias("report_month"))
@@ -73,8 +75,11 @@ def overstated_supply(star: Star, last_day: date = domain.CALENDAR_END) -> DataF
         .agg(exact_mean("hours_of_supply").alias("claimed_daily_hours"))
     )
     possible = 24 - F.col("outage_hours") / F.dayofmonth(F.last_day("report_month"))
-    months = dark.join(claimed, ["feeder_id", "report_month"]).withColumn("possible_daily_hours", possible)
-    return months.where(F.col("claimed_daily_hours") - possible > CLAIM_TOLERANCE_HOURS)
+    return (
+        dark.join(claimed, ["feeder_id", "report_month"])
+        .withColumn("possible_daily_hours", possible)
+        .where(F.col("claimed_daily_hours") - possible > CLAIM_TOLERANCE_HOURS)
+    )
 
 
 def _spans(star: Star) -> DataFrame:

@@ -30,7 +30,9 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+def inline_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str
+) -> DataFrame:
     """A few literal rows as a table. Arrow puts them in the plan, where their size is known."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)

@@ -64,7 +64,8 @@ def each_record(opened: DataFrame) -> DataFrame:
 
 def split_fields(record: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+    unquoted = F.transform(fields, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def parse_uploads(files: DataFrame, feed: Feed) -> DataFrame:
@@ -74,15 +75,23 @@ def parse_uploads(files: DataFrame, feed: Feed) -> DataFrame:
     or null. The typed columns mean something only where the outcome is `GOOD`.
     """
     names = feed.plain.names
-    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    places = F.transform(
+        F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1
+    )
     texts = F.transform("places", lambda place: null_if_token(F.get("fields", place)))
     values = {
         field.name: parse_strictly(F.col("texts")[slot], field.dataType)
         for slot, field in enumerate(feed.plain)
     }
     opened = open_files(files.where(F.col("dataset") == feed.name).select("file_id", "content"))
-    typed = each_record(opened.withColumn("places", places)).withColumn("texts", texts).withColumns(values)
-    unparsed = (F.col("texts")[slot].isNotNull() & F.isnull(name) for slot, name in enumerate(names))
+    typed = (
+        each_record(opened.withColumn("places", places))
+        .withColumn("texts", texts)
+        .withColumns(values)
+    )
+    unparsed = (
+        F.col("texts")[slot].isNotNull() & F.isnull(name) for slot, name in enumerate(names)
+    )
     outcome = (
         F.when(F.isnull("header"), UNREADABLE)
         .when(F.isnull("record"), HEADER_ONLY)

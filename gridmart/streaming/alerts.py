@@ -75,6 +75,7 @@ class ConsumptionAlerts:
             batch_id = runner.batch_id(number)
             raised = self._alerts.read_except([batch_id]).where(runner.arrived_with(batch))
             alerts = find_alerts(batch, feeders, rules)
-            self._alerts.write(runner.not_yet_stored(alerts, raised, ["report_id", "column_name"]), batch_id)
+            new = runner.not_yet_stored(alerts, raised, ["report_id", "column_name"])
+            self._alerts.write(new, batch_id)
 
         return runner.start(reports, self.folder, append, every)

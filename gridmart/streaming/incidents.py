@@ -30,7 +30,9 @@ class OpenOutages:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         shown = T.StructType([layouts.OUTAGES.raw[name] for name in self._SHOWN])
-        self._board = SnapshotTable(spark, folder, layouts.extended(shown, was_resolved=T.BooleanType()))
+        self._board = SnapshotTable(
+            spark, folder, layouts.extended(shown, was_resolved=T.BooleanType())
+        )
 
     def read(self) -> DataFrame:
         return self._board.read()
@@ -38,7 +40,7 @@ class OpenOutages:
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Track each incident's last report in stream state, and apply the changes to the board.
 
-        Closed incidents stay in the state: an older report may still arrive, and must not reopen one.
+        Closed incidents stay in the state, so an older report that comes late can't reopen one.
         """
         # The id is taken from the report: Spark 4.1 can't cache a batch sorted by its grouping key.
         in_arrival_order = dict.fromkeys((*layouts.ARRIVAL_ORDER, *self._SHOWN, "resolved"))
@@ -46,7 +48,9 @@ class OpenOutages:
             reports.where(F.isnotnull("outage_id"))
             .withColumn("resolved", holds(F.col("resolved")))
             .groupBy("outage_id")
-            .agg(*named(last=F.max(F.struct(*in_arrival_order)), was_resolved=F.bool_or("resolved")))
+            .agg(
+                *named(last=F.max(F.struct(*in_arrival_order)), was_resolved=F.bool_or("resolved"))
+            )
             .select("last.*", "was_resolved")
         )
 
@@ -80,14 +84,17 @@ class OutageWindows:
     def read(self) -> DataFrame:
         return self._counts.read()
 
-    def start(self, reports: DataFrame, discos: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Add one to a window's count when an incident first appears, or first is critical, in it."""
+    def start(
+        self, reports: DataFrame, discos: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Count an incident in a window when it first appears there, and when first critical."""
         window, counters = self._LAYOUT.names[:3], self._LAYOUT.names[3:]
         in_windows = from_licensed(reports.where(F.isnotnull("outage_id")), discos).withColumn(
             "window", F.window("start_datetime", self.length, self.slide)
         )
-        counted_in = F.when(F.col("severity") == "Critical", F.lit(counters))
-        mentions = for_each(in_windows, counter=counted_in.otherwise(F.lit(["incident_count"]))).select(
+        is_critical = F.col("severity") == "Critical"
+        counted_in = F.when(is_critical, F.lit(counters)).otherwise(F.lit(["incident_count"]))
+        mentions = for_each(in_windows, counter=counted_in).select(
             "disco_name",
             *named(window_start=F.col("window.start"), window_end=F.col("window.end")),
             "outage_id",

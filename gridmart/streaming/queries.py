@@ -70,7 +70,7 @@ def stream_consumption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ticket_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticket with the reports that confirm it, or alone if no distributor logged it in time."""
+    """Each ticket with the reports that confirm it, or alone if none was logged in time."""
     confirmations = TicketConfirmations(spark, scratch_folder(spark, "confirmations"))
     tickets, reports = (_in_steps(spark, data_dir, name) for name in ("fault_tickets", "outages"))
     confirmations.start(tickets, reports).awaitTermination()

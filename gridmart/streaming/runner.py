@@ -54,7 +54,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """
     is_new = F.min("_batch_time") == F.max("_batch_time")
     timed = stream.withColumn("_batch_time", F.current_timestamp())
-    return timed.groupBy(stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    return (
+        timed.groupBy(stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    )
 
 
 def arrived_with(batch: DataFrame, slack_seconds: int = 0) -> Column:

@@ -8,5 +8,6 @@ FROM $consumption_cells
 WHERE value NOT BETWEEN min_value AND max_value
 UNION
 SELECT report_id, 'hours_of_supply', 'below_contract', hours_of_supply, min_hours
-FROM $consumption_numbers JOIN feeders USING (feeder_id) JOIN $band_promises ON band = contracted_band
+FROM $consumption_numbers JOIN feeders USING (feeder_id) JOIN $band_promises
+    ON band = contracted_band
 WHERE hours_of_supply >= 0 AND hours_of_supply < min_hours

@@ -5,8 +5,8 @@ SELECT
     count(DISTINCT outage_id) AS incident_count,
     count(DISTINCT outage_id) FILTER (severity = 'Critical') AS critical_count
 FROM (
-    SELECT *, start_datetime::DATE + to_hours(hour(start_datetime) // 6 * 6 - unnest([0, 6, 12, 18]))
-        AS window_start
+    SELECT *, start_datetime::DATE
+        + to_hours(hour(start_datetime) // 6 * 6 - unnest([0, 6, 12, 18])) AS window_start
     FROM outages SEMI JOIN discos ON disco = disco_name
     WHERE outage_id IS NOT NULL AND start_datetime IS NOT NULL
 )

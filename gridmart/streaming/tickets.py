@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridmart.functions.dates import elapsed_seconds, time_slot
 from gridmart.functions.text import short_id
-from gridmart.operators.frames import for_each, union_all
+from gridmart.operators.frames import union_all
 from gridmart.sources.batches import BATCH_ID, BatchTable
 from gridmart.sources.layouts import layout
 from gridmart.streaming import runner
@@ -49,18 +49,26 @@ class TicketConfirmations:
     def read(self) -> DataFrame:
         """All matches so far, and one row without a report for each ticket that has none yet."""
         matches = self._matches.read().select(_MATCHES.names)
-        tickets = self._arrivals.read().where(F.isnotnull("ticket_ref")).select("ticket_ref", "disco")
+        tickets = (
+            self._arrivals.read().where(F.isnotnull("ticket_ref")).select("ticket_ref", "disco")
+        )
         confirmed = matches.select("ticket_ref").distinct()
         return union_all([matches, tickets.join(confirmed, "ticket_ref", "left_anti")])
 
-    def start(self, tickets: DataFrame, reports: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, tickets: DataFrame, reports: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         from_desk = tickets.select(
             "ticket_ref", "received_at", "disco", short_id("ticket_ref").alias("outage_id")
         )
         from_discos = reports.select("report_id", "received_at", "resolved", "outage_id")
-        arrival_id = F.coalesce(F.concat(F.lit("ticket "), "ticket_ref"), F.col("report_id").cast("string"))
+        arrival_id = F.coalesce(
+            F.concat(F.lit("ticket "), "ticket_ref"), F.col("report_id").cast("string")
+        )
         arrivals = union_all([from_desk, from_discos]).where(F.isnotnull("outage_id"))
-        return runner.start(arrivals.withColumn("arrival_id", arrival_id), self.folder, self._match, every)
+        return runner.start(
+            arrivals.withColumn("arrival_id", arrival_id), self.folder, self._match, every
+        )
 
     def _match(self, batch: DataFrame, number: int) -> None:
         batch_id, nearby = runner.batch_id(number), runner.arrived_with(batch, self.within_seconds)
@@ -68,14 +76,19 @@ class TicketConfirmations:
         self._arrivals.write(runner.not_yet_stored(batch, earlier, ["arrival_id"]), batch_id)
         known = self._arrivals.read().where(nearby)
         new = known.where(F.col(BATCH_ID) == batch_id)
-        self._matches.write(union_all([self._pairs(new, known), self._pairs(earlier, new)]), batch_id)
+        self._matches.write(
+            union_all([self._pairs(new, known), self._pairs(earlier, new)]), batch_id
+        )
 
     def _pairs(self, ticket_side: DataFrame, report_side: DataFrame) -> DataFrame:
-        """Join on the id and a time slot, so that an id in use for years isn't paired with itself."""
+        """Join on the id and a time slot, so that rows far apart in time are never paired."""
         slot = time_slot("received_at", self.within_seconds)
-        tickets = for_each(
-            ticket_side.where(F.isnotnull("ticket_ref")), slot=F.sequence(slot - 1, slot + 1)
-        ).select("outage_id", "slot", "ticket_ref", "disco", F.col("received_at").alias("called_at"))
+        tickets = (
+            ticket_side.where(F.isnotnull("ticket_ref"))
+            .withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+            .withColumnRenamed("received_at", "called_at")
+            .select("outage_id", "slot", "ticket_ref", "disco", "called_at")
+        )
         reports = report_side.where(F.isnotnull("report_id")).select(
             "outage_id", slot.alias("slot"), "report_id", "resolved", "received_at"
         )

@@ -1,5 +1,7 @@
 """Loading uploaded CSV files as they land, each content once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +31,7 @@ _LEDGER = layouts.layout(
 def watch_landing_folder(
     spark: SparkSession, folder: str, max_batch_bytes: int = runner.MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The files that land as `<folder>/<dataset>/*.csv`, as a stream in the layout of `csv_files`."""
+    """Stream the files that land as `<folder>/<dataset>/*.csv`, in the layout of `csv_files`."""
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -74,20 +76,23 @@ class FileIntake:
         """Store a batch's records, then enter its files in the ledger with what was stored."""
         batch_id = runner.batch_id(number)
         with cached(self._verdicts(files, batch_id)) as verdicts:
+            # Once the verdicts are cached their size is known, and contents needn't be shuffled.
+            verdicts.count()
             repeats = verdicts.where(F.col("status") == REPEAT).select("file_id")
-            # After the count the size of the verdicts is known, so contents needn't be shuffled.
-            if repeats.count():
-                files = files.join(broadcast_if_small(repeats.alias("repeats")), "file_id", "left_anti")
-
-            def store(feed: layouts.Feed) -> DataFrame:
-                with cached(uploads.parse_uploads(files, feed).drop("header")) as parsed:
-                    self.records(feed).write(intake.good_records(parsed, feed), batch_id)
-                    self.quarantine(feed).write(intake.unusable(parsed), batch_id)
-                return self.records(feed).read().where(F.col(BATCH_ID) == batch_id).select("file_id")
-
-            stored = union_all(concurrently(self.spark, store, layouts.FEEDS))
-            counts = stored.groupBy("file_id").agg(F.count("*").alias("records_loaded"))
-            self.ledger.write(verdicts.join(counts, "file_id", "left").fillna(0, "records_loaded"), batch_id)
+            unseen = files.join(broadcast_if_small(repeats), "file_id", "left_anti")
+            store = partial(self._store_records, unseen, batch_id)
+            counts = union_all(concurrently(self.spark, store, layouts.FEEDS))
+            entries = verdicts.join(counts, "file_id", "left").fillna(0, "records_loaded")
+            self.ledger.write(entries, batch_id)
+
+    def _store_records(self, files: DataFrame, batch_id: str, feed: layouts.Feed) -> DataFrame:
+        """Store one dataset's good and unusable records, and count the stored ones per file."""
+        records = self.records(feed)
+        with cached(uploads.parse_uploads(files, feed).drop("header")) as parsed:
+            records.write(intake.good_records(parsed, feed), batch_id)
+            self.quarantine(feed).write(intake.unusable(parsed), batch_id)
+        stored = records.read().where(F.col(BATCH_ID) == batch_id)
+        return stored.groupBy("file_id").agg(F.count("*").alias("records_loaded"))
 
     def _verdicts(self, files: DataFrame, batch_id: str) -> DataFrame:
         """Tell first uploads from repeats by a SHA-256 digest, so that no content is shuffled."""

@@ -39,7 +39,8 @@ class LiveStar(Star):
     def labelled(self, fact: model.Fact) -> DataFrame:
         clean = clean_table(self.spark, self.data_dir, fact.feed, measures_only=True)
         # The lookup would reject other dates too, but only a plain filter reaches the scan.
-        loadable = self.screen(fact, clean.where(in_calendar(fact.date.source))).where(F.isnull(REASON))
+        dated = clean.where(in_calendar(fact.date.source))
+        loadable = self.screen(fact, dated).where(F.isnull(REASON))
         if fact.unique:
             loadable = first_per_key(loadable, [fact.unique], ARRIVAL_ORDER)
         labels = [link.dimension.natural_key.name for link in fact.links]

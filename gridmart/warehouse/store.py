@@ -129,7 +129,7 @@ class Warehouse(Star):
         ]
         replaced = [*batch_ids, *recoveries]
         judged = self.judge(fact, clean, replaced)
-        # Judging shuffles only for a unique column. Otherwise a second scan is cheaper than a cache.
+        # Judging shuffles only for a unique column. Otherwise two scans cost less than a cache.
         with cached(judged) if fact.unique else nullcontext():
             together(
                 self.spark,
@@ -168,7 +168,8 @@ class Warehouse(Star):
             fact.key: F.monotonically_increasing_id() + first_key,
             "created_at": F.localtimestamp(),
         }
-        facts = conform(judged.where(F.isnull(REASON)).withColumns(generated), fact.fields, [BATCH_ID])
+        loadable = judged.where(F.isnull(REASON)).withColumns(generated)
+        facts = conform(loadable, fact.fields, keep=[BATCH_ID])
         sort_by = (fact.date.dimension.key, fact.sender.dimension.key)
         self.stored(fact).replace(facts, batch_ids, sort_by)
 

@@ -30,7 +30,9 @@ def disco_performance_monthly(star: Star) -> DataFrame:
         .agg(*named(**measures))
         .join(star.members(model.DIM_DATE, "year", "month_name", "quarter_label"), "date_key")
         .join(star.members(model.DIM_DISCO, "region"), "disco_key")
-        .select("full_date", "year", "month_name", "quarter_label", "disco_name", "region", *measures)
+        .select(
+            "full_date", "year", "month_name", "quarter_label", "disco_name", "region", *measures
+        )
     )
 
 

@@ -47,7 +47,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+        alike = len(got) == len(wanted) and all(map(_same, got, wanted))
+        assert alike, f"{got} instead of {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 

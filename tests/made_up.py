@@ -24,10 +24,16 @@ DISCOS = {
     "\U0001f50c DisCo": "East",
 }
 _SENDERS = [name for name in DISCOS if name != "Silent DisCo"] + ["Alpha DisCo"] * 5
-_MISSPELT = ["alpha disco", " Alpha\u00a0\tDisCo ", "Alphx DisCo", "lAphaDisCo", "Eclair", "", "N/A"]
+_MISSPELT = [
+    "alpha disco", " Alpha\u00a0\tDisCo ", "Alphx DisCo", "lAphaDisCo", "Eclair", "", "N/A"
+]
 _STATES = ["Ash", "Birch", " Ash", "ash", "NA", "\U0001f333" * 40, "S" * 41]
 _CAUSES = [cause for causes in domain.CAUSE_GROUPS.values() for cause in causes]
 _ODD_NUMBERS = [math.nan, math.inf, -math.inf, 0.0, -1.0, 0.125, 1.005, 2.675, -7.345, 1e-7, 1e15]
+_CSV_TEXTS = [
+    "Ash", " Ash ", '"a,b"', '"two\r\nlines"', '"say ""hi"""', '""""', "a\rb", "TRUE",
+    "\U0001f333",
+]
 _NEAR_OVERFLOW = [9999.994, 9999.995, 99999999.995, 9999999999.994, 9999999999.995]
 
 # Clocks in New York skip an hour on the first day and repeat one on the second.
@@ -62,7 +68,13 @@ def discos() -> list[dict]:
     sizes = [1.45, math.nan, None, 0.5, math.inf, 0.7, 1.1]
     years = [2013, None, 32767, 32768, -32769, 2014, 2015]
     return [
-        dict(disco_name=name, region=region, states_covered=area, privatised_year=year, size_factor=size)
+        dict(
+            disco_name=name,
+            region=region,
+            states_covered=area,
+            privatised_year=year,
+            size_factor=size,
+        )
         for (name, region), area, size, year in zip(DISCOS.items(), areas, sizes, years)
     ]
 
@@ -181,19 +193,33 @@ class _Inventor(random.Random):
 
     def month(self) -> date | None:
         usual = date(self.choice([2019, 2021, 2022]), self.randint(1, 12), 1)
-        return self.mostly(usual, usual.replace(day=15), date(2018, 12, 31), date(2025, 1, 1), date(2024, 12, 31))
+        return self.mostly(
+            usual, usual.replace(day=15), date(2018, 12, 31), date(2025, 1, 1), date(2024, 12, 31)
+        )
 
     def moment(self) -> datetime:
         fraction = self.choice([0] * 9 + [250_001])
-        return self.choice(_MOMENTS) + timedelta(minutes=5 * self.randrange(50), microseconds=fraction)
+        return (
+            self.choice(_MOMENTS) + timedelta(minutes=5 * self.randrange(50), microseconds=fraction)
+        )
 
     def arrival(self) -> datetime:
-        return self.choice(_MOMENTS[:2]) + timedelta(hours=self.choice([0, 1, 168, 169]), microseconds=self.choice([0, 0, 1]))
+        return (
+            self.choice(_MOMENTS[:2]) + timedelta(
+                hours=self.choice([0, 1, 168, 169]), microseconds=self.choice([0, 0, 1])
+            )
+        )
 
     def consumption(self, report_id: int) -> dict:
         highs = (210_000, 160_000, 5000, 85, 210, 900, None, 105, 25)
-        measures = {name: self.number(high) for name, high in zip(layouts.CONSUMPTION_MEASURES, highs) if high}
-        measures["hours_of_supply"] = self.choice([measures["hours_of_supply"]] * 6 + [0.0, 8.0, 15.95, 20.0])
+        measures = {
+            name: self.number(high)
+            for name, high in zip(layouts.CONSUMPTION_MEASURES, highs)
+            if high
+        }
+        measures["hours_of_supply"] = self.choice(
+            [measures["hours_of_supply"]] * 6 + [0.0, 8.0, 15.95, 20.0]
+        )
         return consumption_report(
             report_id,
             received_at=self.arrival(),
@@ -216,18 +242,24 @@ class _Inventor(random.Random):
             report_id,
             received_at=self.arrival(),
             feeder_id=self.feeder_id(),
-            outage_id=self.mostly(f"{self.randrange(700):08X}-ABC", "X" * 20, "X" * 21, "", "0000000a-abc"),
+            outage_id=self.mostly(
+                f"{self.randrange(700):08X}-ABC", "X" * 20, "X" * 21, "", "0000000a-abc"
+            ),
             disco=self.disco(),
             affected_state=self.mostly("Birch", *_STATES),
             start_datetime=self.mostly(start, datetime(2020, 3, 1), datetime(1969, 12, 31, 23, 59)),
             end_datetime=self.mostly(start + timedelta(minutes=minutes), datetime(2019, 2, 1)),
             duration_hours=self.choice([minutes / 60, self.number(80), 8.0, 24.0]),
             cause_category=self.mostly(self.choice(_CAUSES), "Flood", "vandalism", "C" * 51),
-            severity=self.mostly(self.choice(["Medium", "High", "Critical"]), "critical", "Catastrophic"),
+            severity=self.mostly(
+                self.choice(["Medium", "High", "Critical"]), "critical", "Catastrophic"
+            ),
             customers_affected=self.count(),
             mwh_lost=self.number(6000),
             response_time_hrs=self.number(13),
-            fault_location=self.mostly(f"Feeder {self.randrange(9)}", "", ' a, "b"\r\nc\\ ', "null", "L" * 121),
+            fault_location=self.mostly(
+                f"Feeder {self.randrange(9)}", "", ' a, "b"\r\nc\\ ', "null", "L" * 121
+            ),
             resolved=self.mostly(self.random() < 0.7),
         )
 
@@ -265,7 +297,9 @@ class _Inventor(random.Random):
             disco=self.mostly("Alpha DisCo"),
             contracted_band=["Band A", "Band B", "band b", "Band E", None][(feeder_id - 1) % 5],
             customers_connected=self.mostly(self.randint(1, 900), 2**31 - 1),
-            upstream_feeder_id=with_outages.get(feeder_id) or self.mostly(feeder_id - self.randint(1, 2), 999),
+            upstream_feeder_id=with_outages.get(feeder_id) or self.mostly(
+                feeder_id - self.randint(1, 2), 999
+            ),
         )
 
     def plan(self, plan_id: int) -> dict:
@@ -289,7 +323,9 @@ class _Inventor(random.Random):
             base_capacity_factor=self.number(0.5),
             wind_factor=self.number(1.2),
             unit_cost_usd_m=self.number(3),
-            commissioned_on=[None, date(1999, 1, 1), date(2021, 6, 30), date(2024, 12, 31), date(2025, 1, 1)][site_id % 5],
+            commissioned_on=[
+                None, date(1999, 1, 1), date(2021, 6, 30), date(2024, 12, 31), date(2025, 1, 1)
+            ][site_id % 5],
         )
 
     def filing(self, filing_id: int) -> dict:
@@ -307,12 +343,30 @@ class _Inventor(random.Random):
         feed = self.choice(layouts.FEEDS)
         fields = self.sample(feed.plain.fields, self.randint(1, 6))
         fields += self.choices(fields, k=self.randrange(2))
-        lines = [",".join(self.mostly(field.name, field.name.upper(), f'"{field.name}"') or "" for field in fields)]
+        lines = [
+            ",".join(
+                self.mostly(field.name, field.name.upper(), f'"{field.name}"') or ""
+                for field in fields
+            )
+        ]
         for _ in range(self.randrange(8)):
             record = ",".join(self.cell(field.dataType.simpleString()) for field in fields)
-            lines.append(self.mostly(record, record + ",", record.rpartition(",")[2], lines[0]) or "")
-        text = self.choice(["", "\ufeff", "\n"]) + self.choice(["\n", "\r\n"]).join(lines) + self.choice(["", "\n"])
-        broken = [None, "", "\ufeff\r\n", "state\nAsh", text + '\n"cut off', text + '\n5" pipe"', text + '\n"a"b']
+            lines.append(
+                self.mostly(record, record + ",", record.rpartition(",")[2], lines[0]) or ""
+            )
+        text = (
+            self.choice(["", "\ufeff", "\n"]) + self.choice(["\n", "\r\n"])
+            .join(lines) + self.choice(["", "\n"])
+        )
+        broken = [
+            None,
+            "",
+            "\ufeff\r\n",
+            "state\nAsh",
+            text + '\n"cut off',
+            text + '\n5" pipe"',
+            text + '\n"a"b',
+        ]
         return dict(
             file_id=file_id,
             dataset=self.mostly(feed.name) or "minutes",
@@ -322,12 +376,41 @@ class _Inventor(random.Random):
         )
 
     def cell(self, kind: str) -> str:
-        whole = ["3", "-12", "+7", "3.0", '"4"', "1e3", "25e-1", "3.5", "1e-30", "2147483648", "9" * 19, " 3", "\u0663"]
+        whole = [
+            "3",
+            "-12",
+            "+7",
+            "3.0",
+            '"4"',
+            "1e3",
+            "25e-1",
+            "3.5",
+            "1e-30",
+            "2147483648",
+            "9" * 19,
+            " 3",
+            "\u0663",
+        ]
         usual, *odd = {
-            "string": ["Ash", " Ash ", '"a,b"', '"two\r\nlines"', '"say ""hi"""', '""""', "a\rb", "TRUE", "\U0001f333"],
-            "double": ["1.5", "-2", ".5", "5.", "1E-3", "1e999", "inf", "1d", "0x10", '"1,5"', '"1.5\n"', "."],
+            "string": _CSV_TEXTS,
+            "double": [
+                "1.5",
+                "-2",
+                ".5",
+                "5.",
+                "1E-3",
+                "1e999",
+                "inf",
+                "1d",
+                "0x10",
+                '"1,5"',
+                '"1.5\n"',
+                ".",
+            ],
             "date": ["2020-02-29", "2021-02-29", "2020-1-1", "2020-01-01 00:00:00", "0000-01-01"],
-            "timestamp_ntz": ["2024-03-10 02:30:00", "2024-03-10 24:00:00", "2024-03-10 02:30:60", "2024-03-10"],
+            "timestamp_ntz": [
+                "2024-03-10 02:30:00", "2024-03-10 24:00:00", "2024-03-10 02:30:60", "2024-03-10"
+            ],
             "boolean": ["True", "FALSE", "false", "yes", "1", "t"],
         }.get(kind, whole)
         return usual if self.random() < 0.6 else self.choice([*odd, "", '""', "N/A", '"NULL"'])

@@ -20,15 +20,25 @@ def test_query_matches_its_statement(spark, data_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["column_medians", "load_rejects", "monthly_batch_load", "outage_cascades", "outage_time_profile"],
+    [
+        "column_medians",
+        "load_rejects",
+        "monthly_batch_load",
+        "outage_cascades",
+        "outage_time_profile",
+    ],
 )
 def test_query_copes_with_empty_tables(spark, tmp_path, name):
     folder = made_up.write_tables(tmp_path, discos=made_up.discos())
     assert_matches_sql(catalog.QUERIES[name](spark, folder), crosscheck.statement(name), folder)
 
 
-@pytest.mark.parametrize("name", ["clean_outages", "vw_disco_performance_monthly", "demand_projection"])
-def test_result_is_the_same_without_ansi_mode_or_adaptive_execution(spark, configure, awkward_dir, name):
+@pytest.mark.parametrize(
+    "name", ["clean_outages", "vw_disco_performance_monthly", "demand_projection"]
+)
+def test_result_is_the_same_without_ansi_mode_or_adaptive_execution(
+    spark, configure, awkward_dir, name
+):
     configure(
         {
             "spark.sql.ansi.enabled": False,

@@ -55,7 +55,9 @@ def test_distinct_fault_locations(spark, data_dir):
         if disco in licensed and report["fault_location"] and start and 2019 <= start.year <= 2024:
             for key in ((disco, start.year), (disco, None), (None, None)):
                 places[key].append(report["fault_location"])
-    for disco, year, count, estimate in rows_of(reports.approx_distinct_fault_locations(spark, data_dir)):
+    for disco, year, count, estimate in rows_of(
+        reports.approx_distinct_fault_locations(spark, data_dir)
+    ):
         named = places.pop((disco, year))
         assert count == len(named)
         assert abs(estimate - len(set(named))) <= max(2, 0.05 * len(set(named)))
@@ -71,6 +73,10 @@ def test_name_suggestions(spark, data_dir):
     expected = []
     for name, count in Counter(report["disco"] for report in both).items():
         if name is not None and name not in licensed:
-            edits, nearest = min((brute_force.edit_distance(plain(name), plain(to)), to) for to in licensed)
-            expected.append((name, count, nearest, edits) if edits <= 2 else (name, count, None, None))
+            edits, nearest = min(
+                (brute_force.edit_distance(plain(name), plain(to)), to) for to in licensed
+            )
+            expected.append(
+                (name, count, nearest, edits) if edits <= 2 else (name, count, None, None)
+            )
     assert_same_rows(quality.disco_name_suggestions(spark, data_dir), expected)

@@ -34,7 +34,9 @@ def test_clipping_keeps_null(evaluate):
 
 
 def test_only_finite_numbers_are_kept(evaluate):
-    assert evaluate(numbers.finite_or_null, "double", [math.nan, -math.inf, 1.5]) == [None, None, 1.5]
+    assert evaluate(
+        numbers.finite_or_null, "double", [math.nan, -math.inf, 1.5]
+    ) == [None, None, 1.5]
 
 
 def test_band_labels_exclude_their_lower_edge(evaluate):
@@ -58,11 +60,15 @@ def test_unknown_causes_are_other(evaluate):
 
 
 def test_lookup_falls_back_to_its_default(evaluate):
-    assert evaluate(lambda x: lookup(x, {"a": 1}, default=0), "string", ["a", "b", None]) == [1, 0, 0]
+    assert evaluate(
+        lambda x: lookup(x, {"a": 1}, default=0), "string", ["a", "b", None]
+    ) == [1, 0, 0]
 
 
 def test_energy_per_customer_needs_customers(evaluate):
-    per_customer = evaluate(lambda x: metrics.energy_per_customer(F.lit(100.0), x), "double", [3, 0])
+    per_customer = evaluate(
+        lambda x: metrics.energy_per_customer(F.lit(100.0), x), "double", [3, 0]
+    )
     assert per_customer == [33333.33, None]
 
 
@@ -92,7 +98,9 @@ def test_feeder_numbers_are_padded_but_never_cut(evaluate):
 
 
 def test_lists_lose_blanks_and_repeats(evaluate):
-    assert evaluate(text.split_list, "string", [" a b , ,c,a b,", "", None]) == [["a b", "c"], [], None]
+    assert evaluate(
+        text.split_list, "string", [" a b , ,c,a b,", "", None]
+    ) == [["a b", "c"], [], None]
 
 
 def test_energy_balance(spark):

@@ -89,7 +89,9 @@ def test_forecast_covers_every_long_series_and_beats_repeating_last_year(spark,
     rows = forecast.toPandas()
     assert (np.isfinite(rows.forecast_mwh) & (rows.forecast_mwh > 0)).all()
     rows = rows.dropna()
-    own, naive = ((rows[guess] / rows.actual_mwh - 1).abs() for guess in ("forecast_mwh", "last_year_mwh"))
+    own, naive = (
+        (rows[guess] / rows.actual_mwh - 1).abs() for guess in ("forecast_mwh", "last_year_mwh")
+    )
     assert len(rows) >= 500
     assert own.median() <= 0.8 * naive.median()
 
@@ -116,17 +118,25 @@ def test_duration_model_beats_the_training_median(spark, sample_dir):
 
 
 def test_duration_model_predicts_for_unseen_values_and_only_with_training_rows(spark):
-    unseen = dict(start_datetime=datetime(2024, 5, 1), feeder_id=None, disco="New", cause_category=None)
+    unseen = dict(
+        start_datetime=datetime(2024, 5, 1), feeder_id=None, disco="New", cause_category=None
+    )
     rows = [made_up.outage_report(1), made_up.outage_report(2, **unseen)]
-    assert_same_rows(duration.backtest(made_up.frame(spark, "outages", rows)), [("OUT-2", 2.0, 2.0)])
-    assert_same_rows(duration.backtest(made_up.frame(spark, "outages", rows[1:])), [("OUT-2", 2.0, None)])
+    assert_same_rows(
+        duration.backtest(made_up.frame(spark, "outages", rows)), [("OUT-2", 2.0, 2.0)]
+    )
+    assert_same_rows(
+        duration.backtest(made_up.frame(spark, "outages", rows[1:])), [("OUT-2", 2.0, None)]
+    )
 
 
 def test_cause_model_beats_guessing_the_commonest_group(spark, sample_dir):
     predicted = queries.outage_cause_classifier(spark, sample_dir)
     facts = crosscheck.statement("outage_facts")
     held_out = "year(start_datetime) = 2024 OR cause_grouped = 'Other'"
-    _, expected = run_sql(f"SELECT outage_id, cause_grouped FROM ({facts}) WHERE {held_out}", sample_dir)
+    _, expected = run_sql(
+        f"SELECT outage_id, cause_grouped FROM ({facts}) WHERE {held_out}", sample_dir
+    )
     assert_same_rows(predicted.drop("predicted_group"), expected)
     rows = predicted.toPandas()
     assert rows.predicted_group.isin(domain.CAUSE_GROUPS).all()
@@ -136,10 +146,14 @@ def test_cause_model_beats_guessing_the_commonest_group(spark, sample_dir):
 
 
 def test_cause_model_ignores_the_logged_cause_and_copes_with_nulls(spark):
-    shed = dict(cause_category="Load Shedding (GENCO)", response_time_hrs=0.1, customers_affected=9000)
+    shed = dict(
+        cause_category="Load Shedding (GENCO)", response_time_hrs=0.1, customers_affected=9000
+    )
     training = [made_up.outage_report(n, **(shed if n % 2 else {})) for n in range(20)]
     asked = [made_up.outage_report(1, **shed | {"cause_category": "Vandalism"}), dict(report_id=2)]
-    training, asked = (clean_outages(made_up.frame(spark, "outages", rows)) for rows in (training, asked))
+    training, asked = (
+        clean_outages(made_up.frame(spark, "outages", rows)) for rows in (training, asked)
+    )
     first, second = causes.CauseModel.fit(training).predict(asked).collect()
     assert first.predicted_group == "System"
     assert second.predicted_group in ("System", "Technical")
@@ -172,7 +186,9 @@ def test_segments_are_tight_stable_and_ordered_by_loss(spark, sample_dir):
 )
 def test_few_distinct_points_each_get_their_own_segment(spark, values, expected):
     points = inline_table(spark, [(value, 0.1) for value in values], "x double, constant double")
-    assert [row.segment for row in segments.cluster(points, points.columns, 4).collect()] == expected
+    assert [
+        row.segment for row in segments.cluster(points, points.columns, 4).collect()
+    ] == expected
 
 
 def test_a_lasting_rise_in_losses_outranks_high_losses_a_spike_and_a_shared_trend(spark):
@@ -182,9 +198,13 @@ def test_a_lasting_rise_in_losses_outranks_high_losses_a_spike_and_a_shared_tren
         for month in range(36):
             extra = {thief: 12 * (month >= 27), always_high: 15, one_spike: 30 * (month == 30)}
             loss = 30 + 6 * (month >= 18) + extra.get(feeder, 0) + draw.gauss(0, 1)
-            figures = dict(record_date=date(2020 + month // 12, month % 12 + 1, 1), feeder_id=feeder)
+            figures = dict(
+                record_date=date(2020 + month // 12, month % 12 + 1, 1), feeder_id=feeder
+            )
             billed = 1000 - 10 * loss
-            reports.append(made_up.consumption_report(len(reports), energy_billed_mwh=billed, **figures))
+            reports.append(
+                made_up.consumption_report(len(reports), energy_billed_mwh=billed, **figures)
+            )
     register = [dict(feeder_id=feeder, disco="Alpha DisCo") for feeder in range(1, 21)]
     ranking = theft.rank_feeders(
         made_up.frame(spark, "consumption", reports),
@@ -192,7 +212,9 @@ def test_a_lasting_rise_in_losses_outranks_high_losses_a_spike_and_a_shared_tren
         made_up.frame(spark, "outages", [made_up.outage_report(1, cause_category="Vandalism")] * 2),
     )
     first, second, *others = ranking.orderBy("inspection_rank").collect()
-    assert (first.inspection_rank, first.feeder_id, first.rise_month) == (1, thief, date(2022, 4, 1))
+    assert (first.inspection_rank, first.feeder_id, first.rise_month) == (
+        1, thief, date(2022, 4, 1)
+    )
     assert first.loss_rise_pts == pytest.approx(12, abs=1.5)
     assert first.tampering_incidents == 1
     assert first.score > 3 * second.score

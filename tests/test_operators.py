@@ -23,7 +23,9 @@ ORIGIN = datetime(2024, 3, 8)
 
 
 @few_examples
-@given(st.lists(st.none() | st.floats(-1e300, 1e300) | st.sampled_from([math.nan, 1.0]), max_size=30))
+@given(
+    st.lists(st.none() | st.floats(-1e300, 1e300) | st.sampled_from([math.nan, 1.0]), max_size=30)
+)
 @example([1.0, 2.0, 3.0, 10.0, None])
 @example([math.inf, math.inf, -math.inf])
 @example([1 + step * 2.0**-52 for step in range(9)] + [1 + 1e-9, 1 + 1e-4, 1 - 1e-4])
@@ -72,15 +74,21 @@ def test_overflow_is_judged_like_rounding_the_decimal_form(spark, precision, sca
     values = near + [-value for value in near]
     field = constraints.Field("x", T.DecimalType(precision, scale))
     table = inline_table(spark, [(value,) for value in values], "x double")
-    judged = constraints.conform(table.withColumn("over", field.breaches()["overflow"]), [field], ["over"])
-    rounded = [Decimal(repr(value)).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP) for value in values]
+    judged = constraints.conform(
+        table.withColumn("over", field.breaches()["overflow"]), [field], ["over"]
+    )
+    rounded = [
+        Decimal(repr(value)).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP) for value in values
+    ]
     expected = [(x, False) if abs(x) < 10 ** (precision - scale) else (None, True) for x in rounded]
     assert rows_of(judged) == expected
 
 
 def test_a_default_fills_an_absent_column_but_not_a_null(spark):
     fields = [constraints.Field(name, T.IntegerType(), default=1) for name in ("given", "absent")]
-    table = inline_table(spark, [(None, "x"), (2.5, "x"), (-2.5, "x")], "given double, extra string")
+    table = inline_table(
+        spark, [(None, "x"), (2.5, "x"), (-2.5, "x")], "given double, extra string"
+    )
     assert rows_of(constraints.conform(table, fields)) == [(None, 1), (3, 1), (-3, 1)]
 
 
@@ -127,7 +135,8 @@ def test_asof_join(spark, strictly_earlier, within):
 def test_spelling_join_finds_every_close_pair(spark, max_edits):
     draw = random.Random(2)
     left, right = (
-        {"".join(draw.choices("ab\U0001f50c", k=draw.randrange(9))) for _ in range(60)} for _ in range(2)
+        {"".join(draw.choices("ab\U0001f50c", k=draw.randrange(9))) for _ in range(60)}
+        for _ in range(2)
     )
     pairs = joins.spelling_join(
         inline_table(spark, [(text,) for text in left], "a string"),
@@ -168,10 +177,14 @@ def test_merging_intervals(spark, seed):
 def test_daily_peaks(spark):
     spans, peaks = random_spans(9), {}
     for key, at, *_ in sorted(spans):
-        level = sum(weight for other, start, end, weight in spans if other == key and start <= at < end)
+        level = sum(
+            weight for other, start, end, weight in spans if other == key and start <= at < end
+        )
         if (key, at.date()) not in peaks or level > peaks[key, at.date()][0]:
             peaks[key, at.date()] = level, at
-    found = intervals.daily_peaks(inline_table(spark, spans, SPANS), "key", {"load": F.col("weight")})
+    found = intervals.daily_peaks(
+        inline_table(spark, spans, SPANS), "key", {"load": F.col("weight")}
+    )
     assert_same_rows(found, [(*day, *peak) for day, peak in peaks.items()])
 
 
@@ -185,7 +198,9 @@ def _random_parents(seed: int) -> dict[int, int | None]:
     [
         pytest.param({node: node - 1 if node else None for node in range(300)}, id="deep chain"),
         pytest.param({node: (node + 7) % 37 for node in range(37)}, id="one long loop"),
-        pytest.param({node: node - 1 for node in range(1, 70)} | {0: 3, 99: 99}, id="tail into a loop"),
+        pytest.param(
+            {node: node - 1 for node in range(1, 70)} | {0: 3, 99: 99}, id="tail into a loop"
+        ),
         pytest.param(_random_parents(3), id="random"),
     ],
 )
@@ -201,7 +216,9 @@ def test_tracing_paths(spark, parents):
         below = [other for other in walks if node in walks[other]]
         expected.append((node, *end, len(below), sum(below)))
     rows = [(node, parent, node) for node, parent in parents.items()]
-    assert_same_rows(paths.trace_paths(inline_table(spark, rows, "node long, parent long, weight int")), expected)
+    assert_same_rows(
+        paths.trace_paths(inline_table(spark, rows, "node long, parent long, weight int")), expected
+    )
 
 
 def test_finding_roots_of_a_deep_chain_and_a_wide_star(spark):

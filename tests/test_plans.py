@@ -20,7 +20,13 @@ def whole_scan_descriptions(configure):
 
 @pytest.mark.parametrize(
     "name",
-    ["clean_consumption", "clean_outages", "demand_projection", "read_outage_files", "clip_with_custom_rules"],
+    [
+        "clean_consumption",
+        "clean_outages",
+        "demand_projection",
+        "read_outage_files",
+        "clip_with_custom_rules",
+    ],
 )
 def test_row_by_row_jobs_do_not_shuffle(spark, sample_dir, name):
     assert not re.search(r"\bExchange", plan_of(catalog.QUERIES[name](spark, sample_dir)))
@@ -33,7 +39,9 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters_down(spark, samp
 
 
 def test_outage_facts_skip_rows_outside_the_calendar_at_the_scan(spark, sample_dir):
-    assert "GreaterThanOrEqual(start_datetime,2019" in plan_of(LiveStar(spark, sample_dir).table(model.FACT_OUTAGES))
+    assert "GreaterThanOrEqual(start_datetime,2019" in plan_of(
+        LiveStar(spark, sample_dir).table(model.FACT_OUTAGES)
+    )
 
 
 def test_copies_of_an_incident_are_dropped_before_the_shuffle(spark, sample_dir):
@@ -45,12 +53,14 @@ def test_only_a_side_of_known_small_size_is_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     facts = spark.range(10**10)
     assert "Broadcast" in plan_of(facts.join(joins.broadcast_if_small(spark.range(10**3)), "id"))
-    assert "Broadcast" not in plan_of(facts.join(joins.broadcast_if_small(spark.range(10**9)), "id"))
+    assert "Broadcast" not in plan_of(
+        facts.join(joins.broadcast_if_small(spark.range(10**9)), "id")
+    )
 
 
 @pytest.fixture(scope="module")
 def skewed_dir(tmp_path_factory) -> str:
-    """Half of all reports come from one feeder at one instant, and it supplies half of all feeders."""
+    """Half of all reports come from one feeder at one instant; it also supplies half the others."""
     size, hot, start = 6000, 1, datetime(2021, 1, 5, 10)
 
     def feeder(n: int) -> int:
@@ -63,16 +73,25 @@ def skewed_dir(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("skewed"),
         discos=made_up.discos(),
         consumption=[made_up.consumption_report(n, feeder_id=feeder(n)) for n in range(size)],
-        outages=[made_up.outage_report(n, feeder_id=feeder(n), start_datetime=moment(n)) for n in range(size)],
+        outages=[
+            made_up.outage_report(n, feeder_id=feeder(n), start_datetime=moment(n))
+            for n in range(size)
+        ],
         feeders=[
-            dict(feeder_id=n, contracted_band="Band A", upstream_feeder_id=0 if n == hot else feeder(n))
+            dict(
+                feeder_id=n,
+                contracted_band="Band A",
+                upstream_feeder_id=0 if n == hot else feeder(n),
+            )
             for n in range(size)
         ],
     )
 
 
 @pytest.mark.parametrize("name", ["band_compliance", "unserved_energy_cost", "outage_cascades"])
-def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, monkeypatch, skewed_dir, name):
+def test_a_hot_key_is_split_when_nothing_can_be_broadcast(
+    spark, configure, monkeypatch, skewed_dir, name
+):
     expected = sorted(map(str, catalog.QUERIES[name](spark, skewed_dir).collect()))
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     configure(

@@ -20,7 +20,17 @@ PAIRS = layouts.layout(key=T.IntegerType(), value=T.StringType())
 
 
 def test_text_times_and_numbers_survive_a_csv_round_trip(spark, tmp_path):
-    texts = [" padded ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "#1", "Orbrèn"]
+    texts = [
+        " padded ",
+        "a,b",
+        'say "hi"',
+        "two\nlines",
+        "cr\r\nlf",
+        "lone\rcr",
+        "back\\",
+        "#1",
+        "Orbrèn",
+    ]
     numbers = [0.1 + 0.2, 1e-300, 1e22, -math.inf, 5e-324, 9999999999.995, -0.5, 3.0, None]
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
     rows = [(text, number, moment, 2**63 - 1) for text, number in zip(texts, numbers)]
@@ -32,7 +42,9 @@ def test_text_times_and_numbers_survive_a_csv_round_trip(spark, tmp_path):
 def test_a_feed_is_read_by_header_name(spark, tmp_path):
     path = tmp_path / "feed.csv"
     path.write_bytes(b"\xef\xbb\xbfnote,count,extra,rate\r\nN/A,3.0,x,nan\r\n\r\nok,NULL,y,1e2\r\n")
-    schema = T.StructType.fromDDL("rate double, count int, note string, absent date, resolved boolean")
+    schema = T.StructType.fromDDL(
+        "rate double, count int, note string, absent date, resolved boolean"
+    )
     table = feeds.read_feed(spark, str(path), schema, {"resolved": False})
     assert rows_of(table) == [(None, 3, None, None, False), (100.0, None, "ok", None, False)]
 
@@ -81,7 +93,9 @@ def test_an_unfinished_update_is_invisible_and_can_be_applied_again(spark, tmp_p
     table = SnapshotTable(spark, str(tmp_path), PAIRS, F.col("key") % 2 if sectioned else None)
 
     def update(*rows, version=None):
-        table.update(inline_table(spark, rows, PAIRS), lambda old, new: upsert(old, new, ["key"]), version)
+        table.update(
+            inline_table(spark, rows, PAIRS), lambda old, new: upsert(old, new, ["key"]), version
+        )
 
     update((1, "old"), (2, "old"), (3, "old"))
     update((1, "new"))
@@ -111,7 +125,9 @@ def test_a_cluster_gets_no_local_folder_and_no_embedded_database(spark, monkeypa
 
 def test_database_settings_come_from_the_environment_and_hide_the_password():
     # Made-up host and credentials.
-    settings = dict(DB_HOST="db.example", DB_PORT="6543", DB_NAME="grid", DB_USER="ada", DB_PASSWORD="pw-1")
+    settings = dict(
+        DB_HOST="db.example", DB_PORT="6543", DB_NAME="grid", DB_USER="ada", DB_PASSWORD="pw-1"
+    )
     database = Database.from_environment(settings)
     assert database.url.startswith("jdbc:postgresql://db.example:6543/grid")
     assert (database.user, database.password) == ("ada", "pw-1")

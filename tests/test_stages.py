@@ -4,6 +4,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pandas as pd
+import pytest
 
 from gridmart import catalog, cli
 from gridmart.plans.consolidation import consolidate
@@ -18,12 +19,18 @@ def write_raw(folder: Path, plain: bool = False, **reports: list[dict]) -> str:
     folder.mkdir(exist_ok=True)
     for feed in layouts.FEEDS:
         columns = (feed.plain if plain else feed.raw).names
-        pd.DataFrame(reports.get(feed.name), columns=columns).to_csv(folder / f"{feed.name}.csv", index=False)
+        pd.DataFrame(reports.get(feed.name), columns=columns).to_csv(
+            folder / f"{feed.name}.csv", index=False
+        )
     return str(folder)
 
 
-def test_transform_counts_its_corrections_and_replaces_earlier_output(spark, discos, tmp_path, caplog):
-    reports = [consumption_report(n, hours_of_supply=hours) for n, hours in enumerate([10, 30, 40, None])]
+def test_transform_counts_its_corrections_and_replaces_earlier_output(
+    spark, discos, tmp_path, caplog
+):
+    reports = [
+        consumption_report(n, hours_of_supply=hours) for n, hours in enumerate([10, 30, 40, None])
+    ]
     reports[0]["year"] = None
     raw, clean = write_raw(tmp_path / "raw", consumption=reports), str(tmp_path / "new" / "clean")
     with caplog.at_level("INFO", "gridmart"):
@@ -47,7 +54,9 @@ def test_transform_counts_its_corrections_and_replaces_earlier_output(spark, dis
 def test_consolidating_again_changes_nothing_and_new_input_is_added(spark, discos, tmp_path):
     def totals_of_2021(**reports):
         raw = write_raw(tmp_path / "raw", **reports)
-        totals = consolidate(spark, raw, str(tmp_path / "clean"), str(tmp_path / "warehouse"), discos)
+        totals = consolidate(
+            spark, raw, str(tmp_path / "clean"), str(tmp_path / "warehouse"), discos
+        )
         by_year = {year: figures for year, *figures in totals.collect()}
         assert sorted(by_year) == list(range(2019, 2025)) and not any(by_year[2019])
         return by_year[2021]
@@ -72,14 +81,29 @@ def test_command_line_takes_plain_files_and_the_built_in_register(spark, tmp_pat
         tmp_path / "raw",
         plain=True,
         consumption=[consumption_report(1, **kano)],
-        outages=[outage_report(1, **kano), outage_report(1, mwh_lost=6.0, **kano), outage_report(2)],
+        outages=[
+            outage_report(1, **kano), outage_report(1, mwh_lost=6.0, **kano), outage_report(2)
+        ],
     )
     warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "answer")
-    cli.main(["consolidate", "--raw", raw, "--clean", str(tmp_path / "clean"), "--warehouse", warehouse])
+    cli.main(
+        ["consolidate", "--raw", raw, "--clean", str(tmp_path / "clean"), "--warehouse", warehouse]
+    )
     assert "1000.00" in capsys.readouterr().out
     question = "SELECT disco_name, region, total_outages FROM vw_outage_saidi_saifi"
     cli.main(["sql", "--warehouse", warehouse, question, "--output", output])
     assert rows_of(spark.read.parquet(output)) == [("Kano DisCo", "North West", 1)]
+    cli.main(["report", "band_compliance", "--warehouse", warehouse])
+    assert "|Kano DisCo|Band B   |16.0     |1         |0 " in capsys.readouterr().out
+
+
+def test_mistaken_folders_are_refused(spark, discos, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        cli.main(["verify", "--warehouse", str(tmp_path)])
+    with pytest.raises(FileNotFoundError, match="consumption.csv"):
+        run_transform(spark, str(tmp_path), str(tmp_path / "clean"), discos)
+    with pytest.raises(ValueError, match="own folder"):
+        run_transform(spark, str(tmp_path), f"{tmp_path}/", discos)
 
 
 def test_command_line_lists_every_query_with_its_purpose(capsys):

@@ -31,10 +31,14 @@ class Landing:
     def stream(self, name: str):
         return stream_table(self.spark, str(self.folder / "landing"), name)
 
-    def run(self, start: Callable[[], StreamingQuery], *names: str, order: tuple[str, ...] = ()) -> None:
+    def run(
+        self, start: Callable[[], StreamingQuery], *names: str, order: tuple[str, ...] = ()
+    ) -> None:
         for part in range(PARTS):
             for name in names:
-                rows = sorted(brute_force.table(self.source, name), key=lambda row: [row[c] for c in order])
+                rows = sorted(
+                    brute_force.table(self.source, name), key=lambda row: [row[c] for c in order]
+                )
                 arriving = rows[part * len(rows) // PARTS : (part + 1) * len(rows) // PARTS]
                 table = self.folder / "landing" / f"{name}.parquet"
                 table.mkdir(parents=True, exist_ok=True)
@@ -61,7 +65,9 @@ def landing(spark, awkward_dir, tmp_path) -> Landing:
 
 def test_outage_load(landing, warehouse):
     def start():
-        return start_loading(warehouse, FACT_OUTAGES, cleaning.clean_outages(landing.stream("outages")))
+        return start_loading(
+            warehouse, FACT_OUTAGES, cleaning.clean_outages(landing.stream("outages"))
+        )
 
     landing.run(start, "outages", order=layouts.ARRIVAL_ORDER)
     facts, rejects = warehouse.table(FACT_OUTAGES), warehouse.rejects(FACT_OUTAGES).read()
@@ -72,7 +78,9 @@ def test_outage_load(landing, warehouse):
 
 def test_renewable_summary(landing, warehouse):
     summary = RenewableSummary(warehouse)
-    landing.run(lambda: summary.start(cleaning.clean_renewable(landing.stream("renewable"))), "renewable")
+    landing.run(
+        lambda: summary.start(cleaning.clean_renewable(landing.stream("renewable"))), "renewable"
+    )
     landing.check(summary.read(), "stream_renewable_summary")
 
 
@@ -89,29 +97,46 @@ def test_open_outages(spark, landing, tmp_path):
 
 
 def test_consumption_alerts(spark, landing, tmp_path):
-    alerts, feeders = ConsumptionAlerts(spark, str(tmp_path / "out")), read_table(spark, landing.source, "feeders")
+    alerts, feeders = (
+        ConsumptionAlerts(spark, str(tmp_path / "out")),
+        read_table(spark, landing.source, "feeders"),
+    )
     landing.run(lambda: alerts.start(landing.stream("consumption"), feeders), "consumption")
     landing.check(alerts.read().drop("received_at"), "stream_consumption_alerts")
 
 
 def test_ticket_confirmation(spark, landing, tmp_path):
-    confirmations, sources = TicketConfirmations(spark, str(tmp_path / "out")), ("fault_tickets", "outages")
+    confirmations, sources = (
+        TicketConfirmations(spark, str(tmp_path / "out")), ("fault_tickets", "outages")
+    )
     landing.run(lambda: confirmations.start(*map(landing.stream, sources)), *sources)
     landing.check(confirmations.read(), "stream_ticket_confirmation")
 
 
 def test_file_intake(spark, landing, tmp_path):
     intake = FileIntake(spark, str(tmp_path / "out"))
-    landing.run(lambda: intake.start(landing.stream("csv_files")), "csv_files", order=("received_at", "file_id"))
+    landing.run(
+        lambda: intake.start(landing.stream("csv_files")),
+        "csv_files",
+        order=("received_at", "file_id"),
+    )
     files = {file["file_id"]: file for file in brute_force.table(landing.source, "csv_files")}
     fates = brute_force.file_fates(list(files.values()))
     assert {fate[2] for fate in fates} == {"loaded", "repeat", "unreadable"}
     assert_same_rows(intake.read(), fates)
     for feed in layouts.FEEDS:
-        taken = [files[n] for n, dataset, status, *_ in fates if dataset == feed.name and status != "repeat"]
+        taken = [
+            files[n]
+            for n, dataset, status, *_ in fates
+            if dataset == feed.name and status != "repeat"
+        ]
         uploads = [brute_force.read_upload(file) for file in taken]
-        assert_same_rows(intake.records(feed).read().drop("batch_id"), [r for u in uploads for r in u.good])
-        unusable = sum(upload.ragged + upload.bad_values + (not upload.header) for upload in uploads)
+        assert_same_rows(
+            intake.records(feed).read().drop("batch_id"), [r for u in uploads for r in u.good]
+        )
+        unusable = sum(
+            upload.ragged + upload.bad_values + (not upload.header) for upload in uploads
+        )
         assert intake.quarantine(feed).read().count() == unusable
 
 
@@ -121,5 +146,9 @@ def test_csv_files_are_picked_up_from_a_landing_folder(spark, tmp_path):
     for name in ("monday.csv", "sent again.csv"):
         (folder / name).write_text("year,state\n2020,Orbrèn\n", encoding="utf-8")
         intake.start(watch_landing_folder(spark, str(folder.parent))).awaitTermination()
-    assert_same_rows(intake.read().select("status", "records_loaded"), [("loaded", 1), ("repeat", 0)])
-    assert_same_rows(intake.records(layouts.RENEWABLE).read().select("year", "state"), [(2020, "Orbrèn")])
+    assert_same_rows(
+        intake.read().select("status", "records_loaded"), [("loaded", 1), ("repeat", 0)]
+    )
+    assert_same_rows(
+        intake.records(layouts.RENEWABLE).read().select("year", "state"), [(2020, "Orbrèn")]
+    )

@@ -56,7 +56,9 @@ def test_inferred_column_types(spark, data_dir):
         header, *records = brute_force.csv_records(file["content"]) or [[]]
         whole = [record for record in records if len(record) == len(header)]
         for name in set(header) if whole else ():
-            kind = inferred_type([brute_force.or_null(record[header.index(name)]) for record in whole])
+            kind = inferred_type(
+                [brute_force.or_null(record[header.index(name)]) for record in whole]
+            )
             found[file["dataset"], name, kind, kind in ("bigint", "double")] += 1
     expected = [(*key, count) for key, count in found.items()]
     assert_same_rows(queries.infer_file_column_types(spark, data_dir), expected)
@@ -67,17 +69,23 @@ def test_every_unusable_record_and_file_is_quarantined(spark, awkward_dir, tmp_p
     intake.read_uploads(files, layouts.OUTAGES, str(tmp_path), "monday")
     expected = []
     for file, upload in uploads_in(awkward_dir):
-        counts = Counter(ragged=upload.ragged, bad_value=upload.bad_values, unreadable=not upload.header)
+        counts = Counter(
+            ragged=upload.ragged, bad_value=upload.bad_values, unreadable=not upload.header
+        )
         if file["dataset"] == "outages":
             expected += [(file["file_id"], reason) for reason in counts.elements()]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/outages").select("file_id", "reason"), expected)
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/outages").select("file_id", "reason"), expected
+    )
 
 
 def test_quarantine_keeps_the_text_as_it_was_sent(spark, tmp_path):
     # Made-up files, corrupted on purpose.
     contents = ["year,state\n2020,Ash\nsoon,Ash\n", 'year\n"cut off']
     rows = [dict(file_id=n, dataset="renewable", content=text) for n, text in enumerate(contents)]
-    intake.read_uploads(made_up.frame(spark, "csv_files", rows), layouts.RENEWABLE, str(tmp_path), "b")
+    intake.read_uploads(
+        made_up.frame(spark, "csv_files", rows), layouts.RENEWABLE, str(tmp_path), "b"
+    )
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/renewable").drop("batch_id"),
         [(0, 2, "bad_value", "soon,Ash"), (1, None, "unreadable", contents[1])],
@@ -87,7 +95,9 @@ def test_quarantine_keeps_the_text_as_it_was_sent(spark, tmp_path):
 def test_a_long_file_with_a_huge_quoted_field_is_read_whole(spark, tmp_path):
     note = 'a "b",\n' * 100_000
     content = "year,state\n" + '2020,"Ash"\n' * 50_000 + '2021,"' + note.replace('"', '""') + '"'
-    files = made_up.frame(spark, "csv_files", [dict(file_id=1, dataset="renewable", content=content)])
+    files = made_up.frame(
+        spark, "csv_files", [dict(file_id=1, dataset="renewable", content=content)]
+    )
     records = intake.read_uploads(files, layouts.RENEWABLE, str(tmp_path), "b")
     counts = sorted(rows_of(records.groupBy("year", "state").count()))
     assert counts == [(2020, "Ash", 50_000), (2021, note, 1)]

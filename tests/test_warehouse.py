@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridmart import cleaning
+from gridmart import catalog, cleaning, crosscheck
 from gridmart.plans import backfill, delivery, gate, licensing, load, merges, monthly
 from gridmart.quality.integrity import check_warehouse
 from gridmart.sources.database import Database
@@ -17,7 +17,7 @@ from gridmart.warehouse.live import LiveStar
 from gridmart.warehouse.model import FACT_CONSUMPTION, FACT_OUTAGES
 from gridmart.warehouse.store import Warehouse
 from tests import made_up
-from tests.comparison import assert_same_rows, files_in, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, files_in, rows_of
 from tests.made_up import consumption_report, outage_report
 
 
@@ -50,7 +50,10 @@ def test_calendar(warehouse):
 
 def test_new_tables_show_their_types_to_any_reader_and_are_created_once(spark, warehouse, discos):
     for table in model.TABLES:
-        assert spark.read.parquet(f"{warehouse.location}/{table.name}").drop("batch_id").schema == table.schema
+        assert (
+            spark.read.parquet(f"{warehouse.location}/{table.name}").drop("batch_id").schema
+            == table.schema
+        )
     before = files_in(warehouse.location)
     warehouse.prepare(discos).create()
     assert files_in(warehouse.location) == before
@@ -60,11 +63,25 @@ def test_new_tables_show_their_types_to_any_reader_and_are_created_once(spark, w
 def test_stored_facts_equal_computed_ones_and_no_report_is_lost(spark, loaded, awkward_dir, fact):
     computed = LiveStar(spark, awkward_dir).labelled(fact)
     assert_same_rows(loaded.labelled(fact).select(computed.columns), computed)
-    accounted = loaded.table(fact).select("report_id").union(loaded.rejects(fact).read().select("report_id"))
+    accounted = (
+        loaded.table(fact)
+        .select("report_id")
+        .union(loaded.rejects(fact).read().select("report_id"))
+    )
     assert_same_rows(accounted, read_table(spark, awkward_dir, fact.feed.name).select("report_id"))
     assert loaded.table(fact).where(F.isnull("created_at")).isEmpty()
 
 
+@pytest.mark.parametrize("name", catalog.REPORTS)
+def test_reports_give_the_same_result_on_a_stored_warehouse(spark, loaded, awkward_dir, name):
+    report, feeders = catalog.REPORTS[name], read_table(spark, awkward_dir, "feeders")
+    registers = [feeders] if catalog.takes(report, "feeders") else []
+    if crosscheck.has_statement(name):
+        assert_matches_sql(report(loaded, *registers), crosscheck.statement(name), awkward_dir)
+    else:
+        assert_same_rows(report(loaded), report(LiveStar(spark, awkward_dir)))
+
+
 def test_the_integrity_check_finds_only_what_is_wrong(loaded):
     wrong = check_warehouse(loaded).where("violating_rows > 0").drop("rows_checked")
     assert rows_of(wrong) == [("dim_disco", "region", "too_long", 1)]
@@ -74,7 +91,9 @@ def test_the_integrity_check_finds_rows_that_bypassed_the_load(warehouse, outage
     warehouse.load(FACT_OUTAGES, outages(outage_report(1)), "proper")
     stray = warehouse.table(FACT_OUTAGES).withColumn("disco_key", F.lit(99))
     warehouse.stored(FACT_OUTAGES).write(stray, "stray")
-    wrong = check_warehouse(warehouse).where("violating_rows > 0").select("column_name", "violation")
+    wrong = (
+        check_warehouse(warehouse).where("violating_rows > 0").select("column_name", "violation")
+    )
     assert dict(rows_of(wrong)) == {
         "outage_key": "repeated_key",
         "outage_id": "repeated_key",
@@ -102,7 +121,9 @@ def test_rejected_rows_are_kept_whole_with_the_first_reason(warehouse, outages):
 
 def test_a_stored_incident_wins_over_an_earlier_report_in_a_later_batch(warehouse, outages):
     warehouse.load(FACT_OUTAGES, outages(outage_report(5, outage_id="SAME")), "first")
-    warehouse.load(FACT_OUTAGES, outages(outage_report(1, outage_id="SAME"), outage_report(2)), "second")
+    warehouse.load(
+        FACT_OUTAGES, outages(outage_report(1, outage_id="SAME"), outage_report(2)), "second"
+    )
     assert stored_ids(warehouse) == [2, 5]
     assert rejected(warehouse) == [(1, "repeated_id")]
     assert warehouse.table(FACT_OUTAGES).select("outage_key").distinct().count() == 2
@@ -129,7 +150,11 @@ def test_reloading_a_month_replaces_only_that_month(spark, warehouse, discos):
         monthly.load_months(warehouse, made_up.frame(spark, "consumption", list(reports)), discos)
 
     march = dict(received_at=datetime(2021, 3, 1))
-    load_months(consumption_report(1), consumption_report(2, **march), consumption_report(3, disco="?", **march))
+    load_months(
+        consumption_report(1),
+        consumption_report(2, **march),
+        consumption_report(3, disco="?", **march),
+    )
     february = warehouse.stored(FACT_CONSUMPTION).batch_folder("2021-02-01")
     before, rejects = files_in(february), warehouse.rejects(FACT_CONSUMPTION)
     assert rows_of(rejects.read().select("report_id", "batch_id")) == [(3, "2021-03-01")]
@@ -146,16 +171,24 @@ def test_extending_the_calendar_releases_what_can_load_exactly_once(warehouse, o
     def in_year(year: int, report_id: int, **changes):
         return outage_report(report_id, start_datetime=datetime(year, 1, 1), **changes)
 
-    first = outages(in_year(2024, 1), in_year(2025, 2), in_year(2026, 3), outage_report(4, start_datetime=None))
-    second = outages(in_year(2025, 5, outage_id="OUT-1"), in_year(2025, 6, disco="?"), in_year(2025, 7))
+    first = outages(
+        in_year(2024, 1), in_year(2025, 2), in_year(2026, 3), outage_report(4, start_datetime=None)
+    )
+    second = outages(
+        in_year(2025, 5, outage_id="OUT-1"), in_year(2025, 6, disco="?"), in_year(2025, 7)
+    )
     warehouse.load(FACT_OUTAGES, first, "first")
     warehouse.load(FACT_OUTAGES, second, "second")
     for _ in range(2):
         gained = backfill.extend_calendar(warehouse, date(2025, 12, 31))
         assert rows_of(gained) == [("outages", 2193, date(2025, 1, 1), 2)]
         assert stored_ids(warehouse) == [1, 2, 7]
-        assert rejected(warehouse) == [(3, "no_date"), (4, "no_date"), (5, "repeated_id"), (6, "unknown_disco")]
-    assert warehouse.table(model.DIM_DATE).agg(F.count("*"), F.max("date_key")).first() == (2557, 2557)
+        assert rejected(warehouse) == [
+            (3, "no_date"), (4, "no_date"), (5, "repeated_id"), (6, "unknown_disco")
+        ]
+    assert (
+        warehouse.table(model.DIM_DATE).agg(F.count("*"), F.max("date_key")).first() == (2557, 2557)
+    )
     assert warehouse.table(FACT_OUTAGES).select("outage_key").distinct().count() == 3
 
     warehouse.reload(FACT_OUTAGES, first.withColumn("batch_id", F.lit("first")), ["first"])
@@ -168,7 +201,9 @@ def test_a_backfill_that_stops_before_updating_the_quarantine_doubles_nothing(wa
             super().store_facts(*arguments)
             raise InterruptedError
 
-    warehouse.load(FACT_OUTAGES, outages(outage_report(1, start_datetime=datetime(2025, 1, 1))), "first")
+    warehouse.load(
+        FACT_OUTAGES, outages(outage_report(1, start_datetime=datetime(2025, 1, 1))), "first"
+    )
     with pytest.raises(InterruptedError):
         backfill.extend_calendar(Stopping(warehouse.spark, warehouse.location), date(2025, 12, 31))
     backfill.extend_calendar(warehouse, date(2025, 12, 31))
@@ -188,7 +223,9 @@ def test_applying_filings_again_changes_nothing(spark, warehouse, awkward_dir):
 
 
 @pytest.mark.parametrize("table", [merges.outage_status, merges.consumption_figures])
-def test_merges_do_not_depend_on_the_order_or_repetition_of_batches(spark, awkward_dir, tmp_path, table):
+def test_merges_do_not_depend_on_the_order_or_repetition_of_batches(
+    spark, awkward_dir, tmp_path, table
+):
     at_once, in_batches = table(spark, str(tmp_path / "a")), table(spark, str(tmp_path / "b"))
     reports = read_table(spark, awkward_dir, at_once.feed.name)
     at_once.merge(reports, "all")
@@ -215,8 +252,14 @@ def test_the_gate_stages_whole_deliveries_or_nothing(spark, warehouse, outages,
 
 
 def test_a_database_returns_what_was_delivered_and_is_repaired_if_not(spark, warehouse, outages):
-    odd = dict(affected_state="Orbrèn \U0001f333", end_datetime=datetime(2024, 3, 10, 2, 30, 0, 1), severity=None)
-    warehouse.load(FACT_OUTAGES, outages(outage_report(1, mwh_lost=1.005, resolved=None, **odd)), "first")
+    odd = dict(
+        affected_state="Orbrèn \U0001f333",
+        end_datetime=datetime(2024, 3, 10, 2, 30, 0, 1),
+        severity=None,
+    )
+    warehouse.load(
+        FACT_OUTAGES, outages(outage_report(1, mwh_lost=1.005, resolved=None, **odd)), "first"
+    )
     database = Database.embedded(spark)
     delivery.deliver(warehouse, database)
     database.write(warehouse.table(model.DIM_TARIFF_BAND), "dim_tariff_band")
