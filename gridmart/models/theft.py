@@ -1,8 +1,8 @@
 """Which feeders to inspect for energy theft.
 
-Theft shows as a loss rate that steps up and stays up while similar feeders carry on as before. So
-each feeder's monthly loss is first measured against its peers in the same month, which removes
-seasons and sector-wide trends, and its history is then searched for the clearest lasting rise.
+Theft shows as a loss rate that stays raised for months while similar feeders carry on as before. So
+each month's loss is measured against the feeder's usual one, the movement that it shares with its
+peers is taken out, and what is left is searched for its worst half-year.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from gridmart import domain
 from gridmart.cleaning import current_reports
+from gridmart.functions.dates import month_number
 from gridmart.functions.metrics import cause_group
 from gridmart.functions.numbers import clip, percent, ratio
 from gridmart.operators.frames import named
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.sources.storage import materialize
 
-# Months needed on each side of a rise, so that one odd report isn't taken for one.
-MIN_MONTHS = 4
+# A surge is a half-year with enough reports that one or two odd ones can't be its median.
+SURGE_MONTHS = 6
+MIN_REPORTED_MONTHS = 5
+
+# Turns a median absolute deviation into the standard deviation of a normal distribution.
+_MAD_TO_SPREAD = 1.4826
 
 # No spread counts as smaller than this many points, so that a very steady feeder isn't overrated.
 _NOISE_FLOOR_PTS = 1.0
@@ -32,11 +37,12 @@ _TOP_SCORE = 100
 def rank_feeders(consumption: DataFrame, feeders: DataFrame, outages: DataFrame) -> DataFrame:
     """One row per registered feeder with usable reports, ranked from the most suspicious.
 
-    `score` adds the rise in units of the feeder's own noise to its gap to its peers in units of
-    their spread; equal scores share a rank. `excess_loss_mwh` is the energy that the rise accounts
-    for, and `tampering_incidents` counts vandalism and disconnections as corroboration.
+    `score` adds the worst surge, in units of the feeder's own noise, to its gap to its peers at
+    the time, in units of their spread. Equal scores share a rank. `latest_rise_pts` tells whether
+    losses are still raised, `excess_loss_mwh` is the energy that the surge accounts for, and
+    `tampering_incidents` counts vandalism and disconnections as corroboration.
     """
-    findings = _clearest_rise(_against_peers(consumption, feeders))
+    findings = _worst_surge(_against_peers(_monthly_losses(consumption), feeders))
     rise, gap = F.coalesce("rise_in_noise", F.lit(0.0)), F.col("gap_in_spreads")
     score = F.round(clip(rise + _PEER_WEIGHT * gap, -_TOP_SCORE, _TOP_SCORE), 2)
     scored = materialize(findings.withColumn("score", score), "scores")
@@ -58,8 +64,9 @@ def rank_feeders(consumption: DataFrame, feeders: DataFrame, outages: DataFrame)
             "contracted_band",
             "score",
             "months_reported",
-            "rise_month",
+            "surge_end",
             "loss_rise_pts",
+            "latest_rise_pts",
             "peer_gap_pts",
             "excess_loss_mwh",
             "tampering_incidents",
@@ -67,72 +74,70 @@ def rank_feeders(consumption: DataFrame, feeders: DataFrame, outages: DataFrame)
     )
 
 
-def _against_peers(consumption: DataFrame, feeders: DataFrame) -> DataFrame:
-    """Per feeder and month, the `gap` in loss to the feeders of its distributor and band."""
-    injected = F.col("energy_injected_mwh")
-    loss = percent(injected - F.col("energy_billed_mwh"), injected)
-    ranges = domain.CONSUMPTION_RANGES
-    plausible = (
-        injected.between(*ranges["energy_injected_mwh"]) & loss.between(*ranges["loss_rate_pct"])
-    )
-    monthly = (
+def _monthly_losses(consumption: DataFrame) -> DataFrame:
+    """Per feeder and month, its `loss` rate and the `change` from its usual one.
+
+    Each class is compared with its own past, so a class that misses a month moves nothing.
+    """
+    injected, ranges = F.col("energy_injected_mwh"), domain.CONSUMPTION_RANGES
+    usual = F.median("loss").over(Window.partitionBy("feeder_id", "customer_class"))
+    return (
         current_reports(consumption, ["feeder_id", "customer_class"])
-        .where(plausible)
+        .withColumn("loss", percent(injected - F.col("energy_billed_mwh"), injected))
+        .where(injected.between(*ranges["energy_injected_mwh"]))
+        .where(F.col("loss").between(*ranges["loss_rate_pct"]))
+        .withColumn("change", F.col("loss") - usual)
         .groupBy("feeder_id", "report_month")
-        .agg(*named(injected=F.sum(injected), loss=F.avg(loss)))
-        .join(feeders.select("feeder_id", "disco", "contracted_band"), "feeder_id")
-        .withColumn("peer_group", F.xxhash64("disco", "contracted_band"))
+        .agg(*named(injected=F.sum(injected), loss=F.avg("loss"), change=F.median("change")))
     )
-    months, peers = materialize(monthly, "losses"), ["peer_group", "report_month"]
-    spread = F.greatest(F.stddev_pop("loss"), F.lit(_NOISE_FLOOR_PTS))
-    norms = months.groupBy(peers).agg(*named(peer_loss=F.avg("loss"), peer_spread=spread))
-    compared = months.join(broadcast_if_small(materialize(norms, "peers")), peers)
-    return compared.withColumn("gap", F.col("loss") - F.col("peer_loss"))
-
 
-def _clearest_rise(months: DataFrame) -> DataFrame:
-    """Per feeder, the month that best splits its history into a lower and a higher part.
 
-    A feeder without such a month has null rise columns, and a peer gap over its whole history.
-    """
-    history = Window.partitionBy("feeder_id").orderBy("report_month")
-    parts = {
-        "before": history.rowsBetween(Window.unboundedPreceding, -1),
-        "since": Window.partitionBy("feeder_id").orderBy(F.desc("report_month")),
-    }
-    moments = {"months": F.count("*"), "mean": F.avg("gap"), "variance": F.var_pop("gap")}
-    splits = months.withColumns(
-        {
-            f"{name}_{part}": value.over(rows)
-            for part, rows in parts.items()
-            for name, value in moments.items()
-        }
-        | {
-            "injected_since": F.sum("injected").over(parts["since"]),
-            "gap_in_spreads": F.avg(F.col("gap") / F.col("peer_spread")).over(parts["since"]),
-        }
+def _against_peers(losses: DataFrame, feeders: DataFrame) -> DataFrame:
+    """Add the `gap` in loss to the feeders of its distributor and band, and its own `drift`."""
+    registered = losses.join(feeders.select("feeder_id", "disco", "contracted_band"), "feeder_id")
+    peer_group = F.struct("disco", "contracted_band", "report_month")
+    months = materialize(registered, "losses").withColumn("peers", peer_group)
+    norms = months.groupBy("peers").agg(
+        F.avg("loss").alias("peer_loss"),
+        F.greatest(F.stddev_pop("loss"), F.lit(_NOISE_FLOOR_PTS)).alias("peer_spread"),
+        F.sum("change").alias("peer_changes"),
+        F.count("*").alias("peer_count"),
     )
-    before, since = F.col("months_before"), F.col("months_since")
-    step = F.col("mean_since") - F.col("mean_before")
-    rise = F.when((F.least(before, since) >= MIN_MONTHS) & (step > 0), step)
-    variance = (
-        (before * F.col("variance_before") + since * F.col("variance_since")) / (before + since)
+    # A feeder's own change is left out of the shared one, so that it can't be its own excuse.
+    shared = (F.col("peer_changes") - F.col("change")) / F.col("peer_count")
+    return months.join(broadcast_if_small(materialize(norms, "peers")), "peers").withColumns(
+        {"gap": F.col("loss") - F.col("peer_loss"), "drift": F.col("change") - shared}
     )
-    finding = named(
-        rise_month=F.when(rise.isNotNull(), F.col("report_month")),
+
+
+def _worst_surge(months: DataFrame) -> DataFrame:
+    """Per feeder, the half-year whose median drift lies furthest above its usual drift.
+
+    A feeder that never reported enough for one has null rises, and its latest gap to its peers.
+    """
+    feeder = Window.partitionBy("feeder_id")
+    stretch = feeder.orderBy(month_number("report_month")).rangeBetween(1 - SURGE_MONTHS, 0)
+    drifts = F.array_sort(F.collect_list("drift").over(stretch))
+    reported = F.count("*").over(stretch)
+    rise = F.when(reported >= MIN_REPORTED_MONTHS, F.get(drifts, ((reported - 1) / 2).cast("int")))
+    surge = named(
         loss_rise_pts=rise,
-        rise_in_noise=ratio(rise, F.greatest(F.sqrt(variance), F.lit(_NOISE_FLOOR_PTS))),
-        excess_loss_mwh=rise / 100 * F.col("injected_since"),
-        peer_gap_pts=F.col("mean_since"),
-        gap_in_spreads=F.col("gap_in_spreads"),
+        surge_end=F.col("report_month"),
+        excess_loss_mwh=rise / 100 * F.sum("injected").over(stretch),
+        peer_gap_pts=F.avg("gap").over(stretch),
+        gap_in_spreads=F.avg(F.col("gap") / F.col("peer_spread")).over(stretch),
+    )
+    summary = named(
+        months_reported=F.count("*"),
+        worst=F.max("surge"),
+        latest_rise_pts=F.max_by("surge.loss_rise_pts", "report_month"),
+        noise=F.greatest(_MAD_TO_SPREAD * F.median(F.abs("drift")), F.lit(_NOISE_FLOOR_PTS)),
     )
-    explained = F.coalesce(rise**2 * before * since / (before + since), -before)
     return (
-        splits.groupBy("feeder_id", "disco", "contracted_band")
-        .agg(
-            F.count("*").alias("months_reported"),
-            F.max_by(F.struct(finding), explained).alias("best"),
-        )
-        .select("*", "best.*")
-        .drop("best")
+        months.withColumn("drift", F.col("drift") - F.median("drift").over(feeder))
+        .withColumn("surge", F.struct(surge))
+        .groupBy("feeder_id", "disco", "contracted_band")
+        .agg(*summary)
+        .select("*", "worst.*", ratio("worst.loss_rise_pts", "noise").alias("rise_in_noise"))
+        .drop("worst")
     )

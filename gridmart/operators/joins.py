@@ -16,8 +16,15 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
     A larger side is left to a shuffle join, in which adaptive execution splits hot keys.
     """
-    size = int(df._jdf.queryExecution().withCachedData().stats().sizeInBytes())
-    return F.broadcast(df) if size <= BROADCAST_LIMIT_BYTES else df
+    return F.broadcast(df) if _is_small(df) else df
+
+
+def broadcast_or_rebalance(grouped: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for a side that was grouped by the join key.
+
+    A shuffle join would reuse the grouping's partitions, and then couldn't split a hot key.
+    """
+    return F.broadcast(grouped) if _is_small(grouped) else grouped.hint("rebalance")
 
 
 def asof_join(
@@ -101,3 +108,8 @@ def spelling_join(
         .where(F.col("distance") <= max_edits)
         .distinct()
     )
+
+
+def _is_small(df: DataFrame) -> bool:
+    estimate = df._jdf.queryExecution().withCachedData().stats().sizeInBytes()
+    return int(estimate) <= BROADCAST_LIMIT_BYTES

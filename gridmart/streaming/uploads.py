@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmart.operators.frames import named, union_all
-from gridmart.operators.joins import broadcast_if_small
+from gridmart.operators.joins import broadcast_if_small, broadcast_or_rebalance
 from gridmart.plans import intake
 from gridmart.session import cached, concurrently
 from gridmart.sources import layouts, uploads
@@ -109,8 +109,7 @@ class FileIntake:
         firsts = union_all([described, loaded]).groupBy(same_content).agg(earliest)
         is_repeat = F.col("is_readable") & (F.col("earliest") != F.col("file_id"))
         status = F.when(is_repeat, REPEAT).when(F.col("is_readable"), LOADED)
-        # The rebalance gives the join a shuffle of its own, in which a hot digest can be split.
-        return described.join(firsts.hint("rebalance"), same_content, "left").select(
+        return described.join(broadcast_or_rebalance(firsts), same_content, "left").select(
             "file_id",
             *same_content,
             status.otherwise(uploads.UNREADABLE).alias("status"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.logic import first_match
 from gridmart.operators.constraints import row_breaches
-from gridmart.operators.joins import broadcast_if_small
+from gridmart.operators.joins import broadcast_if_small, broadcast_or_rebalance
 from gridmart.warehouse.model import Dimension, Fact, Table
 
 REASON = "reason"
@@ -45,11 +45,13 @@ class Star(ABC):
             members = self.table(link.dimension).select(label.name, key)
             if link.reject_as:
                 unmatched.append((F.isnull(label.name), link.reject_as))
+                members = broadcast_if_small(members)
             else:
                 # Grouping proves the labels unique, which lets Spark drop a lookup that isn't used.
-                members = members.groupBy(label.name).agg(F.min(key).alias(key))
+                unique = members.groupBy(label.name).agg(F.min(key).alias(key))
+                members = broadcast_or_rebalance(unique)
             match = F.col(link.source).cast(label.data_type) == F.col(label.name)
-            clean = clean.join(broadcast_if_small(members), match, "left")
+            clean = clean.join(members, match, "left")
         keys = {link.dimension.key for link in fact.links}
         reported = [field for field in fact.content if field.name not in keys]
         return clean.withColumn(REASON, first_match(unmatched + row_breaches(clean, reported)))

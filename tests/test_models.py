@@ -191,12 +191,17 @@ def test_few_distinct_points_each_get_their_own_segment(spark, values, expected)
     ] == expected
 
 
-def test_a_lasting_rise_in_losses_outranks_high_losses_a_spike_and_a_shared_trend(spark):
+def test_months_of_raised_losses_outrank_high_losses_a_spike_and_a_shared_trend(spark):
     draw, reports = random.Random(4), []
-    thief, always_high, one_spike = 1, 2, 3
+    thief, former_thief, always_high, one_spike = 1, 2, 3, 4
     for feeder in range(1, 21):
         for month in range(36):
-            extra = {thief: 12 * (month >= 27), always_high: 15, one_spike: 30 * (month == 30)}
+            extra = {
+                thief: 12 * (month >= 27),
+                former_thief: 12 * (6 <= month < 14),
+                always_high: 15,
+                one_spike: 30 * (month == 30),
+            }
             loss = 30 + 6 * (month >= 18) + extra.get(feeder, 0) + draw.gauss(0, 1)
             figures = dict(
                 record_date=date(2020 + month // 12, month % 12 + 1, 1), feeder_id=feeder
@@ -211,14 +216,14 @@ def test_a_lasting_rise_in_losses_outranks_high_losses_a_spike_and_a_shared_tren
         made_up.frame(spark, "feeders", register),
         made_up.frame(spark, "outages", [made_up.outage_report(1, cause_category="Vandalism")] * 2),
     )
-    first, second, *others = ranking.orderBy("inspection_rank").collect()
-    assert (first.inspection_rank, first.feeder_id, first.rise_month) == (
-        1, thief, date(2022, 4, 1)
-    )
-    assert first.loss_rise_pts == pytest.approx(12, abs=1.5)
-    assert first.tampering_incidents == 1
-    assert first.score > 3 * second.score
-    assert len(others) == 18
+    rows = ranking.orderBy("inspection_rank").collect()
+    suspects = {row.feeder_id: row for row in rows[:2]}
+    assert len(rows) == 20 and set(suspects) == {thief, former_thief}
+    assert rows[1].score > 2 * rows[2].score
+    assert [row.loss_rise_pts for row in rows[:2]] == pytest.approx([12, 12], abs=4)
+    assert suspects[thief].surge_end > date(2022, 4, 1) > suspects[former_thief].surge_end
+    assert suspects[thief].latest_rise_pts > 8 and suspects[former_thief].latest_rise_pts < 2
+    assert suspects[thief].tampering_incidents == 1
 
 
 def test_theft_ranking_scores_each_feeder_once(spark, data_dir):
