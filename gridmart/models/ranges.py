@@ -14,7 +14,7 @@ def propose_ranges(
     reports: DataFrame,
     measures: Sequence[str] = tuple(domain.CONSUMPTION_RANGES),
     deviations: float = 4,
-    max_rounds: int = 20,
+    max_passes: int = 20,
 ) -> DataFrame:
     """The span of each measure's raw values once outliers no longer stand out from the rest."""
     values = (
@@ -22,4 +22,4 @@ def propose_ranges(
         .unpivot("customer_class", list(measures), "column_name", "value")
         .where(finite_or_null("value").isNotNull())
     )
-    return trim_outliers(values, ["customer_class", "column_name"], deviations, max_rounds)
+    return trim_outliers(values, ["customer_class", "column_name"], deviations, max_passes)

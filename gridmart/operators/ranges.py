@@ -70,7 +70,8 @@ def report_anomalies(df: DataFrame, rules: Rules, feed_name: str) -> int:
     """Log how many values break each rule and all of them together, and return that total."""
     *per_rule, total = count_anomalies(df, rules).collect()
     for line in per_rule:
-        log.info(
+        log.log(
+            logging.WARNING if line.anomaly_count else logging.INFO,
             "%s: %d values of %s lie outside %g..%g",
             feed_name,
             line.anomaly_count,

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement, permutations
 from math import prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.operators.frames import named
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.sources.layouts import extended
+from gridmart.sources.storage import materialize
 from gridmart.sources.tables import inline_table
 
 # A determinant this small, relative to its diagonal, is rounding error on a singular matrix.
@@ -18,39 +19,35 @@ _SINGULAR = 1e-11
 
 
 def trim_outliers(
-    values: DataFrame, keys: Sequence[str], deviations: float, max_rounds: int
+    values: DataFrame, keys: Sequence[str], deviations: float, max_passes: int
 ) -> DataFrame:
     """Per key, keep dropping each `value` further than `deviations` from the mean of the rest.
 
-    What is kept of a key is always one range of values, so a pass needs only that range and no
-    row is ever rewritten. There must be few keys: each pass fetches one summary row per key.
+    The input is read once, to count each distinct value. What is kept of a key is always one range
+    of those, so no row is ever rewritten. There must be few keys: each pass fetches a row per key.
     """
-    grouping, value = values.select(*keys).schema, F.col("value")
-    summary = named(
-        low=F.min(value),
-        high=F.max(value),
-        mean=F.avg(value),
-        size=F.count(value),
-        spread=F.stddev_pop(value),
-    )
+    grouping = values.select(*keys).schema
     ranges = extended(
         grouping, **dict.fromkeys(("low", "high", "mean", "tolerance"), T.DoubleType())
     )
-    results, initial_size, kept = [], {}, values
-    for rounds in range(max_rounds + 1):
+    kept = counted = materialize(values.groupBy(*keys, "value").count(), "values")
+    results, initial_size = [], {}
+    for passes in range(max_passes + 1):
         unsettled = []
-        for *key, low, high, mean, size, spread in kept.groupBy(*keys).agg(*summary).collect():
+        for *key, low, high, mean, size, spread in _describe(kept, keys).collect():
             dropped = initial_size.setdefault(tuple(key), size) - size
             tolerance = deviations * spread
-            if rounds < max_rounds and low < high and max(mean - low, high - mean) > tolerance:
+            if passes < max_passes and low < high and max(mean - low, high - mean) > tolerance:
                 unsettled.append((*key, low, high, mean, tolerance))
             else:
-                results.append((*key, low, high, mean, size, dropped, rounds))
+                results.append((*key, low, high, mean, size, dropped, passes))
         if not unsettled:
             break
         limits = broadcast_if_small(inline_table(values.sparkSession, unsettled, ranges))
-        kept = values.join(limits, list(keys)).where(
-            "value BETWEEN low AND high AND abs(value - mean) <= tolerance"
+        kept = (
+            counted.join(limits, list(keys))
+            .where("value BETWEEN low AND high AND abs(value - mean) <= tolerance")
+            .select(counted.columns)
         )
     layout = extended(
         grouping,
@@ -102,6 +99,24 @@ def fixed_effect_slopes(
     return moments.select(*groups, "row_count", *named(**slopes))
 
 
+def _describe(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Range, mean, size and spread of values that each stand for `count` rows.
+
+    Spark's numerically stable variance takes no weights. So it is taken among values of equal
+    count, which are few strata, and the variance between the strata is added.
+    """
+    strata = counted.groupBy(*keys, "count").agg(
+        *named(low=F.min("value"), high=F.max("value"), size=F.sum("count")),
+        *named(own_mean=F.avg("value"), own_variance=F.var_pop("value")),
+    )
+    size, whole = F.col("size"), Window.partitionBy(*keys)
+    mean = F.sum(size * F.col("own_mean")).over(whole) / F.sum(size).over(whole)
+    squares = size * (F.col("own_variance") + (F.col("own_mean") - F.col("mean")) ** 2)
+    spread = F.sqrt(F.sum(squares) / F.sum(size))
+    summary = (F.min("low"), F.max("high"), F.first("mean"), F.sum(size), spread)
+    return strata.withColumn("mean", mean).groupBy(*keys).agg(*summary)
+
+
 def _determinant(matrix: list[list[Column]]) -> Column:
     terms = []
     for order in permutations(range(len(matrix))):

@@ -72,10 +72,8 @@ class BatchTable:
         vacated = set(batch_ids) & set(self.batch_ids())
         if vacated:
             vacated -= set(batch_ids_in(rows))
-        # Rebalancing gives each batch few files, and splits one that is too large for a task.
         (
             rows.select(*self.schema.names, BATCH_ID)
-            .hint("rebalance", BATCH_ID)
             .sortWithinPartitions(BATCH_ID, *sort_by)
             .write.partitionBy(BATCH_ID)
             .option("partitionOverwriteMode", "dynamic")
@@ -88,6 +86,11 @@ class BatchTable:
         return inline_table(self.spark, [], self.schema)
 
 
+def clustered(rows: DataFrame, batch_ids: Collection[str]) -> DataFrame:
+    """Arrange rows of several batches so that each gets few files. Spark splits a huge batch."""
+    return rows.hint("rebalance", BATCH_ID) if len(batch_ids) > 1 else rows
+
+
 def batch_ids_in(rows: DataFrame) -> list[str]:
     """The batch ids that occur in `rows`: one short name per load, however large the load."""
     return sorted(row[BATCH_ID] for row in rows.select(BATCH_ID).distinct().collect())

@@ -15,7 +15,7 @@ from gridmart.operators.frames import union_all
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.versions import flag_first_per_key
 from gridmart.session import cached, concurrently, together
-from gridmart.sources.batches import BATCH_ID, BatchTable
+from gridmart.sources.batches import BATCH_ID, BatchTable, clustered
 from gridmart.sources.layouts import ARRIVAL_ORDER, DISCOS, extended
 from gridmart.sources.tables import inline_table
 from gridmart.warehouse import dimensions, model, views
@@ -129,11 +129,12 @@ class Warehouse(Star):
         ]
         replaced = [*batch_ids, *recoveries]
         judged = self.judge(fact, clean, replaced)
+        refused = clustered(judged.where(F.isnotnull(REASON)), batch_ids)
         # Judging shuffles only for a unique column. Otherwise two scans cost less than a cache.
         with cached(judged) if fact.unique else nullcontext():
             together(
                 self.spark,
-                lambda: self.rejects(fact).replace(judged.where(F.isnotnull(REASON)), batch_ids),
+                lambda: self.rejects(fact).replace(refused, batch_ids),
                 lambda: self.store_facts(fact, judged, replaced),
             )
 
@@ -168,7 +169,7 @@ class Warehouse(Star):
             fact.key: F.monotonically_increasing_id() + first_key,
             "created_at": F.localtimestamp(),
         }
-        loadable = judged.where(F.isnull(REASON)).withColumns(generated)
+        loadable = clustered(judged.where(F.isnull(REASON)), batch_ids).withColumns(generated)
         facts = conform(loadable, fact.fields, keep=[BATCH_ID])
         sort_by = (fact.date.dimension.key, fact.sender.dimension.key)
         self.stored(fact).replace(facts, batch_ids, sort_by)

@@ -1,5 +1,6 @@
 """Loading, repeating, resuming and amending a stored warehouse."""
 
+from contextlib import nullcontext
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from gridmart.plans import backfill, delivery, gate, licensing, load, merges, mo
 from gridmart.quality.integrity import check_warehouse
 from gridmart.sources.database import Database
 from gridmart.sources.tables import read_table
-from gridmart.warehouse import model, views
+from gridmart.warehouse import model, store, views
 from gridmart.warehouse.live import LiveStar
 from gridmart.warehouse.model import FACT_CONSUMPTION, FACT_OUTAGES
 from gridmart.warehouse.store import Warehouse
@@ -129,6 +130,17 @@ def test_a_stored_incident_wins_over_an_earlier_report_in_a_later_batch(warehous
     assert warehouse.table(FACT_OUTAGES).select("outage_key").distinct().count() == 2
 
 
+def test_facts_and_rejects_agree_when_executors_lose_their_cache(warehouse, outages, monkeypatch):
+    unstamped = dict(report_id=None, received_at=None)
+    rivals = [outage_report(n % 5, mwh_lost=float(n)) | unstamped for n in range(60)]
+    monkeypatch.setattr(store, "cached", nullcontext)
+    warehouse.load(FACT_OUTAGES, outages(*rivals), "monday")
+    facts, rejects = warehouse.table(FACT_OUTAGES), warehouse.rejects(FACT_OUTAGES).read()
+    accounted = facts.select("mwh_lost").union(rejects.select("mwh_lost"))
+    assert facts.count() == 5
+    assert sorted(row.mwh_lost for row in accounted.collect()) == list(range(60))
+
+
 def test_a_half_written_batch_is_redone_and_a_finished_one_left_alone(warehouse, outages):
     clean = outages(*map(outage_report, range(40)), outage_report(99, disco=None))
     warehouse.load(FACT_OUTAGES, clean, "monday")
