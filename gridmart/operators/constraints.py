@@ -63,13 +63,14 @@ def conform(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) ->
     `row_breaches` first where that isn't acceptable. Absent columns take their default.
     """
     types = {field.name: field.dataType for field in df.schema}
+    fractional = {name for name, kind in types.items() if isinstance(kind, T.FractionalType)}
 
     def column(field: Field) -> Column | str:
         if types.get(field.name) == field.data_type:
             return field.name
         if field.name not in types:
             value = F.lit(field.default)
-        elif isinstance(field.data_type, T.IntegralType):
+        elif isinstance(field.data_type, T.IntegralType) and field.name in fractional:
             value = F.round(field.name)
         else:
             value = F.col(field.name)

@@ -61,8 +61,11 @@ def with_keys(
 ) -> DataFrame:
     """Members as rows of the dimension, keyed without gaps from `after + 1` in the given order.
 
-    Dense keys take one sort of the new members, which are days or licensed companies. Facts,
-    which grow with the data, are never numbered this way.
+    Unless they come numbered, that takes one sort of the new members, which are days or licensed
+    companies. Facts, which grow with the data, are never numbered this way.
     """
-    key = F.row_number().over(Window.orderBy(*order)) + after
+    if list(order) == [SERIAL] and after == 0:
+        key = F.col(SERIAL)
+    else:
+        key = F.row_number().over(Window.orderBy(*order)) + after
     return conform(members.withColumn(dimension.key, key), dimension.fields)

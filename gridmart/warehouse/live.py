@@ -34,7 +34,7 @@ class LiveStar(Star):
             members = dimensions.calendar_days(self.spark)
         else:
             members = dimensions.seed_members(self.spark, table)
-        return conform(members.withColumnRenamed(dimensions.SERIAL, table.key), table.fields)
+        return dimensions.with_keys(members, table, [dimensions.SERIAL])
 
     def labelled(self, fact: model.Fact) -> DataFrame:
         clean = clean_table(self.spark, self.data_dir, fact.feed, measures_only=True)

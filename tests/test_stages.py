@@ -51,6 +51,19 @@ def test_transform_counts_its_corrections_and_replaces_earlier_output(
     assert run_transform(spark, raw, clean, discos).first() == ("consumption", 1, 1, 27, 0, 0)
 
 
+def test_each_raw_file_is_read_by_its_own_header(spark, discos, tmp_path):
+    raw, folder = write_raw(tmp_path / "raw"), tmp_path / "raw" / "outages"
+    folder.mkdir()
+    (folder / "north [v2] 100%.csv").write_text("outage_id,mwh_lost,resolved\nA,1.5,\n")
+    (folder / "south.csv").write_text(",mwh_lost,remarks,outage_id\n0,2.5,none,B\n")
+    (folder / "west.csv").write_text("\nmwh_lost,remarks,outage_id\n3.5,none,C\n")
+    (folder / "empty.csv").write_text("")
+    run_transform(spark, raw, str(tmp_path / "clean"), discos)
+    clean = feeds.read_feed(spark, str(tmp_path / "clean" / "outages"), layouts.OUTAGES.clean)
+    expected = [("A", 1.5, None), ("B", 2.5, False), ("C", 3.5, False)]
+    assert_same_rows(clean.select("outage_id", "mwh_lost", "resolved"), expected)
+
+
 def test_consolidating_again_changes_nothing_and_new_input_is_added(spark, discos, tmp_path):
     def totals_of_2021(**reports):
         raw = write_raw(tmp_path / "raw", **reports)
