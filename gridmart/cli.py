@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridmart import catalog
+from gridmart.operators.constraints import repeated_keys
 from gridmart.plans import backfill, consolidation, delivery, load, transform
 from gridmart.quality import integrity
 from gridmart.session import build_session
@@ -146,6 +147,12 @@ def _discos(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _register(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """Read a register, refusing one whose first column repeats: lookups in it would double rows."""
     if path.endswith(".csv"):
-        return feeds.read_feed(spark, path, layout)
-    return spark.read.schema(layout).parquet(path)
+        register = feeds.read_feed(spark, path, layout)
+    else:
+        register = spark.read.schema(layout).parquet(path)
+    key = layout.names[0]
+    if repeated := repeated_keys(register, key, row_id=key).first():
+        raise SystemExit(f"{path} lists {key} {repeated[key]!r} more than once.")
+    return register

@@ -15,7 +15,7 @@ from gridmart.sources.tables import inline_table
 BATCH_ID = "batch_id"
 
 # A batch without rows, whose file shows the column types of a new table to any Parquet reader.
-_SCHEMA_BATCH = "schema"
+_SCHEMA_BATCH = "_schema"
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Tests run much new code on few rows, which the JVM's quick compiler suits best.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.driver.memory": "6g",
             "spark.shuffle.compress": "false",
             "spark.sql.session.timeZone": "America/New_York",

@@ -119,6 +119,13 @@ def test_mistaken_folders_are_refused(spark, discos, tmp_path):
         run_transform(spark, str(tmp_path), f"{tmp_path}/", discos)
 
 
+def test_a_register_that_lists_a_distributor_twice_is_refused(spark, tmp_path):
+    register = tmp_path / "discos.csv"
+    register.write_text("disco_name,region\nAlpha DisCo,North\nAlpha DisCo,South\n")
+    with pytest.raises(SystemExit, match="'Alpha DisCo' more than once"):
+        cli.main(["transform", "--raw", "raw", "--clean", "clean", "--discos", str(register)])
+
+
 def test_command_line_lists_every_query_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
