@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from gridmart.operators.versions import upsert
 from gridmart.sources import feeds, layouts, storage
-from gridmart.sources.batches import BatchTable, content_id
+from gridmart.sources.batches import BatchTable, clustered, content_id
 from gridmart.sources.database import Database
 from gridmart.sources.snapshots import SnapshotTable
 from gridmart.sources.tables import inline_table
@@ -75,6 +75,20 @@ def test_replacing_batches_empties_those_without_rows_and_leaves_the_others(spar
     assert_same_rows(table.read(), [(1, "old", "01"), (4, "new", "b")])
 
 
+def test_a_huge_batch_is_written_by_several_tasks_and_a_small_one_by_one(
+    spark, configure, tmp_path
+):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"})
+    rows = spark.range(300_000, numPartitions=8).selectExpr(
+        "int(id) AS key", "'text' AS value", "if(id % 1000 = 0, 'tiny', 'huge') AS batch_id"
+    )
+    # These names hash to different shuffle partitions. Batches that share one are split together.
+    names = ["tiny", "huge"]
+    BatchTable(spark, str(tmp_path), PAIRS).replace(clustered(rows, names), names)
+    small, huge = (len(list(tmp_path.glob(f"batch_id={name}/part-*"))) for name in names)
+    assert small == 1 and huge >= 4
+
+
 def test_a_batch_id_cannot_lead_out_of_its_table(spark, tmp_path):
     with pytest.raises(ValueError, match="batch id"):
         BatchTable(spark, str(tmp_path), PAIRS).write(inline_table(spark, [], PAIRS), "x/../..")
