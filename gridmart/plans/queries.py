@@ -100,6 +100,7 @@ def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly control totals, read back from a database to which the warehouse was delivered.
 
     The database is the one that the environment names, or an embedded one in local mode.
+    Tables that an earlier delivery left there end up holding these rows instead.
     """
     database = Database.from_environment() or Database.embedded(spark)
     return delivery.yearly_controls(delivery.deliver(_loaded_warehouse(spark, data_dir), database))
