@@ -16,7 +16,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
     A larger side is left to a shuffle join, in which adaptive execution splits hot keys.
     """
-    return F.broadcast(df) if _is_small(df) else df
+    return F.broadcast(df) if is_small(df) else df
 
 
 def broadcast_or_rebalance(grouped: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def broadcast_or_rebalance(grouped: DataFrame) -> DataFrame:
 
     A shuffle join would reuse the grouping's partitions, and then couldn't split a hot key.
     """
-    return F.broadcast(grouped) if _is_small(grouped) else grouped.hint("rebalance")
+    return F.broadcast(grouped) if is_small(grouped) else grouped.hint("rebalance")
 
 
 def asof_join(
@@ -110,6 +110,7 @@ def spelling_join(
     )
 
 
-def _is_small(df: DataFrame) -> bool:
+def is_small(df: DataFrame) -> bool:
+    """True if Spark's estimate of the size of `df` is within the broadcast limit."""
     estimate = df._jdf.queryExecution().withCachedData().stats().sizeInBytes()
     return int(estimate) <= BROADCAST_LIMIT_BYTES
