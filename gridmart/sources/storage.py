@@ -51,7 +51,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/gridmart-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write `df` to the shared folder and read it back.
 
     The copy has no lineage, outlives any executor, and has a size that join planning can see.
