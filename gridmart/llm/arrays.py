@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2**20
+_ROW_BYTES = 256
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # LOW_BYTES[n] keeps the first n bytes of a little-endian 64-bit word.
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -72,8 +73,11 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most `size` bytes of `column` before its last row."""
+    """Cut batches so that each holds at most `size` bytes of `column` before its last row.
+
+    A row counts for some bytes of its own, which also bounds the work on many tiny texts.
+    """
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        starts = offsets_of(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)[:-1]
         for first, end in pairwise([*np.flatnonzero(changes(starts // size)), len(batch)]):
             yield batch.slice(first, end - first)
