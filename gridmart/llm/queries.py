@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from gridmart.llm.corpus import lower_ascii, read
 from gridmart.llm.decontamination import find_leaks
 from gridmart.llm.exact_dedup import group_copies
+from gridmart.llm.html_text import extract_main_text
 from gridmart.llm.licenses import LicenseIndex
 from gridmart.llm.line_dedup import remove_repeated_lines
+from gridmart.llm.near_dedup import near_duplicate_classes
 from gridmart.llm.packing import cut_documents, pack
+from gridmart.llm.suffix_dedup import remove_repeated_strings
 from gridmart.llm.tokens import tokenizer_file
+from gridmart.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 
 EXACT_COPIES_SQL = """
 WITH folded AS (
@@ -35,11 +39,23 @@ def caseless_copies(docs: DataFrame) -> DataFrame:
     return group_copies(docs, normalise=lower_ascii, keep=F.max)
 
 
+def judged_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score `docs` with a model fitted to the `labelled` documents that aren't held out."""
+    scored = score_toxicity(docs, fit_toxicity(labelled, labels.where(~is_held_out())))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     return packing_manifest(read(spark, sf_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = read(spark, sf_dir, "documents")
+    return judged_toxicity(docs, docs, read(spark, sf_dir, "labels"))
+
+
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cut out every later occurrence of lines that add up to twenty words or more."""
     return remove_repeated_lines(read(spark, sf_dir, "documents"), min_words=20, fold_words=50)
@@ -58,3 +74,24 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the benchmark items that each document quotes."""
     return find_leaks(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report what is left of each document without the 400-byte strings that occur twice."""
+    return remove_repeated_strings(read(spark, sf_dir, "documents")).select(
+        "doc_id",
+        (F.length("text") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates."""
+    return near_duplicate_classes(read(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read(spark, sf_dir, "pages").select("page_id", "url", "html"))
