@@ -6,9 +6,10 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridmart import domain
-from gridmart.functions import dates, metrics, numbers, planning, text
+from gridmart.functions import dates, metrics, numbers, parsing, planning, text
 from gridmart.functions.logic import lookup
 from gridmart.sources.tables import inline_table
 
@@ -113,3 +114,13 @@ def test_solar_yield_in_the_dry_season_after_two_years_of_growth(spark):
     growth = planning.growth_factor(F.lit(2021), domain.RENEWABLE_GROWTH_PER_YEAR)
     measures = planning.site_yield(F.lit(100.0), 0.2 * season, growth, F.lit(1.5))
     assert spark.range(1).select(*measures.values()).first() == (116, 22016.8, 26, 8161.4, 150)
+
+
+@pytest.mark.parametrize("parse", [parsing.parse_value, parsing.parse_strictly])
+def test_whole_numbers_are_told_by_their_digits(evaluate, parse):
+    whole = {"3.0": 3, "3e2": 300, "30e-1": 3, "-.5E1": -5, "7.": 7, "-0.0": 0, "0e99999999999": 0}
+    whole |= {"9223372036854775807.000": 2**63 - 1, "0." + "0" * 50 + "1e51": 1}
+    broken = ["3.0000000000000000001", "1e-8000000", "1e8000000", "1e99999999999", "9.3e18", "3.5"]
+    broken += [".", "e3", "3e", "1,2,3,4", None]
+    found = evaluate(lambda text: parse(text, T.LongType()), "string", [*whole, *broken * 20])
+    assert found == [*whole.values(), *[None] * 20 * len(broken)]
