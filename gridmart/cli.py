@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from gridmart import catalog
 from gridmart.operators.constraints import repeated_keys
-from gridmart.plans import backfill, consolidation, delivery, load, transform
+from gridmart.plans import backfill, consolidation, delivery, load, refresh, transform
 from gridmart.quality import integrity
 from gridmart.session import build_session
 from gridmart.sources import feeds, layouts
 from gridmart.sources.database import Database
 from gridmart.sources.tables import default_discos, inline_table
+from gridmart.warehouse import model, relational
 from gridmart.warehouse.store import Warehouse
 
 _ARGUMENTS = {
@@ -26,6 +27,14 @@ _ARGUMENTS = {
     "--discos": dict(help="register of distributors, as .csv or Parquet; by default Nigeria's"),
     "--feeders": dict(help="register of feeders, as .csv or Parquet; by default none are known"),
     "--batch": dict(help="name of this load; by default it is named after its content"),
+    "--mode": dict(
+        choices=(load.APPEND, load.REPLACE),
+        help="for a warehouse with facts: the feeds hold only new reports, or all history again",
+    ),
+    "--reports": dict(help="the raw consumption reports, as .csv or Parquet"),
+    "--schema": dict(required=True, help="schema of the catalog to publish in"),
+    "--quarantine": dict(required=True, help="folder for the reports that are refused"),
+    "--prune": dict(action="store_true", help="delete rows that the warehouse no longer has"),
     "--until": dict(required=True, type=date.fromisoformat, help="new last day of the calendar"),
     "statement": dict(help="Spark SQL over the warehouse's tables and views"),
     "report": dict(
@@ -57,17 +66,30 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """load the clean CSV feeds into the warehouse"""
-    return load.run_load(spark, args.clean, args.warehouse, _discos(spark, args), args.batch)
+    discos = _discos(spark, args)
+    return load.run_load(spark, args.clean, args.warehouse, discos, args.batch, args.mode)
 
 
 def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """transform and load in one go, and show yearly control totals"""
     discos = _discos(spark, args)
     return consolidation.consolidate(
-        spark, args.raw, args.clean, args.warehouse, discos, args.batch
+        spark, args.raw, args.clean, args.warehouse, discos, args.batch, args.mode
     )
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """replace all facts with those of feeds that hold all history, and show what changed"""
+    discos = _discos(spark, args)
+    return refresh.refresh_history(spark, args.raw, args.clean, args.warehouse, discos)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """register the tables and views in a schema of Spark's catalog"""
+    Warehouse.open(spark, args.warehouse).publish(args.schema)
+    return load.published_totals(spark, args.schema)
+
+
 def _extend_calendar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """add days to the calendar and load the reports that were waiting for them"""
     return backfill.extend_calendar(Warehouse.open(spark, args.warehouse), args.until)
@@ -79,14 +101,22 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """copy the tables and views to the PostgreSQL database that the environment names"""
-    database = Database.from_environment()
-    if database is None:
-        raise SystemExit("Set DB_NAME, and DB_HOST, DB_PORT, DB_USER and DB_PASSWORD as needed.")
+    """append what is new in the warehouse to the database that the environment names"""
     warehouse = Warehouse.open(spark, args.warehouse)
-    copy = delivery.deliver(warehouse, database)
-    delivery.deliver_views(warehouse, database)
-    return delivery.yearly_controls(copy)
+    return delivery.yearly_controls(delivery.deliver(warehouse, _database(), args.prune))
+
+
+def _create_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """create the tables, constraints and views in the database that the environment names"""
+    relational.create_schema(spark, _database())
+    return relational.describe_schema(spark, _database())
+
+
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """load the clean CSV feeds into the star schema that the environment's database has"""
+    clean = {fact: load.read_clean_feed(spark, args.clean, fact.feed) for fact in model.FACTS}
+    star = delivery.load_database(spark, _database(), clean, args.quarantine)
+    return delivery.yearly_controls(star)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -98,11 +128,16 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a named report over the warehouse"""
     report, warehouse = catalog.REPORTS[args.report], Warehouse.open(spark, args.warehouse)
-    if not catalog.takes(report, "feeders"):
-        return report(warehouse)
-    if args.feeders is None:
-        return report(warehouse, inline_table(spark, [], layouts.FEEDERS))
-    return report(warehouse, _register(spark, args.feeders, layouts.FEEDERS))
+    inputs = {}
+    if catalog.takes(report, "feeders"):
+        inputs["feeders"] = inline_table(spark, [], layouts.FEEDERS)
+        if args.feeders:
+            inputs["feeders"] = _register(spark, args.feeders, layouts.FEEDERS)
+    if catalog.takes(report, "reports"):
+        if not args.reports:
+            raise SystemExit(f"{args.report} needs --reports to tell reported from filled hours.")
+        inputs["reports"] = _input(spark, args.reports, layouts.CONSUMPTION.raw)
+    return report(warehouse, **inputs)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -112,13 +147,19 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _COMMANDS = {
     "transform": (_transform, "--raw", "--clean", "--discos"),
-    "load": (_load, "--clean", "--warehouse", "--discos", "--batch"),
-    "consolidate": (_consolidate, "--raw", "--clean", "--warehouse", "--discos", "--batch"),
+    "load": (_load, "--clean", "--warehouse", "--discos", "--batch", "--mode"),
+    "consolidate": (
+        _consolidate, "--raw", "--clean", "--warehouse", "--discos", "--batch", "--mode"
+    ),
+    "refresh": (_refresh, "--raw", "--clean", "--warehouse", "--discos"),
+    "publish": (_publish, "--warehouse", "--schema"),
     "extend-calendar": (_extend_calendar, "--warehouse", "--until"),
     "verify": (_verify, "--warehouse"),
-    "deliver": (_deliver, "--warehouse"),
+    "deliver": (_deliver, "--warehouse", "--prune"),
+    "create-database": (_create_database,),
+    "load-database": (_load_database, "--clean", "--quarantine"),
     "sql": (_sql, "--warehouse", "statement"),
-    "report": (_report, "report", "--warehouse", "--feeders"),
+    "report": (_report, "report", "--warehouse", "--feeders", "--reports"),
     "query": (_query, "query", "--data"),
 }
 
@@ -146,13 +187,21 @@ def _discos(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _register(spark, args.discos, layouts.DISCOS) if args.discos else default_discos(spark)
 
 
+def _database() -> Database:
+    if database := Database.from_environment():
+        return database
+    raise SystemExit("Set DB_NAME, and DB_HOST, DB_PORT, DB_USER and DB_PASSWORD as needed.")
+
+
+def _input(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    if path.endswith(".csv"):
+        return feeds.read_feed(spark, path, layout)
+    return spark.read.schema(layout).parquet(path)
+
+
 def _register(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """Read a register, refusing one whose first column repeats: lookups in it would double rows."""
-    if path.endswith(".csv"):
-        register = feeds.read_feed(spark, path, layout)
-    else:
-        register = spark.read.schema(layout).parquet(path)
-    key = layout.names[0]
+    register, key = _input(spark, path, layout), layout.names[0]
     if repeated := repeated_keys(register, key, row_id=key).first():
         raise SystemExit(f"{path} lists {key} {repeated[key]!r} more than once.")
     return register

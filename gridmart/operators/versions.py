@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart.functions.logic import ColumnOrName, all_of
+from gridmart.functions.logic import ColumnOrName, all_of, holds
 from gridmart.operators.joins import broadcast_if_small
+from gridmart.sources.storage import materialize
 
 
 def top_per_key(
@@ -32,23 +33,32 @@ def last_per_key(df: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[st
 
 
 def flag_first_per_key(
-    df: DataFrame, key: str, order: Sequence[str], among: Column, flag: str
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    among: Column,
+    flag: str,
+    taken: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep all rows, and set `flag` on exactly one per key: the first of those meeting `among`.
+    """Keep all rows, and set `flag` on the first per key of those that meet `among`, which implies
+    a key. No row is flagged for a key that occurs in `taken`.
 
-    Rows first compete within the input partition they come from. Only those winners meet by key
-    alone, while all other rows stay spread out, so no task receives a whole hot key. Rows that
-    tie in `order` are told apart by content, so a retried task flags an identical row.
+    Rows are stored with a number, so that every later read agrees on which of two copies won. Only
+    key, order and number enter the contest, which each task first holds among its own rows. Whole
+    rows are shuffled once at most, if the contested keys are too many to broadcast.
     """
-    ranking = [*order, "_content"]
-    heat = Window.partitionBy(key, "_origin").orderBy(F.desc(flag), *ranking)
-    final = Window.partitionBy(key, F.when(~F.col(flag), F.col("_origin"))).orderBy(*ranking)
-    entrants = df.withColumns(
-        {flag: among, "_origin": F.spark_partition_id(), "_content": F.xxhash64(*df.columns)}
-    )
-    for contest in (heat, final):
-        entrants = entrants.withColumn(flag, F.col(flag) & (F.row_number().over(contest) == 1))
-    return entrants.drop("_origin", "_content")
+    numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()), "entrants")
+    entrants = numbered.where(among).select(key, F.struct(*order, "_row").alias("_entry"))
+    if taken is not None:
+        wanted = broadcast_if_small(entrants.select(key).distinct())
+        holders = taken.select(key).join(wanted, key, "left_semi")
+        entrants = entrants.unionByName(holders, allowMissingColumns=True)
+    winner = F.when(F.count("_entry") == F.count("*"), F.min("_entry")["_row"]).otherwise(-1)
+    contests = entrants.groupBy(key).agg(F.when(F.count("*") > 1, winner).alias("_winner"))
+    contested = materialize(contests.where(F.isnotnull("_winner")), "contests")
+    is_first = holds(among) & (F.coalesce("_winner", "_row") == F.col("_row"))
+    flagged = numbered.join(broadcast_if_small(contested), key, "left")
+    return flagged.select(*df.columns, is_first.alias(flag))
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

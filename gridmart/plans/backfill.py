@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from gridmart import domain
 from gridmart.functions.logic import holds
 from gridmart.operators.frames import union_all
-from gridmart.session import cached, concurrently
+from gridmart.session import concurrently
 from gridmart.sources.batches import BATCH_ID, batch_ids_in
-from gridmart.sources.storage import materialize
 from gridmart.warehouse import model
 from gridmart.warehouse.star import REASON
 from gridmart.warehouse.store import RECOVERY_MARK, Warehouse
@@ -54,15 +53,17 @@ def _recover(
     quarantine is updated makes the rerun replace those facts, not double them.
     """
     rejects = warehouse.rejects(fact)
+    for table in (warehouse.stored(fact), rejects):
+        table.finish_moves()
     now_covered = F.to_date(fact.date.source).between(str(first_day), str(last_day))
     is_due = holds((F.col(REASON) == fact.date.reject_as) & now_covered)
     origins = batch_ids_in(rejects.read().where(is_due))
     if not origins:
         return
     recoveries = [origin + suffix for origin in origins]
-    held = materialize(rejects.read().where(F.col(BATCH_ID).isin(origins)), "quarantine")
-    with cached(warehouse.judge(fact, held.where(is_due).drop(REASON), recoveries)) as judged:
-        renamed = judged.withColumn(BATCH_ID, F.concat(BATCH_ID, F.lit(suffix)))
-        warehouse.store_facts(fact, renamed, recoveries)
-        still_refused = judged.where(F.isnotnull(REASON))
-        rejects.replace(union_all([held.where(~is_due), still_refused]), origins)
+    held = rejects.read().where(F.col(BATCH_ID).isin(origins))
+    due = held.where(is_due).drop(REASON)
+    judged = warehouse.judge(fact, due, warehouse.kept(fact, recoveries))
+    renamed = judged.withColumn(BATCH_ID, F.concat(BATCH_ID, F.lit(suffix)))
+    warehouse.store_facts(fact, renamed, recoveries)
+    rejects.replace(union_all([held.where(~is_due), judged.where(F.isnotnull(REASON))]), origins)

@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.cleaning import clean_table
+from gridmart.functions.numbers import exact_sum
 from gridmart.operators.frames import named, union_all
-from gridmart.session import cached, concurrently
-from gridmart.sources import feeds
+from gridmart.session import concurrently
+from gridmart.sources import feeds, layouts
 from gridmart.sources.batches import content_id
+from gridmart.sources.storage import materialize
 from gridmart.sources.tables import inline_table, read_table
 from gridmart.warehouse import model, views
 from gridmart.warehouse.star import REASON
-from gridmart.warehouse.store import Warehouse
+from gridmart.warehouse.store import BatchConflict, Warehouse
 
 # The batch that holds everything in the input tables.
 FULL_HISTORY = "history"
 
+APPEND, REPLACE = "append", "replace"
+
 
 def run_load(
     spark: SparkSession,
@@ -25,36 +29,55 @@ def run_load(
     warehouse_dir: str,
     discos: DataFrame,
     batch_id: str | None = None,
+    mode: str | None = None,
 ) -> DataFrame:
     """Load the clean feeds into the warehouse and return its rows and rejects per table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    load_feeds(warehouse, clean_dir, discos, batch_id)
+    load_feeds(warehouse, clean_dir, discos, batch_id, mode)
     return table_counts(warehouse)
 
 
 def load_feeds(
-    warehouse: Warehouse, clean_dir: str, discos: DataFrame, batch_id: str | None = None
+    warehouse: Warehouse,
+    clean_dir: str,
+    discos: DataFrame,
+    batch_id: str | None = None,
+    mode: str | None = None,
 ) -> None:
     """Create what is absent, store dimensions and then facts, and publish tables and views.
 
     Without a `batch_id`, a feed's batch is named after its content. Loading the same rows again,
     from whichever files, then changes nothing, and a load that stopped midway is simply rerun.
-    """
-
-    def load_fact(fact: model.Fact) -> None:
-        source = feeds.locate_feed(warehouse.spark, clean_dir, fact.feed.name)
-        clean = feeds.read_feed(warehouse.spark, source, fact.feed.clean, fact.feed.defaults)
-        if batch_id:
-            warehouse.load(fact, clean, batch_id)
-            return
-        with cached(clean):
-            warehouse.load(fact, clean, content_id(clean))
 
+    Other rows than those already loaded need a `mode`: `APPEND` if the feeds hold only new reports,
+    which a `batch_id` implies, or `REPLACE` if they hold all history again. Without one, the load
+    stops before it writes anything, because guessing could double the history.
+    """
+    spark = warehouse.spark
+    if mode not in (None, APPEND, REPLACE):
+        raise ValueError(f"The mode is {APPEND!r} or {REPLACE!r}, not {mode!r}.")
+
+    def read(fact: model.Fact) -> tuple[model.Fact, DataFrame, str]:
+        clean = read_clean_feed(spark, clean_dir, fact.feed)
+        name = batch_id or content_id(clean)
+        if not (mode or batch_id) and name not in (warehouse.batches(fact) or {name}):
+            raise BatchConflict(
+                f"{fact.name} already holds other reports. Say whether to {APPEND} or {REPLACE}."
+            )
+        return fact, clean, name
+
+    batches = concurrently(spark, read, model.FACTS)
     warehouse.prepare(discos)
-    concurrently(warehouse.spark, load_fact, model.FACTS)
+    concurrently(spark, lambda batch: warehouse.load(*batch, mode == REPLACE), batches)
     warehouse.publish()
 
 
+def read_clean_feed(spark: SparkSession, clean_dir: str, feed: layouts.Feed) -> DataFrame:
+    """A clean CSV feed, parsed once into a working table that a load can scan by column."""
+    source = feeds.locate_feed(spark, clean_dir, feed.name)
+    return materialize(feeds.read_feed(spark, source, feed.clean, feed.defaults), feed.name)
+
+
 def load_tables(
     warehouse: Warehouse, data_dir: str, facts: Sequence[model.Fact] = model.FACTS
 ) -> Warehouse:
@@ -93,6 +116,23 @@ def published_objects(spark: SparkSession) -> DataFrame:
     return described.join(counts, "object_name")
 
 
+def published_totals(spark: SparkSession, schema: str) -> DataFrame:
+    """The rows, and for facts and views the energy, that queries on the published names find."""
+    objects = [(table.name, table.kind, getattr(table, "energy", None)) for table in model.TABLES]
+    objects += [(name, "view", f"total_{view.fact.energy}") for name, view in views.VIEWS.items()]
+    return union_all(
+        spark.table(f"{schema}.{name}").agg(
+            *named(
+                object_name=F.lit(name),
+                kind=F.lit(kind),
+                rows=F.count("*"),
+                mwh=exact_sum(energy or F.lit(None)),
+            )
+        )
+        for name, kind, energy in objects
+    )
+
+
 def rejected_reports(warehouse: Warehouse) -> DataFrame:
     """Each quarantined report with its reason and its number of quarantined rows."""
     rows = union_all(

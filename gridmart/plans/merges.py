@@ -12,7 +12,7 @@ from gridmart.operators.frames import without_nan
 from gridmart.session import together
 from gridmart.sources import layouts
 from gridmart.sources.batches import BatchTable
-from gridmart.sources.snapshots import SnapshotTable
+from gridmart.sources.snapshots import ChangeLogTable
 from gridmart.sources.tables import inline_table
 
 
@@ -21,7 +21,8 @@ class CurrentFigures:
     """One stored row per key, made from the last and the first report that arrived for it.
 
     A merge takes the latest and the earliest of what is stored and what is new. Neither depends
-    on order or repetition, so batches may come in any order and any of them may come again.
+    on order or repetition, so batches may come in any order and any of them may come again. It
+    also lets a merge store just its own rows, and leave the comparison to readers and compaction.
     """
 
     spark: SparkSession
@@ -30,7 +31,6 @@ class CurrentFigures:
     key: Mapping[str, Column]
     from_last: Sequence[str]
     from_first: Mapping[str, str] = field(default_factory=dict)
-    section: Column | None = None
 
     @property
     def quarantine(self) -> BatchTable:
@@ -45,7 +45,7 @@ class CurrentFigures:
         together(
             self.spark,
             lambda: self.quarantine.write(reports.where(~has_key), batch_id),
-            lambda: self._table().update(self._as_rows(reports.where(has_key)), self._combine),
+            lambda: self._table().update(self._as_rows(reports.where(has_key))),
         )
 
     def merge_by_year(self, reports: DataFrame) -> None:
@@ -68,15 +68,15 @@ class CurrentFigures:
             *(F.col(source).alias(name) for name, source in self._first_columns.items()),
         )
 
-    def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _combine(self, rows: DataFrame) -> DataFrame:
         last = F.max(F.struct(*layouts.ARRIVAL_ORDER, *self.from_last)).alias("last")
         first = F.min(F.struct(*self._first_columns)).alias("first")
-        merged = stored.unionByName(new).groupBy(*self.key).agg(last, first)
+        merged = rows.groupBy(*self.key).agg(last, first)
         return merged.select(*self.key, "last.*", "first.*")
 
-    def _table(self) -> SnapshotTable:
+    def _table(self) -> ChangeLogTable:
         schema = self._as_rows(inline_table(self.spark, [], self.feed.raw)).schema
-        return SnapshotTable(self.spark, f"{self.folder}/current", schema, self.section)
+        return ChangeLogTable(self.spark, f"{self.folder}/current", schema, self._combine)
 
 
 def outage_status(spark: SparkSession, folder: str) -> CurrentFigures:
@@ -113,5 +113,4 @@ def consumption_figures(spark: SparkSession, folder: str) -> CurrentFigures:
         },
         from_last=("disco", "energy_injected_mwh", "energy_billed_mwh", "revenue_ngn_millions"),
         from_first={"first_billed_mwh": "energy_billed_mwh"},
-        section=F.year("report_month"),
     )

@@ -14,7 +14,7 @@ from gridmart.sources import layouts
 from gridmart.sources.database import Database
 from gridmart.sources.storage import scratch_folder
 from gridmart.sources.tables import read_table, read_tables
-from gridmart.warehouse import model, views
+from gridmart.warehouse import model, relational, views
 from gridmart.warehouse.live import LiveStar
 from gridmart.warehouse.store import Warehouse
 
@@ -100,10 +100,19 @@ def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly control totals, read back from a database to which the warehouse was delivered.
 
     The database is the one that the environment names, or an embedded one in local mode.
-    Tables that an earlier delivery left there end up holding these rows instead.
+    One that holds other rows is left as it is, with an error.
     """
-    database = Database.from_environment() or Database.embedded(spark)
-    return delivery.yearly_controls(delivery.deliver(_loaded_warehouse(spark, data_dir), database))
+    copy = delivery.deliver(_loaded_warehouse(spark, data_dir), Database.default(spark))
+    return delivery.yearly_controls(copy)
+
+
+def create_database_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The constrained tables and real views of a database, filled and then created once more."""
+    database = Database.default(spark)
+    relational.create_schema(spark, database)
+    delivery.deliver(delivery.WithinLimits(_loaded_warehouse(spark, data_dir)), database)
+    relational.create_schema(spark, database)
+    return relational.describe_schema(spark, database)
 
 
 def strict_delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only affect speed and memory.
+# No job's result depends on these settings.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM won't compile a longer method, and wide rows with many checks can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A session that keeps a table's file list would miss what other sessions load.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Reports count however late they come, so stream state never expires and must live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,10 +1,12 @@
 """Parquet tables that grow by named batches, so that writing a batch again replaces only it."""
 
+import json
 import re
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,48 +18,78 @@ BATCH_ID = "batch_id"
 
 # A batch without rows, whose file shows the column types of a new table to any Parquet reader.
 _SCHEMA_BATCH = "_schema"
+# Lists the batches of a staged write once all of its files are there.
+_JOURNAL = "_batches.json"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table partitioned by `batch_id`. One job at a time may write to it."""
+    """A table partitioned by `batch_id`, and within a batch by the small integer `section`.
+
+    Rows are written under `_staged` and renamed into place when complete, so no reader sees part
+    of a batch and a failed write changes nothing. Nothing is deleted: what a write replaces moves
+    to `_replaced`, for a retention job to expire. One job at a time may write.
+
+    If the table has an integer `key`, each write records its highest value before it shows.
+    """
 
     spark: SparkSession
     folder: str
     schema: T.StructType
+    section: str | None = None
+    key: str | None = None
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The declared columns, followed by those that name the folders."""
+        sections = dict.fromkeys(self._sections, T.ShortType())
+        return extended(self.schema, **{BATCH_ID: T.StringType()}, **sections)
 
     def create(self) -> None:
         """Make the table exist, without touching one that does."""
-        if not storage.exists(self.spark, self.folder):
-            self.write(self._no_rows(), _SCHEMA_BATCH)
+        if not storage.exists(self.spark, f"{self.folder}/{BATCH_ID}=*"):
+            steps = [self.batch_folder(_SCHEMA_BATCH), *(f"{name}=0" for name in self._sections)]
+            inline_table(self.spark, [], self.schema).write.parquet("/".join(steps))
 
     def read(self) -> DataFrame:
         """All rows with their `batch_id`; none if the table doesn't exist yet."""
-        schema = extended(self.schema, **{BATCH_ID: T.StringType()})
         if not storage.exists(self.spark, self.folder):
-            return inline_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.folder)
+            return inline_table(self.spark, [], self.stored_schema)
+        rows = self._scan(self.folder)
+        for staged, waiting in self._unfinished_moves():
+            rows = rows.where(~F.col(BATCH_ID).isin(waiting)).union(self._scan(staged))
+        return rows
 
     def read_except(self, batch_ids: Collection[str]) -> DataFrame:
         """The table as it is without some batches. Their files are never opened."""
         return self.read().where(~F.col(BATCH_ID).isin(*batch_ids))
 
     def batch_ids(self) -> list[str]:
-        folders = storage.find(self.spark, f"{self.folder}/{BATCH_ID}=*")
-        return sorted({folder.rpartition("=")[2] for folder in folders} - {_SCHEMA_BATCH})
+        return sorted(self._batches_in(self.folder) - {_SCHEMA_BATCH})
 
     def batch_folder(self, batch_id: str) -> str:
         if not re.fullmatch(r"[\w.~-]+", batch_id, re.ASCII):
             raise ValueError(f"A batch id holds only letters, digits and _.~-, not {batch_id!r}.")
         return f"{self.folder}/{BATCH_ID}={batch_id}"
 
-    def is_written(self, batch_id: str) -> bool:
-        """True if a `write` of this batch ran to its end."""
-        return storage.is_complete(self.spark, self.batch_folder(batch_id))
+    def note(self, batch_id: str, label: str, value: object) -> None:
+        """Record a short fact about a batch, which lasts until the batch is replaced."""
+        storage.write_text(self.spark, f"{self.batch_folder(batch_id)}/_{label}-{value}", "")
+
+    def notes(self, label: str) -> dict[str, str]:
+        """The value that each batch has recorded under a label, from one listing."""
+        paths = storage.find(self.spark, f"{self.folder}/{BATCH_ID}=*/_{label}-*")
+        return dict(path.rpartition("=")[2].split(f"/_{label}-") for path in paths)
+
+    def last_key(self) -> int:
+        """The highest key ever written, replaced batches included, or 0."""
+        if marks := storage.find(self.spark, f"{self.folder}/_last_key/[0-9]*"):
+            return max(int(mark.rpartition("/")[2]) for mark in marks)
+        return self._highest_key_in(self.folder) if self.batch_ids() else 0
 
     def write(self, rows: DataFrame, batch_id: str) -> None:
-        """Store `rows` as one batch, in place of whatever an earlier attempt left of it."""
-        storage.write_whole(rows.select(self.schema.names), self.batch_folder(batch_id))
+        """Store `rows` as one batch, in place of whatever it held."""
+        self.replace(rows.withColumn(BATCH_ID, F.lit(batch_id)), [batch_id])
 
     def replace(
         self, rows: DataFrame, batch_ids: Collection[str], sort_by: Sequence[str] = ()
@@ -66,24 +98,58 @@ class BatchTable:
 
         A named batch for which there are no rows ends up empty.
         """
-        if len(batch_ids) == 1:
-            self.write(rows.sortWithinPartitions(*sort_by) if sort_by else rows, *batch_ids)
-            return
-        vacated = set(batch_ids) & set(self.batch_ids())
-        if vacated:
-            vacated -= set(batch_ids_in(rows))
-        (
-            rows.select(*self.schema.names, BATCH_ID)
-            .sortWithinPartitions(BATCH_ID, *sort_by)
-            .write.partitionBy(BATCH_ID)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder, mode="overwrite")
+        targets = [self.batch_folder(batch_id) for batch_id in batch_ids]
+        is_one_new_batch = len(targets) == 1 and not (
+            storage.exists(self.spark, *targets) or any(self._unfinished_moves())
         )
-        for batch_id in vacated:
-            self.write(self._no_rows(), batch_id)
-
-    def _no_rows(self) -> DataFrame:
-        return inline_table(self.spark, [], self.schema)
+        folders = self._sections if is_one_new_batch else [BATCH_ID, *self._sections]
+        rows = rows.select(*self.schema.names, *folders)
+        if order := [*folders, *sort_by]:
+            rows = rows.sortWithinPartitions(order)
+        staged = f"{self.folder}/_staged/{uuid.uuid4().hex}"
+        rows.write.parquet(staged, partitionBy=folders or None)
+        if self.key and (highest := self._highest_key_in(staged)):
+            if not storage.exists(self.spark, mark := f"{self.folder}/_last_key/{highest}"):
+                storage.write_text(self.spark, mark, "")
+        if is_one_new_batch:
+            storage.move(self.spark, staged, *targets)
+            return
+        self.finish_moves()
+        filled = self._batches_in(staged)
+        journal = {batch_id: batch_id in filled for batch_id in batch_ids}
+        storage.write_text(self.spark, f"{staged}/{_JOURNAL}", json.dumps(journal))
+        self.finish_moves()
+
+    def finish_moves(self) -> None:
+        """Move completely staged batches into place, also those of a job that stopped midway."""
+        for staged, waiting in self._unfinished_moves():
+            for batch_id in waiting:
+                live, name = self.batch_folder(batch_id), f"{BATCH_ID}={batch_id}"
+                for source, target in ((live, f"{staged}/_old/{name}"), (f"{staged}/{name}", live)):
+                    if storage.exists(self.spark, source):
+                        storage.move(self.spark, source, target)
+            storage.move(self.spark, staged, f"{self.folder}/_replaced/{uuid.uuid4().hex}")
+
+    @property
+    def _sections(self) -> list[str]:
+        return [self.section] if self.section else []
+
+    def _unfinished_moves(self) -> Iterator[tuple[str, list[str]]]:
+        for path in storage.find(self.spark, f"{self.folder}/_staged/*/{_JOURNAL}"):
+            staged, journal = path.rpartition("/")[0], storage.read_text(self.spark, path)
+            unmoved, filled = self._batches_in(staged), json.loads(journal)
+            yield staged, [batch for batch in filled if batch in unmoved or not filled[batch]]
+
+    def _highest_key_in(self, folder: str) -> int:
+        keys = self.spark.read.schema(T.StructType([self.schema[self.key]])).parquet(folder)
+        return keys.agg(F.max(self.key)).first()[0] or 0
+
+    def _batches_in(self, folder: str) -> set[str]:
+        paths = storage.find(self.spark, f"{folder}/{BATCH_ID}=*")
+        return {path.rpartition("=")[2] for path in paths}
+
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(folder)
 
 
 def clustered(rows: DataFrame, batch_ids: Collection[str]) -> DataFrame:
@@ -96,9 +162,13 @@ def batch_ids_in(rows: DataFrame) -> list[str]:
     return sorted(row[BATCH_ID] for row in rows.select(BATCH_ID).distinct().collect())
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of the values and, because a plain hash skips nulls, of the pattern of nulls."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def content_id(rows: DataFrame) -> str:
     """A batch id that depends only on the rows, not on their order or the files they came in."""
-    # A hash skips nulls, so the pattern of nulls is hashed too.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    total = F.sum(row_hash(rows.columns).cast("decimal(38,0)"))
+    count, total = rows.agg(F.count("*"), total).first()
     return f"{count}-{int(total or 0) % 2**64:016x}"

@@ -159,6 +159,9 @@ FEEDERS = layout(
     upstream_feeder_id=_LONG,
     commissioned_on=_DATE,
 )
+FEEDER_INSPECTIONS = layout(
+    inspection_id=_LONG, feeder_id=_LONG, inspected_on=_DATE, theft_found=_FLAG
+)
 DEMAND_PLANS = layout(
     plan_id=_LONG,
     feeder_id=_LONG,
@@ -191,6 +194,7 @@ INPUT_TABLES = {
     "csv_files": CSV_FILES,
     "fault_tickets": FAULT_TICKETS,
     "feeders": FEEDERS,
+    "feeder_inspections": FEEDER_INSPECTIONS,
     "demand_plans": DEMAND_PLANS,
     "renewable_sites": RENEWABLE_SITES,
     "discos": DISCOS,

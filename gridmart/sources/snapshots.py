@@ -25,7 +25,7 @@ class SnapshotTable:
     section: Column | None = None
 
     def read(self) -> DataFrame:
-        return self._read(self.current_folders())
+        return _read(self.spark, self.schema, self.current_folders())
 
     def update(
         self,
@@ -48,7 +48,7 @@ class SnapshotTable:
         if folders:
             touched = {row[0] for row in changes.select(self.section).distinct().collect()}
             folders = [folder for folder in folders if _number_in(folder) in touched]
-        rows = combine(self._read(folders), changes)
+        rows = combine(_read(self.spark, self.schema, folders), changes)
         sectioned = rows.select(*self.schema.names, self.section.alias("section"))
         storage.write_whole(sectioned, target, partition_by=("section",))
 
@@ -65,14 +65,53 @@ class SnapshotTable:
         return [folder for _, folder in newest.values()]
 
     def _complete_versions(self) -> dict[int, str]:
-        markers = storage.find(self.spark, f"{self.folder}/version=*/_SUCCESS")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {_number_in(folder): folder for folder in folders}
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return inline_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return _complete_folders(self.spark, f"{self.folder}/version")
+
+
+@dataclass(frozen=True, eq=False)
+class ChangeLogTable:
+    """A table stored as its latest `base=<n>` folder and the `change=<n>` folders after that.
+
+    `combine` reduces rows to one per key, and must not care about their order or repeats. An
+    update writes only its own rows; every `compact_every`th one folds all into a new base.
+    Readers ignore a folder until it is complete. One job at a time may write.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: T.StructType
+    combine: Callable[[DataFrame], DataFrame]
+    compact_every: int = 16
+
+    def read(self) -> DataFrame:
+        folders = self.current_folders()
+        rows = _read(self.spark, self.schema, folders)
+        return self.combine(rows) if len(folders) > 1 else rows
+
+    def update(self, changes: DataFrame) -> None:
+        folders, kind = self.current_folders(), "change"
+        if len(folders) >= self.compact_every:
+            changes, kind = changes.unionByName(_read(self.spark, self.schema, folders)), "base"
+        number = max(map(_number_in, folders), default=-1) + 1
+        storage.write_whole(self.combine(changes), f"{self.folder}/{kind}={number}")
+
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table now. A retention job may expire all other data."""
+        bases = _complete_folders(self.spark, f"{self.folder}/base")
+        folders = bases | _complete_folders(self.spark, f"{self.folder}/change")
+        return [folder for number, folder in folders.items() if number >= max(bases, default=0)]
+
+
+def _complete_folders(spark: SparkSession, prefix: str) -> dict[int, str]:
+    markers = storage.find(spark, f"{prefix}=*/_SUCCESS")
+    folders = [marker.rpartition("/")[0] for marker in markers]
+    return {_number_in(folder): folder for folder in folders}
+
+
+def _read(spark: SparkSession, schema: T.StructType, folders: Collection[str]) -> DataFrame:
+    if not folders:
+        return inline_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def _number_in(folder: str) -> int:

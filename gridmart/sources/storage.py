@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -10,18 +12,49 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or ()]
+    file_system, path = _locate(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(path) or ()]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(find(spark, path))
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """True once a `write_whole` into the folder has committed all of its files."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def set_time(spark: SparkSession, location: str, seconds: int) -> None:
+    """Set when a file was modified, or fail on a store that would silently not."""
+    file_system, path = _locate(spark, location)
+    file_system.setTimes(path, 1000 * seconds, -1)
+    if file_system.getFileStatus(path).getModificationTime() != 1000 * seconds:
+        raise OSError(f"The store of {location} doesn't let files be dated.")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that must be free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} can't be moved to {target}.")
+
+
+def write_text(spark: SparkSession, target: str, text: str) -> None:
+    """Create a small file that appears with all of its content or not at all."""
+    draft = f"{target.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, draft)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, target)
+
+
+def read_text(spark: SparkSession, source: str) -> str:
+    file_system, path = _locate(spark, source)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def write_whole(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -59,3 +92,9 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     folder = scratch_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a location, and its path there."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

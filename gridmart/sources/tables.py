@@ -1,5 +1,6 @@
 """The regulator's input tables: one Parquet file or folder each, named `<table>.parquet`."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -8,7 +9,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridmart import domain
-from gridmart.sources import layouts
+from gridmart.sources import layouts, storage
+
+_BACKLOG_FILE_BYTES = 256 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +33,26 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def stream_in_order(
+    spark: SparkSession, data_dir: str, name: str, order: Sequence[str], max_batch_bytes: int
+) -> DataFrame:
+    """An input table's present rows as a stream whose micro-batches follow each other in `order`.
+
+    A table that fits one micro-batch is taken as it lies. A larger one is first dealt into files
+    by ranges of `order`, which are dated so that the file source picks them up in turn.
+    """
+    steps = math.ceil(storage.size(spark, f"{data_dir}/{name}.parquet") / max_batch_bytes)
+    if steps <= 1:
+        return stream_table(spark, data_dir, name)
+    folder = storage.scratch_folder(spark, "backlog")
+    files = math.ceil(steps * max(2, max_batch_bytes / _BACKLOG_FILE_BYTES))
+    ranges = read_table(spark, data_dir, name).repartitionByRange(files, *order)
+    ranges.write.option("maxRecordsPerFile", 0).parquet(f"{folder}/{name}.parquet")
+    for path in storage.find(spark, f"{folder}/{name}.parquet/part-*"):
+        storage.set_time(spark, path, seconds=1 + int(path.rpartition("/part-")[2].split("-")[0]))
+    return stream_table(spark, folder, name, max_batch_bytes)
+
+
 def inline_table(
     spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str
 ) -> DataFrame:

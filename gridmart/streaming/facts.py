@@ -45,9 +45,7 @@ class RenewableSummary:
     def start(self, clean: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run the view's own aggregation on the stream, and store the groups that change."""
         loadable = self.warehouse.screen(FACT_RENEWABLE, clean).where(F.isnull(REASON))
-        groups = views.summarise_renewable(
-            self.warehouse, conform(loadable, FACT_RENEWABLE.content)
-        )
+        groups = views.renewable_summary(self.warehouse, conform(loadable, FACT_RENEWABLE.content))
         replace_groups = partial(upsert, keys=("year", "month_name", "renewable_type", "state"))
 
         def store(changed: DataFrame, number: int) -> None:

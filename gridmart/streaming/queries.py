@@ -1,15 +1,15 @@
 """The streaming jobs, run over the input tables in a folder until they have caught up.
 
-Each stores its output in a new working folder under `spark.checkpoint.dir`. Two jobs let the first
-arrival win. A table's files need not be in order of arrival, so those two take its backlog as one
-micro-batch, within which they order rows themselves; the others take it in bounded steps.
+Each stores its output in a new working folder under `spark.checkpoint.dir`. All take their backlog in
+bounded steps. The two that let the first arrival win also take it in order of arrival.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmart import cleaning
+from gridmart.sources.layouts import ARRIVAL_ORDER
 from gridmart.sources.storage import scratch_folder
-from gridmart.sources.tables import read_table, stream_table
+from gridmart.sources.tables import read_table, stream_in_order, stream_table
 from gridmart.streaming.alerts import ConsumptionAlerts
 from gridmart.streaming.facts import RenewableSummary, start_loading
 from gridmart.streaming.incidents import OpenOutages, OutageWindows
@@ -23,7 +23,9 @@ from gridmart.warehouse.store import Warehouse
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of each uploaded file: loaded, a repeat of an earlier one, or unreadable."""
     intake = FileIntake(spark, scratch_folder(spark, "file-intake"))
-    intake.start(stream_table(spark, data_dir, "csv_files")).awaitTermination()
+    order = ("received_at", "file_id")
+    files = stream_in_order(spark, data_dir, "csv_files", order, MAX_BATCH_BYTES)
+    intake.start(files).awaitTermination()
     return intake.read()
 
 
@@ -31,8 +33,8 @@ def stream_outage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outage facts stored by loading reports as they arrive, each incident once."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.prepare(read_table(spark, data_dir, "discos"))
-    clean = cleaning.clean_outages(stream_table(spark, data_dir, "outages"))
-    start_loading(warehouse, FACT_OUTAGES, clean).awaitTermination()
+    reports = stream_in_order(spark, data_dir, "outages", ARRIVAL_ORDER, MAX_BATCH_BYTES)
+    start_loading(warehouse, FACT_OUTAGES, cleaning.clean_outages(reports)).awaitTermination()
     return warehouse.table(FACT_OUTAGES).select(FACT_OUTAGES.content_columns)
 
 

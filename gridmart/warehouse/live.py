@@ -1,8 +1,11 @@
 """A star schema computed straight from the input tables, for reports without a stored warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmart import domain
 from gridmart.cleaning import clean_table
 from gridmart.functions.metrics import in_calendar
 from gridmart.operators.constraints import conform
@@ -24,6 +27,9 @@ class LiveStar(Star):
         super().__init__(spark)
         self.data_dir = data_dir
 
+    def calendar(self) -> tuple[date, date]:
+        return domain.CALENDAR_START, domain.CALENDAR_END
+
     def table(self, table: model.Table) -> DataFrame:
         if isinstance(table, model.Fact):
             return self.labelled(table).select(*table.content_columns, "received_at")

@@ -8,6 +8,9 @@ from gridmart import domain
 from gridmart.operators.constraints import Field, schema_of
 from gridmart.sources import layouts
 
+# The year of a stored fact's date, by which its files are split.
+FACT_YEAR = "fact_year"
+
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
@@ -46,13 +49,17 @@ class Link:
 
 @dataclass(frozen=True, eq=False)
 class Fact:
-    """A fact table. Its first link is to the calendar and its second names the report's sender."""
+    """A fact table. Its first link is to the calendar and its second names the report's sender.
+
+    `energy` names the measure whose total serves to compare copies of the table.
+    """
 
     name: str
     key: str
     feed: layouts.Feed
     links: tuple[Link, ...]
     content: tuple[Field, ...]
+    energy: str
     unique: str | None = None
 
     kind = "fact"
@@ -192,6 +199,7 @@ FACT_CONSUMPTION = Fact(
         _text("state", 40),
         _text("region", 30),
     ),
+    energy="energy_injected_mwh",
 )
 
 FACT_OUTAGES = Fact(
@@ -223,6 +231,7 @@ FACT_OUTAGES = Fact(
         _text("fault_location", 120),
         Field("resolved", T.BooleanType(), default=False),
     ),
+    energy="mwh_lost",
     unique="outage_id",
 )
 
@@ -249,6 +258,7 @@ FACT_RENEWABLE = Fact(
         _amount("investment_usd_millions", 12, 2),
         _amount("lcoe_estimate_usd_mwh", 8, 2),
     ),
+    energy="generation_mwh",
 )
 
 DIMENSIONS = (DIM_DATE, DIM_DISCO, DIM_CUSTOMER_CLASS, DIM_TARIFF_BAND, DIM_RENEWABLE_TYPE)

@@ -1,14 +1,18 @@
 """What every star schema offers, whether its tables are stored or computed on demand."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmart import domain
 from gridmart.functions.logic import first_match
 from gridmart.operators.constraints import row_breaches
 from gridmart.operators.joins import broadcast_if_small, broadcast_or_rebalance
-from gridmart.warehouse.model import Dimension, Fact, Table
+from gridmart.operators.versions import flag_first_per_key
+from gridmart.sources.layouts import ARRIVAL_ORDER
+from gridmart.warehouse.model import DIM_DATE, Dimension, Fact, Table
 
 REASON = "reason"
 
@@ -21,6 +25,11 @@ class Star(ABC):
     def table(self, table: Table) -> DataFrame:
         """The rows of a dimension or fact table."""
 
+    def calendar(self) -> tuple[date, date]:
+        """The first and the last day of the calendar, which may have been extended."""
+        first, last = self.table(DIM_DATE).agg(F.min("full_date"), F.max("full_date")).first()
+        return first or domain.CALENDAR_START, last or domain.CALENDAR_END
+
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """A dimension's key, natural key and given attributes, ready to be joined to facts."""
         columns = (dimension.key, dimension.natural_key.name, *attributes)
@@ -55,3 +64,17 @@ class Star(ABC):
         keys = {link.dimension.key for link in fact.links}
         reported = [field for field in fact.content if field.name not in keys]
         return clean.withColumn(REASON, first_match(unmatched + row_breaches(clean, reported)))
+
+    def judge(self, fact: Fact, clean: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """Screen reports, and also reject each one whose unique value another row holds.
+
+        The `stored` facts come first, then reports in order of arrival.
+        """
+        screened = self.screen(fact, clean)
+        if not fact.unique:
+            return screened
+        flagged = flag_first_per_key(
+            screened, fact.unique, ARRIVAL_ORDER, F.isnull(REASON), "_is_first", stored
+        )
+        reason = F.coalesce(REASON, F.when(~F.col("_is_first"), "repeated_id"))
+        return flagged.withColumn(REASON, reason).select(screened.columns)

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,11 @@ from pyspark.sql import types as T
 
 from gridmart import domain
 from gridmart.operators.constraints import conform
-from gridmart.operators.frames import union_all
-from gridmart.operators.joins import broadcast_if_small
-from gridmart.operators.versions import flag_first_per_key
-from gridmart.session import cached, concurrently, together
-from gridmart.sources.batches import BATCH_ID, BatchTable, clustered
-from gridmart.sources.layouts import ARRIVAL_ORDER, DISCOS, extended
+from gridmart.session import concurrently, together
+from gridmart.sources.batches import BATCH_ID, BatchTable, clustered, content_id
+from gridmart.sources.layouts import DISCOS, extended
 from gridmart.sources.tables import inline_table
-from gridmart.warehouse import dimensions, model, views
+from gridmart.warehouse import dimensions, model, publishing
 from gridmart.warehouse.star import REASON, Star
 
 log = logging.getLogger(__name__)
@@ -27,6 +23,10 @@ log = logging.getLogger(__name__)
 RECOVERY_MARK = "~"
 
 
+class BatchConflict(RuntimeError):
+    """A load would hide or double rows that an earlier load stored."""
+
+
 class Warehouse(Star):
     """Every step can be repeated or resumed after a stop. One job at a time may write."""
 
@@ -43,12 +43,15 @@ class Warehouse(Star):
         return warehouse
 
     def table(self, table: model.Table) -> DataFrame:
-        """A stored table. Facts come with the `batch_id` that loaded them."""
+        """A stored table. Facts come with the `batch_id` that loaded them and their `fact_year`."""
         rows = self.stored(table).read()
         return rows if isinstance(table, model.Fact) else rows.drop(BATCH_ID)
 
     def stored(self, table: model.Table) -> BatchTable:
-        return BatchTable(self.spark, f"{self.location}/{table.name}", table.schema)
+        folder = f"{self.location}/{table.name}"
+        if isinstance(table, model.Fact):
+            return BatchTable(self.spark, folder, table.schema, model.FACT_YEAR, table.key)
+        return BatchTable(self.spark, folder, table.schema)
 
     def quarantine(self, name: str, schema: T.StructType) -> BatchTable:
         """Where refused rows of this layout are kept whole, each with its `reason`."""
@@ -82,11 +85,14 @@ class Warehouse(Star):
         )
         return self
 
-    def publish(self) -> None:
-        """Make the tables, as they are now, and the views available to SQL in this session."""
-        for table in model.TABLES:
-            self.table(table).createOrReplaceTempView(table.name)
-        concurrently(self.spark, lambda name: views.publish_view(self, name), views.VIEWS)
+    def publish(self, schema: str | None = None) -> None:
+        """Register the tables and views in the catalog, by default in the current schema.
+
+        Every session that shares the catalog then finds them by name, with all finished loads.
+        """
+        tables = {table.name: self.stored(table) for table in model.TABLES}
+        schema = schema or self.spark.catalog.currentDatabase()
+        publishing.publish(self.spark, self.location, tables, schema)
 
     def add_days(self, first_day: date, last_day: date) -> None:
         days = dimensions.calendar_days(self.spark, first_day, last_day)
@@ -103,82 +109,96 @@ class Warehouse(Star):
         `members` holds one row per natural key. Stored rows and their keys never change.
         """
         stored, last_key = self.stored(dimension), 0
+        stored.finish_moves()
         if stored.batch_ids():
             members = members.join(self.members(dimension), dimension.natural_key.name, "left_anti")
             if members.isEmpty():
                 return
-            last_key = _largest(stored.read(), dimension.key)
+            last_key = stored.read().agg(F.max(dimension.key)).first()[0] or 0
         stored.write(dimensions.with_keys(members, dimension, order, last_key), f"after-{last_key}")
+        publishing.refresh(self.spark, self.location, dimension.name)
 
-    def load(self, fact: model.Fact, clean: DataFrame, batch_id: str) -> None:
-        """Append clean reports as one batch, unless a load of that batch has already finished."""
-        if self.stored(fact).is_written(batch_id) and self.rejects(fact).is_written(batch_id):
-            log.info("%s already holds batch %s", fact.name, batch_id)
-        else:
-            self.reload(fact, clean.withColumn(BATCH_ID, F.lit(batch_id)), [batch_id])
+    def batches(self, fact: model.Fact) -> set[str]:
+        """The loads that have left facts or rejects of this kind."""
+        tables = self.stored(fact), self.rejects(fact)
+        for table in tables:
+            table.finish_moves()
+        return {name.partition(RECOVERY_MARK)[0] for table in tables for name in table.batch_ids()}
 
-    def reload(self, fact: model.Fact, clean: DataFrame, batch_ids: Collection[str]) -> None:
-        """Load clean reports by their `batch_id` column, in place of what those batches held.
+    def load(
+        self, fact: model.Fact, clean: DataFrame, batch_id: str, replace_all: bool = False
+    ) -> None:
+        """Store clean reports as one batch, beside all earlier batches or in place of them.
+
+        Repeating a finished load changes nothing. Other rows under its name are a `BatchConflict`,
+        unless they are to replace everything.
+        """
+        stored, others = self.stored(fact), self.batches(fact) - {batch_id}
+        superseded = others if replace_all else set()
+        if (finished := stored.notes("content").get(batch_id)) and not superseded:
+            if finished == content_id(clean):
+                log.info("%s already holds batch %s", fact.name, batch_id)
+                return
+            if not replace_all:
+                raise BatchConflict(f"{fact.name} holds other rows as batch {batch_id}.")
+        batch = clean.withColumn(BATCH_ID, F.lit(batch_id))
+        content, _ = together(
+            self.spark,
+            lambda: content_id(clean),
+            lambda: self.reload(fact, batch, [batch_id], superseded),
+        )
+        stored.note(batch_id, "content", content)
+
+    def reload(
+        self,
+        fact: model.Fact,
+        clean: DataFrame,
+        batch_ids: Collection[str],
+        superseded: Collection[str] = (),
+    ) -> None:
+        """Load clean reports by their `batch_id`, in place of those and the superseded batches.
 
         Each report becomes either a fact or a quarantined row.
         """
-        recoveries = [
-            stored_id
-            for stored_id in self.stored(fact).batch_ids()
-            if stored_id.rpartition(RECOVERY_MARK)[0] in batch_ids
-        ]
-        replaced = [*batch_ids, *recoveries]
-        judged = self.judge(fact, clean, replaced)
+        if any(RECOVERY_MARK in batch_id for batch_id in batch_ids):
+            raise ValueError(f"A batch id can't hold {RECOVERY_MARK}, which marks recovered facts.")
+        stored, replaced = self.stored(fact), {*batch_ids, *superseded}
+        stored.finish_moves()
+        vacated = [name for name in stored.batch_ids() if name.split(RECOVERY_MARK)[0] in replaced]
+        judged = self.judge(fact, clean, self.kept(fact, vacated))
         refused = clustered(judged.where(F.isnotnull(REASON)), batch_ids)
-        # Judging shuffles only for a unique column. Otherwise two scans cost less than a cache.
-        with cached(judged) if fact.unique else nullcontext():
-            together(
-                self.spark,
-                lambda: self.rejects(fact).replace(refused, batch_ids),
-                lambda: self.store_facts(fact, judged, replaced),
-            )
-
-    def judge(self, fact: model.Fact, clean: DataFrame, replaced: Collection[str]) -> DataFrame:
-        """Screen reports, and also reject each one whose unique value another row holds.
-
-        Stored facts outside the `replaced` batches come first, then reports in order of arrival.
-        """
-        screened = self.screen(fact, clean)
-        if not fact.unique:
-            return screened
-        entrants = screened.withColumn("_is_new", F.lit(True))
-        if (kept := self._kept(fact, replaced)) is not None:
-            wanted = broadcast_if_small(clean.select(fact.unique).distinct())
-            taken = kept.select(fact.unique).join(wanted, fact.unique, "left_semi")
-            entrants = union_all([entrants, taken.withColumn("_is_new", F.lit(False))])
-        flagged = flag_first_per_key(
-            entrants, fact.unique, ["_is_new", *ARRIVAL_ORDER], F.isnull(REASON), "_is_first"
+        together(
+            self.spark,
+            lambda: self.rejects(fact).replace(refused, replaced),
+            lambda: self.store_facts(fact, judged, batch_ids, vacated),
         )
-        reason = F.coalesce(REASON, F.when(~F.col("_is_first"), "repeated_id"))
-        return flagged.where("_is_new").withColumn(REASON, reason).select(screened.columns)
 
-    def store_facts(self, fact: model.Fact, judged: DataFrame, batch_ids: Collection[str]) -> None:
+    def store_facts(
+        self,
+        fact: model.Fact,
+        judged: DataFrame,
+        batch_ids: Collection[str],
+        vacated: Collection[str] = (),
+    ) -> None:
         """Write the loadable ones among judged reports as the facts of their batches.
 
-        Keys are unique but have gaps, so that each task can number its own rows. Files are
-        sorted by date and sender, which lets Parquet skip row groups when filtering on them.
+        Keys rise from load to load and are never used again. They have gaps, so that each task can
+        number its own rows. Files are split by year and sorted by date and sender, which lets
+        readers skip folders and row groups.
         """
-        kept = self._kept(fact, batch_ids)
-        first_key = 1 if kept is None else _largest(kept, fact.key) + 1
+        stored = self.stored(fact)
         generated = {
-            fact.key: F.monotonically_increasing_id() + first_key,
+            fact.key: F.monotonically_increasing_id() + stored.last_key() + 1,
             "created_at": F.localtimestamp(),
+            model.FACT_YEAR: F.year(fact.date.source),
         }
         loadable = clustered(judged.where(F.isnull(REASON)), batch_ids).withColumns(generated)
-        facts = conform(loadable, fact.fields, keep=[BATCH_ID])
+        facts = conform(loadable, fact.fields, keep=[BATCH_ID, model.FACT_YEAR])
         sort_by = (fact.date.dimension.key, fact.sender.dimension.key)
-        self.stored(fact).replace(facts, batch_ids, sort_by)
+        stored.replace(facts, {*batch_ids, *vacated}, sort_by)
+        publishing.refresh(self.spark, self.location, fact.name)
 
-    def _kept(self, fact: model.Fact, replaced: Collection[str]) -> DataFrame | None:
+    def kept(self, fact: model.Fact, replaced: Collection[str]) -> DataFrame | None:
         """The stored facts outside the replaced batches, if there are other batches."""
         stored = self.stored(fact)
         return stored.read_except(replaced) if set(stored.batch_ids()) - set(replaced) else None
-
-
-def _largest(rows: DataFrame, key: str) -> int:
-    return rows.agg(F.max(key)).first()[0] or 0

@@ -1,83 +1,139 @@
-"""The three monthly views that dashboards read."""
+"""The three monthly views that dashboards read, as DataFrames and as SQL."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gridmart.functions.numbers import exact_mean, exact_sum
-from gridmart.operators.frames import named
 from gridmart.warehouse import model
 from gridmart.warehouse.star import Star
 
+COUNT, SUM, MEAN = "count", "sum", "mean"
+
 
-def disco_performance_monthly(star: Star) -> DataFrame:
-    """The distributor scorecard, per report date. Its averages are unweighted.
+@dataclass(frozen=True, eq=False)
+class View:
+    """Facts `f`, grouped by labels from the calendar `d`, the sender's dimension `s` or themselves.
 
-    Facts are added up by their two integer keys, and only the totals are joined to their labels.
+    Sums are exact and means are unweighted and unrounded.
     """
-    measures = dict(
-        total_energy_injected_mwh=exact_sum("energy_injected_mwh"),
-        total_energy_billed_mwh=exact_sum("energy_billed_mwh"),
-        avg_loss_rate_pct=exact_mean("loss_rate_pct"),
-        gross_revenue_ngn_m=exact_sum("revenue_ngn_millions"),
-        collected_revenue_ngn_m=exact_sum("revenue_collected_ngn_m"),
-        avg_collection_efficiency=exact_mean("collection_efficiency_pct"),
-        total_customers=F.sum("customer_count"),
-        avg_hours_of_supply=exact_mean("hours_of_supply"),
-    )
-    return (
-        star.table(model.FACT_CONSUMPTION)
-        .groupBy("date_key", "disco_key")
-        .agg(*named(**measures))
-        .join(star.members(model.DIM_DATE, "year", "month_name", "quarter_label"), "date_key")
-        .join(star.members(model.DIM_DISCO, "region"), "disco_key")
-        .select(
-            "full_date", "year", "month_name", "quarter_label", "disco_name", "region", *measures
+
+    fact: model.Fact
+    labels: Mapping[str, tuple[str, str]]
+    measures: Mapping[str, tuple[str, str]]
+
+    def __call__(self, star: Star, facts: DataFrame | None = None) -> DataFrame:
+        """The view over the star's facts, or over the given ones, which may be a stream."""
+        facts = star.table(self.fact) if facts is None else facts
+        joined = facts.alias("f")
+        for alias, dimension, condition in self._joins(str, model.FACT_YEAR in facts.columns):
+            attributes = [field.name for field in dimension.attributes[1:]]
+            members = star.members(dimension, *attributes).alias(alias)
+            joined = joined.join(members, F.expr(condition))
+        labels = [F.col(".".join(source)).alias(name) for name, source in self.labels.items()]
+        measures = [F.expr(self._measure(name, str, 38)).alias(name) for name in self.measures]
+        return joined.groupBy(labels).agg(*measures)
+
+    def spark_statement(self, schema: str) -> str:
+        """The view over published tables. A filter on its year prunes the facts' folders."""
+        return self.statement(f"{schema}.", "`{}`".format, 38, by_year=True)
+
+    def statement(
+        self,
+        prefix: str,
+        quote: Callable[[str], str],
+        digits: int,
+        by_year: bool = False,
+        also_group_by: Sequence[str] = (),
+    ) -> str:
+        """The view in standard SQL, for an engine whose decimals have up to `digits` digits."""
+        labels = {name: f"{alias}.{quote(column)}" for name, (alias, column) in self.labels.items()}
+        columns = labels | {name: self._measure(name, quote, digits) for name in self.measures}
+        joins = [
+            f"JOIN {prefix}{dimension.name} {alias} ON {condition}"
+            for alias, dimension, condition in self._joins(quote, by_year)
+        ]
+        return (
+            f"SELECT {', '.join(f'{value} AS {quote(name)}' for name, value in columns.items())} "
+            f"FROM {prefix}{self.fact.name} f {' '.join(joins)} "
+            f"GROUP BY {', '.join([*labels.values(), *also_group_by])}"
         )
-    )
-
-
-def outage_saidi_saifi(star: Star) -> DataFrame:
-    """Outage totals per distributor and month of the start, not yet divided by customers served."""
-    measures = named(
-        total_outages=F.count("*"),
-        total_saidi_minutes=exact_sum("saidi_minutes", scale=0),
-        total_saifi_events=F.sum("saifi_events"),
-        avg_duration_hours=exact_mean("duration_hours"),
-        total_customers_affected=F.sum("customers_affected"),
-        total_mwh_lost=exact_sum("mwh_lost"),
-        avg_response_time_hrs=exact_mean("response_time_hrs"),
-    )
-    return (
-        star.table(model.FACT_OUTAGES)
-        .join(star.members(model.DIM_DATE, "year", "month_name"), "date_key")
-        .join(star.members(model.DIM_DISCO, "region"), "disco_key")
-        .groupBy("year", "month_name", "disco_name", "region")
-        .agg(*measures)
-    )
-
-
-def renewable_summary(star: Star) -> DataFrame:
-    """Capacity, output, avoided emissions and investment per month, technology and state."""
-    return summarise_renewable(star, star.table(model.FACT_RENEWABLE))
-
-
-def summarise_renewable(star: Star, facts: DataFrame) -> DataFrame:
-    """The renewable summary of any facts, be they a table or a stream."""
-    measures = named(
-        total_capacity_mw=exact_sum("installed_capacity_mw"),
-        total_generation_mwh=exact_sum("generation_mwh"),
-        avg_capacity_factor_pct=exact_mean("capacity_factor_pct"),
-        total_co2_avoided=exact_sum("co2_avoided_tonnes"),
-        total_projects=F.sum("project_count"),
-        total_investment_usd_m=exact_sum("investment_usd_millions"),
-    )
-    return (
-        facts.join(star.members(model.DIM_DATE, "year", "month_name"), "date_key")
-        .join(star.members(model.DIM_RENEWABLE_TYPE), "type_key")
-        .groupBy("year", "month_name", F.col("type_name").alias("renewable_type"), "state")
-        .agg(*measures)
-    )
 
+    def _joins(
+        self, quote: Callable[[str], str], by_year: bool
+    ) -> list[tuple[str, model.Dimension, str]]:
+        calendar, sender = self.fact.date.dimension, self.fact.sender.dimension
+        same_year = f" AND f.{model.FACT_YEAR} = d.year" if by_year else ""
+        return [
+            ("d", calendar, f"f.{quote(calendar.key)} = d.{quote(calendar.key)}{same_year}"),
+            ("s", sender, f"f.{quote(sender.key)} = s.{quote(sender.key)}"),
+        ]
+
+    def _measure(self, name: str, quote: Callable[[str], str], digits: int) -> str:
+        kind, column = self.measures[name]
+        value, data_type = f"f.{quote(column)}", self.fact.schema[column].dataType
+        if kind == COUNT:
+            return f"CAST(COUNT({value}) AS BIGINT)"
+        if not isinstance(data_type, T.DecimalType):
+            return f"CAST(SUM(CAST({value} AS BIGINT)) AS BIGINT)"
+        total = f"SUM(CAST({value} AS DECIMAL({digits}, {data_type.scale})))"
+        # Adding a zero in exponent form makes a double without naming that type, as dialects differ.
+        return total if kind == SUM else f"({total} + 0E0) / NULLIF(COUNT({value}), 0)"
+
+
+def _from(alias: str, *columns: str) -> dict[str, tuple[str, str]]:
+    return {column: (alias, column) for column in columns}
+
+
+# The distributor scorecard, per report date.
+disco_performance_monthly = View(
+    model.FACT_CONSUMPTION,
+    labels=_from("d", "full_date", "year", "month_name", "quarter_label")
+    | _from("s", "disco_name", "region"),
+    measures=dict(
+        total_energy_injected_mwh=(SUM, "energy_injected_mwh"),
+        total_energy_billed_mwh=(SUM, "energy_billed_mwh"),
+        avg_loss_rate_pct=(MEAN, "loss_rate_pct"),
+        gross_revenue_ngn_m=(SUM, "revenue_ngn_millions"),
+        collected_revenue_ngn_m=(SUM, "revenue_collected_ngn_m"),
+        avg_collection_efficiency=(MEAN, "collection_efficiency_pct"),
+        total_customers=(SUM, "customer_count"),
+        avg_hours_of_supply=(MEAN, "hours_of_supply"),
+    ),
+)
+
+# Outage totals per distributor and month of the start, not yet divided by customers served.
+outage_saidi_saifi = View(
+    model.FACT_OUTAGES,
+    labels=_from("d", "year", "month_name") | _from("s", "disco_name", "region"),
+    measures=dict(
+        total_outages=(COUNT, "outage_id"),
+        total_saidi_minutes=(SUM, "saidi_minutes"),
+        total_saifi_events=(SUM, "saifi_events"),
+        avg_duration_hours=(MEAN, "duration_hours"),
+        total_customers_affected=(SUM, "customers_affected"),
+        total_mwh_lost=(SUM, "mwh_lost"),
+        avg_response_time_hrs=(MEAN, "response_time_hrs"),
+    ),
+)
+
+# Capacity, output, avoided emissions and investment per month, technology and state.
+renewable_summary = View(
+    model.FACT_RENEWABLE,
+    labels=_from("d", "year", "month_name")
+    | {"renewable_type": ("s", "type_name")}
+    | _from("f", "state"),
+    measures=dict(
+        total_capacity_mw=(SUM, "installed_capacity_mw"),
+        total_generation_mwh=(SUM, "generation_mwh"),
+        avg_capacity_factor_pct=(MEAN, "capacity_factor_pct"),
+        total_co2_avoided=(SUM, "co2_avoided_tonnes"),
+        total_projects=(SUM, "project_count"),
+        total_investment_usd_m=(SUM, "investment_usd_millions"),
+    ),
+)
 
 VIEWS = {
     "vw_disco_performance_monthly": disco_performance_monthly,

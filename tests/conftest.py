@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from gridmart import cleaning
 from gridmart.session import build_session
 from gridmart.warehouse.store import Warehouse
 from tests import made_up
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.shuffle.compress": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -50,6 +52,11 @@ def discos(spark):
     return made_up.frame(spark, "discos", made_up.discos())
 
 
+@pytest.fixture
+def outages(spark):
+    return lambda *reports: cleaning.clean_outages(made_up.frame(spark, "outages", list(reports)))
+
+
 @pytest.fixture
 def warehouse(spark, discos, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse")).prepare(discos)

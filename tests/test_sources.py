@@ -1,6 +1,9 @@
 """CSV feeds, stored tables and working folders."""
 
+import csv
 import math
+import random
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -12,9 +15,9 @@ from gridmart.operators.versions import upsert
 from gridmart.sources import feeds, layouts, storage
 from gridmart.sources.batches import BatchTable, clustered, content_id
 from gridmart.sources.database import Database
-from gridmart.sources.snapshots import SnapshotTable
+from gridmart.sources.snapshots import ChangeLogTable, SnapshotTable
 from gridmart.sources.tables import inline_table
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 
 PAIRS = layouts.layout(key=T.IntegerType(), value=T.StringType())
 
@@ -53,7 +56,9 @@ def test_a_feed_is_read_by_header_name(spark, tmp_path):
     "files, complaint",
     [
         (["key,value\n3.5,a\n"], "key must be int, but is: 3.5"),
-        (["key,value\n1,2\n", "value,key\n3,4\n"], "CSV header does not conform"),
+        (["key,value\n1\n", "value,key,extra\n3,4,5\n"], "MALFORMED_RECORD"),
+        (["key,value\n1,2,3\n", "value,key,extra\n3,4,5\n"], "MALFORMED_RECORD"),
+        (["key,value\r1,a\r"], "must end in LF or CRLF"),
     ],
 )
 def test_a_feed_that_would_be_misread_fails(spark, tmp_path, files, complaint):
@@ -64,6 +69,61 @@ def test_a_feed_that_would_be_misread_fails(spark, tmp_path, files, complaint):
         feeds.read_feed(spark, str(tmp_path), PAIRS).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [[], ["\n", "\r\n", "\n\n", "9,x\n" * 300]], ids=len)
+def test_one_large_file_is_read_by_many_tasks(spark, configure, tmp_path, line_end, breaks):
+    draw, parts = random.Random(3), ["a", ",", '"', '","', " è ", *breaks]
+    rows = [(key, "".join(["t", *draw.choices(parts, k=draw.randrange(5))])) for key in range(400)]
+    with open(tmp_path / "feed.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([PAIRS.names, *rows])
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    table = feeds.read_feed(spark, str(tmp_path / "feed.csv"), PAIRS)
+    assert_same_rows(table, rows)
+    assert table.select(F.spark_partition_id()).distinct().count() > 2
+    assert breaks or not re.search(r"\bExchange", plan_of(table))
+
+
+def test_a_quote_inside_an_unquoted_field_opens_nothing(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text('"key",value\n1,5" pipe\n2,"two\nlines"\n3,plain\n')
+    expected = [(1, '5" pipe'), (2, "two\nlines"), (3, "plain")]
+    assert_same_rows(feeds.read_feed(spark, str(tmp_path), PAIRS), expected)
+
+
+@pytest.mark.parametrize("moves_before_the_stop", range(7))
+def test_readers_see_all_of_a_replacement_or_none(spark, tmp_path, monkeypatch, moves_before_the_stop):
+    def batches(*rows):
+        return inline_table(spark, rows, "key int, value string, batch_id string")
+
+    def stopping(*arguments, move=storage.move, allowed=iter(range(moves_before_the_stop))):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    old, new = [(1, "old", "a"), (2, "old", "b"), (3, "old", "c")], [(4, "new", "a"), (5, "new", "b")]
+    table = BatchTable(spark, str(tmp_path), PAIRS)
+    table.replace(batches(*old), ["a", "b", "c"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move", stopping)
+        table.replace(batches(*new), ["a", "b", "c"])
+    visible = new if moves_before_the_stop else old
+    assert_same_rows(table.read(), visible)
+    table.write(batches((6, "next", "d")), "d")
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [*visible, (6, "next", "d")])
+
+
+def test_a_change_log_is_compacted_and_hides_an_unfinished_update(spark, tmp_path):
+    def greatest(rows):
+        return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+    table = ChangeLogTable(spark, str(tmp_path), PAIRS, greatest, compact_every=2)
+    for row in [(1, "b"), (1, "a"), (2, "c"), (1, "z")]:
+        table.update(inline_table(spark, [row], PAIRS))
+    assert sorted(Path(folder).name for folder in table.current_folders()) == ["base=2", "change=3"]
+    assert_same_rows(table.read(), [(1, "z"), (2, "c")])
+    (tmp_path / "change=3" / "_SUCCESS").unlink()
+    assert_same_rows(table.read(), [(1, "b"), (2, "c")])
+
+
 def test_replacing_batches_empties_those_without_rows_and_leaves_the_others(spark, tmp_path):
     def batches(*rows):
         return inline_table(spark, rows, "key int, value string, batch_id string")

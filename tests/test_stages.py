@@ -8,8 +8,11 @@ import pytest
 
 from gridmart import catalog, cli
 from gridmart.plans.consolidation import consolidate
+from gridmart.plans.refresh import refresh_history
 from gridmart.plans.transform import run_transform
 from gridmart.sources import feeds, layouts
+from gridmart.warehouse.model import FACT_OUTAGES
+from gridmart.warehouse.store import BatchConflict, Warehouse
 from tests.comparison import assert_same_rows, files_in, rows_of
 from tests.made_up import consumption_report, outage_report, renewable_report
 
@@ -64,11 +67,11 @@ def test_each_raw_file_is_read_by_its_own_header(spark, discos, tmp_path):
     assert_same_rows(clean.select("outage_id", "mwh_lost", "resolved"), expected)
 
 
-def test_consolidating_again_changes_nothing_and_new_input_is_added(spark, discos, tmp_path):
-    def totals_of_2021(**reports):
+def test_consolidating_again_changes_nothing_and_new_input_needs_a_mode(spark, discos, tmp_path):
+    def totals_of_2021(mode=None, **reports):
         raw = write_raw(tmp_path / "raw", **reports)
         totals = consolidate(
-            spark, raw, str(tmp_path / "clean"), str(tmp_path / "warehouse"), discos
+            spark, raw, str(tmp_path / "clean"), str(tmp_path / "warehouse"), discos, mode=mode
         )
         by_year = {year: figures for year, *figures in totals.collect()}
         assert sorted(by_year) == list(range(2019, 2025)) and not any(by_year[2019])
@@ -85,7 +88,35 @@ def test_consolidating_again_changes_nothing_and_new_input_is_added(spark, disco
     assert totals_of_2021(**reordered) == [1, 2000, 45, 2, 24_000, 1500]
     assert files_in(tmp_path / "warehouse") == stored
     more = dict(consumption=[consumption_report(2)], outages=[outage_report(2), outage_report(3)])
-    assert totals_of_2021(**more) == [1, 3000, Decimal("67.5"), 3, 36_000, 1500]
+    with pytest.raises(BatchConflict, match="append or replace"):
+        totals_of_2021(**more)
+    assert files_in(tmp_path / "warehouse") == stored
+    assert totals_of_2021("append", **more) == [1, 3000, Decimal("67.5"), 3, 36_000, 1500]
+
+
+def test_a_refresh_replaces_history_and_reports_what_new_medians_revise(spark, discos, tmp_path):
+    def refreshed_2021(raw: str) -> list[tuple]:
+        changes = refresh_history(spark, raw, *folders, discos).where("year = 2021")
+        return sorted(rows_of(changes.drop("year")))
+
+    folders = str(tmp_path / "clean"), str(tmp_path / "warehouse")
+    early = [consumption_report(1), consumption_report(2, hours_of_supply=None)]
+    unknown = [outage_report(1, disco="?")]
+    consolidate(spark, write_raw(tmp_path / "old", consumption=early, outages=unknown), *folders, discos)
+    grown = write_raw(
+        tmp_path / "new",
+        consumption=[*early, consumption_report(3, hours_of_supply=10.0)],
+        outages=[outage_report(1)],
+    )
+    assert refreshed_2021(grown) == [
+        ("consumption", 2, 3, 1, 2000, 3000),
+        ("outages", 0, 1, 0, 0, 5),
+        ("renewable", 0, 0, 0, 0, 0),
+    ]
+    assert Warehouse(spark, folders[1]).rejects(FACT_OUTAGES).read().isEmpty()
+    stored = files_in(folders[1])
+    assert refreshed_2021(grown)[0] == ("consumption", 3, 3, 0, 3000, 3000)
+    assert files_in(folders[1]) == stored
 
 
 def test_command_line_takes_plain_files_and_the_built_in_register(spark, tmp_path, capsys):

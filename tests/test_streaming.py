@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridmart import cleaning, crosscheck
 from gridmart.sources import layouts
-from gridmart.sources.tables import read_table, stream_table
+from gridmart.sources.tables import read_table, stream_in_order, stream_table
 from gridmart.streaming.alerts import ConsumptionAlerts
 from gridmart.streaming.facts import RenewableSummary, start_loading
 from gridmart.streaming.incidents import OpenOutages, OutageWindows
@@ -152,3 +152,14 @@ def test_csv_files_are_picked_up_from_a_landing_folder(spark, tmp_path):
     assert_same_rows(
         intake.records(layouts.RENEWABLE).read().select("year", "state"), [(2020, "Orbrèn")]
     )
+
+
+def test_an_unordered_backlog_is_loaded_in_bounded_steps_in_order_of_arrival(
+    spark, warehouse, awkward_dir
+):
+    half = Path(awkward_dir, "outages.parquet").stat().st_size // 2
+    reports = stream_in_order(spark, awkward_dir, "outages", layouts.ARRIVAL_ORDER, half)
+    start_loading(warehouse, FACT_OUTAGES, cleaning.clean_outages(reports)).awaitTermination()
+    assert len(warehouse.batches(FACT_OUTAGES)) > 1
+    facts = warehouse.table(FACT_OUTAGES).select(FACT_OUTAGES.content_columns)
+    assert_matches_sql(facts, crosscheck.statement("stream_outage_load"), awkward_dir)

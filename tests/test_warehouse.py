@@ -1,32 +1,27 @@
 """Loading, repeating, resuming and amending a stored warehouse."""
 
-from contextlib import nullcontext
+import re
 from datetime import date, datetime
-from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridmart import catalog, cleaning, crosscheck
-from gridmart.plans import backfill, delivery, gate, licensing, load, merges, monthly
+from gridmart import catalog, crosscheck
+from gridmart.operators import joins
+from gridmart.plans import backfill, gate, licensing, load, merges, monthly
 from gridmart.quality.integrity import check_warehouse
-from gridmart.sources.database import Database
+from gridmart.sources.batches import BatchTable
 from gridmart.sources.tables import read_table
-from gridmart.warehouse import model, store, views
+from gridmart.warehouse import model
 from gridmart.warehouse.live import LiveStar
 from gridmart.warehouse.model import FACT_CONSUMPTION, FACT_OUTAGES
-from gridmart.warehouse.store import Warehouse
+from gridmart.warehouse.store import BatchConflict, Warehouse
 from tests import made_up
-from tests.comparison import assert_matches_sql, assert_same_rows, files_in, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, files_in, plan_of, rows_of
 from tests.made_up import consumption_report, outage_report
 
 
-@pytest.fixture
-def outages(spark):
-    return lambda *reports: cleaning.clean_outages(made_up.frame(spark, "outages", list(reports)))
-
-
 @pytest.fixture(scope="module")
 def loaded(spark, awkward_dir, tmp_path_factory) -> Warehouse:
     return load.load_tables(Warehouse(spark, str(tmp_path_factory.mktemp("loaded"))), awkward_dir)
@@ -51,10 +46,8 @@ def test_calendar(warehouse):
 
 def test_new_tables_show_their_types_to_any_reader_and_are_created_once(spark, warehouse, discos):
     for table in model.TABLES:
-        assert (
-            spark.read.parquet(f"{warehouse.location}/{table.name}").drop("batch_id").schema
-            == table.schema
-        )
+        found = spark.read.parquet(f"{warehouse.location}/{table.name}")
+        assert found.drop("batch_id", "fact_year").schema == table.schema
     before = files_in(warehouse.location)
     warehouse.prepare(discos).create()
     assert files_in(warehouse.location) == before
@@ -75,8 +68,9 @@ def test_stored_facts_equal_computed_ones_and_no_report_is_lost(spark, loaded, a
 
 @pytest.mark.parametrize("name", catalog.REPORTS)
 def test_reports_give_the_same_result_on_a_stored_warehouse(spark, loaded, awkward_dir, name):
-    report, feeders = catalog.REPORTS[name], read_table(spark, awkward_dir, "feeders")
-    registers = [feeders] if catalog.takes(report, "feeders") else []
+    report, tables = catalog.REPORTS[name], {"feeders": "feeders", "reports": "consumption"}
+    wanted = [table for parameter, table in tables.items() if catalog.takes(report, parameter)]
+    registers = [read_table(spark, awkward_dir, table) for table in wanted]
     if crosscheck.has_statement(name):
         assert_matches_sql(report(loaded, *registers), crosscheck.statement(name), awkward_dir)
     else:
@@ -130,10 +124,9 @@ def test_a_stored_incident_wins_over_an_earlier_report_in_a_later_batch(warehous
     assert warehouse.table(FACT_OUTAGES).select("outage_key").distinct().count() == 2
 
 
-def test_facts_and_rejects_agree_when_executors_lose_their_cache(warehouse, outages, monkeypatch):
+def test_facts_and_rejects_agree_on_the_winner_among_tied_reports(warehouse, outages):
     unstamped = dict(report_id=None, received_at=None)
     rivals = [outage_report(n % 5, mwh_lost=float(n)) | unstamped for n in range(60)]
-    monkeypatch.setattr(store, "cached", nullcontext)
     warehouse.load(FACT_OUTAGES, outages(*rivals), "monday")
     facts, rejects = warehouse.table(FACT_OUTAGES), warehouse.rejects(FACT_OUTAGES).read()
     accounted = facts.select("mwh_lost").union(rejects.select("mwh_lost"))
@@ -143,11 +136,9 @@ def test_facts_and_rejects_agree_when_executors_lose_their_cache(warehouse, outa
 
 def test_a_half_written_batch_is_redone_and_a_finished_one_left_alone(warehouse, outages):
     clean = outages(*map(outage_report, range(40)), outage_report(99, disco=None))
-    warehouse.load(FACT_OUTAGES, clean, "monday")
-    folder = Path(warehouse.stored(FACT_OUTAGES).batch_folder("monday"))
-    for never_committed in (folder / "_SUCCESS", max(folder.glob("part-*"))):
-        never_committed.unlink()
-    assert len(stored_ids(warehouse)) < 40
+    half = clean.where("report_id < 20").withColumn("batch_id", F.lit("monday"))
+    warehouse.store_facts(FACT_OUTAGES, warehouse.judge(FACT_OUTAGES, half), ["monday"])
+    assert len(stored_ids(warehouse)) == 20
 
     warehouse.load(FACT_OUTAGES, clean, "monday")
     assert stored_ids(warehouse) == list(range(40))
@@ -263,23 +254,52 @@ def test_the_gate_stages_whole_deliveries_or_nothing(spark, warehouse, outages,
     assert_same_rows(staged, clean.where("report_id IN (1, 2, 6)"))
 
 
-def test_a_database_returns_what_was_delivered_and_is_repaired_if_not(spark, warehouse, outages):
-    odd = dict(
-        affected_state="Orbrèn \U0001f333",
-        end_datetime=datetime(2024, 3, 10, 2, 30, 0, 1),
-        severity=None,
-    )
-    warehouse.load(
-        FACT_OUTAGES, outages(outage_report(1, mwh_lost=1.005, resolved=None, **odd)), "first"
-    )
-    database = Database.embedded(spark)
-    delivery.deliver(warehouse, database)
-    database.write(warehouse.table(model.DIM_TARIFF_BAND), "dim_tariff_band")
-    warehouse.load(FACT_OUTAGES, outages(outage_report(2)), "second")
-
-    copy = delivery.deliver(warehouse, database)
-    for table in (FACT_OUTAGES, model.DIM_DISCO, model.DIM_TARIFF_BAND):
-        assert_same_rows(copy.table(table), warehouse.table(table).drop("batch_id"))
-    delivery.deliver_views(warehouse, database)
-    delivered_view = database.read(spark, "vw_outage_saidi_saifi", "year")
-    assert_same_rows(delivered_view, views.outage_saidi_saifi(warehouse))
+def test_a_small_merge_writes_only_its_own_rows(spark, tmp_path):
+    status = merges.outage_status(spark, str(tmp_path))
+    status.merge(made_up.frame(spark, "outages", list(map(outage_report, range(500)))), "history")
+    before = set(files_in(tmp_path))
+    status.merge(made_up.frame(spark, "outages", [outage_report(900, outage_id="OUT-1")]), "late")
+    written = files_in(tmp_path / "current").keys() - before
+    assert spark.read.parquet(*(str(p) for p in written if p.suffix == ".parquet")).count() == 1
+    assert rows_of(status.read().agg(F.count("*"), F.max("report_id"))) == [(500, 900)]
+
+
+def test_other_rows_under_a_used_name_are_refused_or_replace_everything(warehouse, outages):
+    warehouse.load(FACT_OUTAGES, outages(outage_report(1)), "monday")
+    warehouse.load(FACT_OUTAGES, outages(outage_report(2), outage_report(3, disco="?")), "tuesday")
+    used_keys = warehouse.table(FACT_OUTAGES).agg(F.max("outage_key")).first()[0]
+    corrected = outages(outage_report(2), outage_report(4))
+    with pytest.raises(BatchConflict, match="other rows as batch monday"):
+        warehouse.load(FACT_OUTAGES, corrected, "monday")
+    assert stored_ids(warehouse) == [1, 2]
+
+    warehouse.load(FACT_OUTAGES, corrected, "monday", replace_all=True)
+    assert (stored_ids(warehouse), rejected(warehouse)) == ([2, 4], [])
+    assert warehouse.table(FACT_OUTAGES).agg(F.min("outage_key")).first()[0] > used_keys
+
+
+def test_a_failure_inside_the_quarantine_write_loses_no_row(warehouse, outages, monkeypatch):
+    def failing(table, rows, *arguments, replace=BatchTable.replace):
+        if "quarantine" in table.folder:
+            rows = rows.withColumn("reason", F.raise_error("disk full").cast("string"))
+        replace(table, rows, *arguments)
+
+    waiting = (outage_report(year, start_datetime=datetime(year, 1, 1)) for year in (2025, 2026))
+    warehouse.load(FACT_OUTAGES, outages(*waiting), "first")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(BatchTable, "replace", failing)
+        backfill.extend_calendar(warehouse, date(2025, 12, 31))
+    backfill.extend_calendar(warehouse, date(2025, 12, 31))
+    assert (stored_ids(warehouse), rejected(warehouse)) == ([2025], [(2026, "no_date")])
+
+
+def test_judging_shuffles_whole_rows_once_at_most(warehouse, outages, configure, monkeypatch):
+    def shuffles() -> int:
+        judged = warehouse.judge(FACT_OUTAGES, outages(*[outage_report(1)] * 2))
+        return len(re.findall(r"\bExchange", plan_of(judged)))
+
+    assert shuffles() == 0
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # One for the rows, and one for the contested ids.
+    assert shuffles() == 2
