@@ -40,3 +40,9 @@ def feeder_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def energy_theft_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeders to inspect first, by how their losses depart from their past and their peers."""
     return theft.rank_feeders(*read_tables(spark, data_dir, "consumption", "feeders", "outages"))
+
+
+def theft_ranking_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often inspections found theft in each tenth of the theft ranking."""
+    inspections = read_table(spark, data_dir, "feeder_inspections")
+    return theft.hit_rates(energy_theft_ranking(spark, data_dir), inspections)

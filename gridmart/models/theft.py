@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from gridmart import domain
 from gridmart.cleaning import current_reports
 from gridmart.functions.dates import month_number
-from gridmart.functions.metrics import cause_group
-from gridmart.functions.numbers import clip, percent, ratio
+from gridmart.functions.numbers import percent, ratio
 from gridmart.operators.frames import named
 from gridmart.operators.joins import broadcast_if_small
+from gridmart.operators.ranking import rank_descending
 from gridmart.sources.storage import materialize
 
 # A surge is a half-year with enough reports that one or two odd ones can't be its median.
@@ -30,8 +30,7 @@ _NOISE_FLOOR_PTS = 1.0
 # Long lines and old equipment also keep a feeder above its peers, so that counts for less.
 _PEER_WEIGHT = 0.5
 
-# Scores have two decimals and lie within this bound, which bounds the table of their ranks.
-_TOP_SCORE = 100
+_TAMPERING_CAUSE = "Vandalism"
 
 
 def rank_feeders(consumption: DataFrame, feeders: DataFrame, outages: DataFrame) -> DataFrame:
@@ -40,21 +39,18 @@ def rank_feeders(consumption: DataFrame, feeders: DataFrame, outages: DataFrame)
     `score` adds the worst surge, in units of the feeder's own noise, to its gap to its peers at
     the time, in units of their spread. Equal scores share a rank. `latest_rise_pts` tells whether
     losses are still raised, `excess_loss_mwh` is the energy that the surge accounts for, and
-    `tampering_incidents` counts vandalism and disconnections as corroboration.
+    `tampering_incidents` counts vandalism as corroboration.
     """
     findings = _worst_surge(_against_peers(_monthly_losses(consumption), feeders))
     rise, gap = F.coalesce("rise_in_noise", F.lit(0.0)), F.col("gap_in_spreads")
-    score = F.round(clip(rise + _PEER_WEIGHT * gap, -_TOP_SCORE, _TOP_SCORE), 2)
-    scored = materialize(findings.withColumn("score", score), "scores")
-    ahead = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
-    ranks = scored.groupBy("score").count().select("score", (ahead + 1).alias("inspection_rank"))
+    scored = materialize(findings.withColumn("score", rise + _PEER_WEIGHT * gap), "scores")
     tampering = (
-        outages.where(cause_group("cause_category") == "Non-Technical")
+        outages.where(F.col("cause_category") == _TAMPERING_CAUSE)
         .groupBy("feeder_id")
         .agg(F.count_distinct("outage_id").alias("tampering_incidents"))
     )
     return (
-        scored.join(F.broadcast(ranks), "score")
+        rank_descending(scored, "score", "inspection_rank")
         .join(tampering, "feeder_id", "left")
         .fillna(0, "tampering_incidents")
         .select(
@@ -74,10 +70,37 @@ def rank_feeders(consumption: DataFrame, feeders: DataFrame, outages: DataFrame)
     )
 
 
+def hit_rates(ranking: DataFrame, inspections: DataFrame, groups: int = 10) -> DataFrame:
+    """How often crews found theft, for equal groups of feeders from the top of a ranking down.
+
+    The ranking never sees the inspections, so they are held-out evidence. Visits without access
+    don't count, and copies of a visit count once. `lift` compares a group with all ranked feeders.
+    """
+    visits = inspections.where(F.isnotnull("theft_found")).distinct()
+    per_feeder = visits.groupBy("feeder_id").agg(
+        *named(visits=F.count("*"), thefts=F.count_if("theft_found"))
+    )
+    group = F.floor((F.col("inspection_rank") - 1) * groups / max(ranking.count(), 1)) + 1
+    totals = named(
+        feeders=F.count("*"),
+        visits=F.coalesce(F.sum("visits"), F.lit(0)),
+        thefts_found=F.coalesce(F.sum("thefts"), F.lit(0)),
+    )
+    hit_pct, everyone = percent("thefts_found", "visits"), Window.partitionBy()
+    overall = percent(F.sum("thefts_found").over(everyone), F.sum("visits").over(everyone))
+    return (
+        ranking.join(per_feeder, "feeder_id", "left")
+        .groupBy(group.cast("int").alias("rank_group"))
+        .agg(*totals)
+        .withColumns({"hit_pct": hit_pct, "lift": ratio(hit_pct, overall)})
+    )
+
+
 def _monthly_losses(consumption: DataFrame) -> DataFrame:
     """Per feeder and month, its `loss` rate and the `change` from its usual one.
 
-    Each class is compared with its own past, so a class that misses a month moves nothing.
+    Each class is compared with its own past, so a class that misses a month moves nothing. Every
+    possible loss counts, up to all of the energy; a rate outside that is a typing error.
     """
     injected, ranges = F.col("energy_injected_mwh"), domain.CONSUMPTION_RANGES
     usual = F.median("loss").over(Window.partitionBy("feeder_id", "customer_class"))
@@ -85,7 +108,7 @@ def _monthly_losses(consumption: DataFrame) -> DataFrame:
         current_reports(consumption, ["feeder_id", "customer_class"])
         .withColumn("loss", percent(injected - F.col("energy_billed_mwh"), injected))
         .where(injected.between(*ranges["energy_injected_mwh"]))
-        .where(F.col("loss").between(*ranges["loss_rate_pct"]))
+        .where(F.col("loss").between(0, 100))
         .withColumn("change", F.col("loss") - usual)
         .groupBy("feeder_id", "report_month")
         .agg(*named(injected=F.sum(injected), loss=F.avg("loss"), change=F.median("change")))

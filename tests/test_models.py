@@ -230,3 +230,35 @@ def test_theft_ranking_scores_each_feeder_once(spark, data_dir):
     rows = queries.energy_theft_ranking(spark, data_dir).toPandas()
     assert len(rows) and rows.feeder_id.is_unique and np.isfinite(rows.score).all()
     assert (rows.inspection_rank == rows.score.rank(method="min", ascending=False)).all()
+
+
+def test_the_largest_jumps_in_losses_rank_first_and_keep_their_order(spark):
+    peak = {1: 42, 2: 88, 3: 99, 4: 97}
+    reports = [
+        made_up.consumption_report(
+            100 * feeder + month,
+            feeder_id=feeder,
+            record_date=date(2020 + month // 12, month % 12 + 1, 1),
+            energy_billed_mwh=1000.0 - 10 * (peak.get(feeder, 0) if month >= 24 else 0),
+        )
+        for feeder in range(1, 401)
+        for month in range(36)
+    ]
+    register = [dict(feeder_id=feeder, disco="Alpha DisCo") for feeder in range(1, 401)]
+    cut_off = made_up.outage_report(1, feeder_id=3, cause_category="Billing Disconnect")
+    ranking = theft.rank_feeders(
+        made_up.frame(spark, "consumption", reports),
+        made_up.frame(spark, "feeders", register),
+        made_up.frame(spark, "outages", [cut_off]),
+    )
+    rows = ranking.orderBy("inspection_rank").take(4)
+    assert [(row.inspection_rank, row.feeder_id) for row in rows] == [(1, 3), (2, 4), (3, 2), (4, 1)]
+    assert rows[1].score > 100 and rows[0].tampering_incidents == 0
+
+
+def test_hit_rates_count_each_visit_with_access_once(spark):
+    ranking = inline_table(spark, [(n, n) for n in range(1, 5)], "feeder_id long, inspection_rank long")
+    visits = [(1, 1, True), (1, 1, True), (2, 2, False), (3, 2, None), (4, 4, False), (5, 4, False)]
+    inspections = inline_table(spark, visits, "inspection_id long, feeder_id long, theft_found boolean")
+    rates = theft.hit_rates(ranking, inspections, groups=2)
+    assert sorted(rates.collect()) == [(1, 2, 2, 1, 50.0, 2.0), (2, 2, 2, 0, 0.0, 0.0)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.operators import constraints, intervals, joins, medians, paths, ranges, versions
+from gridmart.operators.ranking import rank_descending
 from gridmart.sources.tables import inline_table
 from tests.brute_force import edit_distance
 from tests.comparison import assert_same_rows, rows_of
@@ -225,3 +226,10 @@ def test_finding_roots_of_a_deep_chain_and_a_wide_star(spark):
     links = [(n, n - 1) for n in range(1, 100)] + [(n, 1000) for n in range(1001, 1100)]
     expected = [(n, 0, n) for n in range(1, 100)] + [(n, 1000, 1) for n in range(1001, 1100)]
     assert_same_rows(paths.find_roots(inline_table(spark, links, "node int, parent int")), expected)
+
+
+def test_ranks_run_on_across_ranges_and_ties_share_one(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    scores = [random.Random(n).randrange(80) / 7 for n in range(300)]
+    ranked = rank_descending(inline_table(spark, list(zip(scores)), "score double"), "score", "rank")
+    assert_same_rows(ranked, [(own, 1 + sum(other > own for other in scores)) for own in scores])
