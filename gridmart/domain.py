@@ -6,7 +6,6 @@ from typing import NamedTuple
 # Days that a new warehouse covers. Reports dated outside them wait in quarantine.
 CALENDAR_START = date(2019, 1, 1)
 CALENDAR_END = date(2024, 12, 31)
-CALENDAR_YEARS = range(CALENDAR_START.year, CALENDAR_END.year + 1)
 
 # Inclusive (minimum, maximum) of a plausible monthly consumption figure.
 CONSUMPTION_RANGES = {

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart import domain
 from gridmart.functions.dates import month_number, month_start
 from gridmart.functions.metrics import full_atc_c_loss
 from gridmart.functions.numbers import exact_mean, exact_sum, exact_sum_or_zero, percent
 from gridmart.operators.frames import named, union_all
+from gridmart.operators.joins import broadcast_or_rebalance
 from gridmart.operators.versions import last_per_key
 from gridmart.sources.layouts import ARRIVAL_ORDER
 from gridmart.warehouse.model import DIM_DISCO, FACT_CONSUMPTION
@@ -17,9 +17,15 @@ from gridmart.warehouse.star import Star
 
 
 def disco_year_heatmap(
-    star: Star, measure: str = "loss_rate_pct", years: Sequence[int] = domain.CALENDAR_YEARS
+    star: Star, measure: str = "loss_rate_pct", years: Sequence[int] | None = None
 ) -> DataFrame:
-    """A measure's mean over facts, with a row for every distributor and a column per year."""
+    """A measure's mean over facts, with a row for every distributor and a column per year.
+
+    The years are those of the star's calendar, unless others are given.
+    """
+    if years is None:
+        first_day, last_day = star.calendar()
+        years = range(first_day.year, last_day.year + 1)
     cells = (
         star.labelled(FACT_CONSUMPTION)
         .groupBy("disco_name")
@@ -133,6 +139,19 @@ def current_facts(facts: DataFrame) -> DataFrame:
     return last_per_key(facts, same_report, ARRIVAL_ORDER)
 
 
+def current_claims(star: Star, reports: DataFrame) -> DataFrame:
+    """The current consumption facts, with hours of supply only where their sender stated some.
+
+    Facts don't record which values cleaning filled in, so that is looked up in the raw `reports`.
+    """
+    silent = reports.where(F.isnull("hours_of_supply") | F.isnan("hours_of_supply"))
+    filled = silent.select("report_id", F.lit(True).alias("was_filled")).distinct()
+    facts = current_facts(star.labelled(FACT_CONSUMPTION))
+    stated = F.when(F.isnull("was_filled"), F.col("hours_of_supply"))
+    claims = facts.join(broadcast_or_rebalance(filled), "report_id", "left")
+    return claims.withColumn("hours_of_supply", stated).drop("was_filled")
+
+
 def scorecard_current_figures(star: Star) -> DataFrame:
     """Monthly totals of the current facts, and the surplus that copies and restatements add."""
     facts = _monthly_facts(star)

@@ -70,8 +70,8 @@ def band_shortfall_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band that each feeder's supply earned in a year, against the band it is billed for."""
-    feeders = read_table(spark, data_dir, "feeders")
-    return service.band_review(LiveStar(spark, data_dir), feeders)
+    feeders, reports = read_tables(spark, data_dir, "feeders", "consumption")
+    return service.band_review(LiveStar(spark, data_dir), feeders, reports)
 
 
 def reliability_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,8 @@ def peak_concurrent_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overstated_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feeder months whose reported hours of supply the outage log contradicts."""
-    return timeline.overstated_supply(LiveStar(spark, data_dir))
+    reports = read_table(spark, data_dir, "consumption")
+    return timeline.overstated_supply(LiveStar(spark, data_dir), reports)
 
 
 def feeder_supply_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from gridmart.functions.numbers import exact_sum, exact_sum_or_zero, percent, ra
 from gridmart.operators.frames import named
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.months import month_runs
+from gridmart.reports.commercial import current_claims
 from gridmart.warehouse.model import DIM_TARIFF_BAND, FACT_CONSUMPTION
 from gridmart.warehouse.star import Star
 
@@ -56,7 +57,7 @@ def band_definition_conflicts(star: Star) -> DataFrame:
 
 def band_shortfall_streaks(star: Star, feeders: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of months in which a feeder's mean supply stayed below its contracted hours."""
-    short_months = _feeder_months(star, feeders).where("is_short")
+    short_months = _feeder_months(star.labelled(FACT_CONSUMPTION), feeders).where("is_short")
     runs = month_runs(
         short_months,
         "feeder_id",
@@ -69,11 +70,12 @@ def band_shortfall_streaks(star: Star, feeders: DataFrame, min_months: int = 3)
     )
 
 
-def band_review(star: Star, feeders: DataFrame) -> DataFrame:
+def band_review(star: Star, feeders: DataFrame, reports: DataFrame) -> DataFrame:
     """Per feeder and year, the band that its supply earned, and whether its contract should change.
 
     `revenue_while_short_ngn_m` is what was billed in the months that broke the promise, which is
-    the base for any refund.
+    the base for any refund. Each bill counts once, in its latest version, and a month is judged
+    only by hours that the raw `reports` state.
     """
     hours, contracted = ratio(F.sum("total_hours"), F.sum("readings")), F.col("contracted_band")
     measures = named(
@@ -90,25 +92,24 @@ def band_review(star: Star, feeders: DataFrame) -> DataFrame:
         .otherwise("keep")
     )
     return (
-        _feeder_months(star, feeders)
+        _feeder_months(current_claims(star, reports), feeders)
         .groupBy("feeder_id", F.year(month_from_number("month")).alias("year"), contracted)
         .agg(*measures)
         .withColumns({"earned_band": earned, "verdict": verdict})
     )
 
 
-def _feeder_months(star: Star, feeders: DataFrame) -> DataFrame:
+def _feeder_months(facts: DataFrame, feeders: DataFrame) -> DataFrame:
     """The months with hours of supply of each feeder with a promise, and whether they broke it."""
     monthly = named(
         total_hours=F.sum("hours_of_supply"),
-        readings=F.count("*"),
+        readings=F.count("hours_of_supply"),
         revenue=exact_sum("revenue_ngn_millions"),
     )
     return (
-        star.labelled(FACT_CONSUMPTION)
-        .where(F.isnotnull("hours_of_supply"))
-        .groupBy("feeder_id", month_number("full_date").alias("month"))
+        facts.groupBy("feeder_id", month_number("full_date").alias("month"))
         .agg(*monthly)
+        .where(F.col("readings") > 0)
         .join(promises(feeders), "feeder_id")
         .withColumn("is_short", F.col("total_hours") < F.col("promised_hours") * F.col("readings"))
     )

@@ -10,7 +10,7 @@ WITH dark AS (
 claimed AS (
     SELECT feeder_id, date_trunc('month', full_date)::DATE AS report_month,
         avg(hours_of_supply) AS claimed_daily_hours
-    FROM $consumption_facts
+    FROM $current_claims
     GROUP BY ALL
 )
 SELECT *, 24 - outage_hours / day(last_day(report_month)) AS possible_daily_hours

@@ -1,24 +1,22 @@
 """Outages as spans of wall-clock time, from their start up to but not including their end."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart import domain
 from gridmart.functions.dates import elapsed_hours, month_start
 from gridmart.functions.numbers import exact_mean
 from gridmart.operators.frames import named
 from gridmart.operators.intervals import daily_peaks, merge_intervals, split_by_month
-from gridmart.warehouse.model import FACT_CONSUMPTION, FACT_OUTAGES
+from gridmart.reports.commercial import current_claims
+from gridmart.warehouse.model import FACT_OUTAGES
 from gridmart.warehouse.star import Star
 
 # Daily hours are reported to a tenth, so half of that is rounding.
 CLAIM_TOLERANCE_HOURS = 0.05
 
 
-def outage_minutes_by_month(star: Star, last_day: date = domain.CALENDAR_END) -> DataFrame:
-    """Minutes and customer-minutes charged to the months in which they were lost."""
+def outage_minutes_by_month(star: Star) -> DataFrame:
+    """Minutes and customer-minutes charged to the calendar's months in which they were lost."""
     seconds = F.col("seconds")
     measures = named(
         outage_count=F.count("*"),
@@ -26,7 +24,7 @@ def outage_minutes_by_month(star: Star, last_day: date = domain.CALENDAR_END) ->
         outage_minutes=F.sum(seconds) / 60,
         customer_minutes=F.sum(seconds * F.coalesce("customers_affected", F.lit(0))) / 60,
     )
-    pieces = split_by_month(_spans(star), last_day)
+    pieces = split_by_month(_spans(star), star.calendar()[1])
     return pieces.groupBy("disco_name", F.col("month").alias("report_month")).agg(*measures)
 
 
@@ -56,21 +54,22 @@ def peak_concurrent_outages(star: Star) -> DataFrame:
     return days.groupBy("disco_name", month_start("day").alias("report_month")).agg(*peaks)
 
 
-def overstated_supply(star: Star, last_day: date = domain.CALENDAR_END) -> DataFrame:
+def overstated_supply(star: Star, reports: DataFrame) -> DataFrame:
     """The months in which a feeder claims more hours of supply than its own outage log leaves.
 
     Every outage is taken to darken its whole feeder, so a finding is a question to ask, not proof.
+    Only hours that the latest version of a report states are claims.
     """
     episodes = feeder_outage_episodes(star).withColumnsRenamed(
         {"episode_start": "start", "episode_end": "end"}
     )
     dark = (
-        split_by_month(episodes, last_day)
+        split_by_month(episodes, star.calendar()[1])
         .groupBy("feeder_id", F.col("month").alias("report_month"))
         .agg((F.sum("seconds") / 3600).alias("outage_hours"))
     )
     claimed = (
-        star.labelled(FACT_CONSUMPTION)
+        current_claims(star, reports)
         .groupBy("feeder_id", month_start("full_date").alias("report_month"))
         .agg(exact_mean("hours_of_supply").alias("claimed_daily_hours"))
     )
