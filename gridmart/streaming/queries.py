@@ -1,7 +1,7 @@
 """The streaming jobs, run over the input tables in a folder until they have caught up.
 
-Each stores its output in a new working folder under `spark.checkpoint.dir`. All take their backlog in
-bounded steps. The two that let the first arrival win also take it in order of arrival.
+Each stores its output in a new working folder under `spark.checkpoint.dir`. All take their backlog
+in bounded steps. The two that let the first arrival win also take it in order of arrival.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -79,7 +79,7 @@ class View:
         if not isinstance(data_type, T.DecimalType):
             return f"CAST(SUM(CAST({value} AS BIGINT)) AS BIGINT)"
         total = f"SUM(CAST({value} AS DECIMAL({digits}, {data_type.scale})))"
-        # Adding a zero in exponent form makes a double without naming that type, as dialects differ.
+        # Adding 0E0 makes a double without naming that type, whose name differs between dialects.
         return total if kind == SUM else f"({total} + 0E0) / NULLIF(COUNT({value}), 0)"
 
 

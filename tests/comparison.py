@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from gridmart.sources.layouts import INPUT_TABLES
-
 _SPARK_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
@@ -28,8 +26,8 @@ def files_in(folder: str | Path) -> dict[Path, int]:
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The (name, type) columns and the rows of a DuckDB query over the input tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.execute(sql)
         types = [(name, str(kind).lower()) for name, kind, *_ in result.description]
         return [(name, _SPARK_NAMES.get(kind, kind)) for name, kind in types], result.fetchall()

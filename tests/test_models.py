@@ -252,13 +252,19 @@ def test_the_largest_jumps_in_losses_rank_first_and_keep_their_order(spark):
         made_up.frame(spark, "outages", [cut_off]),
     )
     rows = ranking.orderBy("inspection_rank").take(4)
-    assert [(row.inspection_rank, row.feeder_id) for row in rows] == [(1, 3), (2, 4), (3, 2), (4, 1)]
+    assert [
+        (row.inspection_rank, row.feeder_id) for row in rows
+    ] == [(1, 3), (2, 4), (3, 2), (4, 1)]
     assert rows[1].score > 100 and rows[0].tampering_incidents == 0
 
 
 def test_hit_rates_count_each_visit_with_access_once(spark):
-    ranking = inline_table(spark, [(n, n) for n in range(1, 5)], "feeder_id long, inspection_rank long")
+    ranking = inline_table(
+        spark, [(n, n) for n in range(1, 5)], "feeder_id long, inspection_rank long"
+    )
     visits = [(1, 1, True), (1, 1, True), (2, 2, False), (3, 2, None), (4, 4, False), (5, 4, False)]
-    inspections = inline_table(spark, visits, "inspection_id long, feeder_id long, theft_found boolean")
+    inspections = inline_table(
+        spark, visits, "inspection_id long, feeder_id long, theft_found boolean"
+    )
     rates = theft.hit_rates(ranking, inspections, groups=2)
     assert sorted(rates.collect()) == [(1, 2, 2, 1, 50.0, 2.0), (2, 2, 2, 0, 0.0, 0.0)]

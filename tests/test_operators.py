@@ -231,5 +231,7 @@ def test_finding_roots_of_a_deep_chain_and_a_wide_star(spark):
 def test_ranks_run_on_across_ranges_and_ties_share_one(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     scores = [random.Random(n).randrange(80) / 7 for n in range(300)]
-    ranked = rank_descending(inline_table(spark, list(zip(scores)), "score double"), "score", "rank")
+    ranked = rank_descending(
+        inline_table(spark, list(zip(scores)), "score double"), "score", "rank"
+    )
     assert_same_rows(ranked, [(own, 1 + sum(other > own for other in scores)) for own in scores])

@@ -45,7 +45,7 @@ def test_views_follow_a_backfill_a_stream_and_a_reload(spark, warehouse, discos,
         assert_same_rows(spark.table(f"live.{name}"), view(warehouse))
 
 
-def test_a_question_about_one_year_opens_only_that_years_files(spark, warehouse, outages, configure):
+def test_a_question_about_one_year_opens_only_its_files(spark, warehouse, outages, configure):
     configure({"spark.sql.maxMetadataStringLength": 5000})
     reports = (outage_report(year, start_datetime=datetime(year, 1, 1)) for year in (2023, 2024))
     warehouse.load(FACT_OUTAGES, outages(*reports), "first")

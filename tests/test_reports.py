@@ -33,10 +33,12 @@ CONSUMPTION = [
         customer_count=500,
     ),
     consumption_report(
-        3, disco=ALPHO, feeder_id=2, loss_rate_pct=10.0, energy_billed_mwh=900.0, hours_of_supply=3.0
+        3, disco=ALPHO, feeder_id=2, loss_rate_pct=10, energy_billed_mwh=900, hours_of_supply=3
     ),
 ]
-OUTAGES = [outage_report(1), outage_report(2), outage_report(3, feeder_id=2, customers_affected=600)]
+OUTAGES = [
+    outage_report(1), outage_report(2), outage_report(3, feeder_id=2, customers_affected=600)
+]
 
 
 @pytest.fixture
@@ -56,7 +58,9 @@ def dark_for_days(report_id: int, days: float, year: int = 2021, **changes) -> d
 
 def test_heatmap(query):
     cells = query("disco_year_heatmap").where("y2021 IS NOT NULL")
-    assert_same_rows(cells.select("disco_name", "y2020", "y2021"), [(ALPHA, None, 30.0), (ALPHO, None, 10.0)])
+    assert_same_rows(
+        cells.select("disco_name", "y2020", "y2021"), [(ALPHA, None, 30.0), (ALPHO, None, 10.0)]
+    )
 
 
 def test_loss_trend(query):
@@ -97,7 +101,9 @@ def test_a_storm_is_a_major_event_and_is_accounted_apart(query):
     major = query("major_event_days", outages=days).where("is_major_event")
     # Twenty equal logs and one that is ln 100 higher: mean + ln 100 / 21, spread ln 100 / sqrt 21.
     threshold = 12_000 * 100 ** (1 / 21 + 2.5 / math.sqrt(21))
-    assert_same_rows(major.select("outage_date", "threshold_minutes"), [(date(2021, 1, 21), threshold)])
+    assert_same_rows(
+        major.select("outage_date", "threshold_minutes"), [(date(2021, 1, 21), threshold)]
+    )
     expected = [(ALPHA, 2021, 1, 600.0, 5.0, 120.0, 3000.0)]
     assert_same_rows(query("underlying_reliability", outages=days), expected)
 
@@ -107,7 +113,9 @@ def test_faults_repeat_on_a_later_day_within_thirty(query):
         outage_report(number, start_datetime=datetime(2021, 1, 1) + timedelta(days=day))
         for number, day in enumerate([0, 0, 30, 61])
     ]
-    assert_same_rows(query("repeat_faults", outages=faults), [(ALPHA, 2021, "Cable Fault", 4, 1, 25.0)])
+    assert_same_rows(
+        query("repeat_faults", outages=faults), [(ALPHA, 2021, "Cable Fault", 4, 1, 25.0)]
+    )
 
 
 def test_renewable_mix_averages_capacity_over_months(query):

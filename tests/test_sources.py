@@ -90,7 +90,9 @@ def test_a_quote_inside_an_unquoted_field_opens_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("moves_before_the_stop", range(7))
-def test_readers_see_all_of_a_replacement_or_none(spark, tmp_path, monkeypatch, moves_before_the_stop):
+def test_readers_see_all_of_a_replacement_or_none(
+    spark, tmp_path, monkeypatch, moves_before_the_stop
+):
     def batches(*rows):
         return inline_table(spark, rows, "key int, value string, batch_id string")
 
@@ -99,7 +101,9 @@ def test_readers_see_all_of_a_replacement_or_none(spark, tmp_path, monkeypatch,
             raise InterruptedError
         move(*arguments)
 
-    old, new = [(1, "old", "a"), (2, "old", "b"), (3, "old", "c")], [(4, "new", "a"), (5, "new", "b")]
+    old, new = [
+        (1, "old", "a"), (2, "old", "b"), (3, "old", "c")
+    ], [(4, "new", "a"), (5, "new", "b")]
     table = BatchTable(spark, str(tmp_path), PAIRS)
     table.replace(batches(*old), ["a", "b", "c"])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -102,7 +102,9 @@ def test_a_refresh_replaces_history_and_reports_what_new_medians_revise(spark, d
     folders = str(tmp_path / "clean"), str(tmp_path / "warehouse")
     early = [consumption_report(1), consumption_report(2, hours_of_supply=None)]
     unknown = [outage_report(1, disco="?")]
-    consolidate(spark, write_raw(tmp_path / "old", consumption=early, outages=unknown), *folders, discos)
+    consolidate(
+        spark, write_raw(tmp_path / "old", consumption=early, outages=unknown), *folders, discos
+    )
     grown = write_raw(
         tmp_path / "new",
         consumption=[*early, consumption_report(3, hours_of_supply=10.0)],
