@@ -36,8 +36,8 @@ def find_leaks(
     """The `doc_id`, `item_id` and `containment` of every item that a document quotes.
 
     Containment is the exact share of the item's distinct word shingles that the document has, and
-    is at least `threshold`. An item that is quoted in one place is missed with a probability of
-    at most `MISS_PROBABILITY`; case and punctuation don't matter.
+    is at least `threshold`. Case and punctuation don't matter. An item that is quoted in one place
+    is missed with a probability of at most `MISS_PROBABILITY`, unless it is nearly all repetition.
 
     `benchmark` has `item_id` and `text`. It is indexed in shards of about `shard_bytes`, which
     bounds what is broadcast, and each shard costs one scan of the texts and no shuffle. Items

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,12 +36,21 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 # HTML elements by their part in a page.
-_LAYOUT = set("article aside body div footer form header main nav section".split())
+_LAYOUT = set("article aside body div footer form header main nav section td".split())
 _PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-_ITEMS = set("dd dt li td th tr".split())
-_BLOCKS = _LAYOUT | _PROSE | _ITEMS | set(
+_ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
+_BLOCKS = _LAYOUT | _PROSE | set(_ENDED_BY) | set(
     "address br caption center details dl fieldset figcaption figure hr ol summary table ul".split()
 )
+# How surely an element holds the article. Text outside the surest one on a page is left out.
+_FOCUS = {"main": 1, "article": 2}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CHROME = set("aside button dialog footer form label menu nav select svg template".split())
 # Words with which class names, ids and roles announce something other than the article.
@@ -53,12 +63,14 @@ _CHROME_WORDS = set(
 
 
 class _Context(NamedTuple):
-    """An open element. `focus` is 2 inside an article, 1 elsewhere in the main part, else 0."""
+    """An open element, and what it inherits. `depth` counts the layout elements down to it."""
 
     tag: str = ""
     chrome: bool = False
     link: bool = False
+    prose: bool = False
     focus: int = 0
+    depth: int = 0
 
 
 class _Block(NamedTuple):
@@ -94,7 +106,7 @@ def main_blocks(html: str) -> list[str]:
     for block in blocks:
         lines += [""] * min(block.gap, BLOCK_LINES) + [block.text if block.focus == focus else ""]
     stretches = [lines[start:end] for start, end in text_stretches(list(map(len, lines)))]
-    if stretches and not focus:
+    if stretches and focus != _FOCUS["article"]:
         sizes = np.array([sum(map(len, stretch)) for stretch in stretches])
         major = np.flatnonzero(sizes >= _MAJOR_SHARE * sizes.max())
         stretches = stretches[major[0] : major[-1] + 1]
@@ -115,26 +127,19 @@ def text_stretches(lengths: list[int]) -> list[tuple[int, int]]:
 
 
 def _strip_markup(html: str) -> Iterator[_Block]:
-    """Lines come from the tags, not from line breaks, which minified pages don't have.
-
-    Each layout tag leaves a blank line, and so do all other block tags between two texts together.
-    Inside an article they leave none, so an advert or a picture there doesn't end it.
-    """
-    elements, parts, linked = _OpenElements(), [], 0
-    layout_tags, other_tags, position = 0, False, 0
-    for match in [*_MARKUP.finditer(html), None]:
+    """Lines come from the tags, not from line breaks, which minified pages don't have."""
+    elements, parts, linked, position = _OpenElements(), [], 0, 0
+    for match in chain(_MARKUP.finditer(html), [None]):
         context, text = elements.innermost, html[position : match.start() if match else None]
         if text and not context.chrome:
             parts.append(unescape(text))
             linked += context.link * len(parts[-1].strip())
         tag = (match["tag"] or "").lower() if match else "body"
         if tag in _BLOCKS:
-            if line := " ".join("".join(parts).split()):
-                if linked <= _MENU_LINK_SHARE * len(line) or context.focus and elements.in_prose():
-                    yield _Block(layout_tags + other_tags, context.focus, line)
-                    layout_tags, other_tags = 0, False
-                elif not context.focus:
-                    layout_tags += 1
+            line = " ".join("".join(parts).split())
+            mostly_links = linked > _MENU_LINK_SHARE * len(line)
+            if line and (not mostly_links or context.focus and context.prose):
+                yield _Block(elements.take_gap(), context.focus, line)
             parts, linked = [], 0
         if not match:
             return
@@ -142,9 +147,6 @@ def _strip_markup(html: str) -> Iterator[_Block]:
             elements.close(tag)
         elif tag:
             elements.open(tag, match["rest"])
-        if tag in _BLOCKS and not (context.focus and elements.innermost.focus == context.focus):
-            layout_tags += tag in _LAYOUT
-            other_tags |= tag not in _LAYOUT
         position = match.end()
 
 
@@ -153,33 +155,53 @@ class _OpenElements:
 
     def __init__(self):
         self._stack, self._counts = [_Context()], Counter()
+        self._last_text = self._shared = self.innermost
 
     @property
     def innermost(self) -> _Context:
         return self._stack[-1]
 
-    def in_prose(self) -> bool:
-        return any(self._counts[tag] for tag in _PROSE)
+    def take_gap(self) -> int:
+        """The blank lines between the previous text and one that stands here.
+
+        There is one for each layout element that holds only one of the two, and one around prose.
+        So an advert between two paragraphs leaves no trace. Nor does the layout inside an article.
+        """
+        before, shared, here = self._last_text, self._shared, self.innermost
+        self._last_text = self._shared = here
+        if shared.focus == _FOCUS["article"]:
+            return 0
+        return before.depth + here.depth - 2 * shared.depth + (before.prose or here.prose)
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag == "svg" and attributes.endswith("/"):
             return
         if tag in _BLOCKS:
             self.close("p")
-        if tag in _ITEMS and self.innermost.tag == tag:
-            self.close(tag)
+        while self.innermost.tag in _ENDED_BY.get(tag, ()):
+            self.close(self.innermost.tag)
         outer = self.innermost
         chrome = tag not in ("html", "body", "main") and (
             outer.chrome or _is_chrome(tag, attributes, outer.focus)
         )
-        focus = max(outer.focus, {"article": 2, "main": 1}.get(tag, 0))
-        self._stack.append(_Context(tag, chrome, outer.link or tag == "a", focus))
+        inner = _Context(
+            tag=tag,
+            chrome=chrome,
+            link=outer.link or tag == "a" and "href" in attributes.lower(),
+            prose=outer.prose or tag in _PROSE,
+            focus=max(outer.focus, _FOCUS.get(tag, 0)),
+            depth=outer.depth + (tag in _LAYOUT),
+        )
+        self._stack.append(inner)
         self._counts[tag] += 1
 
     def close(self, tag: str) -> None:
         remaining = self._counts[tag] - 1
         while self._counts[tag] > max(remaining, 0):
-            self._counts[self._stack.pop().tag] -= 1
+            closed = self._stack.pop()
+            self._counts[closed.tag] -= 1
+            if closed is self._shared:
+                self._shared = self.innermost
 
 
 def _is_chrome(tag: str, attributes: str, focus: int) -> bool:

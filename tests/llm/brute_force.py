@@ -47,7 +47,9 @@ def without_repeated_strings(texts: dict[int, str], length: int) -> dict[int, tu
     """Each text's remaining bytes and removed runs."""
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
     seen = Counter(
-        hash(data[i : i + length]) for data in encoded.values() for i in range(len(data) - length + 1)
+        hash(data[i : i + length])
+        for data in encoded.values()
+        for i in range(len(data) - length + 1)
     )
     result = {}
     for doc_id, data in encoded.items():

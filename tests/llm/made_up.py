@@ -16,7 +16,9 @@ _CLASHING = "score start end digest bucket rank count kept words ids hash pivot
 
 def prose(seed: object, words: int) -> str:
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: object, edits: int) -> str:
@@ -31,7 +33,9 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 # What the rows of `awkward_documents` amount to under the package's rules.
-AWKWARD_TEXTS = ["", "", " \n ", "?!", prose("twice", 120), prose("twice", 120), "b", prose(0, 60_000)]
+AWKWARD_TEXTS = [
+    "", "", " \n ", "?!", prose("twice", 120), prose("twice", 120), "b", prose(0, 60_000)
+]
 
 
 def awkward_documents(spark: SparkSession) -> DataFrame:

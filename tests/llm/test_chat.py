@@ -8,14 +8,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridmart.llm.chat import assemble, audit_formatting, format_conversations, parse_turns, unescape
+from gridmart.llm.chat import (
+    assemble,
+    audit_formatting,
+    format_conversations,
+    parse_turns,
+    unescape,
+)
 from gridmart.llm.corpus import read
 from gridmart.sources.tables import inline_table
 from tests.comparison import assert_same_rows, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 TRICKY = st.lists(
-    st.sampled_from(["\\", "#", "### ", ":", " ", "</turn>", "<", "/turn>", "\n", "é", "assistant"]),
+    st.sampled_from(
+        ["\\", "#", "### ", ":", " ", "</turn>", "<", "/turn>", "\n", "é", "assistant"]
+    ),
     max_size=6,
 ).map("".join)
 
@@ -52,13 +60,17 @@ def test_no_role_or_text_can_forge_a_turn(turns):
     text = formatted["text"]
     assert parse_turns(text) == turns
     assert text.count("### ") == text.count("</turn>") == len(turns)
-    masked = [text.encode()[span["start"] : span["end"]].decode() for span in formatted["loss_spans"]]
+    masked = [
+        text.encode()[span["start"] : span["end"]].decode() for span in formatted["loss_spans"]
+    ]
     assert list(map(unescape, masked)) == [said for role, said in turns if role == "assistant"]
 
 
 def test_the_sample_reads_back_as_it_was(spark, sample_dir):
     turns = read(spark, sample_dir, "conversations")
-    assert_same_rows(audit_formatting(turns).drop("formatted_chars"), expected_audit(rows_of(turns)))
+    assert_same_rows(
+        audit_formatting(turns).drop("formatted_chars"), expected_audit(rows_of(turns))
+    )
 
 
 def test_a_huge_conversation_is_written_in_bounded_parts_across_batches(spark, configure):
@@ -72,7 +84,8 @@ def test_a_huge_conversation_is_written_in_bounded_parts_across_batches(spark, c
 
 
 def test_awkward_and_absent_turns(spark):
-    rows = [(1, None, "user", "last"), (1, 1, None, "a"), (1, 0, "assistant", None), (None, 0, "user", "")]
+    rows = [(1, None, "user", "last"), (1, 1, None, "a"), (1, 0, "assistant", None)]
+    rows += [(None, 0, "user", "")]
     rows += [(2, 0, "assistant", "twice")] * 2 + [(2, -1, "assistant", "long ### " * 300_000)]
     turns = inline_table(spark, rows, TURNS).withColumns({"part": F.lit("x"), "opens": F.lit("y")})
     assert_same_rows(audit_formatting(turns).drop("formatted_chars"), expected_audit(rows))

@@ -26,7 +26,7 @@ def test_the_sample_matches_a_full_comparison(spark, sample_dir):
 def test_items_of_every_size_are_found_at_every_offset_across_shards(spark):
     items = {size: prose(size, size) for size in (5, 6, 12, 13, 20, 21, 37, 68, 69, 300, 1100)}
     texts = [
-        f"{prose((size, before), before)} {edited(item, before, before % 3).upper()}, {prose(0, 90)}"
+        f"{prose(-before, before)} {edited(item, before, before % 3).upper()}, {prose(0, 90)}"
         for size, item in items.items()
         for before in range(70)
     ]

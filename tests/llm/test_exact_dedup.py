@@ -1,27 +1,25 @@
 import hashlib
 import re
 
-import duckdb
 import pytest
 
 from gridmart.llm import queries
 from gridmart.llm.exact_dedup import group_copies
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.llm.made_up import AWKWARD_TEXTS, awkward_documents, documents
 
 
 def expected_groups(texts: list[str]) -> list[tuple]:
+    digests = {text: hashlib.sha256(text.encode()).hexdigest() for text in texts}
     return [
-        (i, texts.index(t), texts.count(t), texts.index(t) == i, hashlib.sha256(t.encode()).hexdigest())
-        for i, t in enumerate(texts)
+        (doc_id, texts.index(text), texts.count(text), texts.index(text) == doc_id, digests[text])
+        for doc_id, text in enumerate(texts)
     ]
 
 
 def test_the_sample_matches_the_statement(spark, sample_dir):
     result = queries.exact_copies(spark, sample_dir)
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        assert_same_rows(result, connection.execute(queries.EXACT_COPIES_SQL).fetchall())
+    assert_matches_sql(result, queries.EXACT_COPIES_SQL, sample_dir)
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
 
 

@@ -24,7 +24,8 @@ def test_shingle_counts_match_a_regular_expression(strings):
     bag = bag_of(shingles_of(split_words(pa.array(strings, pa.string()))))
     assert (np.diff(bag.owners) >= 0).all()
     for number, text in enumerate(strings):
-        assert sorted(bag.weights[bag.owners == number]) == sorted(brute_force.shingles(text).values())
+        expected = brute_force.shingles(text).values()
+        assert sorted(bag.weights[bag.owners == number]) == sorted(expected)
 
 
 def test_every_byte_of_a_long_word_counts():

@@ -45,16 +45,27 @@ def test_the_distribution_alone_finds_an_unmarked_article():
     ],
 )
 def test_chrome_goes_wherever_it_stands_and_ends_no_article(chrome):
-    page = f"<header>{ASIDE}</header>{chrome}<article><p>{FIRST}</p>{chrome}<p>End.</article>{chrome}"
+    article = f"<article><p>{FIRST}</p>{chrome}<p>End.</article>"
+    page = f"<header>{ASIDE}</header>{chrome}{article}{chrome}"
     assert main_blocks(page) == [FIRST, "End."]
+    unmarked = f"<div><p>{FIRST}</p>{chrome}<p>End.</div>{chrome}"
+    assert main_blocks(unmarked) == [FIRST, "End."]
+
+
+def test_layout_tables_part_text_and_data_tables_do_not():
+    data = "<table><tr><td>1<td>2<tr><td>3</table>"
+    page = f"<table><tr><td>{MENU}<td><p>{FIRST}</p>{data}</td><td><p>{ASIDE}</table>"
+    assert main_blocks(page) == [FIRST, "1", "2", "3"]
 
 
 def test_references_white_space_and_inline_tags():
-    page = "<p title='a>b'> A&amp;amp;B\n\t&lt;b&gt; un<b>bro</b>ken&nbsp;&#233; 1 < 2<br>next <a hr"
-    assert main_blocks(page) == ["A&amp;B <b> unbroken é 1 < 2", "next"]
+    page = "<p title='a>b'> A&amp;amp;B\n\t&lt;b&gt; un<b>bro</b>ken&nbsp;&#233; 1 < 2<br>next"
+    assert main_blocks(f"{page} <a hr") == ["A&amp;B <b> unbroken é 1 < 2", "next"]
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<p", "<div>", "</p>", "=", '"', "<!--", "a", " "])))
+@given(
+    st.lists(st.sampled_from(["<", ">", "</", "<p", "<div>", "</p>", "=", '"', "<!--", "a", " "]))
+)
 @settings(deadline=None)
 def test_broken_markup_never_fails(parts):
     assert all(block and block == block.strip() for block in main_blocks("".join(parts)))
@@ -74,7 +85,9 @@ def test_sample_pages_give_their_articles_without_a_shuffle(spark, sample_dir):
 def test_awkward_and_absent_pages(spark):
     long_page = "<div>" * 5000 + f"<p>{FIRST}" * 3000
     rows = [(1, None, "x"), (1, None, "x"), (None, "", "x"), (2, MENU, None), (3, "😀", "x")]
-    pages = inline_table(spark, [*rows, (4, long_page, "x")], "page_id long, html string, text string")
+    pages = inline_table(
+        spark, [*rows, (4, long_page, "x")], "page_id long, html string, text string"
+    )
     long_text = " ".join([FIRST] * 3000)
     expected = [(1, "", 0), (1, "", 0), (None, "", 0), (2, "", 0), (3, "😀", 1)]
     assert_same_rows(extract_main_text(pages), [*expected, (4, long_text, len(long_text))])

@@ -25,7 +25,8 @@ def base_matches(doc_id: int, text: str) -> tuple:
         if words[place : place + len(phrase.split())] == phrase.split()
     ]
     places, labels = [place for place, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(places, default=None), max(places, default=None), labels
+    first, last = min(places, default=None), max(places, default=None)
+    return doc_id, len(words), len(found), first, last, labels
 
 
 def test_the_sample_matches_a_sliding_comparison(spark, sample_dir):
@@ -44,7 +45,9 @@ def test_phrases_match_whole_consecutive_words_only(spark):
         "cc by " * 3000,
     ]
     result = LicenseIndex(documents(spark, texts)).summary()
-    assert_same_rows(result.select(BASE_COLUMNS), [base_matches(*each) for each in enumerate(texts)])
+    assert_same_rows(
+        result.select(BASE_COLUMNS), [base_matches(*each) for each in enumerate(texts)]
+    )
 
 
 def test_particular_licences_need_all_their_key_phrases(spark):

@@ -74,7 +74,9 @@ def test_no_link_is_lost_in_buckets_far_larger_than_a_block(spark, block_size):
 
 def test_the_shuffle_route_gives_the_same_classes(spark, no_broadcasts):
     texts = [edited(prose(seed % 4, 200), seed % 30, 1) for seed in range(90)]
-    assert_exact(near_duplicate_classes(documents(spark, texts), block_size=8), dict(enumerate(texts)))
+    assert_exact(
+        near_duplicate_classes(documents(spark, texts), block_size=8), dict(enumerate(texts))
+    )
 
 
 def test_awkward_and_absent_documents(spark):

@@ -42,7 +42,9 @@ def test_other_kinds_of_tokenizer_work_too():
 
 @pytest.mark.parametrize("count, loads", [(2, [14, 16]), (3, [8, 11, 11])])
 def test_differencing_gives_the_textbook_partitions(count, loads):
-    assert sorted(load for load, _ in differencing(dict(enumerate([8, 7, 6, 5, 4])), count)) == loads
+    assert sorted(
+        load for load, _ in differencing(dict(enumerate([8, 7, 6, 5, 4])), count)
+    ) == loads
 
 
 def test_the_window_count_rises_until_all_fit():
@@ -85,7 +87,9 @@ def test_awkward_documents_can_be_read_back_from_their_sequences(spark, ids_of):
     for piece in placed.drop("ids").orderBy("start").collect():
         sequence = rows[piece.sequence_id]
         assert piece.offset in sequence.boundaries
-        restored[piece.doc_id] += np.frombuffer(sequence.ids, "<u4", piece.length, 4 * piece.offset).tolist()
+        restored[piece.doc_id] += np.frombuffer(
+            sequence.ids, "<u4", piece.length, 4 * piece.offset
+        ).tolist()
     assert restored == {doc_id: [*ids_of(text), 0] for doc_id, text in enumerate(AWKWARD_TEXTS)}
 
 

@@ -23,7 +23,9 @@ def write_tables(spark, folder, docs, labels) -> str:
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     # Every fifth text ends in a made-up insult.
     texts = [prose(seed, 90) + " grubnak" * (seed % 5 == 0) for seed in range(200)]
-    texts += [texts[1].capitalize(), texts[1], edited(texts[2], 0, 1), f"{prose('host', 500)} {ITEM}"]
+    texts += [
+        texts[1].capitalize(), texts[1], edited(texts[2], 0, 1), f"{prose('host', 500)} {ITEM}"
+    ]
     labels = [(seed, int(seed % 5 == 0)) for seed in range(180)]
     docs = documents(spark, texts).withColumn("source", F.lit("web"))
     folder = write_tables(spark, tmp_path, docs, labels)

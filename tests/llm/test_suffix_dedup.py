@@ -27,7 +27,9 @@ def test_pointers_are_the_slots_of_sorted_suffixes(grams, depth):
     prefixes = [grams[start : start + depth] for start in range(len(grams))]
     pointers, tied = bucket_pointers(np.array(grams, np.uint64), depth)
     assert pointers.tolist() == [sorted(prefixes).index(prefix) + 1 for prefix in prefixes]
-    assert sorted(tied) == [start for start, each in enumerate(prefixes) if prefixes.count(each) > 1]
+    assert sorted(tied) == [
+        start for start, each in enumerate(prefixes) if prefixes.count(each) > 1
+    ]
 
 
 def test_the_sample_matches_a_count_of_all_windows(spark, sample_dir):

@@ -33,7 +33,9 @@ def labels(spark):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(size=w.shape) for name, w in initial_weights(3, 2, random).items()}
+    weights = {
+        name: random.normal(size=w.shape) for name, w in initial_weights(3, 2, random).items()
+    }
     windows, d_logits = random.normal(size=(5, 3, 4)), random.normal(size=4)
     gradients, d_windows = backward(weights, forward(weights, windows), d_logits)
     for values, gradient in [*((weights[n], gradients[n]) for n in weights), (windows, d_windows)]:
@@ -67,7 +69,9 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
 
 def test_held_out_labels_and_partitioning_change_no_score(spark, labels):
     docs = documents(spark, TEXTS)
-    flipped = labels.withColumn("toxic", F.when(is_held_out(), 1 - labels.toxic).otherwise(labels.toxic))
+    flipped = labels.withColumn(
+        "toxic", F.when(is_held_out(), 1 - labels.toxic).otherwise(labels.toxic)
+    )
     assert_same_rows(
         queries.judged_toxicity(docs, docs, labels),
         queries.judged_toxicity(docs, docs.repartition(5), flipped),
