@@ -21,14 +21,18 @@ def broadcast_if_it_fits(table: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows`, of which any share may have one key, to a stored table with few rows per key.
-
-    A table that fits is broadcast. Otherwise each key that would fill over half a shuffle
-    partition is salted in proportion to its rows. There can be only about two such keys per
-    partition, which bounds their broadcast.
-    """
+    """Join `rows` to a stored table by broadcast if it fits, and else by `salted_join`."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows`, of which any share may have one key, to a table with few rows per key.
+
+    Each key that would fill over half a shuffle partition is salted in proportion to its rows.
+    There can be only about two such keys per partition, which bounds their broadcast.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scouted = materialize(rows.select(key).sample(_SCOUTED_SHARE, seed=0))
     rows_per_salt = max(scouted.count() / (2 * partitions), 1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm.arrays import slices
 from gridmart.llm.corpus import one_row_per_document, text_or_empty
-from gridmart.llm.joins import lookup
+from gridmart.llm.joins import salted_join
 from gridmart.llm.spans import cut_out, merge_spans
 from gridmart.sources.storage import materialize
 
@@ -67,7 +67,7 @@ def remove_repeated_lines(
         .where(F.col("occurrences") > 1)
         .drop("occurrences")
     )
-    repeats = lookup(units, earliest, "digest").where(occurrence != F.col("earliest"))
+    repeats = salted_join(units, earliest, "digest").where(occurrence != F.col("earliest"))
     runs = merge_spans(repeats, F.sum("words").alias("words")).where(F.col("words") >= min_words)
     return cut_out(documents, runs)
 
