@@ -14,7 +14,7 @@ from gridmart.functions.numbers import clip
 from gridmart.operators.frames import numeric_columns, without_nan
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.medians import Medians, exact_medians
-from gridmart.operators.ranges import Rules, applicable, report_anomalies
+from gridmart.operators.ranges import Rules, applicable, log_anomalies
 from gridmart.operators.versions import last_per_key
 from gridmart.sources import layouts
 from gridmart.sources.tables import read_table
@@ -28,13 +28,12 @@ class CleanedConsumption:
     """Clean consumption rows, and what it takes to account for the changes made to them."""
 
     rows: DataFrame
-    before_clipping: DataFrame
     medians: Medians
     rules: Rules
 
     def report_anomalies(self) -> int:
         """Log the number of clipped values per rule and in total, and return the total."""
-        return report_anomalies(self.before_clipping, self.rules, "consumption")
+        return log_anomalies(self.medians.outside, self.rules, "consumption")
 
 
 def fillable_columns(reports: DataFrame) -> list[str]:
@@ -58,10 +57,10 @@ def clean_consumption(
     label = quarter_label(quarter, "year")
     dated = reports.withColumns({"quarter": quarter, "quarter_label": label})
     columns = layouts.CONSUMPTION_MEASURES if measures_only else fillable_columns(dated)
-    medians = exact_medians(dated, columns, medians_by)
-    filled = medians.fill(dated)
-    clipped = {name: clip(name, *bounds) for name, bounds in applicable(filled, rules).items()}
-    derived = filled.withColumns(clipped).withColumns(
+    rules = applicable(dated.select(*columns), rules)
+    medians = exact_medians(dated, columns, medians_by, rules, only_for_gaps=not medians_by)
+    clipped = {name: clip(name, *bounds) for name, bounds in rules.items()}
+    derived = medians.fill(dated).withColumns(clipped).withColumns(
         {
             "atc_c_loss_pct": F.col("loss_rate_pct"),
             "revenue_collected_ngn_m": metrics.revenue_collected(
@@ -75,7 +74,7 @@ def clean_consumption(
     )
     regions = broadcast_if_small(discos.select(F.col("disco_name").alias("disco"), "region"))
     rows = derived.join(regions, "disco", "left").select(*derived.columns, "region")
-    return CleanedConsumption(rows, filled, medians, rules)
+    return CleanedConsumption(rows, medians, rules)
 
 
 def clean_outages(reports: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ a logarithmic scale, which needs no knowledge of the data; each further pass spr
 bucket over a fine linear scale. Figures with a few decimals settle in two passes.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from gridmart.functions.numbers import nan_to_null
 from gridmart.operators.frames import findings
 from gridmart.operators.joins import broadcast_if_small
+from gridmart.operators.ranges import Rules
 from gridmart.sources.layouts import extended
 from gridmart.sources.tables import inline_table
 
@@ -33,11 +36,15 @@ class Median(NamedTuple):
 
 @dataclass(frozen=True)
 class Medians:
-    """The median of each column, per group. Without grouping, the only group is `()`."""
+    """The median of each column, per group. Without grouping, the only group is `()`.
+
+    `outside` counts, for each column with a range, the values that lie outside it after filling.
+    """
 
     columns: Sequence[str]
     grouping: T.StructType
     groups: dict[tuple, dict[str, Median]]
+    outside: dict[str, int]
 
     @property
     def fillable_cells(self) -> int:
@@ -74,31 +81,48 @@ class Medians:
         return joined.withColumns(filled).select(df.columns)
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Medians:
+def exact_medians(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    ranges: Rules | None = None,
+    only_for_gaps: bool = False,
+) -> Medians:
     """Find the median of each column: the middle value, or the mean of the middle two.
 
     Nulls and NaN count as missing. `by` names non-null columns with few values, such as the month
-    of a load: at most two summary rows per group and column are fetched in each pass.
+    of a load: at most two summary rows per group and column are fetched in each pass. The first pass
+    also counts the values outside `ranges`. With `only_for_gaps`, a column without missing values
+    gets no median and takes no further pass.
     """
-    grouping = df.select(*by).schema
+    grouping, ranges = df.select(*by).schema, ranges or {}
     values = [_number(name) for name in columns]
-    groups = defaultdict(dict)
+    groups, outside = defaultdict(dict), dict.fromkeys(ranges, 0)
+    limits = [ranges.get(name, (-math.inf, math.inf)) for name in columns]
     cells = _coarse_cells(df, by, values)
     while True:
         brackets = defaultdict(dict)
-        for (key, slot), (lower, *upper) in _middle_buckets(cells, by).items():
+        for (key, slot), (lower, *upper) in _middle_buckets(cells, by, limits).items():
             # Only the first pass sees every row, so its counts are the ones to keep.
-            counted = groups[key].get(columns[slot], lower)
+            counted = groups[key].get(name := columns[slot], lower)
+            if counted is lower and name in outside:
+                outside[name] += lower.outside_count
             middle = (lower.high + upper[0].low) / 2 if upper else lower.high
-            groups[key][columns[slot]] = Median(counted.value_count, counted.missing_count, middle)
-            if not upper and lower.low != lower.high:
+            if only_for_gaps and not counted.missing_count:
+                middle = None
+            elif not upper and lower.low != lower.high:
                 brackets[key][slot] = lower.low, lower.high, lower.remaining
+            groups[key][name] = Median(counted.value_count, counted.missing_count, middle)
         if not brackets:
             break
         cells = _fine_cells(df, grouping, values, brackets)
     if not groups and not by:
         groups[()] = dict.fromkeys(columns, Median(0, 0, None))
-    return Medians(columns, grouping, dict(groups))
+    for group, (name, (low, high)) in product(groups.values(), ranges.items()):
+        _, filled, median = group[name]
+        if median is not None and not low <= median <= high:
+            outside[name] += filled
+    return Medians(columns, grouping, dict(groups), outside)
 
 
 def approximate_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 4_000) -> DataFrame:
@@ -165,15 +189,19 @@ def _fine_cells(
     return findings(df, grouping.names, inside)
 
 
-def _middle_buckets(cells: DataFrame, by: Sequence[str]) -> dict[tuple[tuple, int], list[Row]]:
+def _middle_buckets(
+    cells: DataFrame, by: Sequence[str], limits: Sequence[tuple[float, float]]
+) -> dict[tuple[tuple, int], list[Row]]:
     """Per group and slot, the bucket that holds the middle, or in order the two that meet at it.
 
     `remaining` is twice the distance from a bucket's start to the middle, so it is a whole number.
     """
     series = [*by, "slot"]
+    lowest, highest = (F.get(F.lit([*map(float, side)]), "slot") for side in zip(*limits))
     histogram = cells.groupBy(*series, "twice_middle", "bucket").agg(
         F.count("value").alias("size"),
         F.count("*").alias("cells"),
+        F.count_if(~F.col("value").between(lowest, highest)).alias("outside"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
@@ -186,6 +214,7 @@ def _middle_buckets(cells: DataFrame, by: Sequence[str]) -> dict[tuple[tuple, in
             "remaining": F.coalesce("twice_middle", value_count) - 2 * before,
             "value_count": value_count,
             "missing_count": F.sum("cells").over(whole) - value_count,
+            "outside_count": F.sum("outside").over(whole),
         }
     )
     middle = defaultdict(list)

@@ -68,16 +68,16 @@ def count_anomalies(df: DataFrame, rules: Rules) -> DataFrame:
 
 def report_anomalies(df: DataFrame, rules: Rules, feed_name: str) -> int:
     """Log how many values break each rule and all of them together, and return that total."""
-    *per_rule, total = count_anomalies(df, rules).collect()
-    for line in per_rule:
-        log.log(
-            logging.WARNING if line.anomaly_count else logging.INFO,
-            "%s: %d values of %s lie outside %g..%g",
-            feed_name,
-            line.anomaly_count,
-            line.column_name,
-            line.min_value,
-            line.max_value,
-        )
-    log.info("%s: %d values are clipped in all", feed_name, total.anomaly_count)
-    return total.anomaly_count
+    *per_rule, _ = count_anomalies(df, rules).collect()
+    counts = {line.column_name: line.anomaly_count for line in per_rule}
+    return log_anomalies(counts, rules, feed_name)
+
+
+def log_anomalies(counts: Mapping[str, int], rules: Rules, feed_name: str) -> int:
+    """`report_anomalies` for counts per rule that are already known."""
+    for name, count in counts.items():
+        level = logging.WARNING if count else logging.INFO
+        message = "%s: %d values of %s lie outside %g..%g"
+        log.log(level, message, feed_name, count, name, *rules[name])
+    log.info("%s: %d values are clipped in all", feed_name, total := sum(counts.values()))
+    return total

@@ -52,6 +52,15 @@ def test_each_group_is_filled_with_its_own_median(spark):
     assert found.fillable_cells == 1
 
 
+def test_the_first_pass_counts_anomalies_and_complete_columns_need_no_median(spark):
+    rows = [(1.0, 1.0001), (30.0, 1.0002), (40.0, 1.0003), (None, 99.0)]
+    table = inline_table(spark, rows, "gappy double, complete double")
+    rules = dict.fromkeys(table.columns, (0, 24))
+    found = medians.exact_medians(table, table.columns, ranges=rules, only_for_gaps=True)
+    assert found.groups[()] == {"gappy": (3, 1, 30.0), "complete": (4, 0, None)}
+    assert found.outside == {"gappy": 3, "complete": 1}
+
+
 def test_clipping_skips_absent_columns_and_changes_nothing_the_second_time(spark, caplog):
     rules = {"hours": (0, 24), "absent": (0, 1)}
     table = inline_table(spark, [(-1,), (0,), (25,), (None,), (math.nan,)], "hours double")
