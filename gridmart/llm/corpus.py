@@ -50,9 +50,7 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def with_text(table: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add `text` to the rows of a stored table, shuffling as few texts as its size allows."""
-    if fits_broadcast(table):
-        return documents.join(F.broadcast(table), "doc_id")
+    """Add `text` to the rows of a stored table. If its ids fit a broadcast, no other text moves."""
     wanted = materialize(table.select("doc_id").distinct())
     if fits_broadcast(wanted):
         documents = documents.join(F.broadcast(wanted), "doc_id", "left_semi")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridmart.llm.arrays import byte_buffer, changes, eight_bytes, ranges, slices
 from gridmart.llm.corpus import texts, with_text
-from gridmart.llm.joins import lookup
+from gridmart.llm.joins import salted_join
 from gridmart.llm.spans import cut_out, merge_spans
 from gridmart.llm.suffix_buckets import GRAM_BYTES, repeated_windows
 from gridmart.llm.words import hash_spans
@@ -55,7 +55,8 @@ def remove_repeated_strings(
         return (_cut_segments(batch, length) for batch in slices(batches, size=2**18))
 
     occurrences = materialize(documents.mapInArrow(cut, _OCCURRENCES))
-    shared = materialize(lookup(occurrences, _sizes_over_one(occurrences), "bucket", "left_semi"))
+    recurring = _sizes_over_one(occurrences)
+    shared = materialize(salted_join(occurrences, recurring, "bucket", "left_semi"))
     example = F.min(F.struct("doc_id", "start")).alias("example")
     segments = materialize(
         shared.groupBy("digest", "bucket", "lead", "windows").agg(
@@ -70,7 +71,7 @@ def remove_repeated_strings(
         [block for block in _BLOCK_WINDOWS if block < length],
     )
     start = F.col("start") + F.col("first")
-    spans = lookup(shared.drop("windows"), runs, "digest").select(
+    spans = salted_join(shared.drop("windows"), runs, "digest").select(
         "doc_id", *named(start=start, end=start + F.col("windows") + length - 1)
     )
     return cut_out(documents, merge_spans(spans))
@@ -85,7 +86,7 @@ def _repeated_runs(
 ) -> DataFrame:
     """The runs of repeated windows (`digest`, `first`, `windows`) in distinct segments."""
     sizes = _sizes_over_one(segments)
-    rivals = materialize(lookup(segments, sizes, "bucket"))
+    rivals = materialize(salted_join(segments, sizes, "bucket"))
     oversized = (F.col("size") > bucket_limit) & F.lit(bool(blocks))
     sortable = rivals.where(~oversized)
     runs = [
@@ -97,7 +98,7 @@ def _repeated_runs(
         distinct = parts.groupBy("digest", "bucket", "lead", "windows", "bytes")
         children = materialize(distinct.agg(F.sum("copies").alias("copies")))
         inner = _repeated_runs(children, lambda chosen: chosen, length, bucket_limit, blocks[1:])
-        found = lookup(parts.select("digest", "parent", "shift"), inner, "digest")
+        found = salted_join(parts.select("digest", "parent", "shift"), inner, "digest")
         runs.append(found.selectExpr("parent AS digest", "first + shift AS first", "windows"))
     return materialize(union_all(runs))
 
