@@ -34,7 +34,7 @@ _RUNS = "digest binary, first long, windows long"
 
 
 def remove_repeated_strings(
-    docs: DataFrame, length: int = 400, bucket_limit: int = 2048
+    docs: DataFrame, length: int = 400, bucket_limit: int = 512
 ) -> DataFrame:
     """Cut out each byte that is covered by a `length`-byte string that also starts elsewhere.
 
