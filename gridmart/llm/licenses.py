@@ -97,14 +97,14 @@ class LicenseIndex:
         from intersecting the postings of each template's rarest key words, so none is missed.
         """
         spark, idf = self.files.sparkSession, self._idf()
-        rows = list(self._postings(idf))
         layout = "template int, offset int, word string, idf long, key boolean, rare boolean"
-        postings = _literal_table(spark, rows, layout)
+        postings = _literal_table(spark, list(self._postings(idf)), layout)
         layout = "template int, label string, base boolean, first_key int, keys long, weight long"
         templates = _literal_table(spark, list(self._totals(idf)), layout)
 
-        rare_words = F.lit(sorted({word for _, _, word, _, _, rare in rows if rare}))
-        suspects = self.files.where(F.arrays_overlap("entries.word", rare_words))
+        key_words = ([word for word, key in each.words() if key] for each in self.templates)
+        rarest = F.lit(sorted({max(words, key=idf.get) for words in key_words}))
+        suspects = self.files.where(F.arrays_overlap("entries.word", rarest))
         entries = suspects.select("doc_id", F.inline("entries"))
         candidates = (
             entries.join(postings.where("rare"), "word")
