@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With isolation, each session's executors look up and compile generated classes on their own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Loads run the same few hundred pieces of generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM won't compile a longer method, and wide rows with many checks can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A session that keeps a table's file list would miss what other sessions load.
@@ -27,6 +31,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
