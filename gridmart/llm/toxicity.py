@@ -3,14 +3,15 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.llm.arrays import slices
-from gridmart.llm.corpus import texts, with_text
+from gridmart.llm.corpus import texts
 from gridmart.llm.window_classifier import WindowClassifier, train
 from gridmart.operators.frames import union_all
 from gridmart.sources.storage import materialize
+from gridmart.sources.tables import inline_table
 
 REJECT_FROM = 0.7
 
@@ -41,12 +42,15 @@ def fit_toxicity(
         known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
         for toxic, rows in zip((False, True), rows_per_class)
     )
-    examples = materialize(with_text(materialize(drawn), texts(docs)))
-    sizes = examples.select("doc_id", "toxic", F.octet_length("text").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("size", "doc_id"))
-    allowed = F.when(F.col("toxic"), bytes_per_class[1]).otherwise(bytes_per_class[0])
-    fitting = sizes.withColumn("fits", so_far <= allowed).where("fits").select("doc_id")
-    sample = examples.join(F.broadcast(fitting), "doc_id").toArrow().sort_by("doc_id")
+    examples = materialize(texts(docs).join(F.broadcast(drawn), "doc_id"))
+    sizes = examples.select(F.octet_length("text"), "doc_id", "toxic").collect()
+    room, fitting = list(bytes_per_class), []
+    for size, doc_id, toxic in sorted(sizes):
+        room[toxic] -= size
+        if room[toxic] >= 0:
+            fitting.append((doc_id,))
+    chosen = F.broadcast(inline_table(docs.sparkSession, fitting, "doc_id long"))
+    sample = examples.join(chosen, "doc_id").toArrow().sort_by("doc_id")
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), seed)
 
 
