@@ -11,8 +11,8 @@ def connect(links: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """A stored table of each `node` with its `root`, the smallest id of its component.
 
     `links` has the columns `node` and `other`, and `roots` may be an earlier result to build on.
-    Roots themselves have no row. Each round hooks every node to its smallest neighbour and
-    contracts the trees, so a logarithmic number of rounds is enough.
+    Roots themselves have no row. Each pass hooks every node to its smallest neighbour and
+    contracts the trees, so a logarithmic number of passes is enough.
     """
     while not (links := materialize(_contracted(links, roots))).isEmpty():
         hooked = _flattened(links.groupBy("node").agg(F.min("other").alias("root")))

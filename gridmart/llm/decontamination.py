@@ -7,7 +7,6 @@ from which the partition's number of hash functions follows.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa

@@ -32,7 +32,7 @@ class Template(NamedTuple):
     def words(self) -> list[tuple[str, bool]]:
         """Each word, and whether it is part of a key phrase."""
         parts = enumerate(re.split("[{}]", self.wording))
-        return [(word, number % 2 == 1) for number, part in parts for word in re.findall(WORD, part)]
+        return [(word, place % 2 == 1) for place, part in parts for word in re.findall(WORD, part)]
 
 
 # Well-known licence notices.

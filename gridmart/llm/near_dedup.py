@@ -26,6 +26,8 @@ from gridmart.sources.storage import materialize
 _SHINGLES_PER_PLACE = 4096
 # From so many blocks on, counting a neighbourhood's shingles costs less than its tiles would.
 _PRUNE_FROM_BLOCKS = 16
+# A text is joined once for up to so many tiles of a neighbourhood.
+_SEATS_PER_ROW = 256
 _COLUMNS_PER_PRODUCT = 4096
 
 
@@ -78,7 +80,8 @@ class _Linker:
         members = lookup(members, sizes, "pivot")
         is_pivot = F.col("doc_id") == F.col("pivot")
         tiles = F.when(is_pivot, _numbers("blocks")).otherwise(F.array(_block_among("blocks")))
-        roots = connect(self._links(members.withColumn("tile", F.explode(tiles))))
+        tiled = members.withColumn("partner", F.explode(tiles)).withColumn("tile", F.col("partner"))
+        roots = connect(self._links(tiled))
         if sizes.where(F.col("blocks") > 1).isEmpty():
             return roots
         large = members.where(F.col("blocks") > 1).withColumn("class_id", F.col("doc_id"))
@@ -139,6 +142,7 @@ class _Linker:
         return materialize(counted.where(~huge | may_link).drop("count"))
 
     def _links(self, tiled: DataFrame) -> DataFrame:
+        """Spanning links within each `tile`, in which a document meets the block `partner`."""
         threshold, shingle_words = self._threshold, self._shingle_words
 
         def link(tile: pa.Table) -> pa.Table:
@@ -148,9 +152,9 @@ class _Linker:
             return pa.table({"node": ids[ids != smallest], "other": smallest[ids != smallest]})
 
         seats = F.collect_list(F.struct("pivot", "tile")).alias("seats")
-        per_document = materialize(tiled.groupBy("doc_id").agg(seats))
-        seated = with_text(per_document, self._documents).select("doc_id", "text", F.inline("seats"))
-        tiles = seated.groupBy("pivot", "tile")
+        share = F.floor(F.col("partner") / _SEATS_PER_ROW).alias("share")
+        wanted = with_text(materialize(tiled.groupBy("doc_id", share).agg(seats)), self._documents)
+        tiles = wanted.select("doc_id", "text", F.inline("seats")).groupBy("pivot", "tile")
         return materialize(tiles.applyInArrow(link, "node long, other long"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmart.llm.chat import format_conversations
 from gridmart.llm.corpus import lower_ascii, read
 from gridmart.llm.decontamination import find_leaks
 from gridmart.llm.exact_dedup import group_copies
@@ -27,11 +28,15 @@ WINDOW copies AS (PARTITION BY text)
 """
 
 
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of all documents, with their token ids and a checksum of those."""
+    pieces, checksum = cut_documents(docs, tokenizer_file()), F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece lies in the training sequences, with a checksum in place of its ids."""
-    pieces = cut_documents(docs, tokenizer_file())
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    """Where each piece lies in the training sequences, with its checksum in place of its ids."""
+    return pack(checked_pieces(docs).drop("ids"))
 
 
 def caseless_copies(docs: DataFrame) -> DataFrame:
@@ -95,3 +100,8 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     return extract_main_text(read(spark, sf_dir, "pages").select("page_id", "url", "html"))
+
+
+def chat_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every conversation as a transcript with its loss mask."""
+    return format_conversations(read(spark, sf_dir, "conversations"))

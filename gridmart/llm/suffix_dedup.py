@@ -26,6 +26,7 @@ from gridmart.operators.frames import named, union_all
 from gridmart.sources.storage import materialize
 
 _DIGEST_BYTES = 16
+_SCAN_BYTES = 2**20
 _SEGMENTS_PER_SORT = 2048
 # An oversized bucket is split into blocks of so many windows, and then again, down to single ones.
 _BLOCK_WINDOWS = (64, 8, 1)
@@ -52,7 +53,9 @@ def remove_repeated_strings(
     documents = texts(docs).withColumn("text", F.col("text").cast("binary"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut_segments(batch, length) for batch in slices(batches, size=2**18))
+        for batch in slices(batches, size=_SCAN_BYTES // 4):
+            for first in range(0, batch["text"].nbytes, _SCAN_BYTES):
+                yield _cut_segments(batch, first, length)
 
     occurrences = materialize(documents.mapInArrow(cut, _OCCURRENCES))
     recurring = _sizes_over_one(occurrences)
@@ -111,8 +114,9 @@ def _sizes_over_one(segments: DataFrame) -> DataFrame:
 def _sort_buckets(segments: DataFrame, count: int, length: int) -> DataFrame:
     def sort(group: pa.Table) -> pa.Table:
         found = repeated_windows(group["bytes"].combine_chunks(), group["lead"].to_numpy(), length)
-        segment, first, windows = (each[group["copies"].to_numpy()[found[0]] == 1] for each in found)
-        return pa.table({"digest": group["digest"].take(segment), "first": first, "windows": windows})
+        has_no_copy = group["copies"].to_numpy()[found[0]] == 1
+        segment, first, windows = (each[has_no_copy] for each in found)
+        return pa.table(dict(digest=group["digest"].take(segment), first=first, windows=windows))
 
     partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = max(math.ceil(count / _SEGMENTS_PER_SORT), 4 * partitions)
@@ -165,11 +169,14 @@ def _fetch_bytes(segments: DataFrame, documents: DataFrame, length: int) -> Data
     return with_text(per_document, documents).mapInArrow(fetch, fetched)
 
 
-def _cut_segments(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _cut_segments(batch: pa.RecordBatch, first: int, length: int) -> pa.RecordBatch:
+    """The segments of the windows that start in the batch's `_SCAN_BYTES` from `first` on."""
     data, offsets = byte_buffer(batch["text"])
+    data, offsets = data[first : first + _SCAN_BYTES + length - 1], offsets - first
+    borders = offsets.clip(0, len(data))
     anchor_bytes = max(4, 2 ** ((length // 4).bit_length() - 1))
-    counts = np.maximum(np.diff(offsets) - length + 1, 0)
-    windows = ranges(offsets[:-1], counts)
+    counts = np.maximum(np.diff(borders) - length + 1, 0)
+    windows = ranges(borders[:-1], counts)
     anchors = _anchor_offsets(data, anchor_bytes, length)[windows]
     opens = np.flatnonzero(changes(anchors))
     starts, sizes = windows[opens], np.diff(opens, append=len(windows))

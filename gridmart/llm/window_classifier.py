@@ -11,7 +11,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.random import Generator
 
 from gridmart.llm.arrays import LOW_BYTES, eight_bytes, offsets_of, owners_of, ranges
 from gridmart.llm.recurrent import Adam, Weights, backward, forward, initial_weights, sigmoid
@@ -23,10 +22,10 @@ GRAM_BYTES = (4, 6, 8)
 EMBEDDING_SIZE = 4
 HIDDEN_SIZE = 8
 _WINDOWS_PER_PASS = 1024
-_ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_KIND = 4, 120, 48
+_EPOCHS, _STEPS_PER_EPOCH, _WINDOWS_PER_KIND = 4, 120, 48
 _RATE, _EMBEDDING_RATE = 0.02, 0.3
 _WORD_DROPOUT = 0.5
-# The least suspicious flagged texts are left out of a round, as their labels may be wrong.
+# The least suspicious flagged texts are left out of an epoch, as their labels may be wrong.
 _DOUBTED_SHARE = 0.05
 _MIN_OCCURRENCES = 3
 # A feature's record starts with so many clean texts, so that a few flagged ones prove little.
@@ -97,7 +96,12 @@ class _Reading:
         return (vectors[:, 0] + vectors[:, EMBEDDING_SIZE])[self._windows].max(axis=0)
 
     def learn(
-        self, chosen: np.ndarray, labels: np.ndarray, optimiser: Adam, pace: float, random: Generator
+        self,
+        chosen: np.ndarray,
+        labels: np.ndarray,
+        optimiser: Adam,
+        pace: float,
+        random: np.random.Generator,
     ) -> None:
         """One step down the cross-entropy of the chosen windows.
 
@@ -154,14 +158,14 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> WindowClassifie
 
     reading, optimiser, owner = _Reading(model, windows), Adam(network), owners_of(windows.counts)
     all_clean, last = np.flatnonzero(~labels[owner]), offsets_of(windows.counts)[1:] - 1
-    for done in range(_ROUNDS):
+    for done in range(_EPOCHS):
         suspicion = reading.logits() if done else reading.first_guess()
         worst = np.lexsort((suspicion, owner))[last]
         credible = suspicion[worst] >= np.quantile(suspicion[worst[labels]], _DOUBTED_SHARE)
         kinds = worst[labels & credible], worst[~labels], all_clean
-        for _ in range(_STEPS_PER_ROUND):
+        for _ in range(_STEPS_PER_EPOCH):
             chosen = np.concatenate([random.choice(kind, _WINDOWS_PER_KIND) for kind in kinds])
-            reading.learn(chosen, labels[owner[chosen]], optimiser, 1 - done / _ROUNDS, random)
+            reading.learn(chosen, labels[owner[chosen]], optimiser, 1 - done / _EPOCHS, random)
     return model
 
 

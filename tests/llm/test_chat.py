@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gridmart.llm.__main__ import main
 from gridmart.llm.chat import (
     assemble,
     audit_formatting,
@@ -90,3 +91,10 @@ def test_awkward_and_absent_turns(spark):
     turns = inline_table(spark, rows, TURNS).withColumns({"part": F.lit("x"), "opens": F.lit("y")})
     assert_same_rows(audit_formatting(turns).drop("formatted_chars"), expected_audit(rows))
     assert audit_formatting(turns.limit(0)).collect() == []
+
+
+def test_the_command_line_writes_transcripts(spark, sample_dir, tmp_path):
+    main(["chat_transcripts", "--data", sample_dir, "--output", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out")).collect()
+    turns = sum(len(parse_turns(row.text)) for row in written)
+    assert turns == read(spark, sample_dir, "conversations").count()

@@ -62,6 +62,12 @@ def test_a_passage_in_many_contexts_is_split_exactly(spark, no_broadcasts):
     assert_exact(documents(spark, texts), texts, bucket_limit=8)
 
 
+def test_a_repeat_is_found_where_the_scan_of_a_huge_text_is_cut(spark):
+    huge = random.Random(0).randbytes(600_000).hex()
+    texts = [huge, huge[2**20 - 500 : 2**20 + 500]]
+    assert_exact(documents(spark, texts).coalesce(1), texts)
+
+
 def test_awkward_and_absent_documents(spark):
     assert_exact(awkward_documents(spark), AWKWARD_TEXTS)
     assert_exact(documents(spark, []), [])
