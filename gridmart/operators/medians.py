@@ -91,9 +91,9 @@ def exact_medians(
     """Find the median of each column: the middle value, or the mean of the middle two.
 
     Nulls and NaN count as missing. `by` names non-null columns with few values, such as the month
-    of a load: at most two summary rows per group and column are fetched in each pass. The first pass
-    also counts the values outside `ranges`. With `only_for_gaps`, a column without missing values
-    gets no median and takes no further pass.
+    of a load: at most two summary rows per group and column are fetched in each pass. The first
+    pass also counts the values outside `ranges`. With `only_for_gaps`, a column without missing
+    values gets no median and takes no further pass.
     """
     grouping, ranges = df.select(*by).schema, ranges or {}
     values = [_number(name) for name in columns]

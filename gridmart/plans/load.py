@@ -60,7 +60,8 @@ def load_feeds(
     def read(fact: model.Fact) -> tuple[model.Fact, DataFrame, str]:
         clean = read_clean_feed(spark, clean_dir, fact.feed)
         name = batch_id or content_id(clean)
-        if not (mode or batch_id) and name not in (warehouse.batches(fact) or {name}):
+        is_addition = warehouse.batches(fact) - {name} and name not in warehouse.finished(fact)
+        if is_addition and not (mode or batch_id):
             raise BatchConflict(
                 f"{fact.name} already holds other reports. Say whether to {APPEND} or {REPLACE}."
             )

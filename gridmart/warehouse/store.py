@@ -125,6 +125,10 @@ class Warehouse(Star):
             table.finish_moves()
         return {name.partition(RECOVERY_MARK)[0] for table in tables for name in table.batch_ids()}
 
+    def finished(self, fact: model.Fact) -> dict[str, str]:
+        """The content id of each batch whose `load` ran to its end."""
+        return self.stored(fact).notes("content")
+
     def load(
         self, fact: model.Fact, clean: DataFrame, batch_id: str, replace_all: bool = False
     ) -> None:
@@ -135,7 +139,7 @@ class Warehouse(Star):
         """
         stored, others = self.stored(fact), self.batches(fact) - {batch_id}
         superseded = others if replace_all else set()
-        if (finished := stored.notes("content").get(batch_id)) and not superseded:
+        if (finished := self.finished(fact).get(batch_id)) and not superseded:
             if finished == content_id(clean):
                 log.info("%s already holds batch %s", fact.name, batch_id)
                 return

@@ -121,6 +121,25 @@ def test_a_refresh_replaces_history_and_reports_what_new_medians_revise(spark, d
     assert files_in(folders[1]) == stored
 
 
+def test_a_stopped_replacement_resumes_only_as_a_replacement(spark, discos, tmp_path, monkeypatch):
+    def run(count: int, mode: str | None = None) -> int:
+        raw = write_raw(tmp_path / "raw", consumption=list(map(consumption_report, range(count))))
+        folders = str(tmp_path / "clean"), str(tmp_path / "warehouse")
+        totals = consolidate(spark, raw, *folders, discos, mode=mode)
+        return totals.where("year = 2021").first().injected_mwh
+
+    def stopping(*arguments) -> None:
+        raise InterruptedError
+
+    run(2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "store_facts", stopping)
+        run(3, "replace")
+    with pytest.raises(BatchConflict, match="append or replace"):
+        run(3)
+    assert run(3, "replace") == 3000
+
+
 def test_command_line_takes_plain_files_and_the_built_in_register(spark, tmp_path, capsys):
     kano = dict(disco="Kano DisCo")
     raw = write_raw(
