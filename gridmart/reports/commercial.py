@@ -139,16 +139,15 @@ def current_facts(facts: DataFrame) -> DataFrame:
     return last_per_key(facts, same_report, ARRIVAL_ORDER)
 
 
-def current_claims(star: Star, reports: DataFrame) -> DataFrame:
-    """The current consumption facts, with hours of supply only where their sender stated some.
+def current_claims(facts: DataFrame, reports: DataFrame) -> DataFrame:
+    """`current_facts`, with hours of supply only where their sender stated some.
 
     Facts don't record which values cleaning filled in, so that is looked up in the raw `reports`.
     """
     silent = reports.where(F.isnull("hours_of_supply") | F.isnan("hours_of_supply"))
     filled = silent.select("report_id", F.lit(True).alias("was_filled")).distinct()
-    facts = current_facts(star.labelled(FACT_CONSUMPTION))
     stated = F.when(F.isnull("was_filled"), F.col("hours_of_supply"))
-    claims = facts.join(broadcast_or_rebalance(filled), "report_id", "left")
+    claims = current_facts(facts).join(broadcast_or_rebalance(filled), "report_id", "left")
     return claims.withColumn("hours_of_supply", stated).drop("was_filled")
 
 

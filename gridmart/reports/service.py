@@ -92,7 +92,7 @@ def band_review(star: Star, feeders: DataFrame, reports: DataFrame) -> DataFrame
         .otherwise("keep")
     )
     return (
-        _feeder_months(current_claims(star, reports), feeders)
+        _feeder_months(current_claims(star.labelled(FACT_CONSUMPTION), reports), feeders)
         .groupBy("feeder_id", F.year(month_from_number("month")).alias("year"), contracted)
         .agg(*measures)
         .withColumns({"earned_band": earned, "verdict": verdict})

@@ -69,7 +69,7 @@ def overstated_supply(star: Star, reports: DataFrame) -> DataFrame:
         .agg((F.sum("seconds") / 3600).alias("outage_hours"))
     )
     claimed = (
-        current_claims(star, reports)
+        current_claims(star.labelled(FACT_CONSUMPTION), reports)
         .groupBy("feeder_id", month_start("full_date").alias("report_month"))
         .agg(exact_mean("hours_of_supply").alias("claimed_daily_hours"))
     )
