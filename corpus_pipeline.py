@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gridmart.llm.corpus import read, without
 from gridmart.llm.decontamination import find_leaks
 from gridmart.llm.near_dedup import near_duplicate_classes
-from gridmart.llm.queries import caseless_copies, judged_toxicity, packing_manifest
+from gridmart.llm.packing import pack
+from gridmart.llm.queries import caseless_copies, checked_pieces, judged_toxicity
 from gridmart.sources.storage import materialize
 
 
@@ -36,8 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of the remaining documents in a training sequence."""
-    return packing_manifest(docs)
+    """Cut the remaining documents into pieces of token ids, and place each in a sequence."""
+    return pack(checked_pieces(docs))
 
 
 STAGES = [
