@@ -58,7 +58,7 @@ def piece_lengths(tokens: int, capacity: int) -> list[int]:
 
 
 def pack(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_group: int = 8192
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_group: int = 2048
 ) -> DataFrame:
     """Give every piece a `sequence_id` and its `offset` there, gapless from 0.
 
