@@ -1,25 +1,44 @@
-"""Ranking a table of any size."""
+"""Ranks and running totals over groups of any size."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.sources.storage import materialize
 
 
+def running_totals(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], measures: Sequence[str]
+) -> DataFrame:
+    """Add `<measure>_so_far` and `<measure>_in_all`: its sums up to each row and over the group.
+
+    `order` has no ties within a group, and the measures no nulls. Rows are dealt into ranges and
+    summed within each, so of a huge group only one total per range passes through a single task.
+    """
+    grouped = materialize(df, "unranked").withColumn("_group", F.struct(*group or [F.lit(0)]))
+    dealt = grouped.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranges, part = materialize(dealt, "ranges"), ["_group", "_range"]
+    whole = Window.partitionBy("_group")
+    within_range = Window.partitionBy(part).orderBy(*order)
+    carried, so_far = {}, {}
+    for name in measures:
+        carried[f"{name}_so_far"] = F.sum(name).over(whole.orderBy("_range")) - F.col(name)
+        carried[f"{name}_in_all"] = F.sum(name).over(whole)
+        so_far[f"{name}_so_far"] = F.col(f"{name}_so_far") + F.sum(name).over(within_range)
+    totals = ranges.groupBy(part).agg(*(F.sum(name).alias(name) for name in measures))
+    offsets = materialize(totals.withColumns(carried).drop(*measures), "offsets")
+    return ranges.join(broadcast_if_small(offsets), part).withColumns(so_far).drop(*part)
+
+
 def rank_descending(df: DataFrame, score: str, rank: str) -> DataFrame:
     """Add each row's `rank` by a non-null score: 1 for the highest, and equal for equal ones.
 
-    Distinct scores are dealt into ranges and counted within each. Only one total per range passes
-    through a single task. `df` is read more than once.
+    `df` is read more than once.
     """
     counted = df.groupBy(score).agg(F.count("*").alias("_rows"))
-    dealt = counted.repartitionByRange(F.desc(score)).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(dealt, "score-ranges")
-    totals = ranges.groupBy("_range").agg(F.sum("_rows").alias("_total"))
-    in_earlier = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
-    offsets = F.broadcast(totals.select("_range", in_earlier.alias("_offset")))
-    up_to_here = F.sum("_rows").over(Window.partitionBy("_range").orderBy(F.desc(score)))
-    place = F.col("_offset") + up_to_here - F.col("_rows") + 1
-    ranks = materialize(ranges.join(offsets, "_range").select(score, place.alias(rank)), "ranks")
+    summed = running_totals(counted, [], [F.desc(score)], ["_rows"])
+    place = F.col("_rows_so_far") - F.col("_rows") + 1
+    ranks = materialize(summed.select(score, place.alias(rank)), "ranks")
     return df.join(broadcast_if_small(ranks), score)

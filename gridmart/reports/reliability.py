@@ -9,6 +9,7 @@ from gridmart.functions.logic import holds
 from gridmart.functions.numbers import exact_mean, exact_sum, exact_sum_or_zero, percent, ratio
 from gridmart.operators.frames import for_each, named
 from gridmart.operators.joins import asof_join
+from gridmart.operators.ranking import running_totals
 from gridmart.operators.versions import top_per_key
 from gridmart.sources.storage import materialize
 from gridmart.warehouse.model import FACT_CONSUMPTION, FACT_OUTAGES
@@ -96,27 +97,23 @@ def worst_feeders(star: Star, count: int = 10) -> DataFrame:
 def outage_cause_pareto(star: Star) -> DataFrame:
     """Each distributor's causes by customer-minutes lost, with their own and cumulative shares.
 
-    Outages are added up per cause first, so the ranking sees only a distributor's list of causes.
+    Causes are free text, so even one distributor's list of them is ranked by many tasks.
     """
-    ranking = Window.partitionBy("disco_name").orderBy(
-        F.desc("customer_minutes"), F.asc_nulls_last("cause_category")
-    )
-    so_far = F.sum("customer_minutes").over(ranking)
-    total = F.sum("customer_minutes").over(Window.partitionBy("disco_name"))
-    return (
+    causes = (
         _harmful_outages(star)
         .groupBy("disco_name", "cause_category", "cause_grouped")
-        .agg(*_impact())
-        .select(
-            "disco_name",
-            F.row_number().over(ranking).alias("cause_rank"),
-            "cause_category",
-            "cause_grouped",
-            "outage_count",
-            "customer_minutes",
-            percent("customer_minutes", total).alias("share_pct"),
-            (ratio(so_far, total) * 100).alias("cumulative_pct"),
-        )
+        .agg(*_impact(), F.lit(1).alias("causes"))
+    )
+    order = [F.desc("customer_minutes"), F.asc_nulls_last("cause_category")]
+    return running_totals(causes, ["disco_name"], order, ["causes", "customer_minutes"]).select(
+        "disco_name",
+        F.col("causes_so_far").cast("int").alias("cause_rank"),
+        "cause_category",
+        "cause_grouped",
+        "outage_count",
+        "customer_minutes",
+        percent("customer_minutes", "customer_minutes_in_all").alias("share_pct"),
+        (ratio("customer_minutes_so_far", "customer_minutes_in_all") * 100).alias("cumulative_pct"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.operators import constraints, intervals, joins, medians, paths, ranges, versions
-from gridmart.operators.ranking import rank_descending
+from gridmart.operators.ranking import rank_descending, running_totals
 from gridmart.sources.tables import inline_table
 from tests.brute_force import edit_distance
 from tests.comparison import assert_same_rows, rows_of
@@ -244,3 +244,13 @@ def test_ranks_run_on_across_ranges_and_ties_share_one(spark, configure):
         inline_table(spark, list(zip(scores)), "score double"), "score", "rank"
     )
     assert_same_rows(ranked, [(own, 1 + sum(other > own for other in scores)) for own in scores])
+
+
+def test_running_totals_carry_over_from_range_to_range(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sizes = {"large": 900, None: 300, "single": 1}
+    rows = [(name, n) for name, size in sizes.items() for n in range(1, size + 1)]
+    numbers = inline_table(spark, rows, "name string, n long")
+    expected = [(name, n, sum(range(n + 1)), sum(range(sizes[name] + 1))) for name, n in rows]
+    assert_same_rows(running_totals(numbers, ["name"], [F.asc("n")], ["n"]), expected)
+    assert running_totals(numbers.limit(0), ["name"], [F.asc("n")], ["n"]).collect() == []
