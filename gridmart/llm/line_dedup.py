@@ -3,10 +3,13 @@
 import hashlib
 import re
 import unicodedata
+import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,9 @@ from gridmart.sources.storage import materialize
 
 _UNIT_ENDS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 _SENTENCE_END = re.compile(r"[.!?]\s+")
+_WORD = re.compile(r"\S+\s*")
+# A run-on sentence is wrapped at one of every so many gaps between its words.
+_WRAP_GAPS = 15
 _UNITS = "doc_id long, rank long, start long, end long, words long, digest binary"
 
 
@@ -37,7 +43,8 @@ def remove_repeated_lines(
     white space. Occurrences are ordered by the integer expression `rank` (nulls last), then by
     `doc_id`, then by offset. Neighbouring repeats go only if they have `min_words` together, which
     spares short lines that recur by chance. A unit of over `fold_words` words is folded into one
-    per sentence, so that a passage is also found where it was pasted into a longer line.
+    per sentence, so that a passage is also found where it was pasted into a longer line. A sentence
+    that is still too long is wrapped at places that only the words nearby decide.
 
     Null, empty and blank texts have no units, long texts are read whole, and odd ids and extra
     columns follow the package's rules. Only digests and offsets are grouped.
@@ -53,7 +60,7 @@ def remove_repeated_lines(
                 (doc_id, doc_rank, start, end, len(words), _digest(words))
                 for doc_id, doc_rank, text in zip(*batch.to_pydict().values())
                 for start, end in _units(text, unit_end, fold_words)
-                if (words := unicodedata.normalize("NFKC", text[start:end]).casefold().split())
+                if (words := _normalised(text[start:end]).split())
             ]
             if rows:
                 names = ["doc_id", "rank", "start", "end", "words", "digest"]
@@ -73,16 +80,43 @@ def remove_repeated_lines(
 
 
 def _units(text: str, unit_end: re.Pattern, fold_words: int | None) -> Iterator[tuple[int, int]]:
-    for start, end in _cut_after(unit_end, text, 0, len(text)):
-        if fold_words and len(text[start:end].split(None, fold_words)) > fold_words:
-            yield from _cut_after(_SENTENCE_END, text, start, end)
+    def is_long(start: int, end: int) -> bool:
+        if not fold_words or end - start <= 2 * fold_words:
+            return False
+        return len(text[start:end].split(None, fold_words)) > fold_words
+
+    for unit in _cut_after(unit_end, text, 0, len(text)):
+        if is_long(*unit):
+            for sentence in _cut_after(_SENTENCE_END, text, *unit):
+                yield from _wrap(text, *sentence) if is_long(*sentence) else [sentence]
         else:
-            yield start, end
+            yield unit
+
+
+def _wrap(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Of every `_WRAP_GAPS` gaps in a row, cut at the one whose two words hash lowest.
+
+    So all copies of a passage are cut alike, but for that many words at either end. A tie makes no
+    cut, or one word written a thousand times would become a thousand units.
+    """
+    words = list(_WORD.finditer(text, start, end))
+    if len(words) <= _WRAP_GAPS:
+        return pairwise([start, end])
+    spellings = (_normalised(word[0]).strip() for word in words)
+    hashes = np.array([zlib.crc32(" ".join(pair).encode()) for pair in pairwise(spellings)], "u4")
+    windows = sliding_window_view(hashes, _WRAP_GAPS)
+    first, last = windows.argmin(axis=1), _WRAP_GAPS - 1 - windows[:, ::-1].argmin(axis=1)
+    gaps = np.unique((np.arange(len(windows)) + first)[first == last])
+    return pairwise([start, *(words[gap].end() for gap in gaps), end])
 
 
 def _cut_after(ending: re.Pattern, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
     return pairwise([start, *(match.end() for match in ending.finditer(text, start, end)), end])
 
 
+def _normalised(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
+
+
 def _digest(words: list[str]) -> bytes:
     return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()

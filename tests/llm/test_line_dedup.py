@@ -52,6 +52,27 @@ def test_the_query_finds_passages_inside_lines_and_spares_short_lines(spark, tmp
     assert remaining(result) == [texts[0], before + after, texts[2]]
 
 
+def test_passages_without_punctuation_are_found_and_nothing_around_them_goes(spark):
+    passages = [prose(("passage", seed), 51) for seed in range(100)]
+    openings = [f"{prose(('opening', seed), seed)} " for seed in range(100)]
+    hosts = [
+        f"{opening}{passage.upper()} {prose(opening, 40)}"
+        for opening, passage in zip(openings, passages)
+    ]
+    docs = documents(spark, passages + hosts)
+    rows = remove_repeated_lines(docs, min_words=20, fold_words=50).orderBy("doc_id").collect()
+    assert [row.text for row in rows[:100]] == passages
+    for row, host, opening, passage in zip(rows[100:], hosts, openings, passages, strict=True):
+        [(start, end)] = row.removed
+        assert len(opening.lstrip()) <= start < end <= len(opening) + len(passage) + 1
+        assert len(host[start:end].split()) > 20
+
+
+def test_one_word_written_many_times_stays_one_unit(spark):
+    docs = documents(spark, ["la " * 500, "la " * 500, "la " * 400])
+    assert remaining(remove_repeated_lines(docs, fold_words=50)) == ["la " * 500, "", "la " * 400]
+
+
 def test_awkward_and_absent_documents(spark):
     expected = [*AWKWARD_TEXTS[:5], "", *AWKWARD_TEXTS[6:]]
     assert remaining(remove_repeated_lines(awkward_documents(spark))) == expected
