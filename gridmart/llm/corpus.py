@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmart.llm.id_sieve import join_by_id, sift
 from gridmart.llm.joins import broadcast_if_it_fits, fits_broadcast
 from gridmart.sources.storage import materialize
 
@@ -50,15 +51,17 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def with_text(table: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add `text` to the rows of a stored table. If its ids fit a broadcast, no other text moves."""
+    """Add `text` to the rows of a stored table. Other texts are sifted out before the shuffle."""
     wanted = materialize(table.select("doc_id").distinct())
     if fits_broadcast(wanted):
         documents = documents.join(F.broadcast(wanted), "doc_id", "left_semi")
+    else:
+        documents, _ = sift(documents, wanted)
     return documents.join(table, "doc_id")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not in `rejected`."""
-    ids = broadcast_if_it_fits(materialize(rejected.select("doc_id")))
-    kept = one_row_per_document(docs).join(ids, "doc_id", "left_anti")
+    ids = materialize(rejected.select("doc_id"))
+    kept = join_by_id(one_row_per_document(docs), ids, "left_anti")
     return kept.select(*(f"`{name}`" for name in docs.columns))

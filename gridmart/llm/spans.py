@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.llm.arrays import slices
-from gridmart.llm.joins import broadcast_if_it_fits
+from gridmart.llm.id_sieve import join_by_id
 from gridmart.sources.storage import materialize
 
 
@@ -30,8 +30,8 @@ def cut_out(documents: DataFrame, runs: DataFrame) -> DataFrame:
     The runs are listed as `removed`, and their total length is `n_removed`.
     """
     removed = F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed")
-    listed = broadcast_if_it_fits(materialize(runs.groupBy("doc_id").agg(removed)))
-    marked = documents.join(listed, "doc_id", "left").select(
+    listed = materialize(runs.groupBy("doc_id").agg(removed))
+    marked = join_by_id(documents, listed, "left").select(
         "doc_id", "text", F.coalesce("removed", F.array()).alias("removed")
     )
     total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
