@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmart import domain
-from gridmart.operators.joins import broadcast_if_small
+from gridmart.operators.skew import lookup_join
 from gridmart.operators.versions import last_per_key
 from gridmart.sources.layouts import ARRIVAL_ORDER
 from gridmart.sources.storage import materialize
@@ -61,7 +61,7 @@ class DurationModel:
         outages = outages.withColumn("_expected", F.lit(self.mean).cast("double"))
         for name, table in self.effects.items():
             outages = (
-                outages.join(broadcast_if_small(table), factors[name] == F.col("_level"), "left")
+                lookup_join(outages.withColumn("_level", factors[name]), table, "_level", "left")
                 .withColumn("_expected", F.col("_expected") + F.coalesce("_effect", F.lit(0.0)))
                 .drop("_level", "_effect")
             )

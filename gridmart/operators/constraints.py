@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.functions.logic import any_of
-from gridmart.operators.joins import broadcast_if_small
+from gridmart.operators.skew import lookup_join
 
 _INTEGER_LIMITS = {"smallint": 2**15, "int": 2**31}
 
@@ -92,5 +92,4 @@ def repeated_keys(df: DataFrame, key: str, row_id: str) -> DataFrame:
 
 def orphans(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
     """Rows whose non-null `key` is not among the values in the only column of `members`."""
-    known = broadcast_if_small(members.toDF(key))
-    return df.where(F.isnotnull(key)).join(known, key, "left_anti")
+    return lookup_join(df.where(F.isnotnull(key)), members.toDF(key), key, "left_anti")

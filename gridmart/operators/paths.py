@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmart.operators.frames import named, union_all
 from gridmart.operators.joins import broadcast_if_small
+from gridmart.operators.skew import lookup_join
 from gridmart.sources.storage import materialize
 
 
@@ -25,7 +26,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         onward = known.select(
             F.col("node").alias("root"), F.struct("root", "depth", "is_open").alias("onward")
         )
-        advanced = searching.join(broadcast_if_small(onward), "root", "left").select(
+        advanced = lookup_join(searching, onward, "root", "left").select(
             "node",
             F.coalesce("onward.root", "root").alias("root"),
             (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
@@ -85,12 +86,9 @@ def _doubled(state: DataFrame) -> DataFrame:
     )
     # Finished nodes look up themselves, as a null key would send them all to one task.
     has_target = F.isnotnull("own_target")
-    joined = (
-        state.join(from_below, "node", "left")
-        .withColumns({"own_target": F.col("target"), "target": F.coalesce("target", "node")})
-        .join(broadcast_if_small(onward), "target")
-    )
-    return joined.select(
+    aimed = {"own_target": F.col("target"), "target": F.coalesce("target", "node")}
+    advanced = lookup_join(state.withColumns(aimed), onward, "target")
+    return advanced.join(from_below, "node", "left").select(
         "node",
         "onward.target",
         "onward.last",

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.frames import named
-from gridmart.operators.joins import asof_join, broadcast_if_small
+from gridmart.operators.joins import asof_join
 from gridmart.operators.paths import find_roots, trace_paths
+from gridmart.operators.skew import lookup_join
 from gridmart.sources.storage import materialize
 from gridmart.warehouse.model import FACT_OUTAGES
 from gridmart.warehouse.star import Star
@@ -18,8 +19,9 @@ def supply_paths(feeders: DataFrame) -> DataFrame:
 
     A link to a feeder that isn't registered ends the path, like no link at all.
     """
-    registered = broadcast_if_small(feeders.select(F.col("feeder_id").alias("parent")))
-    nodes = feeders.join(registered, F.col("upstream_feeder_id") == F.col("parent"), "left").select(
+    links = feeders.select("feeder_id", "upstream_feeder_id", "customers_connected")
+    registered = feeders.selectExpr("feeder_id AS upstream_feeder_id", "feeder_id AS parent")
+    nodes = lookup_join(links, registered, "upstream_feeder_id", "left").select(
         "parent",
         *named(node=F.col("feeder_id"), weight=F.coalesce("customers_connected", F.lit(0))),
     )
@@ -48,20 +50,19 @@ def outage_cascades(
     triggers = materialize(_triggers(outages, feeders, within_seconds), "triggers")
     roots = find_roots(triggers)
     sizes = materialize(roots.groupBy("root").agg(F.count("*").alias("knock_ons")), "cascades")
-    return (
+    traced = (
         outages.select(F.col("outage_id").alias("node"))
         .join(triggers, "node", "left")
         .join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
-        .join(broadcast_if_small(sizes), "root", "left")
-        .select(
-            named(
-                outage_id=F.col("node"),
-                trigger_outage_id=F.col("parent"),
-                root_outage_id=F.col("root"),
-                depth=F.coalesce("depth", F.lit(0)),
-                cascade_size=F.coalesce("knock_ons", F.lit(0)) + 1,
-            )
+    )
+    return lookup_join(traced, sizes, "root", "left").select(
+        named(
+            outage_id=F.col("node"),
+            trigger_outage_id=F.col("parent"),
+            root_outage_id=F.col("root"),
+            depth=F.coalesce("depth", F.lit(0)),
+            cascade_size=F.coalesce("knock_ons", F.lit(0)) + 1,
         )
     )
 
@@ -69,12 +70,12 @@ def outage_cascades(
 def _triggers(outages: DataFrame, feeders: DataFrame, within_seconds: int) -> DataFrame:
     """(`node`, `parent`) links from each knock-on outage to its trigger."""
     supplied = feeders.where(F.col("upstream_feeder_id") != F.col("feeder_id"))
-    links = broadcast_if_small(supplied.select("feeder_id", "upstream_feeder_id"))
+    links = supplied.select("feeder_id", "upstream_feeder_id")
     faults = outages.groupBy(
         named(upstream_feeder_id=F.col("feeder_id"), fault_start=F.col("start_datetime"))
     ).agg(F.min("outage_id").alias("parent"))
     matched = asof_join(
-        outages.join(links, "feeder_id"),
+        lookup_join(outages, links, "feeder_id"),
         faults,
         ["upstream_feeder_id"],
         "start_datetime",

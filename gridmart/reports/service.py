@@ -10,6 +10,7 @@ from gridmart.functions.numbers import exact_sum, exact_sum_or_zero, percent, ra
 from gridmart.operators.frames import named
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.months import month_runs
+from gridmart.operators.skew import lookup_join
 from gridmart.reports.commercial import current_claims
 from gridmart.warehouse.model import DIM_TARIFF_BAND, FACT_CONSUMPTION
 from gridmart.warehouse.star import Star
@@ -18,7 +19,7 @@ from gridmart.warehouse.star import Star
 def promises(feeders: DataFrame) -> DataFrame:
     """The feeders whose contracted band is a real one, with its `promised_hours` per day."""
     hours = promised_hours("contracted_band").alias("promised_hours")
-    return broadcast_if_small(feeders.select("feeder_id", "contracted_band", hours).dropna())
+    return feeders.select("feeder_id", "contracted_band", hours).dropna()
 
 
 def band_compliance(star: Star, feeders: DataFrame) -> DataFrame:
@@ -34,10 +35,11 @@ def band_compliance(star: Star, feeders: DataFrame) -> DataFrame:
         compliance_pct=percent(compliant, facts),
         mean_shortfall_hours=ratio(exact_sum(F.greatest(minimum - hours, F.lit(0)), 1), facts),
     )
+    readings = star.labelled(FACT_CONSUMPTION).select(
+        "report_id", "feeder_id", "disco_name", "band_name", hours
+    )
     return (
-        star.labelled(FACT_CONSUMPTION)
-        .where(hours.isNotNull())
-        .join(promises(feeders), "feeder_id", "left")
+        lookup_join(readings.where(hours.isNotNull()), promises(feeders), "feeder_id", "left")
         .select("disco_name", hours, F.coalesce("contracted_band", "band_name").alias("band_name"))
         .join(star.members(DIM_TARIFF_BAND, "min_hours"), "band_name")
         .groupBy("disco_name", "band_name", "min_hours")
@@ -110,6 +112,6 @@ def _feeder_months(facts: DataFrame, feeders: DataFrame) -> DataFrame:
         facts.groupBy("feeder_id", month_number("full_date").alias("month"))
         .agg(*monthly)
         .where(F.col("readings") > 0)
-        .join(promises(feeders), "feeder_id")
+        .join(broadcast_if_small(promises(feeders)), "feeder_id")
         .withColumn("is_short", F.col("total_hours") < F.col("promised_hours") * F.col("readings"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmart import domain
 from gridmart.operators.frames import findings, without_nan
 from gridmart.operators.ranges import Rules, applicable, out_of_range
+from gridmart.operators.skew import lookup_join
 from gridmart.reports.service import promises
 from gridmart.sources.batches import BatchTable
 from gridmart.sources.layouts import layout
@@ -47,7 +48,7 @@ def find_alerts(
         falls_short &= ~out_of_range(hours, *rules[hours])
     checks.append((falls_short, alert(hours, "below_contract", promise)))
 
-    with_promises = without_nan(reports).join(promises(feeders), "feeder_id", "left")
+    with_promises = lookup_join(without_nan(reports), promises(feeders), "feeder_id", "left")
     return findings(with_promises, ["report_id", "received_at"], checks)
 
 
