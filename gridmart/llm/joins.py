@@ -1,16 +1,12 @@
 """Joins against stored working tables that stay spread out when one key is very frequent."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.operators.joins import is_small
+from gridmart.operators.skew import salted_join
 
 BROADCAST_LIMIT_ROWS = 500_000
-# Hot keys are spotted in this share of the rows. It decides on the plan, never on the result.
-_SCOUTED_SHARE = 0.01
-_MOST_HOT_KEYS = 256
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -27,26 +23,3 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows`, of which any share may have one key, to a table with few rows per key.
-
-    Each hot key is salted in proportion to its rows, and the table's rows for it are repeated.
-    """
-    salts = F.coalesce(F.try_element_at(_salts_by_hash(rows, key), F.xxhash64(key)), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
-def _salts_by_hash(rows: DataFrame, key: str) -> Column:
-    """A map from the hash of each key that would fill over half a shuffle partition to the number
-    of halves it would fill. Beyond the `_MOST_HOT_KEYS` largest, adaptive execution splits them."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scouted = rows.select(F.xxhash64(key).alias("hash")).sample(_SCOUTED_SHARE, seed=0)
-    counts = dict(scouted.rollup("hash").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
-    per_salt = max(counts.pop(None, 0) / (2 * partitions), 1)
-    hot = {hashed: math.ceil(n / per_salt) for hashed, n in counts.items() if n > per_salt}
-    hashes, salts = (F.lit(list(side)).cast("array<long>") for side in (hot, hot.values()))
-    return F.map_from_arrays(hashes, salts)

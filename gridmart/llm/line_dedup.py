@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gridmart.llm.arrays import slices
 from gridmart.llm.corpus import one_row_per_document, text_or_empty
-from gridmart.llm.joins import salted_join
 from gridmart.llm.spans import cut_out, merge_spans
+from gridmart.operators.skew import salted_join
 from gridmart.sources.storage import materialize
 
 _UNIT_ENDS = {"line": re.compile(r"\n\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from gridmart.llm.arrays import byte_buffer, changes, eight_bytes, ranges, slices
 from gridmart.llm.corpus import texts, with_text
-from gridmart.llm.joins import salted_join
 from gridmart.llm.spans import cut_out, merge_spans
 from gridmart.llm.suffix_buckets import GRAM_BYTES, repeated_windows
 from gridmart.llm.words import hash_spans
 from gridmart.operators.frames import named, union_all
+from gridmart.operators.skew import salted_join
 from gridmart.sources.storage import materialize
 
 _DIGEST_BYTES = 16

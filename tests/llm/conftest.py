@@ -1,11 +1,12 @@
 import pytest
 
 from gridmart.llm import joins
+from gridmart.operators import skew
 
 
 @pytest.fixture
 def no_broadcasts(monkeypatch, configure):
     """Send every lookup down the route that large tables take."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_ROWS", -1)
-    monkeypatch.setattr(joins, "_SCOUTED_SHARE", 0.5)
+    monkeypatch.setattr(skew, "SCOUTED_SHARE", 0.5)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
