@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-import unicodedata
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
@@ -13,8 +12,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.llm.arrays import slices
+from gridmart.llm.arrays import mix, offsets_of, slices
 from gridmart.llm.corpus import one_row_per_document, text_or_empty
+from gridmart.llm.extension import normalised, whole_repeats
 from gridmart.llm.spans import cut_out, merge_spans
 from gridmart.operators.skew import salted_join
 from gridmart.sources.storage import materialize
@@ -24,7 +24,9 @@ _SENTENCE_END = re.compile(r"[.!?]\s+")
 _WORD = re.compile(r"\S+\s*")
 # A run-on sentence is wrapped at one of every so many gaps between its words.
 _WRAP_GAPS = 15
-_UNITS = "doc_id long, rank long, start long, end long, words long, digest binary"
+# Anchors have at least so many words, which don't recur by chance.
+_ANCHOR_WORDS = 20
+_UNITS = "doc_id long, rank long, start long, end long, whole boolean, digest binary"
 
 
 def remove_repeated_lines(
@@ -41,13 +43,17 @@ def remove_repeated_lines(
 
     Units are equal if they are so after Unicode normalisation, case folding and collapsing of
     white space. Occurrences are ordered by the integer expression `rank` (nulls last), then by
-    `doc_id`, then by offset. Neighbouring repeats go only if they have `min_words` together, which
-    spares short lines that recur by chance. A unit of over `fold_words` words is folded into one
-    per sentence, so that a passage is also found where it was pasted into a longer line. A sentence
-    that is still too long is wrapped at places that only the words nearby decide.
+    `doc_id`, then by offset. A repeated unit goes however short it is.
+
+    With `fold_words`, passages are also found where they were pasted into other text. A unit of
+    more words is folded into sentences, and a sentence that is still too long is wrapped at places
+    that only the words nearby decide. Every passage of `fold_words` words also holds an anchor,
+    unless it is mostly one word written many times. Each match is extended word by word against
+    its earliest occurrence. Such parts of units go if they then have `min_words` together with the
+    repeats next to them, which spares short sentences that recur by chance.
 
     Null, empty and blank texts have no units, long texts are read whole, and odd ids and extra
-    columns follow the package's rules. Only digests and offsets are grouped.
+    columns follow the package's rules. Matches are found by grouping digests and offsets alone.
     """
     unit_end = _UNIT_ENDS[unit]
     place = F.coalesce((F.lit(0) if rank is None else rank).cast("long"), F.lit(2**63 - 1))
@@ -57,29 +63,38 @@ def remove_repeated_lines(
     def hash_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [
-                (doc_id, doc_rank, start, end, len(words), _digest(words))
+                (doc_id, doc_rank, start, end, whole, _digest(words))
                 for doc_id, doc_rank, text in zip(*batch.to_pydict().values())
-                for start, end in _units(text, unit_end, fold_words)
-                if (words := _normalised(text[start:end]).split())
+                for start, end, whole in _units(text, unit_end, fold_words, min_words)
+                if (words := normalised(text[start:end]).split())
             ]
             if rows:
-                names = ["doc_id", "rank", "start", "end", "words", "digest"]
+                names = ["doc_id", "rank", "start", "end", "whole", "digest"]
                 yield pa.record_batch(list(map(pa.array, zip(*rows))), names)
 
     units = materialize(documents.mapInArrow(hash_units, _UNITS))
-    occurrence = F.struct("rank", "doc_id", "start")
+    occurrence = F.struct("rank", "doc_id", "start", "end")
     earliest = materialize(
         units.groupBy("digest")
-        .agg(F.min(occurrence).alias("earliest"), F.count("*").alias("occurrences"))
+        .agg(F.min(occurrence).alias("source"), F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > 1)
         .drop("occurrences")
     )
-    repeats = salted_join(units, earliest, "digest").where(occurrence != F.col("earliest"))
-    runs = merge_spans(repeats, F.sum("words").alias("words")).where(F.col("words") >= min_words)
-    return cut_out(documents, runs)
+    apart = (F.col("doc_id") != F.col("source.doc_id")) | (F.col("start") >= F.col("source.end"))
+    repeats = salted_join(units, earliest, "digest").where(apart).drop("digest", "rank")
+    if not fold_words:
+        return cut_out(documents, merge_spans(repeats))
+    repeats = materialize(repeats)
+    lines = repeats.where("whole").select("doc_id", "start", "end")
+    passages = whole_repeats(repeats, documents, min_words)
+    return cut_out(documents, merge_spans(lines.unionByName(passages)))
+
 
+def _units(
+    text: str, unit_end: re.Pattern, fold_words: int | None, min_words: int
+) -> Iterator[tuple[int, int, bool]]:
+    """The spans to hash, and whether each is a whole line or paragraph."""
 
-def _units(text: str, unit_end: re.Pattern, fold_words: int | None) -> Iterator[tuple[int, int]]:
     def is_long(start: int, end: int) -> bool:
         if not fold_words or end - start <= 2 * fold_words:
             return False
@@ -88,9 +103,33 @@ def _units(text: str, unit_end: re.Pattern, fold_words: int | None) -> Iterator[
     for unit in _cut_after(unit_end, text, 0, len(text)):
         if is_long(*unit):
             for sentence in _cut_after(_SENTENCE_END, text, *unit):
-                yield from _wrap(text, *sentence) if is_long(*sentence) else [sentence]
+                parts = _wrap(text, *sentence) if is_long(*sentence) else [sentence]
+                yield from ((*part, False) for part in parts)
         else:
-            yield unit
+            yield *unit, True
+    if fold_words:
+        size = min(max(min_words, _ANCHOR_WORDS), fold_words)
+        yield from ((*anchor, False) for anchor in _anchors(text, size, fold_words))
+
+
+def _anchors(text: str, size: int, passage_words: int) -> Iterator[tuple[int, int]]:
+    """Of every `passage_words` words in a row, the `size` words in a row that hash lowest.
+
+    So all copies of a passage share one, wherever their lines and sentences end. As in `_wrap`, one
+    word written many times is left as it is.
+    """
+    words = _WORD.findall(text)
+    if len(words) < passage_words:
+        return
+    offsets = offsets_of(list(map(len, words)))
+    offsets += len(text) - offsets[-1]
+    codes = {word: zlib.crc32(normalised(word).strip().encode()) for word in set(words)}
+    hashes = np.fromiter(map(codes.get, words), np.uint64)
+    grams = mix(np.correlate(hashes, mix(np.arange(1, size + 1, dtype=np.uint64))))
+    lowest = sliding_window_view(grams, passage_words - size + 1).argmin(axis=1)
+    firsts = np.unique(lowest + np.arange(len(lowest)))
+    firsts = firsts[np.ptp(sliding_window_view(hashes, size)[firsts], axis=1) > 0]
+    yield from zip(offsets[firsts].tolist(), offsets[firsts + size].tolist())
 
 
 def _wrap(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
@@ -102,7 +141,7 @@ def _wrap(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
     words = list(_WORD.finditer(text, start, end))
     if len(words) <= _WRAP_GAPS:
         return pairwise([start, end])
-    spellings = (_normalised(word[0]).strip() for word in words)
+    spellings = (normalised(word[0]).strip() for word in words)
     hashes = np.array([zlib.crc32(" ".join(pair).encode()) for pair in pairwise(spellings)], "u4")
     windows = sliding_window_view(hashes, _WRAP_GAPS)
     first, last = windows.argmin(axis=1), _WRAP_GAPS - 1 - windows[:, ::-1].argmin(axis=1)
@@ -114,9 +153,5 @@ def _cut_after(ending: re.Pattern, text: str, start: int, end: int) -> Iterator[
     return pairwise([start, *(match.end() for match in ending.finditer(text, start, end)), end])
 
 
-def _normalised(text: str) -> str:
-    return unicodedata.normalize("NFKC", text).casefold()
-
-
 def _digest(words: list[str]) -> bytes:
     return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()

@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cut out every later occurrence of lines that add up to twenty words or more."""
+    """Cut out every later occurrence of a line, and of matched passages from twenty words on."""
     return remove_repeated_lines(read(spark, sf_dir, "documents"), min_words=20, fold_words=50)
 
 

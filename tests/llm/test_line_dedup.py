@@ -43,13 +43,43 @@ def test_the_sample_matches_a_sequential_pass(spark, sample_dir, request, route)
     assert [text.split() for text in remaining(result)] == expected
 
 
-def test_the_query_finds_passages_inside_lines_and_spares_short_lines(spark, tmp_path):
+def test_the_query_finds_passages_inside_lines_and_short_whole_lines(spark, tmp_path):
     passage = "".join(f"{prose(seed, 11)}. " for seed in range(5))
     before, after, greeting = f"{prose('a', 30)}. ", f"{prose('b', 30)}.", "\nThank you."
     texts = [f"{passage}{greeting}", f"{before}{passage}{after}", prose("c", 80) + greeting]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.repeated_lines(spark, str(tmp_path))
-    assert remaining(result) == [texts[0], before + after, texts[2]]
+    assert remaining(result) == [texts[0], before + after, prose("c", 80) + "\n"]
+
+
+def without_passages(spark, texts: list[str]) -> list[str]:
+    return remaining(remove_repeated_lines(documents(spark, texts), min_words=20, fold_words=50))
+
+
+@pytest.mark.parametrize("route", [[], ["no_broadcasts"]])
+def test_passages_that_start_and_end_inside_sentences_go_whole(spark, request, route):
+    list(map(request.getfixturevalue, route))
+    texts, expected = [], []
+    for case, sizes in enumerate([(24, 8, 28), (30, 30), (49, 1), (7, 6, 7), (20, 12, 12, 20)] * 8):
+        passage = ". ".join(prose((case, part), size) for part, size in enumerate(sizes))
+        a, b, c, d = (f"{side} {prose((case, side), 18)} {side}" for side in "abcd")
+        texts += [f"{a} {passage} {b}", f"{c} {passage.upper().replace(' ', '  ')} {d}"]
+        expected += [texts[-2], f"{c} {d}"]
+    assert without_passages(spark, texts) == expected
+
+
+def test_a_chance_sentence_stays_and_hides_no_passage(spark):
+    chance = [f"{prose(seed, 30)} {seed}. Thank you. {seed} {prose(-seed, 30)}" for seed in (1, 2)]
+    passage = f"{prose('a', 24)}. Thank you. {prose('b', 24)}"
+    texts = [*chance, f"one {passage} two", f"three {passage} four"]
+    assert without_passages(spark, texts) == [*texts[:3], "three four"]
+
+
+def test_a_repeat_is_followed_however_far_it_goes(spark):
+    quoted = "".join(f"{prose(seed, 15)}. " for seed in range(100))
+    passage = f"{prose('own', 12)}. {quoted}last"
+    texts = [quoted, f"One. {passage} two", f"Three. {passage} four"]
+    assert without_passages(spark, texts)[2] == "Three. four"
 
 
 def test_passages_without_punctuation_are_found_and_nothing_around_them_goes(spark):
@@ -77,3 +107,5 @@ def test_awkward_and_absent_documents(spark):
     expected = [*AWKWARD_TEXTS[:5], "", *AWKWARD_TEXTS[6:]]
     assert remaining(remove_repeated_lines(awkward_documents(spark))) == expected
     assert remove_repeated_lines(documents(spark, [])).collect() == []
+    assert without_passages(spark, AWKWARD_TEXTS) == expected
+    assert without_passages(spark, []) == []
