@@ -22,7 +22,7 @@ from gridmart.llm.corpus import text_or_empty
 BLOCK_LINES = 3
 SURGE_CHARS = 80
 _MENU_LINK_SHARE = 0.6
-# On a page that doesn't mark its article, outer stretches below this share of the best one go.
+# A stretch in another part of the layout than the best one needs this share of its size.
 _MAJOR_SHARE = 0.4
 
 _MARKUP = re.compile(
@@ -63,7 +63,8 @@ _CHROME_WORDS = set(
 
 
 class _Context(NamedTuple):
-    """An open element, and what it inherits. `depth` counts the layout elements down to it."""
+    """An open element, and what it inherits. `depth` counts the layout elements down to it,
+    and `body` and `cell` are the depths of the body and the nearest table cell around it."""
 
     tag: str = ""
     chrome: bool = False
@@ -71,13 +72,19 @@ class _Context(NamedTuple):
     prose: bool = False
     focus: int = 0
     depth: int = 0
+    body: int = 0
+    cell: int = 0
 
 
 class _Block(NamedTuple):
-    """A block of text, and the blank lines that the markup before it leaves."""
+    """A block of text, and the blank lines that the markup before it leaves.
+
+    `shared` is the depth of the innermost element that also holds the previous block.
+    """
 
     gap: int
-    focus: int
+    shared: int
+    context: _Context
     text: str
 
 
@@ -101,16 +108,49 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_blocks(html: str) -> list[str]:
     """The article's blocks of text, in page order."""
     blocks = list(_strip_markup(html))
-    focus = max((block.focus for block in blocks), default=0)
-    lines = []
+    focus = max((block.context.focus for block in blocks), default=0)
+    blocks = [b if b.context.focus == focus else b._replace(text="") for b in blocks]
+    stretches = _surged(blocks)
+    if stretches and not focus:
+        sizes = np.array([sum(len(block.text) for block in blocks[each]) for each in stretches])
+        major = sizes >= _MAJOR_SHARE * sizes.max()
+        kept = np.flatnonzero(major | _share_parent(blocks, stretches, sizes.argmax()))
+        stretches = stretches[kept[0] : kept[-1] + 1]
+    return [block.text for stretch in stretches for block in blocks[stretch] if block.text]
+
+
+def _surged(blocks: list[_Block]) -> list[slice]:
+    """The blocks of each stretch of text."""
+    lengths, places = [], []
     for block in blocks:
-        lines += [""] * min(block.gap, BLOCK_LINES) + [block.text if block.focus == focus else ""]
-    stretches = [lines[start:end] for start, end in text_stretches(list(map(len, lines)))]
-    if stretches and focus != _FOCUS["article"]:
-        sizes = np.array([sum(map(len, stretch)) for stretch in stretches])
-        major = np.flatnonzero(sizes >= _MAJOR_SHARE * sizes.max())
-        stretches = stretches[major[0] : major[-1] + 1]
-    return [line for stretch in stretches for line in stretch if line]
+        lengths += [0] * min(block.gap, BLOCK_LINES) + [len(block.text)]
+        places.append(len(lengths) - 1)
+    return [slice(*bounds) for bounds in np.searchsorted(places, text_stretches(lengths))]
+
+
+def _share_parent(blocks: list[_Block], stretches: list[slice], best: int) -> np.ndarray:
+    """True for the stretches under the same parent as the best one, whatever only wraps that.
+
+    Other table cells are other columns, and the body is no parent to what is nested deeper in it.
+    """
+
+    def depth(stretch: slice) -> int:
+        inner = shared[stretch.start + 1 : stretch.stop]
+        return inner.min(initial=blocks[stretch.start].context.depth)
+
+    shared, own = np.array([*(block.shared for block in blocks), 0]), stretches[best]
+    own_depth, page = depth(own), blocks[own.start].context.body
+    parent = min(own_depth - 1, max(shared[own.start], shared[own.stop]))
+    cell = min(block.context.cell for block in blocks[own])
+    common = np.concatenate(
+        [
+            np.minimum.accumulate(shared[own.start : 0 : -1])[::-1],
+            np.full(own.stop - own.start, own_depth),
+            np.minimum.accumulate(shared[own.stop :]),
+        ]
+    )[[stretch.start for stretch in stretches]]
+    level = np.array(list(map(depth, stretches))) <= own_depth
+    return (common >= max(parent, cell)) & ((common > page) | level)
 
 
 def text_stretches(lengths: list[int]) -> list[tuple[int, int]]:
@@ -139,7 +179,7 @@ def _strip_markup(html: str) -> Iterator[_Block]:
             line = " ".join("".join(parts).split())
             mostly_links = linked > _MENU_LINK_SHARE * len(line)
             if line and (not mostly_links or context.focus and context.prose):
-                yield _Block(elements.take_gap(), context.focus, line)
+                yield _Block(*elements.take_gap(), context, line)
             parts, linked = [], 0
         if not match:
             return
@@ -161,8 +201,8 @@ class _OpenElements:
     def innermost(self) -> _Context:
         return self._stack[-1]
 
-    def take_gap(self) -> int:
-        """The blank lines between the previous text and one that stands here.
+    def take_gap(self) -> tuple[int, int]:
+        """The blank lines between the previous text and one here, and the depth that they share.
 
         There is one for each layout element that holds only one of the two, and one around prose.
         So an advert between two paragraphs leaves no trace. Nor does the layout inside an article.
@@ -170,8 +210,9 @@ class _OpenElements:
         before, shared, here = self._last_text, self._shared, self.innermost
         self._last_text = self._shared = here
         if shared.focus == _FOCUS["article"]:
-            return 0
-        return before.depth + here.depth - 2 * shared.depth + (before.prose or here.prose)
+            return 0, shared.depth
+        gap = before.depth + here.depth - 2 * shared.depth + (before.prose or here.prose)
+        return gap, shared.depth
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag == "svg" and attributes.endswith("/"):
@@ -191,6 +232,8 @@ class _OpenElements:
             prose=outer.prose or tag in _PROSE,
             focus=max(outer.focus, _FOCUS.get(tag, 0)),
             depth=outer.depth + (tag in _LAYOUT),
+            body=outer.depth + 1 if tag == "body" else outer.body,
+            cell=outer.depth + 1 if tag == "td" else outer.cell,
         )
         self._stack.append(inner)
         self._counts[tag] += 1

@@ -52,6 +52,14 @@ def test_chrome_goes_wherever_it_stands_and_ends_no_article(chrome):
     assert main_blocks(unmarked) == [FIRST, "End."]
 
 
+@pytest.mark.parametrize("parent", ["main", "div", "body"])
+@pytest.mark.parametrize("section", ["<section><p>{}</section>", "<div><div><p>{}</div></div>"])
+def test_uneven_sections_all_stay(parent, section):
+    parts = [prose(words, words) for words in (40, 280, 95)]
+    page = f"<{parent}>{''.join(map(section.format, parts))}</{parent}><div><p>{ASIDE}</div>"
+    assert main_blocks(page) == parts
+
+
 def test_layout_tables_part_text_and_data_tables_do_not():
     data = "<table><tr><td>1<td>2<tr><td>3</table>"
     page = f"<table><tr><td>{MENU}<td><p>{FIRST}</p>{data}</td><td><p>{ASIDE}</table>"
