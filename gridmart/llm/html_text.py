@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
-from itertools import chain
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -49,8 +49,9 @@ _ENDED_BY = {
 _BLOCKS = _LAYOUT | _PROSE | set(_ENDED_BY) | set(
     "address br caption center details dl fieldset figcaption figure hr ol summary table ul".split()
 )
-# How surely an element holds the article. Text outside the surest one on a page is left out.
+# How surely an element holds the article. The size of a stretch is weighted by that.
 _FOCUS = {"main": 1, "article": 2}
+_FOCUS_WEIGHTS = np.array([1, 2, 2.5])
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CHROME = set("aside button dialog footer form label menu nav select svg template".split())
 # Words with which class names, ids and roles announce something other than the article.
@@ -108,22 +109,38 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_blocks(html: str) -> list[str]:
     """The article's blocks of text, in page order."""
     blocks = list(_strip_markup(html))
-    focus = max((block.context.focus for block in blocks), default=0)
-    blocks = [b if b.context.focus == focus else b._replace(text="") for b in blocks]
     stretches = _surged(blocks)
-    if stretches and not focus:
-        sizes = np.array([sum(len(block.text) for block in blocks[each]) for each in stretches])
-        major = sizes >= _MAJOR_SHARE * sizes.max()
-        kept = np.flatnonzero(major | _share_parent(blocks, stretches, sizes.argmax()))
-        stretches = stretches[kept[0] : kept[-1] + 1]
-    return [block.text for stretch in stretches for block in blocks[stretch] if block.text]
+    if not stretches:
+        return []
+    focus = np.array([blocks[stretch.start].context.focus for stretch in stretches])
+    sizes = _FOCUS_WEIGHTS[focus] * [sum(len(b.text) for b in blocks[each]) for each in stretches]
+    # Marked and unmarked text each offer a story, which competes with all its sections together.
+    stories = []
+    for level in np.unique(focus):
+        story = focus == level
+        if not level:
+            best = (sizes * story).argmax()
+            major = sizes >= _MAJOR_SHARE * sizes[best]
+            kept = np.flatnonzero(story & (major | _share_parent(blocks, stretches, best)))
+            story[: kept[0]] = story[kept[-1] + 1 :] = False
+        stories.append(story)
+    totals = np.array(stories) @ sizes
+    chosen = np.array(stories)[totals >= _MAJOR_SHARE * totals.max()].any(axis=0)
+    return [block.text for stretch in compress(stretches, chosen) for block in blocks[stretch]]
 
 
 def _surged(blocks: list[_Block]) -> list[slice]:
-    """The blocks of each stretch of text."""
-    lengths, places = [], []
+    """The blocks of each stretch of text. There is a dive wherever the focus changes.
+
+    The longest line of the surest element surges, so that even a very short article competes.
+    """
+    surest = max(blocks, key=lambda block: (block.context.focus, len(block.text)), default=None)
+    lengths, places, focus = [], [], 0
     for block in blocks:
-        lengths += [0] * min(block.gap, BLOCK_LINES) + [len(block.text)]
+        gap = min(block.gap, BLOCK_LINES) if block.context.focus == focus else BLOCK_LINES
+        focus = block.context.focus
+        least = SURGE_CHARS if focus and block is surest else 0
+        lengths += [0] * gap + [max(len(block.text), least)]
         places.append(len(lengths) - 1)
     return [slice(*bounds) for bounds in np.searchsorted(places, text_stretches(lengths))]
 

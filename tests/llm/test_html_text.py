@@ -60,6 +60,18 @@ def test_uneven_sections_all_stay(parent, section):
     assert main_blocks(page) == parts
 
 
+@pytest.mark.parametrize("parent", ["body", "main"])
+def test_a_teaser_article_does_not_displace_the_story(parent):
+    story, teaser = f"<div><p>{FIRST}<p>{SECOND}</div>", f"<article><p>{prose(4, 14)}</article>"
+    assert main_blocks(f"<{parent}>{story}{teaser}") == [FIRST, SECOND]
+    assert main_blocks(f"<{parent}>{teaser}{story}") == [FIRST, SECOND]
+
+
+def test_an_article_outweighs_somewhat_shorter_text_beside_it():
+    assert main_blocks(f"<div><p>{SECOND}</div><article><p>{FIRST}</article>") == [FIRST]
+    assert main_blocks("<div>Welcome to our site</div><article>Yes.</article>") == ["Yes."]
+
+
 def test_layout_tables_part_text_and_data_tables_do_not():
     data = "<table><tr><td>1<td>2<tr><td>3</table>"
     page = f"<table><tr><td>{MENU}<td><p>{FIRST}</p>{data}</td><td><p>{ASIDE}</table>"
