@@ -3,7 +3,8 @@
 A short item resembles a long document too little for MinHash to notice. So items are partitioned
 by size, as in LSH Ensemble (Zhu et al., VLDB 2016), and each partition is searched with document
 windows twice as long as its longest item. There, containment implies a known least similarity,
-from which the partition's number of hash functions follows.
+from which the partition's number of hash functions follows. An item with too few distinct shingles
+for the functions at hand has its shingles looked up directly.
 """
 
 import math
@@ -36,7 +37,7 @@ def find_leaks(
 
     Containment is the exact share of the item's distinct word shingles that the document has, and
     is at least `threshold`. Case and punctuation don't matter. An item that is quoted in one place
-    is missed with a probability of at most `MISS_PROBABILITY`, unless it is nearly all repetition.
+    is missed with a probability of at most `MISS_PROBABILITY`, however repetitive it is.
 
     `benchmark` has `item_id` and `text`. It is indexed in shards of about `shard_bytes`, which
     bounds what is broadcast, and each shard costs one scan of the texts and no shuffle. Items
@@ -60,11 +61,8 @@ def find_leaks(
 class SizePartition:
     """The MinHash postings of the items that fit one block size."""
 
-    def __init__(self, items: np.ndarray, sets: Shingles, block: int, threshold: float):
-        smallest = sets.counts.min()
-        similarity = threshold * smallest / (2 * block + (1 - threshold) * smallest)
-        needed = math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-similarity))
-        self.functions = min(needed, len(_MULTIPLIERS))
+    def __init__(self, items: np.ndarray, sets: Shingles, functions: int):
+        self.functions = functions
         values, starts = sets.hashes.astype(np.uint32), offsets_of(sets.counts)[:-1]
         minima = np.stack(
             [np.minimum.reduceat(values * each, starts) for each in _MULTIPLIERS[: self.functions]]
@@ -85,6 +83,20 @@ class SizePartition:
         return np.repeat(window, end - first), self._items[ranges(first, end - first)]
 
 
+class ShinglePostings:
+    """Every shingle of the items that MinHash could miss too often."""
+
+    def __init__(self, items: np.ndarray, sets: Shingles):
+        order = np.argsort(sets.hashes)
+        self._keys, self._items = sets.hashes[order], np.repeat(items, sets.counts)[order]
+
+    def candidates(self, shingles: Shingles) -> tuple[np.ndarray, np.ndarray]:
+        """The texts and items that have a shingle in common."""
+        bag = bag_of(shingles)
+        first, end = (np.searchsorted(self._keys, bag.elements, side) for side in ("left", "right"))
+        return np.repeat(bag.owners, end - first), self._items[ranges(first, end - first)]
+
+
 class ItemIndex:
     """One shard of the benchmark: its size partitions, and each item's set of shingles."""
 
@@ -99,11 +111,15 @@ class ItemIndex:
         self._starts = offsets_of(self._sizes)
         usable = np.flatnonzero(words.counts >= shingle_words)
         levels = np.ceil(np.log2(np.maximum(shingles.counts[usable] / _SMALLEST_BLOCK, 1)))
+        needed = _functions_needed(self._sizes[usable], _SMALLEST_BLOCK * 2**levels, threshold)
+        hashed = needed <= len(_MULTIPLIERS)
+        direct = usable[~hashed]
+        self._postings = ShinglePostings(direct, self._sets_of(direct)) if len(direct) else None
         self._partitions = {}
-        for level in map(int, np.unique(levels)):
-            members = usable[levels == level]
+        for level in map(int, np.unique(levels[hashed])):
+            own = hashed & (levels == level)
             self._partitions[level] = SizePartition(
-                members, self._sets_of(members), _SMALLEST_BLOCK << level, threshold
+                usable[own], self._sets_of(usable[own]), int(needed[own].max())
             )
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -127,6 +143,9 @@ class ItemIndex:
         """Distinct (document, item) pairs, by document. A window is two neighbouring blocks, and
         every other window is a block of the next size, so shingles are hashed only once."""
         pairs = [np.empty(0, np.int64)]
+        if self._postings:
+            row, item = self._postings.candidates(shingles)
+            pairs.append(row << 32 | item)
         if self._partitions:
             functions = max(partition.functions for partition in self._partitions.values())
             counts, blocks = _block_signatures(shingles, functions)
@@ -150,6 +169,12 @@ class ItemIndex:
         return shared / self._sizes[items]
 
 
+def _functions_needed(sizes: np.ndarray, blocks: np.ndarray, threshold: float) -> np.ndarray:
+    """How many hash functions keep to `MISS_PROBABILITY` for items of so many distinct shingles."""
+    similarity = threshold * sizes / (2 * blocks + (1 - threshold) * sizes)
+    return np.ceil(math.log(MISS_PROBABILITY) / np.log1p(-similarity))
+
+
 def _block_signatures(shingles: Shingles, functions: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of smallest blocks in each text, and their signatures as columns."""
     counts = -(-shingles.counts // _SMALLEST_BLOCK)

@@ -36,6 +36,15 @@ def test_items_of_every_size_are_found_at_every_offset_across_shards(spark):
     assert_same_rows(find_leaks(documents(spark, texts), benchmark, shard_bytes=3000), expected)
 
 
+def test_items_that_are_all_repetition_are_found_beside_ordinary_ones(spark):
+    items = {seed: f"tick{seed} tock{seed} " * 260 for seed in range(100)} | {100: prose(0, 100)}
+    texts = [f"{prose((seed, 0), 2000)} {items[seed]} {prose((seed, 1), 2000)}" for seed in items]
+    one_shingle_of_two = "tick0 tock0 tick0 tock0 tick0"
+    docs = documents(spark, [*texts, one_shingle_of_two])
+    benchmark = inline_table(spark, list(items.items()), ITEMS)
+    assert_same_rows(find_leaks(docs, benchmark), [(seed, seed, 1.0) for seed in items])
+
+
 def test_awkward_and_absent_rows_on_either_side(spark):
     ending = " ".join(AWKWARD_TEXTS[-1].split()[-15:])
     rows = [(1, ending), (1, ending), (2, ending), (None, ending), (3, None), (4, ""), (5, "b")]
