@@ -303,3 +303,14 @@ def test_judging_shuffles_whole_rows_once_at_most(warehouse, outages, configure,
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     # One for the rows, and one for the contested ids.
     assert shuffles() == 2
+
+
+def test_rows_stay_in_place_when_contested_ids_are_too_many_to_broadcast(
+    warehouse, outages, configure, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 2000)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    judged = warehouse.judge(FACT_OUTAGES, outages(*[*map(outage_report, range(1000))] * 2))
+    assert not re.search(r"\bExchange", plan_of(judged))
+    expected = [(number, reason) for number in range(1000) for reason in (None, "repeated_id")]
+    assert_same_rows(judged.select("report_id", "reason"), expected)
