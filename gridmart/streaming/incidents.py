@@ -1,5 +1,7 @@
 """Live views of outage reports: the incidents still open, and those of the last 24 hours."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridmart.cleaning import from_licensed
 from gridmart.functions.logic import holds
-from gridmart.operators.frames import for_each, named
+from gridmart.operators.frames import named, union_all
+from gridmart.operators.joins import broadcast_if_small
 from gridmart.operators.versions import upsert
 from gridmart.sources import layouts
+from gridmart.sources.batches import BatchTable
 from gridmart.sources.snapshots import SnapshotTable
 from gridmart.streaming import runner
 
@@ -74,12 +78,19 @@ class OutageWindows:
         incident_count=T.LongType(),
         critical_count=T.LongType(),
     )
+    _MENTIONS = layouts.layout(
+        disco_name=T.StringType(),
+        outage_id=T.StringType(),
+        start_datetime=T.TimestampNTZType(),
+        is_critical=T.BooleanType(),
+    )
 
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours"
     ):
         self.folder, self.length, self.slide = folder, length, slide
         self._counts = SnapshotTable(spark, folder, self._LAYOUT, section=F.year("window_start"))
+        self._mentions = BatchTable(spark, f"{folder}/mentions", self._MENTIONS)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -87,27 +98,50 @@ class OutageWindows:
     def start(
         self, reports: DataFrame, discos: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Count an incident in a window when it first appears there, and when first critical."""
-        window, counters = self._LAYOUT.names[:3], self._LAYOUT.names[3:]
-        in_windows = from_licensed(reports.where(F.isnotnull("outage_id")), discos).withColumn(
-            "window", F.window("start_datetime", self.length, self.slide)
-        )
-        is_critical = F.col("severity") == "Critical"
-        counted_in = F.when(is_critical, F.lit(counters)).otherwise(F.lit(["incident_count"]))
-        mentions = for_each(in_windows, counter=counted_in).select(
-            "disco_name",
-            *named(window_start=F.col("window.start"), window_end=F.col("window.end")),
-            "outage_id",
-            "counter",
-        )
+        """Count an incident in a window when it first appears there, and when first critical.
 
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            ones = [(F.col("counter") == name).cast("long").alias(name) for name in counters]
-            stacked = stored.unionByName(new.select(*window, *ones))
-            return stacked.groupBy(window).agg(*(F.sum(name).alias(name) for name in counters))
+        Reports count however late they come, so none is ever forgotten. They are remembered in a
+        narrow table, because stream state would need an entry for every incident in every window.
+        """
+        mentions = (
+            from_licensed(reports.dropna(subset=["outage_id", "start_datetime"]), discos)
+            .withColumn("is_critical", holds(F.col("severity") == "Critical"))
+            .select(self._MENTIONS.names)
+        )
 
         def store(new: DataFrame, number: int) -> None:
-            self._counts.update(new, add, version=number)
+            batch_id = runner.batch_id(number)
+            self._mentions.write(new, batch_id)
+            changes = self._in_windows(new)
+            self._counts.update(changes, partial(self._add, batch_id), version=number)
+
+        return runner.start(mentions, self.folder, store, every)
 
-        firsts = runner.first_arrivals(mentions)
-        return runner.start(firsts, self.folder, store, every, output_mode="update")
+    def _in_windows(self, mentions: DataFrame) -> DataFrame:
+        windows = mentions.withColumn("window", F.window("start_datetime", self.length, self.slide))
+        ends = named(window_start=F.col("window.start"), window_end=F.col("window.end"))
+        return windows.select("disco_name", *ends, "outage_id", "is_critical")
+
+    def _add(self, batch_id: str, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """The stored counts, raised by what no earlier batch has said about a window."""
+        window, counters = self._LAYOUT.names[:3], self._LAYOUT.names[3:]
+        mentions = [new.withColumn("is_old", F.lit(False))]
+        if set(self._mentions.batch_ids()) - {batch_id}:
+            mentions.append(self._earlier(batch_id, new).withColumn("is_old", F.lit(True)))
+        was_critical = F.bool_or(F.col("is_critical") & F.col("is_old"))
+        gains = named(
+            incident_count=(~F.bool_or("is_old")).cast("long"),
+            critical_count=(F.bool_or("is_critical") & ~was_critical).cast("long"),
+        )
+        incidents = union_all(mentions).groupBy(*window, "outage_id").agg(*gains)
+        stacked = stored.unionByName(incidents.drop("outage_id"))
+        return stacked.groupBy(window).agg(*(F.sum(name).alias(name) for name in counters))
+
+    def _earlier(self, batch_id: str, new: DataFrame) -> DataFrame:
+        """What other batches hold on the same incidents, within the span of the new windows."""
+        ends = (F.min("window_start").cast("string"), F.max("window_end").cast("string"))
+        span = (F.lit(end).cast("timestamp_ntz") for end in new.agg(*ends).first())
+        others = self._mentions.read_except([batch_id])
+        nearby = others.where(F.col("start_datetime").between(*span))
+        incidents = broadcast_if_small(new.select("outage_id").distinct())
+        return self._in_windows(nearby.join(incidents, "outage_id", "left_semi"))

@@ -46,19 +46,6 @@ def batch_id(number: int) -> str:
     return f"stream-{number}"
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once, in the micro-batch in which it first arrives.
-
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregation combines the
-    copies first, and a row is new exactly while all its copies carry the same batch time.
-    """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
-    return (
-        timed.groupBy(stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
-    )
-
-
 def arrived_with(batch: DataFrame, slack_seconds: int = 0) -> Column:
     """A filter for stored rows whose `received_at` lies within the batch's span, give or take.
 

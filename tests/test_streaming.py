@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, across restarts and replays."""
 
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -90,6 +91,22 @@ def test_outage_windows(spark, landing, discos, tmp_path):
     landing.check(windows.read(), "stream_outage_windows")
 
 
+def test_outage_windows_count_late_reports_once_without_stream_state(spark, discos, tmp_path):
+    windows, table = OutageWindows(spark, str(tmp_path / "out")), tmp_path / "outages.parquet"
+    table.mkdir()
+    for number, (hour, severity) in enumerate([(13, "Low"), (7, "Critical"), (8, "Critical")]):
+        start = datetime(2021, 5, 2, hour)
+        report = made_up.outage_report(
+            number, outage_id="same", start_datetime=start, severity=severity
+        )
+        pq.write_table(made_up.arrow_table("outages", [report]), table / f"{number}.parquet")
+        job = windows.start(stream_table(spark, str(tmp_path), "outages"), discos)
+        job.awaitTermination()
+        assert not job.lastProgress["stateOperators"]
+    counts = windows.read().orderBy("window_start").select("incident_count", "critical_count")
+    assert counts.collect() == [(1, 1)] * 4 + [(1, 0)]
+
+
 def test_open_outages(spark, landing, tmp_path):
     board = OpenOutages(spark, str(tmp_path / "out"))
     landing.run(lambda: board.start(landing.stream("outages")), "outages")
