@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from gridmart.llm import queries
+from gridmart.llm import extension, queries
 from gridmart.llm.corpus import read
 from gridmart.llm.line_dedup import remove_repeated_lines
 from tests.llm.made_up import AWKWARD_TEXTS, awkward_documents, documents, prose, sample_texts
@@ -82,6 +83,40 @@ def test_a_repeat_is_followed_however_far_it_goes(spark):
     assert without_passages(spark, texts)[2] == "Three. four"
 
 
+@pytest.fixture
+def fetched(monkeypatch) -> list[int]:
+    """For each row that is handed to Python, the characters in it beside its own text."""
+    sizes = []
+
+    def measuring(rows, *arguments, run=DataFrame.mapInArrow):
+        size = F.length(F.to_json(F.struct(rows.drop("text").columns)))
+        sizes.extend(row[0] for row in rows.select(size).collect())
+        return run(rows, *arguments)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", measuring)
+    return sizes
+
+
+def test_a_line_written_many_times_fetches_its_source_once(spark, fetched):
+    text = "the same line\n" * 300 + "end"
+    assert without_passages(spark, [text]) == ["the same line\nend"]
+    assert max(fetched) < 10 * len(text)
+
+
+def test_no_text_is_fetched_for_a_match_between_other_words(spark, fetched):
+    texts = [f"{word * 500}\nThank you.\n{word * 501}" for word in "ab"]
+    assert without_passages(spark, texts) == [texts[0], texts[1].replace("Thank you.\n", "")]
+    assert max(fetched) < 500
+
+
+def test_a_text_with_more_sources_than_fit_a_row_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(extension, "_ROW_WORDS", 80)
+    passages = [prose(("passage", seed), 55) for seed in range(7)]
+    host = "".join(f"own{seed} {passage} " for seed, passage in enumerate(passages))
+    expected = [*passages, "".join(f"own{seed} " for seed in range(7))]
+    assert without_passages(spark, [*passages, host]) == expected
+
+
 def test_passages_without_punctuation_are_found_and_nothing_around_them_goes(spark):
     passages = [prose(("passage", seed), 51) for seed in range(100)]
     openings = [f"{prose(('opening', seed), seed)} " for seed in range(100)]
