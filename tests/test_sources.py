@@ -1,6 +1,7 @@
 """CSV feeds, stored tables and working folders."""
 
 import csv
+import gzip
 import math
 import random
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.operators.versions import upsert
-from gridmart.sources import feeds, layouts, storage
+from gridmart.sources import csv_records, feeds, layouts, storage
 from gridmart.sources.batches import BatchTable, clustered, content_id
 from gridmart.sources.database import Database
 from gridmart.sources.snapshots import ChangeLogTable, SnapshotTable
@@ -83,6 +84,34 @@ def test_one_large_file_is_read_by_many_tasks(spark, configure, tmp_path, line_e
     assert breaks or not re.search(r"\bExchange", plan_of(table))
 
 
+def test_a_line_break_makes_no_copy_of_the_other_records(spark, configure, tmp_path, monkeypatch):
+    def counting(*arguments, **options):
+        table = storage.materialize(*arguments, **options)
+        stored.append(table.count())
+        return table
+
+    stored, rows = [], [(key, "two\nlines" if key == 500 else "plain") for key in range(1000)]
+    with open(tmp_path / "feed.csv", "w", newline="") as file:
+        csv.writer(file).writerows([PAIRS.names, *rows])
+    monkeypatch.setattr(csv_records, "materialize", counting)
+    configure({"spark.sql.files.maxPartitionBytes": 4000})
+    table = feeds.read_feed(spark, str(tmp_path), PAIRS)
+    assert max(stored) < 10
+    # A new scan would now cut the file at other places.
+    configure({"spark.sql.files.maxPartitionBytes": 1500})
+    assert_same_rows(table, rows)
+
+
+def test_feeds_are_written_compressed_unless_plain_files_are_asked_for(spark, tmp_path):
+    table = inline_table(spark, [(1, "a")], PAIRS)
+    feeds.write_feed(table, str(tmp_path))
+    (packed,) = tmp_path.glob("*.csv.gz")
+    assert gzip.decompress(packed.read_bytes()) == b"key,value\n1,a\n"
+    feeds.write_feed(table, str(tmp_path), compression="none")
+    (plain,) = tmp_path.glob("part-*")
+    assert plain.read_bytes() == b"key,value\n1,a\n"
+
+
 def test_a_quote_inside_an_unquoted_field_opens_nothing(spark, tmp_path):
     (tmp_path / "feed.csv").write_text('"key",value\n1,5" pipe\n2,"two\nlines"\n3,plain\n')
     expected = [(1, '5" pipe'), (2, "two\nlines"), (3, "plain")]
