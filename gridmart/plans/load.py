@@ -57,26 +57,35 @@ def load_feeds(
     if mode not in (None, APPEND, REPLACE):
         raise ValueError(f"The mode is {APPEND!r} or {REPLACE!r}, not {mode!r}.")
 
-    def read(fact: model.Fact) -> tuple[model.Fact, DataFrame, str]:
-        clean = read_clean_feed(spark, clean_dir, fact.feed)
-        name = batch_id or content_id(clean)
+    def read(fact: model.Fact) -> tuple[model.Fact, DataFrame, str, bool, str]:
+        finished = warehouse.finished(fact)
+        # Rows that can only be a repeat or a conflict are read once, and need no working table.
+        is_settled = batch_id in finished if mode or batch_id else bool(finished)
+        reader = _parse_clean_feed if is_settled and mode != REPLACE else read_clean_feed
+        clean = reader(spark, clean_dir, fact.feed)
+        content = content_id(clean)
+        name = batch_id or content
         is_addition = warehouse.batches(fact) - {name} and name not in warehouse.finished(fact)
         if is_addition and not (mode or batch_id):
             raise BatchConflict(
                 f"{fact.name} already holds other reports. Say whether to {APPEND} or {REPLACE}."
             )
-        return fact, clean, name
+        return fact, clean, name, mode == REPLACE, content
 
     batches = concurrently(spark, read, model.FACTS)
     warehouse.prepare(discos)
-    concurrently(spark, lambda batch: warehouse.load(*batch, mode == REPLACE), batches)
+    concurrently(spark, lambda batch: warehouse.load(*batch), batches)
     warehouse.publish()
 
 
 def read_clean_feed(spark: SparkSession, clean_dir: str, feed: layouts.Feed) -> DataFrame:
     """A clean CSV feed, parsed once into a working table that a load can scan by column."""
+    return materialize(_parse_clean_feed(spark, clean_dir, feed), feed.name, compact=True)
+
+
+def _parse_clean_feed(spark: SparkSession, clean_dir: str, feed: layouts.Feed) -> DataFrame:
     source = feeds.locate_feed(spark, clean_dir, feed.name)
-    return materialize(feeds.read_feed(spark, source, feed.clean, feed.defaults), feed.name)
+    return feeds.read_feed(spark, source, feed.clean, feed.defaults)
 
 
 def load_tables(

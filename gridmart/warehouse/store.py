@@ -130,17 +130,22 @@ class Warehouse(Star):
         return self.stored(fact).notes("content")
 
     def load(
-        self, fact: model.Fact, clean: DataFrame, batch_id: str, replace_all: bool = False
+        self,
+        fact: model.Fact,
+        clean: DataFrame,
+        batch_id: str,
+        replace_all: bool = False,
+        content: str | None = None,
     ) -> None:
         """Store clean reports as one batch, beside all earlier batches or in place of them.
 
         Repeating a finished load changes nothing. Other rows under its name are a `BatchConflict`,
-        unless they are to replace everything.
+        unless they are to replace everything. `content` is their `content_id`, if that is known.
         """
         stored, others = self.stored(fact), self.batches(fact) - {batch_id}
         superseded = others if replace_all else set()
         if (finished := self.finished(fact).get(batch_id)) and not superseded:
-            if finished == content_id(clean):
+            if finished == (content or content_id(clean)):
                 log.info("%s already holds batch %s", fact.name, batch_id)
                 return
             if not replace_all:
@@ -148,7 +153,7 @@ class Warehouse(Star):
         batch = clean.withColumn(BATCH_ID, F.lit(batch_id))
         content, _ = together(
             self.spark,
-            lambda: content_id(clean),
+            lambda: content or content_id(clean),
             lambda: self.reload(fact, batch, [batch_id], superseded),
         )
         stored.note(batch_id, "content", content)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from gridmart import catalog, cli
+from gridmart.plans import load
 from gridmart.plans.consolidation import consolidate
 from gridmart.plans.refresh import refresh_history
 from gridmart.plans.transform import run_transform
@@ -94,6 +95,13 @@ def test_consolidating_again_changes_nothing_and_new_input_needs_a_mode(spark, d
     assert totals_of_2021("append", **more) == [1, 3000, Decimal("67.5"), 3, 36_000, 1500]
 
 
+def test_a_repeated_load_makes_no_working_copy_of_the_feeds(spark, discos, tmp_path, monkeypatch):
+    folders = str(tmp_path / "clean"), str(tmp_path / "warehouse")
+    consolidate(spark, write_raw(tmp_path / "raw", outages=[outage_report(1)]), *folders, discos)
+    monkeypatch.delattr(load, "materialize")
+    assert ("fact_outages", 1, 0) in rows_of(load.run_load(spark, *folders, discos))
+
+
 def test_a_refresh_replaces_history_and_reports_what_new_medians_revise(spark, discos, tmp_path):
     def refreshed_2021(raw: str) -> list[tuple]:
         changes = refresh_history(spark, raw, *folders, discos).where("year = 2021")
