@@ -112,6 +112,19 @@ def test_feeds_are_written_compressed_unless_plain_files_are_asked_for(spark, tm
     assert plain.read_bytes() == b"key,value\n1,a\n"
 
 
+def test_a_feed_grows_without_being_written_again(spark, tmp_path):
+    feeds.write_feed(inline_table(spark, [(1, "a")], PAIRS), str(tmp_path))
+    feeds.write_feed(inline_table(spark, [(2, "b")], PAIRS), str(tmp_path), append=True)
+    assert_same_rows(feeds.read_feed(spark, str(tmp_path), PAIRS), [(1, "a"), (2, "b")])
+
+
+def test_a_passing_folder_goes_after_a_failure_too_and_takes_nothing_else(spark):
+    with pytest.raises(InterruptedError), storage.passing_folder(spark) as folder:
+        lasting = storage.materialize(storage.materialize(spark.range(3), within=folder))
+        raise InterruptedError
+    assert not storage.exists(spark, folder) and lasting.count() == 3
+
+
 def test_a_quote_inside_an_unquoted_field_opens_nothing(spark, tmp_path):
     (tmp_path / "feed.csv").write_text('"key",value\n1,5" pipe\n2,"two\nlines"\n3,plain\n')
     expected = [(1, '5" pipe'), (2, "two\nlines"), (3, "plain")]

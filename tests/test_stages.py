@@ -102,6 +102,17 @@ def test_a_repeated_load_makes_no_working_copy_of_the_feeds(spark, discos, tmp_p
     assert ("fact_outages", 1, 0) in rows_of(load.run_load(spark, *folders, discos))
 
 
+def test_the_stages_leave_no_parsed_copy_of_a_feed_behind(spark, discos, tmp_path):
+    def working_tables() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("gridmart-*/*"))
+
+    earlier, raw = working_tables(), write_raw(tmp_path / "raw", outages=[outage_report(1)])
+    consolidate(spark, raw, str(tmp_path / "clean"), str(tmp_path / "warehouse"), discos)
+    left = {path.name.rpartition("-")[0] for path in working_tables() - earlier}
+    assert left and not left & {"passing", *(feed.name for feed in layouts.FEEDS)}
+    assert earlier <= working_tables()
+
+
 def test_a_refresh_replaces_history_and_reports_what_new_medians_revise(spark, discos, tmp_path):
     def refreshed_2021(raw: str) -> list[tuple]:
         changes = refresh_history(spark, raw, *folders, discos).where("year = 2021")
