@@ -125,6 +125,24 @@ def test_a_passing_folder_goes_after_a_failure_too_and_takes_nothing_else(spark)
     assert not storage.exists(spark, folder) and lasting.count() == 3
 
 
+def test_feeds_take_less_room_than_the_quickest_compression_leaves(spark, tmp_path):
+    table = spark.range(20_000, numPartitions=1).selectExpr(
+        "id", "concat('Feeder ', pmod(hash(id), 40))", "concat('Street ', pmod(hash(-id), 300))"
+    )
+    feeds.write_feed(table.toDF("id", "feeder", "street"), str(tmp_path))
+    (packed,) = (path.read_bytes() for path in tmp_path.glob("*.csv.gz"))
+    assert len(packed) < 0.95 * len(gzip.compress(gzip.decompress(packed), 1))
+
+
+def test_rising_ids_take_next_to_no_room_in_stored_and_working_tables(spark, tmp_path):
+    ids = spark.range(200_000, numPartitions=1)
+    table = BatchTable(spark, str(tmp_path), ids.schema)
+    table.write(ids, "all")
+    for copy in (table.read(), storage.materialize(ids, compact=True)):
+        assert copy.agg(F.sum("id")).first() == (sum(range(200_000)),)
+        assert sum(storage.size(spark, file) for file in copy.inputFiles()) < 20_000
+
+
 def test_a_quote_inside_an_unquoted_field_opens_nothing(spark, tmp_path):
     (tmp_path / "feed.csv").write_text('"key",value\n1,5" pipe\n2,"two\nlines"\n3,plain\n')
     expected = [(1, '5" pipe'), (2, "two\nlines"), (3, "plain")]
