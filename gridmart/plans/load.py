@@ -11,7 +11,7 @@ from gridmart.operators.frames import named, union_all
 from gridmart.session import concurrently
 from gridmart.sources import feeds, layouts
 from gridmart.sources.batches import content_id
-from gridmart.sources.storage import materialize, passing_folder
+from gridmart.sources.storage import ROW_NUMBER, materialize, passing_folder
 from gridmart.sources.tables import inline_table, read_table
 from gridmart.warehouse import model, views
 from gridmart.warehouse.star import REASON
@@ -84,9 +84,13 @@ def load_feeds(
 def read_clean_feed(
     spark: SparkSession, clean_dir: str, feed: layouts.Feed, within: str | None = None
 ) -> DataFrame:
-    """A clean CSV feed, parsed once into a working table that a load can scan by column."""
+    """A clean CSV feed, parsed once into a working table that a load can scan by column.
+
+    Its rows carry a `ROW_NUMBER`, which spares the load a second copy to tell repeats apart.
+    """
     parsed = _parse_clean_feed(spark, clean_dir, feed)
-    return materialize(parsed, feed.name, compact=True, within=within)
+    numbered = parsed.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+    return materialize(numbered, feed.name, compact=True, within=within)
 
 
 def _parse_clean_feed(spark: SparkSession, clean_dir: str, feed: layouts.Feed) -> DataFrame:

@@ -169,6 +169,7 @@ def row_hash(columns: Sequence[str]) -> Column:
 
 def content_id(rows: DataFrame) -> str:
     """A batch id that depends only on the rows, not on their order or the files they came in."""
+    rows = rows.drop(storage.ROW_NUMBER)
     total = F.sum(row_hash(rows.columns).cast("decimal(38,0)"))
     count, total = rows.agg(F.count("*"), total).first()
     return f"{count}-{int(total or 0) % 2**64:016x}"

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from gridmart import domain
 from gridmart.functions.logic import first_match
-from gridmart.operators.constraints import row_breaches
+from gridmart.operators.constraints import repeated_keys, row_breaches
 from gridmart.operators.joins import broadcast_if_small, broadcast_or_rebalance
 from gridmart.operators.versions import flag_first_per_key
 from gridmart.sources.layouts import ARRIVAL_ORDER
+from gridmart.sources.storage import ROW_NUMBER
 from gridmart.warehouse.model import DIM_DATE, Dimension, Fact, Table
 
 REASON = "reason"
@@ -73,8 +74,18 @@ class Star(ABC):
         screened = self.screen(fact, clean)
         if not fact.unique:
             return screened
+        is_numbered = ROW_NUMBER in clean.columns and self._finds_one_member_at_most(fact)
+        number = ROW_NUMBER if is_numbered else None
         flagged = flag_first_per_key(
-            screened, fact.unique, ARRIVAL_ORDER, F.isnull(REASON), "_is_first", stored
+            screened, fact.unique, ARRIVAL_ORDER, F.isnull(REASON), "_is_first", stored, number
         )
         reason = F.coalesce(REASON, F.when(~F.col("_is_first"), "repeated_id"))
         return flagged.withColumn(REASON, reason).select(screened.columns)
+
+    def _finds_one_member_at_most(self, fact: Fact) -> bool:
+        """False if a dimension lists a name twice, so that screening repeats a row's number."""
+        labels = {link.dimension: link.dimension.natural_key.name for link in fact.links}
+        return all(
+            repeated_keys(self.table(dimension), label, label).isEmpty()
+            for dimension, label in labels.items()
+        )

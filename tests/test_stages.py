@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from gridmart import catalog, cli
+from gridmart.operators import versions
 from gridmart.plans import load
 from gridmart.plans.consolidation import consolidate
 from gridmart.plans.refresh import refresh_history
@@ -102,6 +103,26 @@ def test_a_repeated_load_makes_no_working_copy_of_the_feeds(spark, discos, tmp_p
     assert ("fact_outages", 1, 0) in rows_of(load.run_load(spark, *folders, discos))
 
 
+def test_a_parsed_outage_feed_is_judged_without_a_second_copy(
+    spark, warehouse, outages, tmp_path, monkeypatch
+):
+    feeds.write_feed(outages(*[outage_report(1)] * 3, outage_report(2)), f"{tmp_path}/outages")
+    monkeypatch.delattr(versions, "materialize")
+    clean = load.read_clean_feed(spark, str(tmp_path), layouts.OUTAGES)
+    expected = [(1, None), (1, "repeated_id"), (1, "repeated_id"), (2, None)]
+    assert_same_rows(warehouse.judge(FACT_OUTAGES, clean).select("report_id", "reason"), expected)
+
+
+def test_an_incident_loads_once_although_its_sender_is_listed_twice(
+    spark, discos, outages, tmp_path
+):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse").prepare(discos.union(discos))
+    feeds.write_feed(outages(outage_report(1)), f"{tmp_path}/outages")
+    clean = load.read_clean_feed(spark, str(tmp_path), layouts.OUTAGES)
+    reasons = warehouse.judge(FACT_OUTAGES, clean).select("reason")
+    assert_same_rows(reasons, [(None,), ("repeated_id",)])
+
+
 def test_the_stages_leave_no_parsed_copy_of_a_feed_behind(spark, discos, tmp_path):
     def working_tables() -> set[Path]:
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("gridmart-*/*"))
