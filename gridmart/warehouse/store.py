@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from gridmart import domain
 from gridmart.operators.constraints import conform
-from gridmart.session import concurrently, together
+from gridmart.session import concurrently, splits_of_at_most, together
 from gridmart.sources.batches import BATCH_ID, BatchTable, clustered, content_id
 from gridmart.sources.layouts import DISCOS, extended
 from gridmart.sources.tables import inline_table
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 # Facts recovered from the quarantine of batch `b` are stored as batch `b~<suffix>`.
 RECOVERY_MARK = "~"
 
+# A task sorts its facts in memory, where they take some ten times the room that they take in files.
+SORTED_SPLIT_BYTES = 32 * 2**20
+
 
 class BatchConflict(RuntimeError):
     """A load would hide or double rows that an earlier load stored."""
@@ -193,7 +196,7 @@ class Warehouse(Star):
 
         Keys rise from load to load and are never used again. They have gaps, so that each task can
         number its own rows. Files are split by year and sorted by date and sender, which lets
-        readers skip folders and row groups.
+        readers skip folders and row groups. Tasks take small splits, so that sorting doesn't spill.
         """
         stored = self.stored(fact)
         generated = {
@@ -204,7 +207,8 @@ class Warehouse(Star):
         loadable = clustered(judged.where(F.isnull(REASON)), batch_ids).withColumns(generated)
         facts = conform(loadable, fact.fields, keep=[BATCH_ID, model.FACT_YEAR])
         sort_by = (fact.date.dimension.key, fact.sender.dimension.key)
-        stored.replace(facts, {*batch_ids, *vacated}, sort_by)
+        with splits_of_at_most(facts.sparkSession, SORTED_SPLIT_BYTES):
+            stored.replace(facts, {*batch_ids, *vacated}, sort_by)
         publishing.refresh(self.spark, self.location, fact.name)
 
     def kept(self, fact: model.Fact, replaced: Collection[str]) -> DataFrame | None:

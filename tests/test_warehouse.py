@@ -11,9 +11,10 @@ from gridmart import catalog, crosscheck
 from gridmart.operators import joins
 from gridmart.plans import backfill, gate, licensing, load, merges, monthly
 from gridmart.quality.integrity import check_warehouse
+from gridmart.session import splits_of_at_most
 from gridmart.sources.batches import BatchTable
 from gridmart.sources.tables import read_table
-from gridmart.warehouse import model
+from gridmart.warehouse import model, store
 from gridmart.warehouse.live import LiveStar
 from gridmart.warehouse.model import FACT_CONSUMPTION, FACT_OUTAGES
 from gridmart.warehouse.store import BatchConflict, Warehouse
@@ -314,3 +315,26 @@ def test_rows_stay_in_place_when_contested_ids_are_too_many_to_broadcast(
     assert not re.search(r"\bExchange", plan_of(judged))
     expected = [(number, reason) for number in range(1000) for reason in (None, "repeated_id")]
     assert_same_rows(judged.select("report_id", "reason"), expected)
+
+
+def test_no_task_sorts_all_facts_of_a_large_file(spark, warehouse, outages, tmp_path, monkeypatch):
+    judged = warehouse.judge(FACT_OUTAGES, outages(*map(outage_report, range(2000))))
+    judged.coalesce(1).write.option("parquet.block.size", 8000).parquet(f"{tmp_path}/judged")
+    batch = spark.read.parquet(f"{tmp_path}/judged").withColumn("batch_id", F.lit("all"))
+    monkeypatch.setattr(store, "SORTED_SPLIT_BYTES", 16_000, raising=False)
+    warehouse.store_facts(FACT_OUTAGES, batch, ["all"])
+    per_file = warehouse.table(FACT_OUTAGES).groupBy("_metadata.file_path").count()
+    assert per_file.agg(F.max("count")).first()[0] < 1000
+    assert stored_ids(warehouse) == list(range(2000))
+
+
+@pytest.mark.parametrize("usual, lowered", [("1GB", "4096"), ("2k", "2048"), ("5000b", "4096")])
+def test_the_split_size_is_restored_after_overlapping_loads(spark, configure, usual, lowered):
+    setting = "spark.sql.files.maxPartitionBytes"
+    configure({setting: usual})
+    first = splits_of_at_most(spark, 4096)
+    first.__enter__()
+    with splits_of_at_most(spark, 4096):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting) == lowered
+    assert spark.conf.get(setting) == usual
