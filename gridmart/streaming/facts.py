@@ -27,7 +27,8 @@ def start_loading(
     def load(reports: DataFrame, number: int) -> None:
         warehouse.load(fact, reports, runner.batch_id(number))
 
-    return runner.start(clean, f"{warehouse.location}/streams/{fact.name}", load, every)
+    folder = f"{warehouse.location}/streams/{fact.name}"
+    return runner.start(clean, folder, load, every, hold=runner.numbered_copy)
 
 
 class RenewableSummary:

@@ -1,6 +1,7 @@
 """Starting a streaming job, and recognising rows that a stream has delivered before."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridmart.functions.dates import plus_seconds
 from gridmart.operators.joins import broadcast_if_small
 from gridmart.session import cached
+from gridmart.sources.storage import ROW_NUMBER, materialize, passing_folder
 
 # The most input that one micro-batch takes from a backlog.
 MAX_BATCH_BYTES = 64 * 2**30
@@ -20,18 +22,20 @@ def start(
     handle: Callable[[DataFrame, int], None],
     every: str | None,
     output_mode: str = "append",
+    hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = cached,
 ) -> StreamingQuery:
     """Call `handle(rows, number)` for each micro-batch with rows, checkpointing under `folder`.
 
     With an interval such as '1 minute' in `every`, the job keeps watching. Without one it stops
     after what has arrived so far. A batch that was cut short comes again with the same number.
+    `hold` keeps a batch's rows for as long as it is handled.
     """
 
     def handle_once(batch: DataFrame, number: int) -> None:
-        with cached(batch):
+        with hold(batch) as rows:
             # Counting reads the whole batch, which is what commits a stateful stream's state.
-            if batch.count():
-                handle(batch, number)
+            if rows.count():
+                handle(rows, number)
 
     return (
         stream.writeStream.outputMode(output_mode)
@@ -42,6 +46,17 @@ def start(
     )
 
 
+@contextmanager
+def numbered_copy(batch: DataFrame) -> Iterator[DataFrame]:
+    """Hold a batch as a compact working table with a `ROW_NUMBER`, and remove it afterwards.
+
+    Unlike a cache, it takes none of the memory that sorts need, however large the batch.
+    """
+    numbered = batch.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+    with passing_folder(batch.sparkSession) as folder:
+        yield materialize(numbered, "batch", compact=True, within=folder)
+
+
 def batch_id(number: int) -> str:
     return f"stream-{number}"
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmart import cleaning, crosscheck
-from gridmart.sources import layouts
+from gridmart.operators import versions
+from gridmart.sources import layouts, storage
 from gridmart.sources.tables import read_table, stream_in_order, stream_table
 from gridmart.streaming.alerts import ConsumptionAlerts
 from gridmart.streaming.facts import RenewableSummary, start_loading
@@ -180,3 +181,24 @@ def test_an_unordered_backlog_is_loaded_in_bounded_steps_in_order_of_arrival(
     assert len(warehouse.batches(FACT_OUTAGES)) > 1
     facts = warehouse.table(FACT_OUTAGES).select(FACT_OUTAGES.content_columns)
     assert_matches_sql(facts, crosscheck.statement("stream_outage_load"), awkward_dir)
+
+
+def test_a_loaded_batch_is_held_once_and_then_removed(spark, warehouse, tmp_path, monkeypatch):
+    load, seen = warehouse.load, []
+
+    def watched(fact, reports, batch_id):
+        seen.append((reports.is_cached, reports.inputFiles()))
+        load(fact, reports, batch_id)
+
+    monkeypatch.setattr(warehouse, "load", watched)
+    monkeypatch.delattr(versions, "materialize")
+    reports = made_up.arrow_table("outages", [*map(made_up.outage_report, (1, 1, 2))])
+    pq.write_table(reports, tmp_path / "outages.parquet")
+    clean = cleaning.clean_outages(stream_table(spark, str(tmp_path), "outages"))
+    start_loading(warehouse, FACT_OUTAGES, clean).awaitTermination()
+
+    ((is_cached, files),) = seen
+    assert files and not is_cached
+    assert not any(storage.exists(spark, file) for file in files)
+    assert_same_rows(warehouse.table(FACT_OUTAGES).select("report_id"), [(1,), (2,)])
+    assert_same_rows(warehouse.rejects(FACT_OUTAGES).read().select("report_id"), [(1,)])
