@@ -107,7 +107,8 @@ def load_tables(
     warehouse.prepare(read_table(spark, data_dir, "discos") if needs_discos else None)
 
     def load_fact(fact: model.Fact) -> None:
-        warehouse.load(fact, clean_table(spark, data_dir, fact.feed), FULL_HISTORY)
+        clean = clean_table(spark, data_dir, fact.feed, numbered=bool(fact.unique))
+        warehouse.load(fact, clean, FULL_HISTORY)
 
     concurrently(spark, load_fact, facts)
     return warehouse

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmart import catalog, crosscheck
-from gridmart.operators import joins
+from gridmart.operators import joins, versions
 from gridmart.plans import backfill, gate, licensing, load, merges, monthly
 from gridmart.quality.integrity import check_warehouse
 from gridmart.session import splits_of_at_most
@@ -338,3 +338,16 @@ def test_the_split_size_is_restored_after_overlapping_loads(spark, configure, us
         first.__exit__(None, None, None)
         assert spark.conf.get(setting) == lowered
     assert spark.conf.get(setting) == usual
+
+
+def test_tables_load_without_a_working_copy_and_can_be_backfilled(spark, tmp_path, monkeypatch):
+    reports = [outage_report(1), outage_report(2, start_datetime=datetime(2025, 1, 1))] * 2
+    data_dir = made_up.write_tables(tmp_path, outages=reports, discos=made_up.discos())
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    with monkeypatch.context() as patch:
+        patch.delattr(versions, "materialize")
+        load.load_tables(warehouse, data_dir, [FACT_OUTAGES])
+    assert rejected(warehouse) == [(1, "repeated_id"), (2, "no_date"), (2, "no_date")]
+    backfill.extend_calendar(warehouse, date(2025, 12, 31))
+    assert stored_ids(warehouse) == [1, 2]
+    assert rejected(warehouse) == [(1, "repeated_id"), (2, "repeated_id")]
