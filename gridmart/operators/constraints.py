@@ -90,6 +90,22 @@ def repeated_keys(df: DataFrame, key: str, row_id: str) -> DataFrame:
     )
 
 
+def count_repeats(df: DataFrame, key: str) -> DataFrame:
+    """One row: the `row_count`, and the `repeats`, which hold a non-null key for a further time.
+
+    Integers are gathered as exact bit masks of 64 neighbours, so that keys which were generated in
+    runs shuffle one row per mask instead of one each.
+    """
+    rows, filled = F.count("*").alias("row_count"), F.count(key)
+    if not isinstance(df.schema[key].dataType, T.IntegralType):
+        return df.agg(rows, (filled - F.count_distinct(key)).alias("repeats"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, 64).cast("int"))
+    repeats = (filled - F.bit_count(F.bit_or(bit))).alias("repeats")
+    masks = df.groupBy(F.shiftright(key, 6)).agg(rows, repeats)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("row_count", "repeats")]
+    return masks.agg(*totals)
+
+
 def orphans(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
     """Rows whose non-null `key` is not among the values in the only column of `members`."""
     return lookup_join(df.where(F.isnotnull(key)), members.toDF(key), key, "left_anti")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.operators.constraints import count_repeats
 from gridmart.operators.frames import named, union_all
 from gridmart.warehouse import model
 from gridmart.warehouse.star import Star
@@ -74,8 +75,8 @@ def _row_checks(star: Star, table: model.Table) -> DataFrame:
 
 
 def _uniqueness(star: Star, table: model.Table, column: str) -> DataFrame:
-    surplus = F.count(column) - F.count_distinct(column)
-    return star.table(table).agg(*_line(table, column, "repeated_key", F.count("*"), surplus))
+    line = _line(table, column, "repeated_key", F.col("row_count"), F.col("repeats"))
+    return count_repeats(star.table(table), column).select(line)
 
 
 def _line(
