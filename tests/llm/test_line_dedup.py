@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
@@ -25,6 +27,13 @@ def test_the_rank_decides_which_occurrence_stays(spark):
     assert remaining(remove_repeated_lines(docs, rank=rank)) == ["", "same", ""]
 
 
+def test_the_digests_of_all_units_do_not_stay_on_disk(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    result = remove_repeated_lines(documents(spark, ["same"] * 2))
+    assert not list(shared.rglob("units-*"))
+    assert remaining(result) == ["same", ""]
+
+
 def test_paragraphs_are_compared_whole(spark):
     docs = documents(spark, ["a\nb\n\nc", "a b\n \nc\nd"])
     assert remaining(remove_repeated_lines(docs, unit="paragraph")) == ["a\nb\n\nc", "c\nd"]
